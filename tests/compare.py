@@ -7,6 +7,7 @@ from importlib.util import find_spec
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from wardmill.sources.tables import SCHEMAS
 
@@ -68,3 +69,9 @@ def assert_matches_sql(df, data_dir: str, statement: str) -> None:
     actual, expected = df.toArrow(), run_sql(data_dir, statement)
     assert columns(actual) == columns(expected), f"{columns(actual)} != {columns(expected)}"
     assert_same_rows(actual, expected)
+
+
+def largest_partition_share(df) -> float:
+    """The share of the rows that the busiest task of the last stage produces."""
+    sizes = [row["count"] for row in df.checkpoint().groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)

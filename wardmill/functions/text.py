@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wardmill.functions.columns import ColumnOrName, as_column
 
+_LETTERS = r"\p{L}\p{M}"
 _SPACE = r"\p{IsWhite_Space}"
 # The look-behind starts one match attempt per run of spaces, which keeps long runs linear.
 _TRAILING_SPACE = rf"(?<!{_SPACE}){_SPACE}++\z"
@@ -82,7 +83,12 @@ def mentioning(pieces: ColumnOrName, term: ColumnOrName) -> Column:
 
 def words(text: ColumnOrName) -> Column:
     """The lower-cased runs of letters, in any script. Null text has none."""
-    return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(r"[\p{L}\p{M}]+"), 0)
+    return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(f"[{_LETTERS}]+"), 0)
+
+
+def words_and_gaps(text: ColumnOrName) -> Column:
+    """Like ``words``, with what lies between them as pieces too, so that joining restores the text."""
+    return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(f"[{_LETTERS}]+|[^{_LETTERS}]+"), 0)
 
 
 def count_words(text: ColumnOrName, wanted: Sequence[str]) -> Column:

@@ -7,42 +7,35 @@ from wardmill.jobs.scope import job
 from wardmill.plans import articles, crawl
 from wardmill.sources.csv import read_csv_typed, write_csv
 from wardmill.sources.files import with_path_token, write_named_csv
-from wardmill.sources.storage import require_sources
-from wardmill.sources.tables import SCHEMAS
 
 # Result files are named this, then the search word, an underscore and anything.
 RESULT_FILE_PREFIX = "abstract_score_df_"
 
 
-def read_pages(spark: SparkSession, pages: str) -> DataFrame:
-    require_sources(spark, pages)
-    return spark.read.schema(SCHEMAS["journal_pages"]).parquet(pages)
-
-
 @job
-def save_records(spark: SparkSession, pages: str, target: str) -> DataFrame:
+def save_records(spark: SparkSession, pages: DataFrame, target: str) -> DataFrame:
     """Save a record of every article page of the first site."""
-    return write_csv(articles.article_records(read_pages(spark, pages)).drop("term"), target)
+    return write_csv(articles.article_records(pages).drop("term"), target)
 
 
 @job
-def save_conclusions(spark: SparkSession, pages: str, target: str) -> DataFrame:
+def save_conclusions(spark: SparkSession, pages: DataFrame, target: str) -> DataFrame:
     """Save the first site's articles that have a conclusion, ready for scoring."""
-    return write_csv(articles.conclusions(read_pages(spark, pages)), target)
+    return write_csv(articles.conclusions(pages), target)
 
 
 @job
 def save_abstracts(
-    spark: SparkSession, pages: str, target: str, max_words: int = articles.MAX_ABSTRACT_WORDS
+    spark: SparkSession, pages: DataFrame, target: str, max_words: int = articles.MAX_ABSTRACT_WORDS
 ) -> DataFrame:
     """Save the second site's articles with cleaned abstracts."""
-    return write_csv(articles.clean_abstracts(read_pages(spark, pages), max_words).drop("term"), target)
+    return write_csv(articles.clean_abstracts(pages, max_words).drop("term"), target)
 
 
 @job
-def save_search_corpus(spark: SparkSession, pages: str, target: str) -> DataFrame:
+def save_search_corpus(spark: SparkSession, pages: DataFrame, target: str) -> DataFrame:
     """Save each search's result links with their stored articles, marking those still to fetch."""
-    return write_csv(crawl.search_corpus(read_pages(spark, pages)), target)
+    return write_csv(crawl.search_corpus(pages), target)
 
 
 def save_results_by_term(results: DataFrame, folder: str) -> str:

@@ -137,6 +137,14 @@ def outlier_report(spark: SparkSession, ab: str, c: str, d: str, single_machine:
     return vibration.outlier_report(append_tables(*map(vibration.channel_values, feeds)))
 
 
+@job
+def store_fences(spark: SparkSession, readings: DataFrame, target: str) -> DataFrame:
+    """Learn each machine's outlier fences from past readings and save them as Parquet for live alerts."""
+    fences = vibration.machine_fences(readings)
+    fences.write.mode("overwrite").parquet(target)
+    return spark.read.schema(fences.schema).parquet(target)
+
+
 @job
 def export_sorted(spark: SparkSession, readings: DataFrame, target: str) -> DataFrame:
     """Write all readings in time order behind a gapless ``row_index``; file names follow that order."""

@@ -4,9 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardmill.jobs.articles import read_pages
 from wardmill.jobs.scope import job
+from wardmill.models.pretrained import pretrained_classifier
 from wardmill.models.text import TextModel, score_text
+from wardmill.operators.sizing import use_all_cores
 from wardmill.plans import articles, sentiment
 from wardmill.sources.csv import read_csv_typed, write_csv
 
@@ -23,15 +24,20 @@ def score_conclusions(
 ) -> DataFrame:
     """Add a logit and a probability per model and label to the saved conclusions."""
     conclusions = read_csv_typed(spark, source, CONCLUSIONS_SCHEMA)
-    return write_csv(score_text(conclusions, "conclusion", models), target)
+    return write_csv(score_text(use_all_cores(conclusions), "conclusion", models), target)
+
+
+def score_with_pretrained(spark: SparkSession, source: str, target: str, model_folders: Sequence[str]) -> DataFrame:
+    """Score the saved conclusions with exported transformer models, on GPUs where tasks are given them."""
+    return score_conclusions(spark, source, target, [pretrained_classifier(folder) for folder in model_folders])
 
 
 @job
 def score_abstracts(
-    spark: SparkSession, pages: str, target: str, model: TextModel = sentiment.BINARY_MODEL
+    spark: SparkSession, pages: DataFrame, target: str, model: TextModel = sentiment.BINARY_MODEL
 ) -> DataFrame:
     """Save each abstract's score as a whole and by the sentences that mention its search term."""
-    scored = sentiment.abstract_views(articles.clean_abstracts(read_pages(spark, pages)), model)
+    scored = sentiment.abstract_views(articles.clean_abstracts(pages), model)
     return write_csv(scored.select("page_id", "article_type", "journal", "abstract_score", "group_score"), target)
 
 

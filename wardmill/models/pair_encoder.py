@@ -1,0 +1,120 @@
+"""A small encoder of sentence pairs that is tuned together with its class layer, in parallel.
+
+In every epoch each task starts from the same weights and makes mini-batch steps over its own rows. Spark
+then averages the changes weight by weight. The model's size is set by the vocabulary, not by the data.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wardmill.models.tokenizing import Vocabulary
+from wardmill.sources.workspace import ship_package
+
+BATCH_SIZE = 32
+LEARNING_RATE = 0.1
+
+
+def _matrix(rows: pa.Array) -> np.ndarray:
+    return rows.flatten().to_numpy().reshape(len(rows), -1)
+
+
+@dataclass(frozen=True)
+class PairEncoder:
+    """Sums the vectors of the second text's tokens, apart for those that the first text has too.
+
+    ``weights`` holds a row per token, then for each class a row for shared tokens and one for new tokens.
+    """
+
+    weights: np.ndarray
+    n_classes: int
+    separator_id: int
+
+    @classmethod
+    def from_vectors(cls, token_vectors: np.ndarray, vocabulary: Vocabulary, n_classes: int) -> "PairEncoder":
+        """Start from pretrained vectors, one row per token id, and an untrained class layer."""
+        class_layer = np.zeros((2 * n_classes, token_vectors.shape[1]))
+        return cls(np.vstack([token_vectors, class_layer]), n_classes, vocabulary.separator_id)
+
+    @classmethod
+    def from_scratch(cls, vocabulary: Vocabulary, n_classes: int, width: int = 8, seed: int = 0) -> "PairEncoder":
+        """Start from vectors that are nearly alike, so that at first only the numbers of tokens matter."""
+        vectors = np.random.default_rng(seed).normal(0, 0.02, (vocabulary.size, width)) + np.eye(1, width)
+        return cls.from_vectors(vectors, vocabulary, n_classes)
+
+    def finetune(self, encoded: DataFrame, epochs: int) -> "PairEncoder":
+        """Train on rows of ``input_ids``, ``attention_mask`` and ``label``; pass a scan."""
+        ship_package(encoded.sparkSession)
+        model = self
+        for epoch in range(epochs):
+            model = model._epoch(encoded.select("input_ids", "attention_mask", "label"), epoch)
+        return model
+
+    def probabilities(self) -> Column:
+        """The probability of each class for a row's ``input_ids`` and ``attention_mask``."""
+        spark = SparkSession.active()
+        ship_package(spark)
+        shared = spark.sparkContext.broadcast(self)
+
+        @F.arrow_udf("array<double>")
+        def predict(ids: pa.Array, mask: pa.Array) -> pa.Array:
+            *_, probabilities = shared.value._forward(_matrix(ids), _matrix(mask))
+            return pa.array(probabilities.tolist(), pa.list_(pa.float64()))
+
+        return predict("input_ids", "attention_mask")
+
+    def _class_layer(self) -> np.ndarray:
+        return self.weights[-2 * self.n_classes :].reshape(self.n_classes, -1)
+
+    def _forward(self, ids: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each position's part in the two sums, the encoded pairs, and their class probabilities."""
+        is_separator = ids == self.separator_id
+        in_first = np.cumsum(is_separator, axis=1) - is_separator == 0
+        in_second = ~in_first & (mask == 1)
+        row_and_token = ids + np.arange(len(ids))[:, None] * len(self.weights)
+        is_shared = np.isin(row_and_token, row_and_token[in_first], kind="sort")
+        pooling = np.stack([in_second & is_shared, in_second & ~is_shared], axis=1)
+        pooling = pooling / np.sqrt(in_second.sum(axis=1))[:, None, None]
+        encoded = (pooling @ self.weights[ids]).reshape(len(ids), -1)
+        scores = encoded @ self._class_layer().T
+        return pooling, encoded, np.exp(scores - np.logaddexp.reduce(scores, axis=1, keepdims=True))
+
+    def _step(self, ids: np.ndarray, mask: np.ndarray, labels: np.ndarray, squares: np.ndarray) -> None:
+        """One AdaGrad step, in place. ``squares`` keeps the squared gradients of each row of weights."""
+        width = mask.sum(axis=1).max()
+        ids, mask = ids[:, :width], mask[:, :width]
+        pooling, encoded, probabilities = self._forward(ids, mask)
+        errors = probabilities - np.eye(self.n_classes)[labels]
+        per_position = pooling.transpose(0, 2, 1) @ (errors @ self._class_layer()).reshape(len(ids), 2, -1)
+        used = pooling.any(axis=1)
+        rows = np.concatenate([ids[used], np.arange(-2 * self.n_classes, 0)])
+        gradients = np.vstack([per_position[used], (errors.T @ encoded).reshape(2 * self.n_classes, -1)])
+        np.add.at(squares, rows, (gradients**2).mean(axis=1))
+        np.subtract.at(self.weights, rows, LEARNING_RATE * gradients / np.sqrt(squares[rows, None]))
+
+    def _epoch(self, examples: DataFrame, epoch: int) -> "PairEncoder":
+        shared = examples.sparkSession.sparkContext.broadcast(self)
+
+        def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            start, n_rows, shuffle = shared.value, 0, np.random.default_rng(epoch)
+            local, squares = replace(start, weights=start.weights.copy()), np.ones(len(start.weights))
+            for batch in batches:
+                ids, mask, labels = _matrix(batch[0]), _matrix(batch[1]), batch[2].to_numpy()
+                for rows in np.split(shuffle.permutation(len(ids)), range(BATCH_SIZE, len(ids), BATCH_SIZE)):
+                    local._step(ids[rows], mask[rows], labels[rows], squares)
+                n_rows += len(ids)
+            # Changes are weighted by the task's rows, whose count travels in one more slot.
+            changes = np.append((local.weights - start.weights).ravel(), 1.0) * n_rows
+            slots = np.flatnonzero(changes)
+            yield pa.record_batch({"slot": slots, "change": changes[slots]})
+
+        totals = examples.mapInArrow(train, "slot bigint, change double").groupBy("slot").sum("change").toArrow()
+        shared.destroy()
+        sums = np.zeros(self.weights.size + 1)
+        sums[totals[0].to_numpy()] = totals[1].to_numpy()
+        mean_change = (sums[:-1] / max(sums[-1], 1)).reshape(self.weights.shape)
+        return replace(self, weights=self.weights + mean_change)

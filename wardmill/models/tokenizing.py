@@ -1,8 +1,9 @@
 """Token ids of a fixed length for single texts and pairs, from a ``tokenizers`` vocabulary file."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cache
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,24 +15,35 @@ from wardmill.sources.workspace import ship_package
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer file that every executor can open, and the ids that frame and pad a sequence."""
+    """A tokenizer's JSON definition, which travels to the executors, and the ids that frame a sequence."""
 
-    path: str
+    definition: str = field(repr=False)
     start_id: int
     separator_id: int
     pad_id: int = 0
 
+    @classmethod
+    def from_file(cls, path: str | Path, frame: tuple[int, int] | None = None, pad_id: int = 0) -> "Vocabulary":
+        """``frame`` gives the start and separator ids; by default they come from the file's template."""
+        definition = Path(path).read_text(encoding="utf-8")
+        start_id, separator_id = frame or _tokenizer(definition).encode("").ids
+        return cls(definition, start_id, separator_id, pad_id)
+
+    @property
+    def size(self) -> int:
+        return _tokenizer(self.definition).get_vocab_size()
+
     def tokenize(self, texts: list[str]) -> list[list[int]]:
         """The ids of whole texts, with nothing added."""
-        encodings = _tokenizer(self.path).encode_batch_fast(texts, add_special_tokens=False)
+        encodings = _tokenizer(self.definition).encode_batch_fast(texts, add_special_tokens=False)
         return [encoding.ids for encoding in encodings]
 
 
 @cache
-def _tokenizer(path: str):
+def _tokenizer(definition: str):
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(path)
+    tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     # A text that spells out a special token must not be able to end its own sequence.

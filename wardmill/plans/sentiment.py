@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardmill.functions.numbers import binarize, sigmoid
 from wardmill.functions.text import words
 from wardmill.functions.vectors import argmax, array_to_columns, is_finite_vector, softmax
+from wardmill.models.rewriting import KeySentences, Rewriter
 from wardmill.models.term_classifier import TermClassifier
 from wardmill.models.text import LexiconModel, TextModel, with_class, with_log_odds
 from wardmill.operators.distributions import bin_counts, melt_finite
@@ -17,6 +18,7 @@ from wardmill.operators.metrics import classification_metrics
 from wardmill.operators.rows import filter_equal, filter_facets, project
 from wardmill.operators.sizing import use_all_cores
 from wardmill.plans.articles import with_keyword_sentences
+from wardmill.sources.workspace import materialize
 
 # Two word-counting models that need no weights, for use until trained ones are supplied.
 FAVOURABLE_WORDS = ("good", "better", "improved")
@@ -40,6 +42,16 @@ def abstract_views(abstracts: DataFrame, model: TextModel = BINARY_MODEL) -> Dat
     return with_log_odds(whole, "group_score", F.when(F.col("n_matches") > 0, F.col("group_sentences")), model)
 
 
+def summary_views(
+    abstracts: DataFrame, summarizer: Rewriter = KeySentences(), model: TextModel = BINARY_MODEL
+) -> DataFrame:
+    """Each abstract's ``summary``, with the ``abstract_score`` and ``summary_score`` to compare."""
+    texts = materialize(project(abstracts.where(F.isnotnull("abstract")), "page_id", text="abstract"))
+    summaries = project(summarizer.rewrite(texts), "page_id", summary="text")
+    scores = with_log_odds(texts, "abstract_score", F.col("text"), model).drop("text")
+    return with_log_odds(summaries.join(scores, "page_id"), "summary_score", F.col("summary"), model)
+
+
 def view_scores(scored_abstracts: DataFrame) -> DataFrame:
     """One row per ``view`` of an abstract and its ``score``, ready for histograms and box plots."""
     views = {name.removesuffix("_score"): name for name in scored_abstracts.columns if name.endswith("_score")}

@@ -6,7 +6,7 @@ from wardmill.jobs import articles as jobs
 from wardmill.operators.page_fields import extract_fields, joined_texts, links_of, text_of
 from wardmill.operators.rows import filter_equal
 from wardmill.plans import articles, crawl
-from wardmill.sources.tables import read_table, stream_table, table_path
+from wardmill.sources.tables import read_table, stream_table
 from wardmill.sources.workspace import work_path
 from wardmill.streaming import texts as streams
 
@@ -30,17 +30,17 @@ def crawl_next_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_article_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each result link with its stored article or marked as pending, saved as CSV."""
-    return jobs.save_search_corpus(spark, table_path(data_dir, "journal_pages"), work_path(spark, "corpus"))
+    return jobs.save_search_corpus(spark, _pages(spark, data_dir), work_path(spark, "corpus"))
 
 
 def article_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """All fields of the first site's article pages, saved as CSV."""
-    return jobs.save_records(spark, table_path(data_dir, "journal_pages"), work_path(spark, "records"))
+    return jobs.save_records(spark, _pages(spark, data_dir), work_path(spark, "records"))
 
 
 def article_conclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first site's articles that have a conclusion, saved as CSV."""
-    return jobs.save_conclusions(spark, table_path(data_dir, "journal_pages"), work_path(spark, "conclusions"))
+    return jobs.save_conclusions(spark, _pages(spark, data_dir), work_path(spark, "conclusions"))
 
 
 def research_article_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def research_article_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_abstracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second site's articles with cleaned abstracts, saved as CSV."""
-    return jobs.save_abstracts(spark, table_path(data_dir, "journal_pages"), work_path(spark, "abstracts"))
+    return jobs.save_abstracts(spark, _pages(spark, data_dir), work_path(spark, "abstracts"))
 
 
 def article_facet_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from wardmill.jobs.pairs import make_submission
+from wardmill.models.pair_encoder import PairEncoder
 from wardmill.models.tokenizing import Vocabulary, encode_text
 from wardmill.operators.rows import filter_equal
 from wardmill.plans import pairs
@@ -24,7 +25,7 @@ def _translations(spark: SparkSession, data_dir: str) -> DataFrame:
 def installed_vocabulary(folder: str | None = None) -> Vocabulary:
     """The case-blind word vocabulary in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     path = os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return Vocabulary(path, start_id=49406, separator_id=49407)
+    return Vocabulary.from_file(path, frame=(49406, 49407))
 
 
 def prepare_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +33,12 @@ def prepare_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.prepare(_pairs(spark, data_dir), _translations(spark, data_dir))
 
 
+def translate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The untranslated foreign pairs in English, by a glossary learned from the stored translations."""
+    rows, stored = _pairs(spark, data_dir), _translations(spark, data_dir)
+    return pairs.translate_missing(rows, stored, pairs.learn_glossary(rows, stored))
+
+
 def encode_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair as 100 token ids with an attention mask."""
     texts = ["premise", "hypothesis"]
@@ -58,6 +65,17 @@ def pair_classifier_submission(spark: SparkSession, data_dir: str) -> DataFrame:
         return make_submission(spark, *sources, target).select("pair_id", "subset", "prediction")
 
 
+def finetune_pair_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of every labelled and test pair after ten epochs of tuning token vectors and class layer.
+
+    No pretrained vectors come with the library, so this query starts from random ones.
+    """
+    vocabulary = installed_vocabulary()
+    start = PairEncoder.from_scratch(vocabulary, pairs.N_CLASSES)
+    _, classified = pairs.classify_by_encoder(_pairs(spark, data_dir), _translations(spark, data_dir), vocabulary, start)
+    return classified
+
+
 def pair_head_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class probabilities of every pair from the converged softmax layer on its encoder vector."""
     rows = _pairs(spark, data_dir)

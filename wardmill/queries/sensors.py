@@ -57,7 +57,13 @@ def sensor_three_stage_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles, fences and outlier counts per channel, from the three CSV feeds."""
-    ab, c, d, _ = jobs.write_feeds(_feeds(spark, data_dir), work_path(spark, "feeds"))
+    readings = read_table(spark, data_dir, "vibration_readings")
+
+    def rows_with(*values: str) -> DataFrame:
+        return readings.select("reading_id", "machine_id", "ts", *values).dropna("all", subset=values)
+
+    ab, c, d, _ = jobs.feed_sources(work_path(spark, "feeds"))
+    write_csv_together({ab: rows_with("value_a", "value_b"), c: rows_with("value_c"), d: rows_with("value_d")})
     return jobs.outlier_report(spark, ab, c, d)
 
 

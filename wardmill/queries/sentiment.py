@@ -12,7 +12,7 @@ from wardmill.operators.quantiles import box_summary
 from wardmill.operators.rows import project
 from wardmill.plans import articles, sentiment
 from wardmill.sources.csv import read_csv_inferred, write_csv
-from wardmill.sources.tables import read_table, stream_table, table_path
+from wardmill.sources.tables import read_table, stream_table
 from wardmill.sources.workspace import materialize, work_path, work_scope
 from wardmill.streaming import texts as streams
 
@@ -34,7 +34,7 @@ def conclusion_sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame
     target = work_path(spark, "scores")
     with work_scope(spark):
         source = work_path(spark, "conclusions")
-        save_conclusions(spark, table_path(data_dir, "journal_pages"), source)
+        save_conclusions(spark, _pages(spark, data_dir), source)
         return jobs.score_conclusions(spark, source, target).drop("link", "term", "conclusion")
 
 
@@ -45,7 +45,12 @@ def conclusion_sentiment_by_term(spark: SparkSession, data_dir: str) -> DataFram
 
 def abstract_sentiment_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each abstract scored as a whole and by its sentences with the search term, saved as CSV."""
-    return jobs.score_abstracts(spark, table_path(data_dir, "journal_pages"), work_path(spark, "scores"))
+    return jobs.score_abstracts(spark, _pages(spark, data_dir), work_path(spark, "scores"))
+
+
+def summarize_abstracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A summary of each abstract from its key sentences, and the sentiment of both."""
+    return sentiment.summary_views(articles.clean_abstracts(_pages(spark, data_dir)))
 
 
 def abstract_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

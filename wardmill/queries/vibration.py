@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardmill.jobs.sensors import export_sorted
+from wardmill.jobs.sensors import export_sorted, store_fences
 from wardmill.operators.distributions import density, histogram
 from wardmill.operators.quantiles import approx_quantiles, box_summary, outlier_counts, quantiles
 from wardmill.plans import vibration
@@ -91,6 +91,6 @@ def stream_vibration_minute_stats(spark: SparkSession, data_dir: str) -> DataFra
 def stream_outlier_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised by streaming the readings past fences learned from the whole table."""
     fences = work_path(spark, "fences")
-    streams.store_fences(_readings(spark, data_dir), fences)
+    store_fences(spark, _readings(spark, data_dir), fences)
     readings = stream_table(spark, data_dir, "vibration_readings")
     return streams.outlier_alerts(readings, fences, work_path(spark, "stream")).result()

@@ -4,6 +4,7 @@ Quoting follows RFC 4180: inner quotes are doubled and a backslash is an ordinar
 field is null, a quoted empty field is the empty string, and times keep their microseconds.
 """
 
+import uuid
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -14,8 +15,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from wardmill.sources.storage import MARK_SUCCESS, require_sources
 
-# A Unicode non-character. Naming it as the null text stops Spark from reading "" as null.
-_NO_NULL_TEXT = "\uffff"
+# Naming a text that no field holds as the null text stops Spark from reading "" as null.
+_NO_NULL_TEXT = uuid.uuid4().hex
 
 # Files with line breaks in their fields cannot be split, so no written file grows beyond one task's share.
 ROWS_PER_FILE = 2_000_000

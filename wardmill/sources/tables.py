@@ -1,7 +1,11 @@
 """The landed tables: their declared schemas, and how to read them as batches or streams."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
+from wardmill.sources.storage import require_sources
+
 SCHEMAS = {
     "vibration_readings": (
         "reading_id bigint, machine_id bigint, feed string, ts timestamp_ntz, "
@@ -44,17 +48,26 @@ SCHEMAS = {
 }
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where a table lies: one Parquet file, or a folder of them."""
-    return f"{data_dir}/{name}.parquet"
+def read_parquet(spark: SparkSession, uri: str, name: str) -> DataFrame:
+    """Scan a Parquet file or folder with the declared schema of the table ``name``."""
+    require_sources(spark, uri)
+    return spark.read.schema(SCHEMAS[name]).parquet(uri)
+
+
+def stream_parquet(spark: SparkSession, uri: str, name: str, files_per_batch: int = 2000) -> DataFrame:
+    """The same as a stream that picks up new files, at most ``files_per_batch`` at a time."""
+    require_sources(spark, uri)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    # Old files are not too late either. And a stream accepts a single file only as a pattern.
+    path = uri.rstrip("/")
+    return reader.option("maxFileAge", "36500d").parquet(re.sub(r"(\w)$", r"[\1]", path))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Scan ``<data_dir>/<name>.parquet``."""
+    return read_parquet(spark, f"{data_dir}/{name}.parquet", name)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 2000) -> DataFrame:
-    """The same table as a stream that picks up new files, at most ``files_per_batch`` at a time."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    # A file stream accepts a single file only through a pattern, hence the one-letter class.
-    return reader.parquet(f"{data_dir}/{name}.parque[t]")
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Stream ``<data_dir>/<name>.parquet``."""
+    return stream_parquet(spark, f"{data_dir}/{name}.parquet", name)

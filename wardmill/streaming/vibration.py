@@ -6,7 +6,6 @@ from wardmill.operators.quantiles import beyond_fences
 from wardmill.plans import vibration
 from wardmill.sources.keyed_table import KeyedTable
 from wardmill.sources.storage import require_sources
-from wardmill.sources.workspace import work_scope
 from wardmill.streaming.runner import LiveTable, upsert_rows
 
 _MINUTES_SCHEMA = (
@@ -23,12 +22,6 @@ def minute_stats(readings: DataFrame, folder: str, interval: str | None = None)
     return upsert_rows(vibration.minute_stats(readings), table, folder, interval)
 
 
-def store_fences(history: DataFrame, fences: str) -> None:
-    """Learn each machine's outlier fences from a table of past readings and save them."""
-    with work_scope(history.sparkSession):
-        vibration.machine_fences(history).write.mode("overwrite").parquet(fences)
-
-
 def outlier_alerts(readings: DataFrame, fences: str, folder: str, interval: str | None = None) -> LiveTable:
     """Add an alert for each arriving value on or beyond its machine's stored fences.
 
