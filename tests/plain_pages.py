@@ -202,10 +202,12 @@ class PlainPages:
             page_no, last = self._stop_page(search_id), max(pages.values(), key=lambda page: page["page_id"])
             term = quote_plus(last["term"], safe="*").replace("~", "%7E")
             if page_no not in pages:
-                yield search_id, page_no, templates[last["layout"]] % (term, last["year_from"], last["year_to"], page_no)
+                address = templates[last["layout"]] % (term, last["year_from"], last["year_to"], page_no)
+                yield search_id, page_no, address
 
     def search_article_corpus(self):
-        stored = {row["link"]: (row["page_id"], False, row["title"], row["authors"]) for row in self.articles if row["html"]}
+        fetched = [row for row in self.articles if row["html"]]
+        stored = {row["link"]: (row["page_id"], False, row["title"], row["authors"]) for row in fetched}
         for search_id, link_no, _, link in self.search_result_links():
             yield search_id, link_no, link, *stored.get(link, (None, True, None, None))
 
@@ -289,6 +291,13 @@ class PlainPages:
             counts = Counter(min(20 * (int(score) - low) // width, 19) for score in scores)
             yield from ((view, n, low + n * width / 20, low + (n + 1) * width / 20, counts[n]) for n in range(20))
 
+    def abstract_score_density(self):
+        for view, scores in self._view_scores():
+            bandwidth = scores.std(ddof=1) * len(scores) ** -0.2
+            for point_no, x in enumerate(np.linspace(scores.min(), scores.max(), 100)):
+                kernels = np.exp(-(((x - scores) / bandwidth) ** 2) / 2) / (bandwidth * math.sqrt(2 * math.pi))
+                yield view, point_no, x, kernels.mean()
+
     def abstract_score_box_summary(self):
         for view, scores in self._view_scores():
             q1, q2, q3 = np.percentile(scores, [25, 50, 75])

@@ -51,7 +51,8 @@ def test_outliers_are_exact_for_the_sketched_fences(spark, data_dir):
 def assert_within_a_percent_of_the_peak(estimate: pd.DataFrame, exact: pd.DataFrame):
     both = estimate.merge(exact, on=["channel", "point_no"], how="outer", suffixes=("", "_exact"))
     assert np.allclose(both.x, both.x_exact, rtol=1e-12)
-    assert (abs(both.density - both.density_exact) <= 0.01 * both.groupby("channel").density_exact.transform("max")).all()
+    peak = both.groupby("channel").density_exact.transform("max")
+    assert (abs(both.density - both.density_exact) <= 0.01 * peak).all()
 
 
 def test_binned_density(spark, data_dir):
@@ -62,7 +63,8 @@ def test_binned_density(spark, data_dir):
 def test_binned_density_when_spikes_push_the_grid_off_the_bulk(spark):
     values = np.append(np.random.default_rng(5).normal(size=50_000), [-405.0, 585.0])
     rows = spark.createDataFrame(pa.table({"channel": ["a"] * len(values), "v": values}))
-    assert_within_a_percent_of_the_peak(*(density(rows, "v", ["channel"], exact=exact).toPandas() for exact in (False, True)))
+    estimate, exact = (density(rows, "v", ["channel"], exact=exact).toPandas() for exact in (False, True))
+    assert_within_a_percent_of_the_peak(estimate, exact)
 
 
 def test_sketched_stays_per_procedure(spark, data_dir):

@@ -62,7 +62,7 @@ def test_unwrap_translation(check):
 
 def test_urls(check):
     check(lambda column: urls.rewrite_link(column, "https://x", {"/f/": "/a/"}), [("/f/1/f/", "https://x/a/1/a/")])
-    check(lambda column: urls.search_url("/s?q={q}&p={p}", q=column, p=F.lit(2)), [("é +&*", "/s?q=%C3%A9+%2B%26*&p=2")])
+    check(lambda column: urls.search_url("?q={q}&p={p}", q=column, p=F.lit(2)), [("é +&*", "?q=%C3%A9+%2B%26*&p=2")])
 
 
 def test_dates_are_parsed_strictly(check):
@@ -107,4 +107,4 @@ def test_vectors(check):
     check(vectors.argmax, [([1.0, 3.0, 3.0], 1), (None, None)])
     unusable = [None, [], [1.0], [1.0, None], [nan, 1.0], [-inf, 1.0], [1.0, 2.0, 3.0]]
     check(lambda column: vectors.is_finite_vector(column, 2), [([2.0, 1.0], True), *((one, False) for one in unusable)])
-    check(lambda column: vectors.one_hot(column, 2), [(0, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [0.0, 0.0])])
+    check(lambda column: F.array(*vectors.one_hot(column, 2, "slot_")), [(0, [1, 0]), (1, [0, 1]), (2, [0, 0])])

@@ -3,6 +3,7 @@
 import csv
 import os
 import shutil
+from datetime import date
 from pathlib import Path
 
 import pandas as pd
@@ -10,7 +11,7 @@ import pytest
 
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 from wardmill import cli
-from wardmill.jobs import claims, epidemic, sensors
+from wardmill.jobs import claims, epidemic, prices, sensors
 from wardmill.plans import claims as claim_plans
 from wardmill.plans import crawl
 from wardmill.plans.epidemic import regional_series
@@ -22,7 +23,9 @@ from wardmill.sources.storage import MissingSourceError
 from wardmill.sources.tables import read_table
 
 ONE_MACHINE = {
-    "vibration_axis_A_axis_B.csv": "t,x,y\n2021-01-01 00:00:00.25,1,2\n2021-01-01 00:00:01.5,3,4\n2021-01-01 00:00:03,5,8\n",
+    "vibration_axis_A_axis_B.csv": (
+        "t,x,y\n2021-01-01 00:00:00.25,1,2\n2021-01-01 00:00:01.5,3,4\n2021-01-01 00:00:03,5,8\n"
+    ),
     "vibration_axis_C.csv": "t,x\n2021-01-01 00:00:01,7\n2021-01-01 00:00:01,8\n",
     "vibration_axis_D.csv": "t,x\n2021-01-01 00:00:00,9\n",
     "milling_modes.csv": "t,p,m\n2021-01-01 00:00:00,P1,2\n2021-01-01 00:00:02,P1,3\n",
@@ -49,7 +52,8 @@ def test_the_three_stages_run_from_the_command_line(spark, storage, capsys):
     assert cli.main(["sensor-stages", str(storage), "--single-machine"]) == 0
     assert "consolidate" in capsys.readouterr().out
     assert [row["value_c"] for row in records(storage / "consolidate")] == ["", "8.0", "8.0"]
-    assert {row["prog_mode"]: row["prog_mode_vec_0"] for row in records(storage / "feature")} == {"P12": "1", "P13": "0"}
+    first_slot = {row["prog_mode"]: row["prog_mode_vec_0"] for row in records(storage / "feature")}
+    assert first_slot == {"P12": "1", "P13": "0"}
 
 
 def test_a_run_resumes_after_its_last_finished_stage(spark, storage):
@@ -139,6 +143,12 @@ def test_releases_merge_in_any_order_and_more_than_once(spark, awkward_dir, tmp_
     assert_matches_sql(snapshot, awkward_dir, epidemic_sql.EPIDEMIC_SNAPSHOT_UPSERT)
 
 
+def test_the_download_of_a_single_share(spark, tmp_path):
+    (tmp_path / "share.csv").write_text('Date,Open,High,Low,Close,Volume\n03/01/2021,"1,000.5",2,1,N/A,"2,000"\n')
+    expected = [("ZQ", date(2021, 3, 1), 1000.5, 2.0, 1.0, None, 2000)]
+    assert_same_rows(prices.load_prices(spark, str(tmp_path), ticker="ZQ"), expected)
+
+
 def test_a_search_can_stop_at_its_first_page(spark, awkward_dir):
     pages = read_table(spark, awkward_dir, "journal_pages")
     assert_same_rows(crawl.result_links(pages, first_page_only=True), crawl.result_links(pages).where("page_no = 1"))

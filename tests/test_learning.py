@@ -105,8 +105,10 @@ def test_pairs_are_classified_from_their_text(spark, medium_dir, query):
 
 @pytest.mark.parametrize("query", [pairs.pair_classifier_submission, pairs.finetune_pair_encoder])
 def test_awkward_pairs_get_one_prediction_each(spark, awkward_dir, query):
-    wanted = "SELECT pair_id, true FROM sentence_pairs WHERE dataset = 'test' OR dataset = 'train' AND label IN (0, 1, 2)"
-    assert_same_rows(query(spark, awkward_dir).select("pair_id", F.col("prediction").between(0, 2)), run_sql(awkward_dir, wanted))
+    wanted = """SELECT pair_id, true FROM sentence_pairs
+                WHERE dataset = 'test' OR dataset = 'train' AND label IN (0, 1, 2)"""
+    checks = query(spark, awkward_dir).select("pair_id", F.col("prediction").between(0, 2))
+    assert_same_rows(checks, run_sql(awkward_dir, wanted))
 
 
 def test_the_submission_holds_only_test_ids_and_predictions(spark, tmp_path):
@@ -140,7 +142,8 @@ def test_every_awkward_review_gets_a_probability(spark, awkward_dir):
 
 
 def test_sentiment_learned_on_reviews_carries_over_to_conclusions(spark, medium_dir):
-    scores = {row.page_id: row.prob_positive for row in sentiment.learned_conclusion_sentiment(spark, medium_dir).collect()}
+    result = sentiment.learned_conclusion_sentiment(spark, medium_dir)
+    scores = {row.page_id: row.prob_positive for row in result.collect()}
     kinds = {row["page_id"]: [n > 0 for n in evidence(row["conclusion"])] for row in PlainPages(medium_dir).conclusions}
     favourable, unfavourable = (
         np.mean([scores[page] for page in kinds if kinds[page] == kind]) for kind in ([True, False], [False, True])

@@ -12,7 +12,7 @@ from tests.compare import assert_same_rows, largest_partition_share
 from wardmill.operators.ordered import head_tail, observation_windows, rows_at, with_copy_id, with_position
 from wardmill.operators.running import highest, latest, total, with_preceding
 from wardmill.operators.sizing import MIN_ROWS_SETTING
-from wardmill.operators.time_joins import History, asof_join
+from wardmill.operators.time_joins import History, asof_join, join_on_time
 
 
 @pytest.mark.parametrize("min_rows, partitions", [(100_000, 8), (100, 5), (1, 70)])
@@ -68,6 +68,13 @@ def test_asof_join_agrees_with_pandas(spark, as_if_large, by):
     assert_same_rows(joined.withColumn("since", F.col("since").cast("double")), pa.Table.from_pandas(expected))
 
 
+def test_a_join_on_equal_times_keeps_both_clocks(spark, as_if_large):
+    left = spark.range(100).select(F.timestamp_seconds(F.greatest(F.col("id") - 98, F.lit(0))).alias("left"))
+    right = spark.range(-1, 2).select(F.timestamp_seconds(F.col("id") * 3600).alias("right"))
+    joined = join_on_time(left, right, "left", "right").select(F.unix_seconds("left"), F.unix_seconds("right"))
+    assert_same_rows(joined, [(0, 0)] * 99 + [(1, None), (None, -3600), (None, 3600)])
+
+
 def test_windows_reach_across_blocks(spark):
     squares = spark.range(30).withColumn("v", F.col("id") * F.col("id"))
     windows = observation_windows(squares, "v", ["id"], size=2, bounds=(0, 25), block_rows=4)

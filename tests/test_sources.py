@@ -1,5 +1,6 @@
 """CSV files, manifests, keyed tables and the shared work folder."""
 
+import shutil
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,7 +8,6 @@ from urllib.parse import urlparse
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from tests.awkward import HARD_TEXTS
 from tests.compare import assert_same_rows
@@ -90,6 +90,9 @@ def test_many_loads_are_merged(spark, tmp_path):
     loads = range(1, LOADS_PER_MERGE + 2)
     for number in loads:
         table.upsert(load(spark, (0, number, "shared"), (number, number, "own")))
+    for folder in table.superseded(spark):
+        shutil.rmtree(folder)
+    assert len(list(tmp_path.iterdir())) == 2
     assert len({Path(file).parent for file in table.read(spark).inputFiles()}) == 2
     assert_same_rows(table.read(spark), [(0, loads[-1], "shared"), *((number, number, "own") for number in loads)])
 

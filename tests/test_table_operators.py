@@ -34,11 +34,13 @@ def test_the_word_limit_is_inclusive(table):
     assert_same_rows(rows.filter_max_words(texts, "text", 300).select("n"), [(300,), (0,)])
 
 
-@pytest.mark.parametrize("first_qualifying", [1, 50])
-def test_first_keys_are_found_beyond_the_first_candidates(spark, as_if_large, first_qualifying):
-    numbers = spark.range(200).select((F.col("id") % 100).alias("key"), "id")
-    kept = rows.keep_first_keys(numbers, "key", 2, lambda some: some.where(F.col("id") >= 100 + first_qualifying))
-    assert_same_rows(kept, [(first_qualifying + n, first_qualifying + n + copy) for n in (0, 1) for copy in (0, 100)])
+@pytest.mark.parametrize("first", [1, 20, 90, 99])
+def test_first_keys_are_found_beyond_the_first_candidates(spark, first):
+    def derive(some):
+        return some.withColumn("qualifies", F.col("id") >= 100 + first)
+
+    kept = rows.keep_first_keys(spark.range(200).withColumn("key", F.col("id") % 100), "key", 2, derive)
+    assert_same_rows(kept, [(key + copy, key) for key in range(first, 100)[:2] for copy in (0, 100)])
 
 
 def test_groups_skip_missing_keys_and_sum_nothing_to_zero(table):

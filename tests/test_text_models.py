@@ -30,7 +30,8 @@ def test_a_python_model_scores_like_its_native_twin(spark, awkward_dir, batch_si
     def predict(texts):
         assert 0 < len(texts) <= batch_size
         found = [[word.lower() for word in re.findall("[A-Za-z]+", text)] for text in texts]
-        return [[sum(map(words.count, side.split())) for side in ("poor worse failed", "good better improved")] for words in found]
+        sides = (["poor", "worse", "failed"], ["good", "better", "improved"])
+        return [[sum(map(words.count, side)) for side in sides] for words in found]
 
     model = BatchModel("binary", ["negative", "positive"], lambda: predict, batch_size)
     reviews = read_table(spark, awkward_dir, "labelled_reviews").select("review_id", "sentence")
@@ -121,13 +122,15 @@ def test_summaries_hold_the_two_most_telling_sentences(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     abstracts = [row for row in PlainPages(data_dir).abstracts if row["abstract"] is not None]
     n_texts = Counter(word for row in abstracts for word in words(row["abstract"]))
+    rarity = {word: math.log((len(abstracts) + 1) / n) for word, n in n_texts.items()}
     expected = []
     for row in abstracts:
         vocabularies = [words(sentence) for sentence in row["sentences"]]
         mentions = Counter(word for vocabulary in vocabularies for word in vocabulary)
-        weights = {word: round(1e6 * n * math.log((len(abstracts) + 1) / n_texts[word])) for word, n in mentions.items()}
+        weights = {word: round(1e6 * n * rarity[word]) for word, n in mentions.items()}
         scores = [sum(map(weights.get, vocabulary)) / math.sqrt(len(vocabulary) or 1) for vocabulary in vocabularies]
         best = sorted(sorted(range(len(scores)), key=lambda place: -scores[place])[:2])
         summary = " ".join(row["sentences"][place] for place in best)
-        expected.append((row["page_id"], summary, np.subtract(*evidence(row["abstract"])), np.subtract(*evidence(summary))))
+        sentiments = [np.subtract(*evidence(text)) for text in (row["abstract"], summary)]
+        expected.append((row["page_id"], summary, *sentiments))
     assert_same_rows(sentiment.summarize_abstracts(spark, data_dir), expected)

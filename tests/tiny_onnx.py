@@ -30,7 +30,8 @@ def token_sum_model(weights: np.ndarray) -> bytes:
         attributes = [(5, _message(*attribute))] if attribute else []
         return _message(*((1, name) for name in inputs), (2, output), (4, operator), *attributes)
 
-    table = _message(*((1, n) for n in weights.shape), (2, as_float), (8, "table"), (9, weights.astype("<f4").tobytes()))
+    shape = [(1, size) for size in weights.shape]
+    table = _message(*shape, (2, as_float), (8, "table"), (9, weights.astype("<f4").tobytes()))
     graph = _message(
         (1, node("Gather", ["table", "input_ids"], "per_token")),
         (1, node("Cast", ["attention_mask"], "mask", (1, "to"), (3, as_float), (20, 2))),

@@ -108,12 +108,13 @@ def build_parser() -> argparse.ArgumentParser:
 def _run_job(spark: SparkSession, job: Callable, given: dict) -> DataFrame:
     signature = inspect.signature(job)
     is_stream = signature.return_annotation is LiveTable
+    read = stream_parquet if is_stream else read_parquet
     arguments = {name: given[name] for name in signature.parameters if name in given}
     for name, parameter in signature.parameters.items():
         if parameter.annotation is SparkSession:
             arguments[name] = spark
         elif parameter.annotation is DataFrame:
-            arguments[name] = (stream_parquet if is_stream else read_parquet)(spark, given[name], TABLE_PARAMETERS[name])
+            arguments[name] = read(spark, given[name], TABLE_PARAMETERS[name])
     return job(**arguments).result() if is_stream else job(**arguments)
 
 

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardmill.functions.columns import ColumnOrName
+from wardmill.functions.columns import ColumnOrName, as_column
 from wardmill.functions.numbers import is_finite
 
 
@@ -36,8 +36,6 @@ def array_to_columns(vector: ColumnOrName, names: Sequence[str]) -> list[Column]
     return [F.get(vector, position).alias(name) for position, name in enumerate(names)]
 
 
-def one_hot(index: Column, slots: int) -> Column:
-    """``slots`` doubles with 1 at ``index``. An index beyond the last slot gives all zeros."""
-    zero = F.lit(0.0)
-    padded = F.concat(F.array_repeat(zero, index.cast("int")), F.array(F.lit(1.0)), F.array_repeat(zero, slots))
-    return F.slice(padded, 1, slots)
+def one_hot(index: ColumnOrName, slots: int, prefix: str) -> list[Column]:
+    """Numbered columns of 0 with 1 at ``index``. An index beyond the last slot gives all zeros."""
+    return [(as_column(index) == slot).cast("int").alias(f"{prefix}{slot}") for slot in range(slots)]

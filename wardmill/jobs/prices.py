@@ -1,11 +1,18 @@
 """Jobs on downloaded share prices."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardmill.plans.prices import PRICE_COLUMNS, typed_prices
 from wardmill.sources.csv import read_csv_named
 
 
-def load_prices(spark: SparkSession, source: str) -> DataFrame:
-    """Read a download, whose numbers are quoted and hold commas, into a typed daily table."""
-    return typed_prices(read_csv_named(spark, source, ["ticker", "price_date", *PRICE_COLUMNS, "volume"]))
+def load_prices(spark: SparkSession, source: str, ticker: str | None = None) -> DataFrame:
+    """Read a download, whose numbers are quoted and hold commas, into a typed daily table.
+
+    Give ``ticker`` for the file of a single share, which has no such column.
+    """
+    columns = ["price_date", *PRICE_COLUMNS, "volume"]
+    if ticker is None:
+        return typed_prices(read_csv_named(spark, source, ["ticker", *columns]))
+    return typed_prices(read_csv_named(spark, source, columns).withColumn("ticker", F.lit(ticker)))

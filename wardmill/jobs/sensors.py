@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardmill.functions.vectors import array_to_columns
 from wardmill.jobs.scope import job
 from wardmill.operators.grouping import sum_by
 from wardmill.operators.ordered import with_copy_id, with_position
@@ -12,7 +11,7 @@ from wardmill.operators.rows import append_tables, project
 from wardmill.plans import sensors, vibration
 from wardmill.sources.csv import read_csv_named, read_csv_typed, write_csv, write_csv_together
 from wardmill.sources.files import list_files, parent_folder
-from wardmill.sources.storage import finished_at, glob, require_sources
+from wardmill.sources.storage import exists, finished_at, require_sources
 from wardmill.sources.tables import SCHEMAS
 
 # The sources in a storage folder, in the order of ``Feeds``. Their columns are taken by position.
@@ -31,7 +30,6 @@ CONSOLIDATED_SCHEMA = (
     f"{_STAGE_KEY_SCHEMA}, value_a double, value_b double, date_d timestamp_ntz, value_d double, "
     "debut_prog_mode timestamp_ntz, programme string, mill_mode string, date_c timestamp_ntz, value_c double"
 )
-_SLOT_PREFIX = "prog_mode_vec_"
 
 
 def feed_sources(folder: str) -> list[str]:
@@ -85,28 +83,22 @@ def clean(spark: SparkSession, source: str, target: str) -> DataFrame:
 @job
 def features(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Turn clean rows into standardized channels and one column per programme-and-mode slot."""
-    rows, n_slots = sensors.features(read_csv_typed(spark, source, CONSOLIDATED_SCHEMA))
-    slots = array_to_columns("prog_mode_vec", [f"{_SLOT_PREFIX}{slot}" for slot in range(n_slots)])
-    as_flags = rows.withColumn("prog_mode_vec", F.col("prog_mode_vec").cast("array<int>"))
-    return write_csv(as_flags.select(*rows.drop("prog_mode_vec", "prog_mode").columns, *slots, "prog_mode"), target)
-
-
-def gather_slots(saved_features: DataFrame) -> DataFrame:
-    """Put the slot columns of a feature folder back into the array ``prog_mode_vec``."""
-    slots = [name for name in saved_features.columns if name.startswith(_SLOT_PREFIX)]
-    vector = F.array(*slots).cast("array<double>").alias("prog_mode_vec")
-    return saved_features.select(*saved_features.drop(*slots, "prog_mode").columns, vector, "prog_mode")
+    return write_csv(sensors.features(read_csv_typed(spark, source, CONSOLIDATED_SCHEMA)), target)
 
 
 def _finished_stages(spark: SparkSession, folder: str) -> int:
-    """How many stages can be skipped. A folder older than an earlier stage's is left from another run."""
+    """The number, from 1, of the last stage whose folder can be trusted.
+
+    Trust ends at a folder that is incomplete, or older than an earlier stage's and so left from another run.
+    """
     finished, newest = 0, 0
     for number, stage in enumerate(STAGES, start=1):
+        if not exists(spark, f"{folder}/{stage}"):
+            continue
         time = finished_at(spark, f"{folder}/{stage}")
-        if time is None and glob(spark, f"{folder}/{stage}") or time is not None and time < newest:
+        if time is None or time < newest:
             break
-        if time is not None:
-            finished, newest = number, time
+        finished, newest = number, time
     return finished
 
 
@@ -125,7 +117,8 @@ def run_stages(spark: SparkSession, folder: str, resume: bool = False, single_ma
         step()
 
     def summary(stage: str) -> DataFrame:
-        rows = read_csv_typed(spark, f"{folder}/{stage}", f"{_STAGE_KEY_SCHEMA}, other_fields string")
+        # Every stage begins with the same columns. Declaring text after them allows for its line breaks.
+        rows = read_csv_typed(spark, f"{folder}/{stage}", f"{_STAGE_KEY_SCHEMA}, rest string")
         return sensors.stage_summary(rows).select(F.lit(stage).alias("stage"), "*")
 
     return append_tables(*(summary(stage) for stage in STAGES if finished_at(spark, f"{folder}/{stage}")))

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from wardmill.functions.vectors import argmax
+
 MAX_CLASSES = 1000
 
 _DEGREES_OF_FREEDOM = 6
@@ -35,17 +37,17 @@ class RobustNaiveBayes:
             raise ValueError(f"{label} has over {MAX_CLASSES} values, so it is not a class label.")
         return cls(features, classes)
 
-    def prediction(self) -> Column:
-        """The likeliest label of each row, as text; null if the model saw no rows."""
-        scores = F.array(*map(self._log_likelihood, self.classes)).cast("array<double>")
+    def with_prediction(self, df: DataFrame, name: str = "prediction") -> DataFrame:
+        """Add the likeliest label of each row, as text; null if the model saw no rows."""
+        scores = F.array(*map(self._score, self.classes)).cast("array<double>")
         labels = F.array(*(F.lit(row.label) for row in self.classes)).cast("array<string>")
-        return F.array_max(F.arrays_zip(scores.alias("score"), labels.alias("label")))["label"]
-
-    def _log_likelihood(self, moments: Row) -> Column:
-        score = F.lit(math.log(moments.n_rows))
-        for name, mean, spread in zip(self.features, moments.means, moments.spreads):
-            scale = max(spread, _MIN_SPREAD)
-            distance = (F.col(name) - mean) / scale
-            tail = F.log1p(distance * distance / _DEGREES_OF_FREEDOM)
-            score -= math.log(scale) + (_DEGREES_OF_FREEDOM + 1) / 2 * tail
+        return df.withColumn(name, scores).withColumn(name, F.get(labels, argmax(name)))
+
+    def _score(self, moments: Row) -> Column:
+        """A root of prior times likelihood. It ranks the classes alike and needs no logarithm per row."""
+        scales = [max(spread, _MIN_SPREAD) for spread in moments.spreads]
+        score = F.lit((moments.n_rows / math.prod(scales)) ** (2 / (_DEGREES_OF_FREEDOM + 1)))
+        for name, mean, scale in zip(self.features, moments.means, scales):
+            offset = F.col(name) - mean
+            score /= 1 + offset * offset / (_DEGREES_OF_FREEDOM * scale**2)
         return score

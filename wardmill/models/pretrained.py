@@ -31,7 +31,12 @@ def pretrained_classifier(folder: str, max_tokens: int = 512, batch_size: int =
 
 
 def onnx_classifier(
-    name: str, labels: Sequence[str], network: bytes, vocabulary: Vocabulary, max_tokens: int = 512, batch_size: int = 32
+    name: str,
+    labels: Sequence[str],
+    network: bytes,
+    vocabulary: Vocabulary,
+    max_tokens: int = 512,
+    batch_size: int = 32,
 ) -> BatchModel:
     """A text model from the bytes of an ONNX network, which the format limits to 2 GB.
 
@@ -54,7 +59,8 @@ def _session(model_id: uuid.UUID, network: Broadcast):
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = task.cpus()
         on_gpu = [("CUDAExecutionProvider", {"device_id": gpu})] if gpu else []
-        _sessions[model_id, gpu] = onnxruntime.InferenceSession(network.value, options, [*on_gpu, "CPUExecutionProvider"])
+        providers = [*on_gpu, "CPUExecutionProvider"]
+        _sessions[model_id, gpu] = onnxruntime.InferenceSession(network.value, options, providers)
     return _sessions[model_id, gpu]
 
 

@@ -38,14 +38,15 @@ class TextGenerator:
         return use_all_cores(texts).withColumn("text", generated)
 
 
-def _in_order(pieces: Column, sep: str) -> Column:
-    """Join one text's structs of ``place`` and ``piece``; null if the text was null."""
-    return F.when(F.bool_or("has_text"), F.array_join(F.sort_array(pieces)["piece"], sep))
+def _split(texts: DataFrame, pieces: Column) -> DataFrame:
+    """One row per ``piece`` of each text, with its ``place``. A text without pieces keeps one row."""
+    exploded = F.posexplode_outer(pieces).alias("place", "piece")
+    return texts.select(*texts.drop("text").columns, F.isnotnull("text").alias("has_text"), exploded)
 
 
-def _split(texts: DataFrame, pieces: Column) -> DataFrame:
-    keys = texts.drop("text").columns
-    return texts.select(*keys, F.isnotnull("text").alias("has_text"), F.posexplode_outer(pieces).alias("place", "piece"))
+def _rejoined(pieces: Column, sep: str) -> Column:
+    """Join one text's structs of ``place`` and ``piece`` in order; null if the text was null."""
+    return F.when(F.bool_or("has_text"), F.array_join(F.sort_array(pieces)["piece"], sep)).alias("text")
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,7 @@ class Glossary:
         the one that it meets most often, measured against how common that English word is.
         """
         split = examples.select("language", words("text").alias("own"), words("english").alias("english"))
-        placed = split.select("language", F.size("own").alias("n_own"), "english", F.posexplode("own").alias("place", "piece"))
+        placed = split.withColumn("n_own", F.size("own")).select("*", F.posexplode("own").alias("place", "piece"))
         opposite = F.col("place") * (F.size("english") - 1) / F.greatest(F.col("n_own") - 1, F.lit(1))
         neighbours = F.array(*(F.get("english", near(opposite).cast("int")) for near in (F.floor, F.ceil)))
         met = placed.select("language", "piece", F.explode(F.array_distinct(neighbours)).alias("english"))
@@ -74,7 +75,7 @@ class Glossary:
     def rewrite(self, texts: DataFrame) -> DataFrame:
         looked_up = lookup_join(_split(texts, words_and_gaps("text")), self.entries, ["language", "piece"], "left")
         pieces = F.collect_list(F.struct("place", F.coalesce("english", "piece").alias("piece")))
-        return looked_up.groupBy(*texts.drop("text").columns).agg(_in_order(pieces, "").alias("text"))
+        return looked_up.groupBy(*texts.drop("text").columns).agg(_rejoined(pieces, ""))
 
 
 @dataclass(frozen=True)
@@ -89,21 +90,26 @@ class KeySentences:
 
     def rewrite(self, texts: DataFrame) -> DataFrame:
         keys = texts.drop("text").columns
-        vocabulary = texts.select(F.explode(F.array_distinct(words("text"))).alias("word"))
-        rarity = F.log((texts.count() + 1) / F.col("n_texts"))
-        mentions = _split(texts, sentences("text")).select(
-            "*", F.posexplode_outer(F.array_distinct(words("piece"))).alias("word_no", "word")
-        )
+        candidate = F.struct(-F.col("score"), F.struct("place", "piece").alias("sentence"))
+        best = F.slice(F.sort_array(F.collect_list(candidate)), 1, self.n)["sentence"]
+        return _scored_sentences(texts, keys).groupBy(*keys).agg(_rejoined(best, " "))
+
+
+def _scored_sentences(texts: DataFrame, keys: list[str]) -> DataFrame:
+    vocabularies = texts.select(F.explode(F.array_distinct(words("text"))).alias("word"))
+    mentions = (
+        _split(texts, sentences("text"))
+        .select("*", F.posexplode_outer(F.array_distinct(words("piece"))).alias("word_no", "word"))
         # A sentence travels through the shuffle once, with its first word.
-        mentions = mentions.withColumn("piece", F.when(F.coalesce("word_no", F.lit(0)) == 0, F.col("piece")))
-        known = lookup_join(mentions, count_by(vocabulary, ["word"], n_texts="*"), ["word"], "left")
-        weight = F.count("*").over(Window.partitionBy(*keys, "word")) * rarity
-        # Whole-number weights add up alike in any order, so equal sentences tie and the first wins.
-        scored = (
-            known.repartition(*keys)
-            .withColumn("weight", F.round(weight * 1e6).cast("bigint"))
-            .groupBy(*keys, "has_text", "place")
-            .agg(F.max("piece").alias("piece"), (-or_zero(F.sum("weight")) / F.sqrt(F.count("*"))).alias("rank"))
-        )
-        best = F.slice(F.sort_array(F.collect_list(F.struct("rank", F.struct("place", "piece").alias("kept")))), 1, self.n)
-        return scored.groupBy(*keys).agg(_in_order(best["kept"], " ").alias("text"))
+        .withColumn("piece", F.when(or_zero("word_no") == 0, F.col("piece")))
+    )
+    rarity = F.log((texts.count() + 1) / F.col("n_texts"))
+    weight = F.count("*").over(Window.partitionBy(*keys, "word")) * rarity
+    return (
+        lookup_join(mentions, count_by(vocabularies, ["word"], n_texts="*"), ["word"], "left")
+        .repartition(*keys)
+        # Whole numbers add up alike in any order, so equal sentences tie and the first one wins.
+        .withColumn("weight", F.rint(weight * 1e6).cast("bigint"))
+        .groupBy(*keys, "has_text", "place")
+        .agg(F.max("piece").alias("piece"), (or_zero(F.sum("weight")) / F.sqrt(F.count("*"))).alias("score"))
+    )

@@ -7,8 +7,9 @@ with the square of the number of weights, which suits vectors of up to a few hun
 
 import json
 from collections.abc import Iterator
+from contextlib import closing
 from dataclasses import dataclass
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,12 @@ from wardmill.operators.sizing import is_small
 from wardmill.sources.workspace import ship_package
 
 MAX_PASSES = 60
-_CONVERGED_STEP = 1e-6
+
+# Near the minimum each step squares the error, so after a step this small it is about 1e-10.
+_CONVERGED_STEP = 1e-5
+
+# Just enough to keep the weights finite when the classes can be separated.
+_SLIGHT_PENALTY = 1e-6
 
 
 @dataclass(frozen=True)
@@ -101,7 +107,7 @@ def _evaluate(examples: DataFrame, weights: np.ndarray) -> Evaluation:
 
 
 def _newton_epochs(examples: DataFrame, shape: tuple[int, int], penalty: float) -> Iterator[Evaluation]:
-    """Evaluations at zero weights and after each step, until the weights stop moving.
+    """Evaluations at zero weights and after each step, for as long as the caller asks.
 
     The objective is the mean cross-entropy plus ``penalty`` times the squared weights without intercepts.
     """
@@ -115,14 +121,14 @@ def _newton_epochs(examples: DataFrame, shape: tuple[int, int], penalty: float)
     try:
         state = _evaluate(examples, np.zeros(shape))
         yield state
-        step = np.full(shape, np.inf)
-        while np.abs(step).max() > _CONVERGED_STEP:
+        while True:
             slope = state.gradient + 2 * penalties * state.weights.ravel()
             # Least squares, since adding one number to all intercepts changes nothing.
             step = np.linalg.lstsq(state.curvature + np.diag(2 * penalties), slope, rcond=1e-13)[0].reshape(shape)
             while objective(trial := _evaluate(examples, state.weights - step)) > objective(state) + 1e-12:
                 step /= 2
-            yield (state := trial)
+            state = trial
+            yield state
     finally:
         examples.unpersist()
 
@@ -143,7 +149,10 @@ def fit_head(
     if not present:
         return None
     examples = _examples(df, vector, F.array_position(F.lit(present), F.col(label)) - 1, F.lit(False))
-    *_, last = islice(_newton_epochs(examples, (len(present), size + 1), penalty), MAX_PASSES)
+    with closing(_newton_epochs(examples, (len(present), size + 1), penalty)) as states:
+        for previous, last in pairwise(islice(states, MAX_PASSES)):
+            if np.abs(last.weights - previous.weights).max() < _CONVERGED_STEP:
+                break
     weights = np.zeros((n_classes, size + 1))
     weights[:, -1] = -np.inf
     weights[present] = last.weights
@@ -153,10 +162,8 @@ def fit_head(
 def training_history(
     df: DataFrame, vector: str, size: int, label: str, n_classes: int, held_out: Column, epochs: int
 ) -> list[Evaluation]:
-    """The state after each of ``epochs`` steps. Held-out rows are measured but never move the weights.
-
-    Epochs after convergence repeat the last state without reading the table again.
-    """
+    """The state after each of ``epochs`` steps. Held-out rows are measured but never move the weights."""
     examples = _examples(df, vector, F.col(label), held_out)
-    start, *states = islice(_newton_epochs(examples, (n_classes, size + 1), penalty=1e-6), epochs + 1)
-    return states + states[-1:] * (epochs - len(states)) if start.tallies[0, 0] else []
+    with closing(_newton_epochs(examples, (n_classes, size + 1), _SLIGHT_PENALTY)) as states:
+        training_loss, _ = next(states).loss_and_accuracy(held_out=False)
+        return [] if training_loss is None else list(islice(states, epochs))

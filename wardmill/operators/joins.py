@@ -89,7 +89,7 @@ def _sliced_join(
 
     entries = [(*key, hot_left.get(key, 1), hot_right.get(key, 1)) for key in hot_left | hot_right]
     schema = StructType(left.select(*on).schema.fields).add("_n_left", "integer").add("_n_right", "integer")
-    # Each side has fewer hot keys than there are shuffle partitions.
+    # A hot key fills a task, so each side has at most sizing.MAX_TASKS of them.
     slices = F.broadcast(left.sparkSession.range(1).select(F.inline(literal_rows(entries, schema))))
 
     def deal(df: DataFrame, own: str, other: str) -> DataFrame:

@@ -10,16 +10,21 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardmill.functions.columns import ColumnOrName
 from wardmill.functions.numbers import is_finite, or_zero
 from wardmill.operators.grouping import count_by, sum_by
 from wardmill.operators.joins import lookup_join
+from wardmill.operators.ordered import with_position
 from wardmill.operators.rows import append_tables
 from wardmill.operators.running import highest, total, with_preceding
 from wardmill.sources.workspace import materialize
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 TUKEY_FACTOR = 1.5
-SKETCH_ACCURACY = 10_000
+
+# Sketches of this size keep ranks within 0.04% of the group size, 99 times in 100.
+_SKETCH_SIZE = 8192
+_MERGE_LANES = 512
 
 
 def value_counts(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
@@ -35,17 +40,20 @@ def quantiles(
 
 
 def approx_quantiles(
-    df: DataFrame,
-    value: str,
-    by: Sequence[str],
-    levels: Mapping[str, float] = QUARTILES,
-    accuracy: int = SKETCH_ACCURACY,
+    df: DataFrame, value: str, by: Sequence[str], levels: Mapping[str, float] = QUARTILES
 ) -> DataFrame:
-    """Like ``quantiles``, from mergeable sketches: one pass, with ranks off by at most ``n / accuracy``."""
-    sketch = F.percentile_approx(value, list(levels.values()), accuracy)
-    estimates = [sketch[position].alias(name) for position, name in enumerate(levels)]
-    groups = df.where(is_finite(value)).dropna(subset=list(by)).groupBy(*by)
-    return groups.agg(F.count("*").alias("n_values"), *estimates)
+    """Like ``quantiles``, from KLL sketches: one pass, and only sketches are shuffled.
+
+    They are merged in two steps, so that no task receives a sketch from every task of the scan.
+    """
+    numbers = df.where(is_finite(value)).dropna(subset=list(by))
+    sketch = F.kll_sketch_agg_double(F.col(value).cast("double"), _SKETCH_SIZE).alias("sketch")
+    lanes = numbers.withColumn("_lane", F.spark_partition_id() % _MERGE_LANES).groupBy(*by, "_lane").agg(sketch)
+    return lanes.groupBy(*by).agg(F.kll_merge_agg_double("sketch").alias("sketch")).select(
+        *by,
+        F.kll_sketch_get_n_double("sketch").alias("n_values"),
+        *(F.kll_sketch_get_quantile_double("sketch", F.lit(level)).alias(name) for name, level in levels.items()),
+    )
 
 
 def _quantiles_of_counts(
@@ -84,9 +92,15 @@ def beyond_fences(df: DataFrame, fences: DataFrame, value: str, by: Sequence[str
     return fenced.select(*df.columns, outlier_side(value).alias("side")).where(F.col("side").isNotNull())
 
 
-def iqr_outliers(df: DataFrame, value: str, by: Sequence[str], factor: float = TUKEY_FACTOR) -> DataFrame:
-    """The rows on or beyond the fences from their own group's exact quartiles, with their ``side``."""
-    return beyond_fences(df, with_fences(quantiles(df, value, by), factor), value, by)
+def iqr_outliers(
+    df: DataFrame, value: str, by: Sequence[str], order: Sequence[ColumnOrName] = (), factor: float = TUKEY_FACTOR
+) -> DataFrame:
+    """The rows on or beyond the fences from their own group's exact quartiles, with their ``side``.
+
+    With ``order``, each also gets its ``row_index`` among all finite values of the group.
+    """
+    rows = with_position(df.where(is_finite(value)), order, by) if order else df
+    return beyond_fences(rows, with_fences(quantiles(df, value, by), factor), value, by)
 
 
 def _count_where(condition: Column) -> Column:

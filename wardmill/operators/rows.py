@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wardmill.functions.columns import ColumnOrName, as_column
 from wardmill.functions.text import word_count
-from wardmill.operators.sizing import is_small
+from wardmill.sources.workspace import materialize
 
 
 def project(df: DataFrame, *kept: ColumnOrName, **named: ColumnOrName) -> DataFrame:
@@ -63,22 +63,23 @@ def append_tables(*tables: DataFrame) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
-def keep_first_keys(
-    df: DataFrame, key: str, n: int, qualifying: Callable[[DataFrame], DataFrame] = lambda rows: rows
-) -> DataFrame:
-    """All rows that have one of the ``n`` smallest keys found among the ``qualifying`` rows.
+def keep_first_keys(df: DataFrame, key: str, n: int, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``derive(df)`` that have one of its ``n`` smallest qualifying keys.
 
-    ``qualifying`` filters rows and may be as costly as a join, so it is tried first on the rows of the
-    ``2 * n`` smallest keys alone. Only if too few of those qualify is it applied to the whole table.
+    ``derive`` treats each key on its own, keeps that column and adds ``qualifies``; a key qualifies if
+    any of its rows does. It may be as costly as a join, so it is first given only the rows of the
+    smallest keys. It gets more, and in the end all, only if too few of those qualify.
     """
 
     def smallest(rows: DataFrame, count: int) -> list:
-        keys = rows.select(key).where(F.col(key).isNotNull()).distinct()
+        keys = rows.select(key).where(F.isnotnull(key)).distinct()
         return [row[0] for row in keys.orderBy(key).limit(count).collect()]
 
-    chosen = []
-    if not is_small(df):
-        chosen = smallest(qualifying(filter_facets(df, {key: smallest(df, 2 * n)})), n)
-    if len(chosen) < n:
-        chosen = smallest(qualifying(df), n)
-    return filter_facets(df, {key: chosen})
+    candidates = smallest(df, 32 * n)
+    bounds = [F.col(key) <= candidates[count - 1] for count in (2 * n, 32 * n) if 0 < count <= len(candidates)]
+    for within in (*bounds, F.lit(True)):
+        derived = materialize(derive(df.where(within)))
+        chosen = smallest(derived.where("qualifies"), n)
+        if len(chosen) == n:
+            break
+    return filter_facets(derived, {key: chosen}).drop("qualifies")

@@ -6,9 +6,9 @@ row, found by a combining aggregate and joined back. The data is still shuffled
 range depends on its values alone, so retried tasks agree with the ones they replace.
 """
 
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -81,7 +81,7 @@ def with_preceding(
     local = _within_groups(ranged.repartitionById(len(cuts) + 1, "_range"), order, [*by, "_range"], aggregates)
     carried = _carried_over_cuts(df, order, by, aggregates, cuts, sample.schema)
     continues = [F.col("_range") == F.col("_next_range"), _in_series(by, F.col("_cut"))]
-    # One row per cut, and the bounded sample allows some 25,000 cuts at most.
+    # One row per cut, and there are at most sizing.MAX_TASKS cuts.
     joined = local.join(F.broadcast(carried), continues, "left")
     merged = {name: agg.merge(F.col("_carried")[name], F.col(name)) for name, agg in aggregates.items()}
     return joined.withColumns(merged).drop("_range", *carried.columns)
@@ -99,10 +99,11 @@ def _within_groups(
 
 def _cut_points(sample: KeySample, series_width: int) -> list[tuple]:
     """Ascending keys that cut the table into equal ranges; none if no series is long enough to need it."""
+    series_sizes = Counter(key[:series_width] for key in sample.keys)
+    if max(series_sizes.values(), default=0) <= sample.per_task:
+        return []
     ordered = sorted(sample.keys, key=lambda key: [(field is not None, field) for field in key])
-    cuts = ordered[sample.per_task :: sample.per_task]
-    fills_a_range = any(a[:series_width] == b[:series_width] for a, b in pairwise(ordered[:1] + cuts))
-    return list(dict.fromkeys(cuts)) if fills_a_range else []
+    return list(dict.fromkeys(ordered[sample.per_task :: sample.per_task]))
 
 
 def _with_range(

@@ -14,7 +14,7 @@ def series_by_group(df: DataFrame, group: str, axis: str, value: str, points: Da
     Each ``axis`` value in the table ``points`` that a group lacks is added as 0. The axis should be days
     or months, so that the calendar bounds the length of a series and not the size of the data.
     """
-    shared_axis = points.agg(F.collect_set(axis)).scalar()
+    shared_axis = points.select(axis).distinct().agg(F.collect_list(axis)).scalar()
     sums = sum_by(df, [group, axis], **{value: value})
     known = sums.groupBy(group).agg(F.collect_list(F.struct(axis, value)).alias("known"))
     zero = F.lit(0).cast(sums.schema[value].dataType)

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType, TimestampType
 
 from wardmill.functions.columns import ColumnOrName, as_column
 from wardmill.sources.workspace import materialize
@@ -19,9 +19,13 @@ from wardmill.sources.workspace import materialize
 MIN_ROWS_SETTING = "spark.wardmill.minRowsPerTask"
 DEFAULT_MIN_ROWS = 100_000
 
-MAX_SAMPLE_ROWS = 1_000_000
+MAX_TASKS = 25_000
 SAMPLES_PER_TASK = 40
+
+# Smaller tables are not counted; their rows are estimated from their size.
+_MAX_UNCOUNTED_TASKS = 64
 _STORED_BYTES_PER_ROW = 20
+
 _SCAN_SPLIT_BYTES = 128 << 20
 
 
@@ -40,9 +44,13 @@ def _min_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
 
 
+def _estimated_tasks(df: DataFrame) -> float:
+    return estimated_bytes(df) / (_min_rows(df.sparkSession) * _STORED_BYTES_PER_ROW)
+
+
 def is_small(df: DataFrame) -> bool:
-    """Whether all of ``df`` is about one task's work, so that no key of it can be hot."""
-    return estimated_bytes(df) <= _min_rows(df.sparkSession) * _STORED_BYTES_PER_ROW
+    """Whether all of ``df`` is one small task's work (2 MB by default), so that no key of it can be hot."""
+    return _estimated_tasks(df) <= 1
 
 
 def materialize_if_large(df: DataFrame) -> DataFrame:
@@ -75,28 +83,35 @@ class KeySample:
 
 
 def sample_keys(df: DataFrame, keys: Sequence[ColumnOrName], max_task_rows: float = math.inf) -> KeySample:
-    """Draw about ``MAX_SAMPLE_ROWS`` keys at most, however large ``df`` is.
+    """Draw ``SAMPLES_PER_TASK`` keys for each task that ``df`` will fill, as Spark does before a sort.
 
-    A task's share is that of one shuffle partition, but not above ``max_task_rows``.
+    A task gets the share of one shuffle partition, or ``max_task_rows`` if that is less. There are never
+    more than ``MAX_TASKS``, which bounds the sample however large the table is.
     """
     spark = df.sparkSession
     projected = df.select(*key_fields(keys))
-    if is_small(df):
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    task_rows, estimated_tasks = _min_rows(spark), _estimated_tasks(df)
+    if estimated_tasks <= 1:
         return KeySample([], projected.schema, SAMPLES_PER_TASK)
-    min_rows = _min_rows(spark)
-    rate = min(1.0, SAMPLES_PER_TASK / min_rows)
-    if estimated_bytes(df) * rate > MAX_SAMPLE_ROWS:
-        rate = min(rate, MAX_SAMPLE_ROWS / max(df.count(), 1))
+    if estimated_tasks > min(partitions, _MAX_UNCOUNTED_TASKS):
+        n_rows = df.count()
+        task_rows = max(task_rows, min(n_rows / partitions, max_task_rows), n_rows / MAX_TASKS)
+    rate = min(1.0, SAMPLES_PER_TASK / task_rows)
     drawn = [tuple(row) for row in projected.sample(rate, seed=0).collect()]
-    share = min(len(drawn) / int(spark.conf.get("spark.sql.shuffle.partitions")), max_task_rows * rate)
-    return KeySample(drawn, projected.schema, max(math.ceil(share), min(SAMPLES_PER_TASK, min_rows)))
+    return KeySample(drawn, projected.schema, round(rate * task_rows))
 
 
 def literal_rows(rows: Sequence[tuple], schema: StructType) -> Column:
     """A constant array of structs. Going through JSON makes it one plan node, however long it is."""
-    as_text = StructType([StructField(name, StringType()) for name in schema.names])
+
+    def as_text(value, field: StructField) -> str:
+        return str(value.astimezone() if isinstance(field.dataType, TimestampType) else value)
+
     records = [
-        {name: str(value) for name, value in zip(schema.names, row) if value is not None} for row in rows
+        {field.name: as_text(value, field) for field, value in zip(schema, row) if value is not None}
+        for row in rows
     ]
-    nullable = StructType([StructField(field.name, field.dataType) for field in schema])
-    return F.from_json(F.lit(json.dumps(records)), ArrayType(as_text)).cast(ArrayType(nullable))
+    texts = StructType([StructField(field.name, StringType()) for field in schema])
+    typed = StructType([StructField(field.name, field.dataType) for field in schema])
+    return F.from_json(F.lit(json.dumps(records)), ArrayType(texts)).cast(ArrayType(typed))

@@ -13,7 +13,7 @@ from wardmill.functions.dates import packed_date
 from wardmill.functions.numbers import label_by_last_digit, or_zero
 from wardmill.functions.text import composite_key, non_empty
 from wardmill.operators.grouping import count_by, count_distinct_by, sum_by
-from wardmill.operators.joins import lookup_join, merge_left, semi_join
+from wardmill.operators.joins import merge_left, semi_join
 from wardmill.operators.rows import (
     append_tables,
     filter_equal,
@@ -62,9 +62,13 @@ def is_emergency() -> Column:
     return (F.col("ent_mod") == EMERGENCY_MODE) & (F.col("ent_prv") == EMERGENCY_ORIGIN)
 
 
+def is_valid(double_counted: Collection[str]) -> Column:
+    """Whether a stay summary is neither in error nor from a double-counted facility."""
+    return lacks_prefix("grg_ghm", ERROR_GROUP_PREFIX) & not_among("eta_num", double_counted)
+
+
 def valid_rows(stays: DataFrame, double_counted: Collection[str] = DOUBLE_COUNTED) -> DataFrame:
-    """The stay summaries that are not in error and not from a double-counted facility."""
-    return stays.where(lacks_prefix("grg_ghm", ERROR_GROUP_PREFIX) & not_among("eta_num", double_counted))
+    return stays.where(is_valid(double_counted))
 
 
 def stays_per_facility(stays: DataFrame, double_counted: Collection[str] = DOUBLE_COUNTED) -> DataFrame:
@@ -95,11 +99,11 @@ def emergency_visits(
     A billing table without a ``sector`` column gets the one it is passed as. Facilities with admissions
     but no billed visit appear under sector ``none``.
     """
-    tables = {"public": public_billing, "private": private_billing}
-    billing = append_tables(
-        *(table if "sector" in table.columns else table.withColumn("sector", F.lit(sector))
-          for sector, table in tables.items())
-    )
+
+    def in_sector(table: DataFrame, sector: str) -> DataFrame:
+        return table if "sector" in table.columns else table.withColumn("sector", F.lit(sector))
+
+    billing = append_tables(in_sector(public_billing, "public"), in_sector(private_billing, "private"))
     outside = sum_by(_emergency_lines(billing, double_counted), ["eta_num", "sector"], nb_urg_ext="act_nbr")
     both = outside.join(emergency_admissions(stays, double_counted), "eta_num", "full")
     return both.fillna({"sector": "none", "nb_urg_ext": 0, "nb_urg_hosp": 0})
@@ -206,36 +210,31 @@ def act_audit(acts: DataFrame, stays: DataFrame, double_counted: Collection[str]
     return sum_by(per_stay.withColumn("status", status), ["eta_num", "status"], n_acts="n_acts", n_stays=F.lit(1))
 
 
-def _reported_acts(acts: DataFrame, stays: DataFrame, n_codes: int, double_counted: Collection[str]) -> DataFrame:
-    """All acts, valid or not, of the first codes that occur in a valid stay."""
-    return keep_first_keys(
-        acts.select(*STAY, "cdc_act"),
-        "cdc_act",
-        n_codes,
-        qualifying=lambda rows: acts_of_valid_stays(rows, stays, double_counted),
-    )
-
-
-def _with_region_and_entry(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("entry", packed_date("ent_dat")).withColumns(
-        {
-            "reg_name": label_by_last_digit("eta_num", REGIONS),
-            "ent_month": F.month("entry"),
-            "ent_day": F.dayofmonth("entry"),
-        }
-    )
-
-
 def act_extract(
     acts: DataFrame,
     stays: DataFrame,
     n_codes: int = REPORTED_CODES,
     double_counted: Collection[str] = DOUBLE_COUNTED,
 ) -> DataFrame:
-    """The detail behind the regional report: each reported act with every summary row of its stay."""
-    dated = merge_left(_reported_acts(acts, stays, n_codes, double_counted), stays.select(*STAY, "ent_dat"), STAY)
-    keyed = _with_region_and_entry(dated).withColumn("stay_key", composite_key(STAY, "_"))
-    return keyed.select("cdc_act", "stay_key", "eta_num", "reg_name", "ent_dat", "ent_month", "ent_day")
+    """The detail behind the regional report, with a row for each act and summary row of its stay.
+
+    It holds all acts, valid or not, of the first ``n_codes`` codes that occur in a valid stay.
+    """
+    summaries = project(stays, *STAY, "ent_dat", qualifies=is_valid(double_counted))
+
+    def with_summaries(some_acts: DataFrame) -> DataFrame:
+        return merge_left(some_acts.select(*STAY, "cdc_act"), summaries, STAY)
+
+    return project(
+        keep_first_keys(acts, "cdc_act", n_codes, with_summaries).withColumn("entry", packed_date("ent_dat")),
+        "cdc_act",
+        stay_key=composite_key(STAY, "_"),
+        eta_num="eta_num",
+        reg_name=label_by_last_digit("eta_num", REGIONS),
+        ent_dat="ent_dat",
+        ent_month=F.month("entry"),
+        ent_day=F.dayofmonth("entry"),
+    )
 
 
 def procedures_by_region_month(
@@ -247,12 +246,28 @@ def procedures_by_region_month(
 ) -> DataFrame:
     """``n_acts`` of the first procedure codes per region and month of entry, years pooled.
 
-    This equals ``extract_by_region_month(act_extract(...))``, but acts are counted per stay before the
-    join, so the pairs of acts and summary rows are never produced.
+    This equals ``extract_by_region_month(act_extract(...))`` without producing the pairs of acts and
+    summary rows: both sides are counted per stay before the join, and the counts are multiplied.
     """
-    acts_per_stay = count_by(_reported_acts(acts, stays, n_codes, double_counted), STAY, n_acts="*")
-    dated = _with_region_and_entry(lookup_join(stays.select(*STAY, "ent_dat"), acts_per_stay, STAY))
-    return sum_by(filter_facets(dated, {"reg_name": regions}), ["reg_name", "ent_month"], n_acts="n_acts")
+    rows_per_month = F.array(*(F.count_if(F.col("ent_month") == month) for month in range(1, 13)))
+    per_stay = (
+        stays.withColumn("ent_month", F.month(packed_date("ent_dat")))
+        .groupBy(*STAY)
+        .agg(F.bool_or(is_valid(double_counted)).alias("is_valid"), rows_per_month.alias("rows_per_month"))
+    )
+
+    def count_pairs(some_acts: DataFrame) -> DataFrame:
+        pairs = F.array(*(F.sum(F.col("n") * F.col("rows_per_month")[month]) for month in range(12)))
+        return (
+            count_by(some_acts, [*STAY, "cdc_act"], n="*")
+            .join(per_stay, list(STAY))
+            .groupBy("cdc_act", label_by_last_digit("eta_num", REGIONS).alias("reg_name"))
+            .agg(F.bool_or("is_valid").alias("qualifies"), pairs.alias("pairs"))
+        )
+
+    reported = filter_facets(keep_first_keys(acts, "cdc_act", n_codes, count_pairs), {"reg_name": regions})
+    months = reported.select("reg_name", F.posexplode("pairs").alias("position", "n")).where(F.col("n") > 0)
+    return sum_by(months.withColumn("ent_month", F.col("position") + 1), ["reg_name", "ent_month"], n_acts="n")
 
 
 def extract_by_region_month(extract: DataFrame, regions: Collection[str] | None = None) -> DataFrame:

@@ -68,7 +68,8 @@ def translate_missing(pairs: DataFrame, translations: DataFrame, translator: Rew
     """``en_premise`` and ``en_hypothesis`` of the foreign pairs that have no stored translation yet."""
     is_foreign = F.coalesce(F.col("lang_abv") != "en", F.col("lang_name") != "English")
     foreign = project(pairs.where(is_foreign), "pair_id", language="lang_abv", **ORIGINALS)
-    texts = anti_join(foreign, translations, ["pair_id"]).unpivot(["pair_id", "language"], list(ORIGINALS), "side", "text")
+    pending = anti_join(foreign, translations, ["pair_id"])
+    texts = pending.unpivot(["pair_id", "language"], list(ORIGINALS), "side", "text")
     sides = (F.max(F.when(F.col("side") == name, F.col("text"))).alias(name) for name in ORIGINALS)
     return translator.rewrite(texts).groupBy("pair_id", F.col("language").alias("lang_abv")).agg(*sides)
 

@@ -24,10 +24,9 @@ from wardmill.sources.workspace import materialize
 
 VALUES = ("value_a", "value_b", "value_c", "value_d")
 MODE_COLUMNS = ("debut_prog_mode", "programme", "mill_mode")
-CONSOLIDATED_COLUMNS = (
-    *("reading_id", "machine_id", "date_ab", "value_a", "value_b"),
-    *("date_d", "value_d", *MODE_COLUMNS, "date_c", "value_c"),
-)
+AB_COLUMNS = ("reading_id", "machine_id", "date_ab", "value_a", "value_b")
+CONSOLIDATED_COLUMNS = (*AB_COLUMNS, "date_d", "value_d", *MODE_COLUMNS, "date_c", "value_c")
+_SLOT_PREFIX = "prog_mode_vec_"
 
 
 class Feeds(NamedTuple):
@@ -70,38 +69,46 @@ def consolidate(feeds: Feeds) -> DataFrame:
     return _align(feeds._replace(ab=feeds.ab.where(F.col("date_ab").isNotNull())))
 
 
-def consolidate_exact(feeds: Feeds) -> DataFrame:
-    """Align on equal times instead, keeping the unmatched rows of every source.
-
-    A mode change or C reading shares a row only with a D reading of the very same time. Modes are carried
-    forward over the D and mode rows, D over all rows, and A/B readings meet the D time of their second.
-    """
-    ab, c, d, modes = map(with_nulls_for_missing, feeds)
-    newest = {"d_id": ("date_d", "value_d"), "change_id": MODE_COLUMNS, "c_id": ("date_c", "value_c")}
-    moments = (
+def _slow_moments(c: DataFrame, d: DataFrame, modes: DataFrame) -> DataFrame:
+    """One row per machine and ``moment``, holding the newest C, D and mode row of exactly that time."""
+    columns_by_id = {"d_id": ("date_d", "value_d"), "change_id": MODE_COLUMNS, "c_id": ("date_c", "value_c")}
+    return (
         append_tables(
             d.withColumnRenamed("reading_id", "d_id").withColumn("moment", F.col("date_d")),
             c.withColumnRenamed("reading_id", "c_id").withColumn("moment", F.col("date_c")),
             modes.withColumn("moment", F.col("debut_prog_mode")),
         )
-        .where(F.col("moment").isNotNull())
+        .where(F.isnotnull("moment"))
         .groupBy("machine_id", "moment")
-        .agg(*(F.max_by(name, row_id).alias(name) for row_id, names in newest.items() for name in names))
+        .agg(*(F.max_by(name, row_id).alias(name) for row_id, names in columns_by_id.items() for name in names))
     )
-    has_c, has_d, has_mode = (F.col(time).isNotNull() for time in ("date_c", "date_d", "debut_prog_mode"))
-    row_kinds = F.when(has_d, F.array(F.lit("d"))).otherwise(F.array(F.when(has_mode, "mode"), F.when(has_c, "c")))
-    moments = materialize_if_large(moments.withColumn("kind", row_kinds))
-    filled = forward_fill(moments, ["date_d", "value_d", *MODE_COLUMNS], ["moment"], ["machine_id"])
-
-    kind = F.col("kind")
-    slow_rows = project(
-        filled.withColumn("kind", F.explode("kind")).where(kind.isNotNull()),
-        *("machine_id", "date_d", "value_d"),
-        **{name: F.when(kind != "c", F.col(name)) for name in MODE_COLUMNS},
-        **{name: F.when(kind != "mode", F.col(name)) for name in ("date_c", "value_c")},
+
+
+def _filled_slow_rows(moments: DataFrame) -> DataFrame:
+    """Carry D and the mode forward. Without a D reading, a moment's mode change and C reading stay apart."""
+    apart = F.array(F.when(F.isnotnull("debut_prog_mode"), "mode"), F.when(F.isnotnull("date_c"), "c"))
+    parts = F.when(F.isnotnull("date_d"), F.lit(["all"])).otherwise(apart)
+    with_parts = materialize_if_large(moments.withColumn("parts", parts))
+    filled = forward_fill(with_parts, ["date_d", "value_d", *MODE_COLUMNS], ["moment"], ["machine_id"])
+    part = F.col("part")
+    return (
+        filled.withColumn("part", F.explode("parts"))
+        .where(part.isNotNull())
+        .withColumns({name: F.when(part != "c", F.col(name)) for name in MODE_COLUMNS})
+        .withColumns({name: F.when(part != "mode", F.col(name)) for name in ("date_c", "value_c")})
+        .drop("moment", "parts", "part")
     )
-    timed = ab.where(F.col("date_ab").isNotNull())
-    paired = join_on_time(timed, materialize_if_large(slow_rows), "date_ab", "date_d", ["machine_id"], "second")
+
+
+def consolidate_exact(feeds: Feeds) -> DataFrame:
+    """Align on equal times instead, keeping the unmatched rows of every source.
+
+    A mode change or C reading shares a row only with a D reading of the very same time. Modes are carried
+    forward over the D and mode rows, D over all rows, and A/B readings meet the D time of their second.
+    """
+    ab, c, d, modes = map(with_nulls_for_missing, feeds)
+    slow_rows = materialize_if_large(_filled_slow_rows(_slow_moments(c, d, modes)))
+    paired = join_on_time(ab.where(F.isnotnull("date_ab")), slow_rows, "date_ab", "date_d", ["machine_id"], "second")
     return paired.select(*CONSOLIDATED_COLUMNS)
 
 
@@ -110,18 +117,25 @@ def clean(consolidated: DataFrame) -> DataFrame:
     return with_nulls_for_missing(consolidated).dropna(how="any")
 
 
-def features(clean_rows: DataFrame) -> tuple[DataFrame, int]:
-    """Standardized channels ``z_a`` to ``z_d`` and the one-hot programme and mode, with its slot count.
+def features(clean_rows: DataFrame) -> DataFrame:
+    """Standardized channels ``z_a`` to ``z_d``, and programme with mode as one-hot slot columns.
 
     Slots are in order of falling frequency, and the rarest combination is all zeros.
     """
     labelled = clean_rows.withColumn("prog_mode", composite_key(["programme", "mill_mode"]))
     index, n_categories = category_index(labelled, "prog_mode")
-    slots = max(n_categories - 1, 0)
     scaled = {name.replace("value", "z"): name for name in VALUES}
     rows = lookup_join(standardize(labelled, scaled), index, ["prog_mode"])
-    vector = one_hot(F.col("category_no"), slots).alias("prog_mode_vec")
-    return rows.select("reading_id", "machine_id", "date_ab", *scaled, vector, "prog_mode"), slots
+    slots = one_hot("category_no", n_categories - 1, _SLOT_PREFIX)
+    return rows.select("reading_id", "machine_id", "date_ab", *scaled, *slots, "prog_mode")
+
+
+def gather_slots(feature_rows: DataFrame) -> DataFrame:
+    """Pack the slot columns of ``features`` into the array ``prog_mode_vec``."""
+    slots = [name for name in feature_rows.columns if name.startswith(_SLOT_PREFIX)]
+    vector = F.array(*(F.col(slot).cast("double") for slot in slots)).cast("array<double>")
+    leading = feature_rows.drop(*slots, "prog_mode").columns
+    return project(feature_rows, *leading, prog_mode_vec=vector, prog_mode="prog_mode")
 
 
 def loss_audit(feeds: Feeds) -> DataFrame:
@@ -168,4 +182,4 @@ def recognize_modes(clean_rows: DataFrame) -> DataFrame:
     examples = materialize(clean_rows.select("reading_id", "machine_id", "mill_mode", *VALUES))
     rows = hold_out_groups(examples, "machine_id")
     model = RobustNaiveBayes.fit(filter_equal(rows, subset="train"), VALUES, "mill_mode")
-    return project(rows, "reading_id", "machine_id", "mill_mode", "subset", prediction=model.prediction())
+    return model.with_prediction(rows).select("reading_id", "machine_id", "mill_mode", "subset", "prediction")

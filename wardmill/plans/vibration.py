@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from wardmill.functions.dates import floor_time
 from wardmill.functions.numbers import finite
 from wardmill.operators.distributions import melt_finite
-from wardmill.operators.ordered import forward_fill, rows_at, with_position
-from wardmill.operators.quantiles import beyond_fences, outlier_counts, quantiles, with_fences
+from wardmill.operators.ordered import forward_fill, rows_at
+from wardmill.operators.quantiles import iqr_outliers, outlier_counts, quantiles, with_fences
 from wardmill.operators.time_joins import History, asof_join
 
 CHANNELS = {"a": "value_a", "b": "value_b", "c": "value_c", "d": "value_d"}
@@ -38,8 +38,7 @@ def machine_fences(readings: DataFrame) -> DataFrame:
 def outliers(readings: DataFrame) -> DataFrame:
     """Each machine's outlying values, with their position in the channel's series (untimed ones last)."""
     values = channel_values(readings, "machine_id", "ts", "reading_id")
-    numbered = with_position(values, [F.isnull("ts"), "ts", "reading_id"], SERIES)
-    outlying = beyond_fences(numbered, machine_fences(readings), VALUE, SERIES)
+    outlying = iqr_outliers(values, VALUE, SERIES, order=[F.isnull("ts"), "ts", "reading_id"])
     return outlying.select(*SERIES, "row_index", "reading_id", VALUE)
 
 

@@ -72,7 +72,8 @@ def finetune_pair_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     vocabulary = installed_vocabulary()
     start = PairEncoder.from_scratch(vocabulary, pairs.N_CLASSES)
-    _, classified = pairs.classify_by_encoder(_pairs(spark, data_dir), _translations(spark, data_dir), vocabulary, start)
+    rows, stored = _pairs(spark, data_dir), _translations(spark, data_dir)
+    _, classified = pairs.classify_by_encoder(rows, stored, vocabulary, start)
     return classified
 
 

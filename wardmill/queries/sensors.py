@@ -45,7 +45,7 @@ def sensor_features(spark: SparkSession, data_dir: str) -> DataFrame:
     with work_scope(spark):
         source = work_path(spark, "clean")
         write_csv(sensors.clean(sensors.consolidate(_feeds(spark, data_dir))), source)
-        return jobs.gather_slots(jobs.features(spark, source, target))
+        return sensors.gather_slots(jobs.features(spark, source, target))
 
 
 def sensor_three_stage_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from wardmill.functions.numbers import finite
 from wardmill.functions.text import non_empty
 from wardmill.jobs import sentiment as jobs
 from wardmill.jobs.articles import save_conclusions
-from wardmill.operators.distributions import histogram
+from wardmill.operators.distributions import density, histogram
 from wardmill.operators.quantiles import box_summary
 from wardmill.operators.rows import project
 from wardmill.plans import articles, sentiment
@@ -58,6 +58,11 @@ def abstract_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return histogram(materialize(_view_scores(spark, data_dir)), "score", ["view"])
 
 
+def abstract_score_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curves of a violin chart of the scores of whole abstracts and of their keyword sentences."""
+    return density(materialize(_view_scores(spark, data_dir)), "score", ["view"])
+
+
 def abstract_score_box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot figures of the scores of whole abstracts and of their keyword sentences."""
     return box_summary(_view_scores(spark, data_dir), "score", ["view"])

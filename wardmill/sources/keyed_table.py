@@ -1,6 +1,5 @@
 """Upserts into a folder of plain Parquet, for clusters without a table format that has MERGE."""
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -38,7 +37,7 @@ class KeyedTable:
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert new keys and replace the stored rows that ``rows`` supersede. Returns a scan of the load."""
         spark = rows.sparkSession
-        load = 1 + max((last for _, last in self._spans(spark, "loads-*")), default=0)
+        load = 1 + max((last for _, last in self._spans(spark)), default=0)
         self._write(latest_by(rows, self.key, self.version) if self.version else rows, load, load)
 
         # Merging the last 8, 64, 512... loads keeps reads short while each row is rewritten only rarely.
@@ -51,6 +50,12 @@ class KeyedTable:
             self._write(self._newest_rows(spark, recent), first, load)
         return self._newest_rows(spark, [(load, load)])
 
+    def superseded(self, spark: SparkSession) -> list[str]:
+        """The subfolders that new readers no longer need. Removing them is left to a retention job."""
+        live = self._live_spans(spark)
+        newest = live[-1][1] if live else 0
+        return [self._path(*span) for span in self._spans(spark) if span not in live and span[1] < newest]
+
     def _path(self, first: int, last: int) -> str:
         return f"{self.folder}/loads-{first:09d}-{last:09d}"
 
@@ -59,17 +64,17 @@ class KeyedTable:
         writer = stored.sortWithinPartitions(*self.key).write.options(**storage.MARK_SUCCESS)
         writer.parquet(self._path(first, last))
 
-    def _spans(self, spark: SparkSession, pattern: str) -> list[tuple[int, int]]:
-        paths = storage.glob(spark, f"{self.folder}/{pattern}")
-        numbers = (re.findall(r"loads-(\d+)-(\d+)", path)[-1] for path in paths)
-        return [(int(first), int(last)) for first, last in numbers]
+    def _spans(self, spark: SparkSession) -> list[tuple[int, int]]:
+        """The first and last load of every subfolder, each wide one before those that it covers."""
+        numbers = (path.split("-")[-2:] for path in storage.glob(spark, f"{self.folder}/loads-*"))
+        return sorted(((int(first), int(last)) for first, last in numbers), key=lambda span: (span[0], -span[1]))
 
     def _live_spans(self, spark: SparkSession) -> list[tuple[int, int]]:
         """The complete subfolders that no wider one has absorbed."""
-        complete = self._spans(spark, f"loads-*/{storage.SUCCESS_MARKER}")
         live = []
-        for first, last in sorted(complete, key=lambda span: (span[0], -span[1])):
-            if not live or last > live[-1][1]:
+        for first, last in self._spans(spark):
+            is_covered = live and last <= live[-1][1]
+            if not is_covered and storage.finished_at(spark, self._path(first, last)) is not None:
                 live.append((first, last))
         return live
 

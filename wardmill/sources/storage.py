@@ -19,15 +19,24 @@ def _locate(spark: SparkSession, uri: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def _matches(spark: SparkSession, pattern: str):
+    filesystem, path = _locate(spark, pattern)
+    return filesystem.globStatus(path) or []
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The URIs that match a Hadoop glob pattern, in name order."""
-    filesystem, path = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or [])
+    return sorted(status.getPath().toString() for status in _matches(spark, pattern))
+
+
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether a URI or glob pattern names anything."""
+    return len(_matches(spark, pattern)) > 0
 
 
 def require_sources(spark: SparkSession, *uris: str | None) -> None:
     """Raise one error that names every source that is missing."""
-    missing = [str(uri) for uri in uris if not uri or not glob(spark, uri)]
+    missing = [str(uri) for uri in uris if not uri or not exists(spark, uri)]
     if missing:
         raise MissingSourceError(f"Missing sources: {', '.join(missing)}")
 

@@ -70,8 +70,9 @@ def _days_to_align(closings: DataFrame, touched: DataFrame, batch_id: int) -> Da
     def closing_of(source: str) -> Column:
         return F.first(F.when(F.col("source") == source, F.struct(*closings.columns)), ignorenulls=True)
 
+    of_touched_machines = semi_join(closings, touched, ["machine_id"])
     days = (
-        append_tables(semi_join(closings, touched, ["machine_id"]), project(touched, *_MACHINE_DAY, touched=F.lit(True)))
+        append_tables(of_touched_machines, project(touched, *_MACHINE_DAY, touched=F.lit(True)))
         .groupBy(*_MACHINE_DAY)
         .agg(F.bool_or("touched").alias("touched"), *(closing_of(source).alias(source) for source in _SOURCES))
     )
