@@ -121,6 +121,22 @@ def test_the_report_from_a_saved_extract_shows_the_chosen_regions(spark, awkward
     assert_matches_sql(claim_plans.procedures_by_region_month(acts, stays, ["OUTRE-MER"]), awkward_dir, chosen)
 
 
+def test_regions_can_come_from_a_facility_table(spark, awkward_dir):
+    acts, stays = (read_table(spark, awkward_dir, name) for name in ("hospital_acts", "hospital_stays"))
+    facilities = spark.sql("SELECT '000000029' eta_num, 'Islands' reg_name FROM range(2)")
+    renamed = f"SELECT 'Islands', #2, #3 FROM ({claims_sql.PROCEDURES_BY_REGION_MONTH}) WHERE reg_name = 'OUTRE-MER'"
+    report = claim_plans.procedures_by_region_month(acts, stays, facilities=facilities)
+    extract = claim_plans.act_extract(acts, stays, facilities=facilities)
+    for result in (report, claim_plans.extract_by_region_month(extract)):
+        assert_same_rows(result, run_sql(awkward_dir, renamed))
+
+
+def test_one_stay_number_at_two_facilities_is_two_stays(spark):
+    rows = spark.sql("SELECT string(id) eta_num, 7L rsa_num, '01' grg_ghm, 'X' cdc_act FROM range(2)")
+    assert_same_rows(claim_plans.stays_per_procedure(rows, rows), [("X", 2)])
+    assert_same_rows(claim_plans.stays_per_procedure(rows, rows, key=["rsa_num"]), [("X", 1)])
+
+
 def test_billing_tables_need_no_sector_column(spark):
     stays = spark.sql("SELECT '1' eta_num, 1L rsa_num, '01' grg_ghm, 8 ent_mod, 5 ent_prv")
     billing = spark.sql("SELECT * FROM VALUES ('1', 'ATU', 2L), ('2', 'ATU', 3L) lines(eta_num, act_cod, act_nbr)")

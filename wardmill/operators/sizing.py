@@ -5,6 +5,7 @@ A sample only ever steers which task gets which rows. Results are the same for a
 
 import json
 import math
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -36,8 +37,9 @@ def estimated_bytes(df: DataFrame) -> int:
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether ``df`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(df) <= limit
+    threshold = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold.strip().lower()).groups()
+    return estimated_bytes(df) <= int(number) * 1024 ** ["", *"kmgtp"].index(unit)
 
 
 def _min_rows(spark: SparkSession) -> int:

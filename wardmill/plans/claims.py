@@ -4,7 +4,7 @@ A stay is the pair of facility (``eta_num``) and stay number (``rsa_num``). It m
 rows and is valid if any of them is. Codes are compared exactly as they were sent.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from wardmill.functions.dates import packed_date
 from wardmill.functions.numbers import label_by_last_digit, or_zero
 from wardmill.functions.text import composite_key, non_empty
 from wardmill.operators.grouping import count_by, count_distinct_by, sum_by
-from wardmill.operators.joins import merge_left, semi_join
+from wardmill.operators.joins import lookup_dimension, merge_left, semi_join
 from wardmill.operators.rows import (
     append_tables,
     filter_equal,
@@ -165,11 +165,11 @@ def acts_of_valid_stays(
 
 
 def stays_per_procedure(
-    acts: DataFrame, stays: DataFrame, double_counted: Collection[str] = DOUBLE_COUNTED
+    acts: DataFrame, stays: DataFrame, double_counted: Collection[str] = DOUBLE_COUNTED, key: Sequence[str] = STAY
 ) -> DataFrame:
-    """``nb_sej``: the number of valid stays in which each procedure was performed."""
+    """``nb_sej``: the number of valid stays, told apart by ``key``, in which each procedure was performed."""
     valid_acts = acts_of_valid_stays(acts.select(*STAY, "cdc_act"), stays, double_counted)
-    return count_by(valid_acts.distinct(), ["cdc_act"], nb_sej="*")
+    return count_by(valid_acts.select(*key, "cdc_act").distinct(), ["cdc_act"], nb_sej="*")
 
 
 def approx_stays_per_procedure(
@@ -210,27 +210,36 @@ def act_audit(acts: DataFrame, stays: DataFrame, double_counted: Collection[str]
     return sum_by(per_stay.withColumn("status", status), ["eta_num", "status"], n_acts="n_acts", n_stays=F.lit(1))
 
 
+def _with_region(rows: DataFrame, facilities: DataFrame | None) -> DataFrame:
+    if facilities is None:
+        return rows.withColumn("reg_name", label_by_last_digit("eta_num", REGIONS))
+    return lookup_dimension(rows, facilities, "eta_num", "eta_num", ["reg_name"])
+
+
 def act_extract(
     acts: DataFrame,
     stays: DataFrame,
     n_codes: int = REPORTED_CODES,
     double_counted: Collection[str] = DOUBLE_COUNTED,
+    facilities: DataFrame | None = None,
 ) -> DataFrame:
     """The detail behind the regional report, with a row for each act and summary row of its stay.
 
-    It holds all acts, valid or not, of the first ``n_codes`` codes that occur in a valid stay.
+    It holds all acts, valid or not, of the first ``n_codes`` codes that occur in a valid stay. Regions
+    come from ``facilities``, a table of ``eta_num`` and ``reg_name``, or else from the id's last digit.
     """
     summaries = project(stays, *STAY, "ent_dat", qualifies=is_valid(double_counted))
 
     def with_summaries(some_acts: DataFrame) -> DataFrame:
         return merge_left(some_acts.select(*STAY, "cdc_act"), summaries, STAY)
 
+    reported = keep_first_keys(acts, "cdc_act", n_codes, with_summaries)
     return project(
-        keep_first_keys(acts, "cdc_act", n_codes, with_summaries).withColumn("entry", packed_date("ent_dat")),
+        _with_region(reported, facilities).withColumn("entry", packed_date("ent_dat")),
         "cdc_act",
         stay_key=composite_key(STAY, "_"),
         eta_num="eta_num",
-        reg_name=label_by_last_digit("eta_num", REGIONS),
+        reg_name="reg_name",
         ent_dat="ent_dat",
         ent_month=F.month("entry"),
         ent_day=F.dayofmonth("entry"),
@@ -243,6 +252,7 @@ def procedures_by_region_month(
     regions: Collection[str] | None = None,
     n_codes: int = REPORTED_CODES,
     double_counted: Collection[str] = DOUBLE_COUNTED,
+    facilities: DataFrame | None = None,
 ) -> DataFrame:
     """``n_acts`` of the first procedure codes per region and month of entry, years pooled.
 
@@ -258,12 +268,9 @@ def procedures_by_region_month(
 
     def count_pairs(some_acts: DataFrame) -> DataFrame:
         pairs = F.array(*(F.sum(F.col("n") * F.col("rows_per_month")[month]) for month in range(12)))
-        return (
-            count_by(some_acts, [*STAY, "cdc_act"], n="*")
-            .join(per_stay, list(STAY))
-            .groupBy("cdc_act", label_by_last_digit("eta_num", REGIONS).alias("reg_name"))
-            .agg(F.bool_or("is_valid").alias("qualifies"), pairs.alias("pairs"))
-        )
+        joined = count_by(some_acts, [*STAY, "cdc_act"], n="*").join(per_stay, list(STAY))
+        groups = _with_region(joined, facilities).groupBy("cdc_act", "reg_name")
+        return groups.agg(F.bool_or("is_valid").alias("qualifies"), pairs.alias("pairs"))
 
     reported = filter_facets(keep_first_keys(acts, "cdc_act", n_codes, count_pairs), {"reg_name": regions})
     months = reported.select("reg_name", F.posexplode("pairs").alias("position", "n")).where(F.col("n") > 0)

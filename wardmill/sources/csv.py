@@ -92,10 +92,9 @@ def write_csv(df: DataFrame, uri: str, dialect: Dialect = COMMAS) -> DataFrame:
 
 def write_csv_together(tables: Mapping[str, DataFrame], dialect: Dialect = COMMAS) -> list[DataFrame]:
     """Write several folders at once, so that a small table does not leave the cluster idle."""
-    spark = SparkSession.active()
     with ThreadPoolExecutor(_PARALLEL_WRITES) as pool:
         writes = [
-            pool.submit(inheritable_thread_target(spark)(write_csv), table, uri, dialect)
+            pool.submit(inheritable_thread_target(table.sparkSession)(write_csv), table, uri, dialect)
             for uri, table in tables.items()
         ]
         return [write.result() for write in writes]
