@@ -50,6 +50,20 @@ def test_equal_rows_of_a_hot_key_reach_several_tasks(spark, settings, as_if_larg
     assert largest_partition_share(balanced_join(facts, lookup, ["key"], "full")) < 0.3
 
 
+def test_a_result_is_whole_when_its_shuffles_are_lost_halfway(spark, sides, settings, as_if_large):
+    settings("spark.sql.adaptive.enabled", "false")
+    left, right = sides
+    partitions = balanced_join(left, right, KEYS, "full").rdd
+    context, half = spark.sparkContext, partitions.getNumPartitions() // 2
+    rows = context.runJob(partitions, list, range(half))
+
+    outputs = context._jsc.sc().env().mapOutputTracker()
+    for shuffle in filter(outputs.containsShuffle, range(context._jsc.sc().newShuffleId())):
+        outputs.unregisterAllMapAndMergeOutput(shuffle)
+    rows += context.runJob(partitions, list, range(half, partitions.getNumPartitions()))
+    assert_same_rows(rows, left.join(right, KEYS, "full"))
+
+
 def test_a_lookup_is_broadcast_only_within_the_threshold(spark, settings):
     def plan():
         lookup = spark.range(5000).withColumn("name", F.md5(F.col("id").cast("string")))

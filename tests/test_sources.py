@@ -55,6 +55,16 @@ def test_nothing_is_copied_unless_every_source_exists(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["A.csv"]
 
 
+def test_only_an_earlier_output_is_overwritten(spark, tmp_path):
+    (tmp_path / "source.csv").write_text("x\n1\n")
+    for n_rows in (5, 2):
+        assert csv.write_csv(spark.range(n_rows), str(tmp_path / "output")).count() == n_rows
+    for target in (tmp_path, tmp_path / "source.csv"):
+        with pytest.raises(FileExistsError):
+            csv.write_csv(spark.range(1), str(target))
+    assert (tmp_path / "source.csv").read_text() == "x\n1\n"
+
+
 def test_manifest_lists_matching_files_at_any_depth(spark, tmp_path):
     (tmp_path / "a" / "b").mkdir(parents=True)
     for name, content in {"top.csv": "1", "a/b/deep.csv": "123", "a/note.txt": "1", "a/_SUCCESS": "1"}.items():

@@ -131,7 +131,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             result = all_queries()[options.name](spark, options.data_dir)
         else:
             result = _run_job(spark, JOBS[options.command], vars(options))
-    except MissingSourceError as error:
+    except (MissingSourceError, FileExistsError) as error:
         print(error, file=sys.stderr)
         return 1
     if options.output:

@@ -38,13 +38,13 @@ def save_search_corpus(spark: SparkSession, pages: DataFrame, target: str) -> Da
     return write_csv(crawl.search_corpus(pages), target)
 
 
-def save_results_by_term(results: DataFrame, folder: str) -> str:
-    """Store rows in files named after their ``term``, without that column. Returns the files' pattern."""
+def save_results_by_term(results: DataFrame, folder: str) -> None:
+    """Store rows under a new folder in files named after their ``term``, without that column."""
     stem = F.concat(F.lit(RESULT_FILE_PREFIX), F.regexp_replace("term", "[^A-Za-z0-9]", "-"))
-    return write_named_csv(results.withColumn("term", stem), folder, stem="term")
+    write_named_csv(results.withColumn("term", stem), folder, stem="term")
 
 
-def read_results(spark: SparkSession, source: str, schema: str) -> DataFrame:
-    """Read many result files together, with the ``search_word`` from the name of each row's file."""
-    rows = read_csv_typed(spark, source, schema)
+def read_results(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """Read all result files under a folder, with the ``search_word`` from the name of each row's file."""
+    rows = read_csv_typed(spark, folder, schema, pattern=f"{RESULT_FILE_PREFIX}*.csv")
     return with_path_token(rows, "search_word", "_", RESULT_FILE_PREFIX.count("_"))

@@ -10,7 +10,7 @@ from wardmill.operators.rows import append_tables, filter_equal, filter_facets
 from wardmill.plans import pairs
 from wardmill.sources.csv import read_csv_typed, write_csv_together
 from wardmill.sources.storage import require_sources
-from wardmill.sources.tables import SCHEMAS
+from wardmill.sources.tables import SCHEMAS, write_parquet
 
 TEST_SCHEMA = "pair_id string, premise string, hypothesis string, lang_abv string, lang_name string"
 TRAIN_SCHEMA = f"{TEST_SCHEMA}, label int"
@@ -31,10 +31,7 @@ def make_submission(
         read_csv_typed(spark, test, TEST_SCHEMA).withColumn("dataset", F.lit("test")),
     )
     english = read_csv_typed(spark, translations, SCHEMAS["pair_translations"])
-    classified = pairs.classify_by_wording(all_pairs, english, seed)
-    classified.write.mode("overwrite").parquet(f"{target}/predictions")
-
-    predictions = spark.read.schema(classified.schema).parquet(f"{target}/predictions")
+    predictions = write_parquet(pairs.classify_by_wording(all_pairs, english, seed), f"{target}/predictions")
     labelled = filter_facets(predictions, {"subset": ["train", "valid"]})
     write_csv_together(
         {

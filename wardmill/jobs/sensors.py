@@ -9,10 +9,10 @@ from wardmill.operators.grouping import sum_by
 from wardmill.operators.ordered import with_copy_id, with_position
 from wardmill.operators.rows import append_tables, project
 from wardmill.plans import sensors, vibration
-from wardmill.sources.csv import read_csv_named, read_csv_typed, write_csv, write_csv_together
+from wardmill.sources.csv import read_csv_typed, write_csv, write_csv_together
 from wardmill.sources.files import list_files, parent_folder
 from wardmill.sources.storage import exists, finished_at, require_sources
-from wardmill.sources.tables import SCHEMAS
+from wardmill.sources.tables import SCHEMAS, write_parquet
 
 # The sources in a storage folder, in the order of ``Feeds``. Their columns are taken by position.
 FEED_FILES = {
@@ -133,9 +133,7 @@ def outlier_report(spark: SparkSession, ab: str, c: str, d: str, single_machine:
 @job
 def store_fences(spark: SparkSession, readings: DataFrame, target: str) -> DataFrame:
     """Learn each machine's outlier fences from past readings and save them as Parquet for live alerts."""
-    fences = vibration.machine_fences(readings)
-    fences.write.mode("overwrite").parquet(target)
-    return spark.read.schema(fences.schema).parquet(target)
+    return write_parquet(vibration.machine_fences(readings), target)
 
 
 @job
@@ -149,7 +147,7 @@ def feed_manifest(spark: SparkSession, prefix: str, target: str) -> DataFrame:
     """Save a manifest of the CSV files in the feed folders under a prefix, and summarize it per feed."""
     files = list_files(spark, prefix, "*.csv").withColumn("feed", parent_folder(F.col("path")))
     manifest = write_csv(files, target)
-    records = read_csv_named(spark, f"{prefix}/*/*.csv", ["first_field"])
+    records = read_csv_typed(spark, prefix, "first_field string", pattern="*.csv")
     rows = project(records, feed=parent_folder(F.col("_metadata.file_path")), record=F.lit(1))
     entries = append_tables(manifest.withColumn("file", F.lit(1)), rows)
     return sum_by(entries, ["feed"], n_files="file", n_bytes="length", n_rows="record").where(F.col("n_rows") > 0)

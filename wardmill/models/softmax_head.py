@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from wardmill.functions.vectors import softmax
 from wardmill.operators.sizing import is_small
+from wardmill.sources.storage import replacing
 from wardmill.sources.workspace import ship_package
 
 MAX_PASSES = 60
@@ -47,7 +48,7 @@ class SoftmaxHead:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         text = F.lit(json.dumps({"weights": self.weights.tolist()}))
-        spark.range(1, numPartitions=1).select(text).write.mode("overwrite").text(folder)
+        replacing(spark.range(1, numPartitions=1).select(text), folder).text(folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "SoftmaxHead":

@@ -20,6 +20,11 @@ from wardmill.sources.workspace import ship_package
 # The HTML elements that have no content and no end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
+
+# No character has so high a number, and Python refuses to convert the very longest ones.
+_OVERLONG_ENTITY = re.compile(r"&#[0-9]{100,};?")
+
 _CONDITION = re.compile(r"""\.([\w-]+)|#([\w-]+)|\[([\w-]+)(?:([*^]?=)["']?([^\]"']*)["']?)?\]""")
 _STEP = re.compile(rf"\s*(?P<tag>[\w-]+)(?P<conditions>(?:{_CONDITION.pattern})*)(?P<first>:first)?")
 _COMPARISONS = {
@@ -55,10 +60,10 @@ class _Step:
     attribute: str | None
 
     def accepts(self, attributes: dict[str, str | None]) -> bool:
-        return all(
-            name in attributes and _COMPARISONS[comparison](attributes[name] or "", wanted)
-            for name, comparison, wanted in self.conditions
-        )
+        for name, comparison, wanted in self.conditions:
+            if name not in attributes or not _COMPARISONS[comparison](attributes[name] or "", wanted):
+                return False
+        return True
 
 
 def _steps_by_tag(picks: Mapping[str, Pick]) -> dict[str, list[_Step]]:
@@ -85,17 +90,22 @@ class _PageWalker(HTMLParser):
         self.matches: dict[str, list[list[str]]] = defaultdict(list)
         self._steps = steps
         self._elements: list[tuple[str, list[_Step], int]] = []
-        self._open_tags: Counter = Counter()
+        self._open_tags: dict[str, int] = defaultdict(int)
         self._open_steps: Counter = Counter()
         self._collecting: list[list[str]] = []
-        self._in_text = False
+        self._text: list[str] = []
 
     def handle_starttag(self, tag, attrs):
-        self._in_text = False
-        attributes = dict(attrs)
-        matched = [step for step in self._steps.get(tag, ()) if self._is_due(step) and step.accepts(attributes)]
-        self._elements.append((tag, matched, len(self._collecting)))
+        self._end_text_node()
+        collecting_before = len(self._collecting)
+        matched = self._begin_matches(tag, dict(attrs)) if tag in self._steps else []
+        self._elements.append((tag, matched, collecting_before))
         self._open_tags[tag] += 1
+        if tag in VOID_TAGS:
+            self.handle_endtag(tag)
+
+    def _begin_matches(self, tag: str, attributes: dict[str, str | None]) -> list[_Step]:
+        matched = [step for step in self._steps[tag] if self._is_due(step) and step.accepts(attributes)]
         for step in matched:
             self._open_steps[step.pick, step.depth] += 1
             if step.is_last:
@@ -103,8 +113,7 @@ class _PageWalker(HTMLParser):
                 self.matches[step.pick].append(match)
                 if step.attribute is None:
                     self._collecting.append(match)
-        if tag in VOID_TAGS:
-            self.handle_endtag(tag)
+        return matched
 
     def _is_due(self, step: _Step) -> bool:
         if step.only_first and (step.pick, step.depth) in self._open_steps:
@@ -112,7 +121,7 @@ class _PageWalker(HTMLParser):
         return step.depth == 0 or self._open_steps[step.pick, step.depth - 1] > 0
 
     def handle_endtag(self, tag):
-        self._in_text = False
+        self._end_text_node()
         closed = None
         while closed != tag and self._open_tags[tag]:
             closed, matched, collecting_before = self._elements.pop()
@@ -122,20 +131,32 @@ class _PageWalker(HTMLParser):
                 self._open_steps[step.pick, step.depth] -= 1
 
     def handle_data(self, data):
-        if self.cdata_elem in ("script", "style"):
-            return
-        for nodes in self._collecting:
-            if self._in_text:
-                nodes[-1] += data
-            else:
-                nodes.append(data)
-        self._in_text = True
+        if self._collecting and self.cdata_elem not in ("script", "style"):
+            self._text.append(data)
+
+    def _end_text_node(self):
+        """The parser may deliver one text node in several pieces; any markup ends it."""
+        if self._text:
+            node = "".join(self._text)
+            self._text.clear()
+            for nodes in self._collecting:
+                nodes.append(node)
+
+    def close(self):
+        """A tag or comment that never ends takes the rest of the page with it, as in a browser."""
+        if not _MARKUP_START.match(self.rawdata):
+            super().close()
+        self._end_text_node()
 
     def handle_comment(self, data):
-        self._in_text = False
+        self._end_text_node()
 
     handle_decl = handle_pi = unknown_decl = handle_comment
 
+    def updatepos(self, i, j):
+        """Skip the base class's line counting, which nothing here reads."""
+        return j
+
     def parse_marked_section(self, i, report=1):
         """Treat an unknown ``<![...`` as a comment, as browsers do, where the base class gives up."""
         try:
@@ -144,10 +165,6 @@ class _PageWalker(HTMLParser):
             return self.parse_bogus_comment(i, report)
 
 
-# No character has so high a number, and Python refuses to convert the very longest ones.
-_OVERLONG_ENTITY = re.compile(r"&#[0-9]{100,};?")
-
-
 def _walk(page: str | None, steps: dict[str, list[_Step]]) -> dict[str, list[list[str]]]:
     walker = _PageWalker(steps)
     walker.feed(_OVERLONG_ENTITY.sub("\ufffd", page or ""))

@@ -16,6 +16,9 @@ from pyspark.sql.types import StructType
 from wardmill.operators.sizing import fits_broadcast, literal_rows, sample_keys
 from wardmill.sources.workspace import materialize
 
+# Slices are placed by hash, so they must be small enough for a few to meet in one partition.
+_SLICES_PER_TASK = 4
+
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Inner or left join to a table that has only a few rows per key, such as statistics of the facts.
@@ -71,8 +74,8 @@ def _join_to_few(many: DataFrame, few: DataFrame, on: Sequence[str], how: str) -
 def _hot_keys(df: DataFrame, on: Sequence[str]) -> dict[tuple, int]:
     """The keys with more rows than a shuffle partition should hold, and how many slices each needs."""
     sample = sample_keys(df, on)
-    counts = Counter(sample.keys)
-    return {key: math.ceil(2 * count / sample.per_task) for key, count in counts.items() if count > sample.per_task}
+    tasks = {key: count / sample.per_task for key, count in Counter(sample.keys).items()}
+    return {key: math.ceil(filled * _SLICES_PER_TASK) for key, filled in tasks.items() if filled > 1}
 
 
 def _sliced_join(

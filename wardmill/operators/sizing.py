@@ -62,12 +62,12 @@ def materialize_if_large(df: DataFrame) -> DataFrame:
 
 def use_all_cores(df: DataFrame, bytes_per_task: int = 128 << 10) -> DataFrame:
     """Spread a scan of a few small files before heavy work on each row. Larger scans are not shuffled."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or len(df.inputFiles()) >= cores:
+    if df.isStreaming:
         return df
-    size = estimated_bytes(df)
+    cores, size = df.sparkSession.sparkContext.defaultParallelism, estimated_bytes(df)
     tasks = min(cores, size // bytes_per_task)
-    return df.repartition(tasks) if tasks > 1 and size < cores * _SCAN_SPLIT_BYTES else df
+    has_idle_cores = size < cores * _SCAN_SPLIT_BYTES and len(df.inputFiles()) < tasks
+    return df.repartition(tasks) if tasks > 1 and has_idle_cores else df
 
 
 def key_fields(keys: Sequence[ColumnOrName]) -> list[Column]:

@@ -75,8 +75,9 @@ def keyword_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_term_from_file_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article's search word, recovered from the name of the result file that holds it."""
     results = filter_equal(_pages(spark, data_dir), kind="article").select("page_id", "url", "term")
-    files = jobs.save_results_by_term(results, work_path(spark, "results"))
-    return jobs.read_results(spark, files, "page_id bigint, url string").drop("url")
+    folder = work_path(spark, "results")
+    jobs.save_results_by_term(results, folder)
+    return jobs.read_results(spark, folder, "page_id bigint, url string").drop("url")
 
 
 def page_fields_by_selector(spark: SparkSession, data_dir: str) -> DataFrame:

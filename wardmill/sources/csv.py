@@ -13,7 +13,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from wardmill.sources.storage import MARK_SUCCESS, require_sources
+from wardmill.sources.storage import replacing, require_sources
 
 # Naming a text that no field holds as the null text stops Spark from reading "" as null.
 _NO_NULL_TEXT = uuid.uuid4().hex
@@ -42,7 +42,6 @@ class Dialect:
     def write_options(self) -> dict:
         return {
             **self._options(),
-            **MARK_SUCCESS,
             "ignoreLeadingWhiteSpace": False,
             "ignoreTrailingWhiteSpace": False,
             "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -58,13 +57,17 @@ SEMICOLONS = Dialect(sep=";")
 
 
 def read_csv_typed(
-    spark: SparkSession, uri: str, schema: StructType | str, dialect: Dialect = COMMAS
+    spark: SparkSession, uri: str, schema: StructType | str, dialect: Dialect = COMMAS, pattern: str | None = None
 ) -> DataFrame:
-    """Read with a declared schema, applied by position. A field that does not parse becomes null."""
+    """Read with a declared schema, applied by position. A field that does not parse becomes null.
+
+    With ``pattern``, read the files at any depth under ``uri`` whose name matches it.
+    """
     require_sources(spark, uri)
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     has_text = any(isinstance(field.dataType, StringType) for field in declared)
-    return spark.read.schema(declared).options(**dialect.read_options(has_text)).csv(uri)
+    reader = spark.read.schema(declared).options(**dialect.read_options(has_text))
+    return reader.csv(uri, pathGlobFilter=pattern, recursiveFileLookup=pattern is not None)
 
 
 def read_csv_named(
@@ -86,7 +89,7 @@ def read_csv_inferred(spark: SparkSession, uri: str, dialect: Dialect = COMMAS)
 
 def write_csv(df: DataFrame, uri: str, dialect: Dialect = COMMAS) -> DataFrame:
     """Overwrite the CSV folder ``uri`` and return a scan of what was written."""
-    df.write.mode("overwrite").options(**dialect.write_options()).csv(uri)
+    replacing(df, uri).options(**dialect.write_options()).csv(uri)
     return read_csv_typed(df.sparkSession, uri, df.schema, dialect)
 
 

@@ -31,22 +31,19 @@ def with_path_token(scan: DataFrame, name: str, sep: str, index: int) -> DataFra
     return scan.withColumn(name, F.split_part(F.col("_metadata.file_name"), F.lit(sep), F.lit(index + 1)))
 
 
-def write_named_csv(df: DataFrame, folder: str, stem: str, dialect: Dialect = COMMAS) -> str:
-    """Write each row to a file ``<its stem>_<number>.csv`` and return a pattern matching them all.
+def write_named_csv(df: DataFrame, folder: str, stem: str, dialect: Dialect = COMMAS) -> None:
+    """Write each row to a file ``<its stem>_<number>.csv`` under a new folder.
 
     The column ``stem`` must be safe in a path, and is not written. A frequent stem is spread over several
     tasks and files. Spark picks its own file names, so the finished files are renamed.
     """
     spark = df.sparkSession
-    writer = df.hint("rebalance", stem).write.partitionBy(stem)
-    writer.mode("overwrite").options(**dialect.write_options(), partitionOverwriteMode="static").csv(folder)
+    df.hint("rebalance", stem).write.partitionBy(stem).options(**dialect.write_options()).csv(folder)
 
     def give_name(number: int, path: str) -> None:
         parent = path.rpartition("/")[0]
         storage.rename(spark, path, f"{parent}/{parent.rpartition('=')[2]}_{number}.csv")
 
-    pattern = f"{folder}/{stem}=*/*.csv"
-    written = storage.glob(spark, pattern)
+    written = storage.glob(spark, f"{folder}/{stem}=*/*.csv")
     with ThreadPoolExecutor(_RENAME_THREADS) as pool:
         list(pool.map(give_name, range(len(written)), written))
-    return pattern if written else folder

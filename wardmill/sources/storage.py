@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -41,6 +41,19 @@ def require_sources(spark: SparkSession, *uris: str | None) -> None:
         raise MissingSourceError(f"Missing sources: {', '.join(missing)}")
 
 
+def replacing(df: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer that overwrites ``folder``, provided that it holds nothing but an earlier Spark output.
+
+    Overwriting empties the whole folder, so a mistyped target must not be able to take sources with it.
+    """
+    spark = df.sparkSession
+    filesystem, path = _locate(spark, folder)
+    outputs = _matches(spark, folder + "/{part-*,_SUCCESS,_temporary,.*.crc}")
+    if filesystem.isFile(path) or len(_matches(spark, f"{folder}/*")) > len(outputs):
+        raise FileExistsError(f"{folder} holds something other than an earlier output.")
+    return df.write.mode("overwrite").options(**MARK_SUCCESS)
+
+
 def finished_at(spark: SparkSession, folder: str) -> int | None:
     """When Spark finished writing ``folder``, in epoch milliseconds, or None if it never did."""
     filesystem, marker = _locate(spark, f"{folder}/{SUCCESS_MARKER}")

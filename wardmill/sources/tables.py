@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardmill.sources.storage import require_sources
+from wardmill.sources.storage import replacing, require_sources
 
 SCHEMAS = {
     "vibration_readings": (
@@ -63,6 +63,12 @@ def stream_parquet(spark: SparkSession, uri: str, name: str, files_per_batch: in
     return reader.option("maxFileAge", "36500d").parquet(re.sub(r"(\w)$", r"[\1]", path))
 
 
+def write_parquet(df: DataFrame, uri: str) -> DataFrame:
+    """Overwrite the Parquet folder ``uri`` and return a scan of what was written."""
+    replacing(df, uri).parquet(uri)
+    return df.sparkSession.read.schema(df.schema).parquet(uri)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan ``<data_dir>/<name>.parquet``."""
     return read_parquet(spark, f"{data_dir}/{name}.parquet", name)
