@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from wardmill.functions.columns import ColumnOrName
 from wardmill.functions.numbers import is_finite, or_zero
-from wardmill.operators.grouping import count_by, sum_by
+from wardmill.operators.grouping import count_by
 from wardmill.operators.joins import lookup_join
 from wardmill.operators.ordered import with_position
-from wardmill.operators.rows import append_tables
 from wardmill.operators.running import highest, total, with_preceding
 from wardmill.sources.workspace import materialize
 
@@ -36,7 +35,7 @@ def quantiles(
     df: DataFrame, value: str, by: Sequence[str], levels: Mapping[str, float] = QUARTILES
 ) -> DataFrame:
     """``n_values`` and the named exact quantiles. Level p lies at rank ``p * (n - 1)``, interpolated."""
-    return _quantiles_of_counts(materialize(value_counts(df, value, by)), value, by, levels)
+    return _quantiles_of_counts(_stored_counts(df, value, by), value, by, levels)
 
 
 def approx_quantiles(
@@ -56,12 +55,18 @@ def approx_quantiles(
     )
 
 
+def _stored_counts(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """Like ``value_counts``, plus a row per group that has no value and counts the whole group."""
+    numbers = df.where(is_finite(value)).dropna(subset=list(by))
+    return materialize(numbers.groupingSets([[*by, value], [*by]], *by, value).agg(F.count("*").alias("n")))
+
+
 def _quantiles_of_counts(
     counts: DataFrame, value: str, by: Sequence[str], levels: Mapping[str, float]
 ) -> DataFrame:
-    # A group's size travels in a row without a value, which sorts first and so reaches all its other rows.
-    rows = append_tables(counts, sum_by(counts, by, n_values="n"))
-    ranked = with_preceding(rows, [value], by, {"_rank": total("n"), "n_values": highest("n_values")})
+    # The row without a value sorts first, so the group's size reaches all its other rows without a join.
+    before = {"_rank": total(F.when(F.isnotnull(value), F.col("n"))), "n_values": highest("n")}
+    ranked = with_preceding(counts, [value], by, before)
 
     def value_at(rank: Column) -> Column:
         return F.max(F.when(F.col("_rank") <= rank, F.col(value)))
@@ -116,7 +121,7 @@ def outlier_counts(
     for the fences returned.
     """
     if exact:
-        counts = materialize(value_counts(df, value, by))
+        counts = _stored_counts(df, value, by)
         fences = with_fences(_quantiles_of_counts(counts, value, by, QUARTILES), factor)
     else:
         counts = df.where(is_finite(value)).select(*by, value, F.lit(1).alias("n"))
@@ -131,7 +136,7 @@ def box_summary(df: DataFrame, value: str, by: Sequence[str], factor: float = TU
 
     As box plots are drawn, a value exactly on a fence is inside.
     """
-    counts = materialize(value_counts(df, value, by))
+    counts = _stored_counts(df, value, by)
     fences = with_fences(_quantiles_of_counts(counts, value, by, QUARTILES), factor)
     below, above = F.col(value) < F.col("lower_fence"), F.col(value) > F.col("upper_fence")
     return (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wardmill.functions.dates import floor_time
 from wardmill.operators.joins import merge_outer
-from wardmill.operators.rows import append_tables
+from wardmill.operators.rows import append_tables, project
 from wardmill.operators.running import latest, with_preceding
 
 
@@ -20,6 +20,20 @@ class History(NamedTuple):
     tiebreak: str
 
 
+def asof_within(
+    timeline: DataFrame, time: str, row_id: str, wanted: str, states: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
+    """An as-of join for tables that already lie in one, which then need not be scanned once each.
+
+    Returns the rows whose flag ``wanted`` is true. Each of ``states`` is a struct column that other rows
+    fill, and is replaced by the fields of its latest value at or before the row's time. At equal times
+    the highest ``row_id`` wins, and rows without a time match nothing.
+    """
+    in_force = {state: latest(F.when(F.isnotnull(time), F.col(state))) for state in states}
+    aligned = with_preceding(timeline, [time, wanted, row_id], by, in_force).where(F.col(wanted))
+    return aligned.select(*timeline.drop(wanted, *states).columns, *(f"{state}.*" for state in states))
+
+
 def asof_join(
     left: DataFrame, time: str, row_id: str, histories: Sequence[History], by: Sequence[str] = ()
 ) -> DataFrame:
@@ -32,21 +46,11 @@ def asof_join(
     row is ever compared with more than its neighbours.
     """
     states = [f"_state_{number}" for number in range(len(histories))]
-    timeline = [left.withColumn("_is_left", F.lit(True))]
+    tables = [left.withColumn("_is_left", F.lit(True))]
     for state, (table, since, tiebreak) in zip(states, histories):
-        attached = [name for name in table.columns if name not in (*by, tiebreak)]
-        timeline.append(
-            table.where(F.col(since).isNotNull()).select(
-                *by,
-                F.col(since).alias(time),
-                F.col(tiebreak).alias(row_id),
-                F.lit(False).alias("_is_left"),
-                F.struct(*attached).alias(state),
-            )
-        )
-    in_force = {state: latest(state) for state in states}
-    aligned = with_preceding(append_tables(*timeline), [time, "_is_left", row_id], by, in_force)
-    return aligned.where("_is_left").select(*left.columns, *(f"{state}.*" for state in states))
+        attached = F.struct(*table.drop(*by, tiebreak).columns)
+        tables.append(project(table, *by, **{time: since, row_id: tiebreak, state: attached}, _is_left=F.lit(False)))
+    return asof_within(append_tables(*tables), time, row_id, "_is_left", states, by)
 
 
 def join_on_time(

@@ -6,7 +6,7 @@ each start of a programme and mode. Ids are given on landing, so a higher id is
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardmill.functions.numbers import finite
@@ -19,7 +19,7 @@ from wardmill.operators.joins import lookup_join
 from wardmill.operators.ordered import forward_fill, head_tail
 from wardmill.operators.rows import append_tables, filter_equal, project
 from wardmill.operators.sizing import materialize_if_large
-from wardmill.operators.time_joins import History, asof_join, join_on_time
+from wardmill.operators.time_joins import History, asof_join, asof_within, join_on_time
 from wardmill.sources.workspace import materialize
 
 VALUES = ("value_a", "value_b", "value_c", "value_d")
@@ -54,19 +54,43 @@ def with_nulls_for_missing(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: cleaners[name](name) for name in rows.columns if name in cleaners})
 
 
-def _align(feeds: Feeds) -> DataFrame:
+def consolidate(feeds: Feeds) -> DataFrame:
+    """Give each timed A/B reading its machine's last known D, mode and C, however old they are."""
     ab, c, d, modes = map(with_nulls_for_missing, feeds)
     histories = [
         History(d, "date_d", "reading_id"),
         History(modes, "debut_prog_mode", "change_id"),
         History(c, "date_c", "reading_id"),
     ]
-    return asof_join(ab, "date_ab", "reading_id", histories, ["machine_id"]).select(*CONSOLIDATED_COLUMNS)
+    timed = ab.where(F.isnotnull("date_ab"))
+    return asof_join(timed, "date_ab", "reading_id", histories, ["machine_id"]).select(*CONSOLIDATED_COLUMNS)
 
 
-def consolidate(feeds: Feeds) -> DataFrame:
-    """Give each timed A/B reading its machine's last known D, mode and C, however old they are."""
-    return _align(feeds._replace(ab=feeds.ab.where(F.col("date_ab").isNotNull())))
+def consolidate_landed(readings: DataFrame, modes: DataFrame, keep_untimed: bool = False) -> DataFrame:
+    """``consolidate`` straight from the table in which the feeds land together, sparing a scan per feed."""
+
+    def reading_of(feed: str) -> Column:
+        channel = feed.lower()
+        return F.when(F.col("feed") == feed, F.struct(F.col("ts").alias(f"date_{channel}"), f"value_{channel}"))
+
+    rows = with_nulls_for_missing(readings if keep_untimed else readings.where(F.isnotnull("ts")))
+    measured = project(
+        rows.withColumn("date_ab", F.col("ts")),
+        *AB_COLUMNS,
+        is_ab=F.col("feed") == "AB",
+        d=reading_of("D"),
+        c=reading_of("C"),
+    )
+    changes = project(
+        with_nulls_for_missing(modes),
+        "machine_id",
+        reading_id="change_id",
+        date_ab="debut_prog_mode",
+        is_ab=F.lit(False),
+        mode=F.struct(*MODE_COLUMNS),
+    )
+    timeline = append_tables(measured, changes)
+    return asof_within(timeline, "date_ab", "reading_id", "is_ab", ["d", "mode", "c"], ["machine_id"])
 
 
 def _slow_moments(c: DataFrame, d: DataFrame, modes: DataFrame) -> DataFrame:
@@ -138,7 +162,7 @@ def gather_slots(feature_rows: DataFrame) -> DataFrame:
     return project(feature_rows, *leading, prog_mode_vec=vector, prog_mode="prog_mode")
 
 
-def loss_audit(feeds: Feeds) -> DataFrame:
+def loss_audit(readings: DataFrame, modes: DataFrame) -> DataFrame:
     """Per machine, how many A/B readings are ``clean`` and how many are lost for which first reason."""
     status = (
         F.when(F.isnull("date_ab"), "no_time")
@@ -148,7 +172,8 @@ def loss_audit(feeds: Feeds) -> DataFrame:
         .when(F.isnull("programme") | F.isnull("mill_mode"), "no_mode")
         .otherwise("clean")
     )
-    return count_by(_align(feeds).withColumn("status", status), ["machine_id", "status"], n_rows="*")
+    aligned = consolidate_landed(readings, modes, keep_untimed=True)
+    return count_by(aligned.withColumn("status", status), ["machine_id", "status"], n_rows="*")
 
 
 def stage_summary(rows: DataFrame) -> DataFrame:

@@ -10,9 +10,12 @@ from wardmill.sources.workspace import work_path, work_scope
 from wardmill.streaming import sensors as streams
 
 
+def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "vibration_readings"), read_table(spark, data_dir, "milling_modes")
+
+
 def _feeds(spark: SparkSession, data_dir: str) -> sensors.Feeds:
-    readings = read_table(spark, data_dir, "vibration_readings")
-    return sensors.split_feeds(readings, read_table(spark, data_dir, "milling_modes"))
+    return sensors.split_feeds(*_tables(spark, data_dir))
 
 
 def sensor_consolidate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +38,7 @@ def sensor_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     target = work_path(spark, "clean")
     with work_scope(spark):
         source = work_path(spark, "consolidate")
-        write_csv(sensors.consolidate(_feeds(spark, data_dir)), source)
+        write_csv(sensors.consolidate_landed(*_tables(spark, data_dir)), source)
         return jobs.clean(spark, source, target)
 
 
@@ -44,7 +47,7 @@ def sensor_features(spark: SparkSession, data_dir: str) -> DataFrame:
     target = work_path(spark, "feature")
     with work_scope(spark):
         source = work_path(spark, "clean")
-        write_csv(sensors.clean(sensors.consolidate(_feeds(spark, data_dir))), source)
+        write_csv(sensors.clean(sensors.consolidate_landed(*_tables(spark, data_dir))), source)
         return sensors.gather_slots(jobs.features(spark, source, target))
 
 
@@ -69,7 +72,7 @@ def sensor_outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each machine's A/B readings do or do not reach the clean table."""
-    return sensors.loss_audit(_feeds(spark, data_dir))
+    return sensors.loss_audit(*_tables(spark, data_dir))
 
 
 def feed_head_tail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +90,7 @@ def feed_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def milling_mode_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mode predicted from the four channels, with a fifth of the machines held out."""
-    return sensors.recognize_modes(sensors.clean(sensors.consolidate(_feeds(spark, data_dir))))
+    return sensors.recognize_modes(sensors.clean(sensors.consolidate_landed(*_tables(spark, data_dir))))
 
 
 def stream_sensor_consolidate(spark: SparkSession, data_dir: str) -> DataFrame:

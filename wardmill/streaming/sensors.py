@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardmill.operators.joins import semi_join
-from wardmill.operators.rows import append_tables, filter_equal, filter_facets, project
+from wardmill.operators.rows import append_tables, filter_facets, project
 from wardmill.operators.sizing import materialize_if_large
-from wardmill.operators.time_joins import History, asof_join
+from wardmill.operators.time_joins import asof_within
 from wardmill.plans.sensors import VALUES, with_nulls_for_missing
 from wardmill.sources.keyed_table import KeyedTable
 from wardmill.sources.workspace import materialize
@@ -86,12 +86,12 @@ def _days_to_align(closings: DataFrame, touched: DataFrame, batch_id: int) -> Da
 
 def _changed_readings(events: DataFrame, batch_id: int) -> DataFrame:
     """The aligned A/B readings that arrived in this batch or were given a row that did."""
-
-    def rows_of(source: str, payload: list[str]) -> DataFrame:
-        own = {f"ts_{source}": "ts", f"batch_{source}": "batch_id"}
-        return project(filter_equal(events, source=source), "machine_id", "row_id", *payload, **own)
-
-    histories = [History(rows_of(source, payload), f"ts_{source}", "row_id") for source, payload in _SOURCES.items()]
-    aligned = asof_join(rows_of("AB", ["value_a", "value_b"]), "ts_AB", "row_id", histories, ["machine_id"])
-    is_changed = F.lit(batch_id).isin([F.col(f"batch_{source}") for source in ("AB", *_SOURCES)])
-    return aligned.where(is_changed).withColumnsRenamed({"row_id": "reading_id", "ts_AB": "date_ab"})
+    is_new = F.col("batch_id") == batch_id
+    states = {
+        source: F.when(F.col("source") == source, F.struct(*payload, is_new.alias(f"new_{source}")))
+        for source, payload in _SOURCES.items()
+    }
+    own = {"reading_id": "row_id", "date_ab": "ts", "new_AB": is_new, "is_ab": F.col("source") == "AB"}
+    timeline = project(events, "machine_id", "value_a", "value_b", **own, **states)
+    aligned = asof_within(timeline, "date_ab", "reading_id", "is_ab", list(states), ["machine_id"])
+    return aligned.where(F.greatest(*(f"new_{source}" for source in ("AB", *_SOURCES))))
