@@ -2,6 +2,7 @@
 
 import csv
 import os
+import re
 import shutil
 from datetime import date
 from pathlib import Path
@@ -17,6 +18,7 @@ from wardmill.plans import crawl
 from wardmill.plans.epidemic import regional_series
 from wardmill.plans.sensors import split_feeds
 from wardmill.queries import claims_sql, epidemic_sql
+from wardmill.queries.catalog import all_queries
 from wardmill.queries.sensors import feed_file_manifest
 from wardmill.sources.csv import SEMICOLONS, write_csv
 from wardmill.sources.storage import MissingSourceError
@@ -137,6 +139,33 @@ def test_one_stay_number_at_two_facilities_is_two_stays(spark):
     assert_same_rows(claim_plans.stays_per_procedure(rows, rows, key=["rsa_num"]), [("X", 1)])
 
 
+def test_claims_files_are_read_by_their_headers(spark, tmp_path):
+    files = {
+        "A": ",CDC_ACT,PHA_ACT,RSA_NUM,ETA_NUM,NBR_EXE_ACT\n0,AAFA003,x,7,011,2\n",
+        "B": "ETA_NUM,RSA_NUM,AGE,GRG_GHM,ENT_PRV,ENT_MOD\n011,7,80,05M,5,8\n",
+        "C": "ETA_NUM,RSA_NUM,ENT_DAT\n011,7,1022019\n",
+        "FB": "ETA_NUM,ACT_COD,ACT_NBR\n011,ATU,3\n",
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_text(content)
+    acts, stays, dates, billing, target = (str(tmp_path / name) for name in (*files, "extract"))
+    assert_same_rows(claims.facility_report(spark, acts, stays, billing, billing), [("011", 1, 1, 6, 2)])
+    with pytest.raises(MissingSourceError, match="ent_dat"):
+        claims.save_act_extract(spark, acts, stays, target)
+    extract = claims.save_act_extract(spark, acts, stays, target, dates)
+    assert_same_rows(extract, [("AAFA003", "011_7", "011", "BRETAGNE", 1022019, 2, 1)])
+
+
+def test_a_release_needs_its_date_only_to_be_merged(spark, tmp_path):
+    (tmp_path / "release.csv").write_text("reg;cl_age90;jour;hosp;rea;rad;dc\n01;0;2020-03-18;9;3;5;1\n")
+    source, day = str(tmp_path / "release.csv"), date(2020, 3, 18)
+    assert_same_rows(epidemic.save_daily_totals(spark, source, f"{tmp_path}/totals"), [(day, 9, 3, 1, 3.0)])
+    with pytest.raises(MissingSourceError, match="published"):
+        epidemic.merge_release(spark, source, f"{tmp_path}/table")
+    snapshot = epidemic.merge_release(spark, source, f"{tmp_path}/table", published="2020-03-18")
+    assert_same_rows(snapshot, [(1, 0, day, 9, 3, 1, day)])
+
+
 def test_billing_tables_need_no_sector_column(spark):
     stays = spark.sql("SELECT '1' eta_num, 1L rsa_num, '01' grg_ghm, 8 ent_mod, 5 ent_prv")
     billing = spark.sql("SELECT * FROM VALUES ('1', 'ATU', 2L), ('2', 'ATU', 3L) lines(eta_num, act_cod, act_nbr)")
@@ -170,6 +199,11 @@ def test_a_search_can_stop_at_its_first_page(spark, awkward_dir):
     assert_same_rows(crawl.result_links(pages, first_page_only=True), crawl.result_links(pages).where("page_no = 1"))
 
 
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert re.findall(r"^\| `(\w+)`", listing, re.M) == list(all_queries())
+
+
 def test_queries_and_streams_run_from_the_command_line(spark, small_dir, tmp_path, capsys):
     assert cli.main(["list"]) == 0 and "stays_per_facility" in capsys.readouterr().out
     cli.main(["query", "stays_per_facility", small_dir, "--output", f"{tmp_path}/batch"])

@@ -111,7 +111,7 @@ def test_the_glossary_recovers_most_words_of_held_out_translations(spark, medium
         if truth.get(row.pair_id) and row.en_premise
         for word in re.findall(r"\w+", row.en_premise)
     ]
-    assert len(hits) > 500 and np.mean(hits) > 0.6
+    assert len(hits) > 500 and np.mean(hits) > 0.85
 
 
 @pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])

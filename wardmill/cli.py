@@ -29,6 +29,7 @@ JOBS: dict[str, Callable] = {
     "sensor-export": sensors.export_sorted,
     "feed-manifest": sensors.feed_manifest,
     "claims-copy": claims.copy_claims,
+    "claims-facilities": claims.facility_report,
     "claims-extract": claims.save_act_extract,
     "claims-report": claims.regional_report,
     "epidemic-incidence": epidemic.load_incidence,

@@ -1,4 +1,7 @@
-"""Jobs on the family of claims files: A (acts), B (stays), FB (private) and FBSTC (public billing)."""
+"""Jobs on the family of claims files: A (acts), B (stays), FB (private) and FBSTC (public billing).
+
+The files may hold any number of other columns; those needed are found by their header names.
+"""
 
 from collections.abc import Sequence
 
@@ -6,14 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardmill.jobs.scope import job
+from wardmill.operators.joins import merge_left
 from wardmill.operators.rows import append_tables
 from wardmill.plans import claims
-from wardmill.sources.csv import copy_tables, read_csv_typed, write_csv
+from wardmill.sources.csv import copy_tables, read_csv_by_header, read_csv_typed, write_csv
 from wardmill.sources.storage import require_sources
 from wardmill.sources.tables import SCHEMAS
+from wardmill.sources.workspace import materialize
 
 CODE_COLUMNS = {"A": "cdc_act", "B": "grg_ghm", "FB": "act_cod", "FBSTC": "act_cod"}
 
+_SUMMARY_SCHEMA = "eta_num string, rsa_num bigint, grg_ghm string, ent_mod int, ent_prv int"
+_DATES_SCHEMA = "eta_num string, rsa_num bigint, ent_dat bigint"
+_BILLING_SCHEMA = "eta_num string, act_cod string, act_nbr bigint"
 EXTRACT_SCHEMA = (
     "cdc_act string, stay_key string, eta_num string, reg_name string, "
     "ent_dat bigint, ent_month int, ent_day int"
@@ -34,19 +42,42 @@ def copy_claims(
     return append_tables(*summaries)
 
 
+def facility_report(
+    spark: SparkSession,
+    acts: str,
+    stays: str,
+    public_billing: str,
+    private_billing: str,
+    code: str = claims.DEFAULT_PROCEDURE,
+    double_counted: Sequence[str] = claims.DOUBLE_COUNTED,
+) -> DataFrame:
+    """Report each facility's stays, emergencies and volume of one procedure from the four claims files."""
+    require_sources(spark, acts, stays, public_billing, private_billing)
+    billing = (read_csv_by_header(spark, source, _BILLING_SCHEMA) for source in (public_billing, private_billing))
+    act_rows = read_csv_by_header(spark, acts, SCHEMAS["hospital_acts"])
+    stay_rows = read_csv_by_header(spark, stays, _SUMMARY_SCHEMA)
+    return claims.facility_activity(act_rows, stay_rows, claims.all_billing(*billing), code, double_counted)
+
+
 @job
 def save_act_extract(
     spark: SparkSession,
     acts: str,
     stays: str,
     target: str,
+    dates: str | None = None,
     n_codes: int = claims.REPORTED_CODES,
     double_counted: Sequence[str] = claims.DOUBLE_COUNTED,
 ) -> DataFrame:
-    """Save the acts of the first procedure codes with their stay, region and day of entry."""
+    """Save the acts of the first procedure codes with their stay, region and day of entry.
+
+    Give ``dates`` when the entry dates come in a file of their own (C) and not with the stays.
+    """
     require_sources(spark, acts, stays)
-    act_rows = read_csv_typed(spark, acts, SCHEMAS["hospital_acts"])
-    stay_rows = read_csv_typed(spark, stays, SCHEMAS["hospital_stays"])
+    act_rows = read_csv_by_header(spark, acts, SCHEMAS["hospital_acts"])
+    stay_rows = read_csv_by_header(spark, stays, _SUMMARY_SCHEMA if dates else SCHEMAS["hospital_stays"])
+    if dates:
+        stay_rows = materialize(merge_left(stay_rows, read_csv_by_header(spark, dates, _DATES_SCHEMA), claims.STAY))
     return write_csv(claims.act_extract(act_rows, stay_rows, n_codes, double_counted), target)
 
 

@@ -4,16 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardmill.jobs.scope import job
 from wardmill.plans import epidemic
-from wardmill.sources.csv import SEMICOLONS, Dialect, read_csv_typed, write_csv
+from wardmill.sources.csv import SEMICOLONS, Dialect, read_csv_by_header, read_csv_typed, write_csv
 from wardmill.sources.keyed_table import KeyedTable
 from wardmill.sources.storage import require_sources
 from wardmill.sources.tables import SCHEMAS
 
 INCIDENCE_DIALECT = Dialect(sep=";", encoding="ISO-8859-1")
 
+# A file without release dates is a single release, for which any date will do.
+_ONLY_RELEASE = "1970-01-01"
 
-def _read_patients(spark: SparkSession, source: str) -> DataFrame:
-    return read_csv_typed(spark, source, SCHEMAS["epidemic_patients"], SEMICOLONS)
+
+def _read_patients(spark: SparkSession, source: str, published: str | None = _ONLY_RELEASE) -> DataFrame:
+    defaults = {"published": published} if published else {}
+    return read_csv_by_header(spark, source, SCHEMAS["epidemic_patients"], SEMICOLONS, defaults)
 
 
 def load_incidence(
@@ -45,8 +49,11 @@ def snapshot_table(folder: str) -> KeyedTable:
     return KeyedTable(folder, SCHEMAS["epidemic_patients"], ["jour", "reg", "cl_age90"], version="published")
 
 
-def merge_release(spark: SparkSession, patients: str, table: str) -> DataFrame:
-    """Merge a release into the stored snapshot. Releases may come in any order, and more than once."""
+def merge_release(spark: SparkSession, patients: str, table: str, published: str | None = None) -> DataFrame:
+    """Merge a release into the stored snapshot. Releases may come in any order, and more than once.
+
+    ``published`` is the date of a release whose file has no such column.
+    """
     snapshot = snapshot_table(table)
-    snapshot.upsert(_read_patients(spark, patients))
+    snapshot.upsert(_read_patients(spark, patients, published))
     return snapshot.read(spark)

@@ -17,6 +17,7 @@ from wardmill.functions.text import sentences, words, words_and_gaps
 from wardmill.models.text import apply_in_batches
 from wardmill.operators.grouping import count_by, sum_by
 from wardmill.operators.joins import lookup_join
+from wardmill.operators.rows import project
 from wardmill.operators.sizing import use_all_cores
 from wardmill.sources.workspace import materialize
 
@@ -49,33 +50,50 @@ def _rejoined(pieces: Column, sep: str) -> Column:
     return F.when(F.bool_or("has_text"), F.array_join(F.sort_array(pieces)["piece"], sep)).alias("text")
 
 
+def _counterparts(examples: DataFrame, own: Column, english: Column) -> DataFrame:
+    """The ``english`` counterpart of each ``piece`` per ``language``, from pairs of arrays of pieces.
+
+    Each piece is counted with the one or two English pieces at the same relative place. Its counterpart
+    is the one that it meets most often, measured against how common that English piece is.
+    """
+    split = project(examples, "language", own=own, english=english).withColumn("n_own", F.size("own"))
+    placed = split.select("*", F.posexplode("own").alias("place", "piece"))
+    opposite = F.col("place") * (F.size("english") - 1) / F.greatest(F.col("n_own") - 1, F.lit(1))
+    neighbours = F.array(*(F.get("english", near(opposite).cast("int")) for near in (F.floor, F.ceil)))
+    met = placed.select("language", "piece", F.explode(F.array_distinct(neighbours)).alias("english"))
+    counts = materialize(count_by(met, ["language", "piece", "english"], n="*"))
+    scored = lookup_join(counts, sum_by(counts, ["language", "english"], n_english="n"), ["language", "english"])
+    best = F.max(F.struct(F.pow("n", 2) / F.col("n_english"), "english"))["english"].alias("english")
+    return materialize(scored.groupBy("language", "piece").agg(best))
+
+
 @dataclass(frozen=True)
 class Glossary:
-    """Translates word by word into lower case, by the ``language`` of each row. Unknown words are kept."""
+    """Translates word by word into lower case, by the ``language`` of each row.
+
+    An unknown word is respelled letter by letter, as is usual for names.
+    """
 
     entries: DataFrame
+    letters: DataFrame
 
     @classmethod
     def learn(cls, examples: DataFrame) -> "Glossary":
-        """Learn from rows of ``language``, ``text`` and ``english``.
-
-        Each word is counted with the one or two English words at the same relative place. Its entry is
-        the one that it meets most often, measured against how common that English word is.
-        """
-        split = examples.select("language", words("text").alias("own"), words("english").alias("english"))
-        placed = split.withColumn("n_own", F.size("own")).select("*", F.posexplode("own").alias("place", "piece"))
-        opposite = F.col("place") * (F.size("english") - 1) / F.greatest(F.col("n_own") - 1, F.lit(1))
-        neighbours = F.array(*(F.get("english", near(opposite).cast("int")) for near in (F.floor, F.ceil)))
-        met = placed.select("language", "piece", F.explode(F.array_distinct(neighbours)).alias("english"))
-        counts = materialize(count_by(met, ["language", "piece", "english"], n="*"))
-        scored = lookup_join(counts, sum_by(counts, ["language", "english"], n_english="n"), ["language", "english"])
-        best = F.max(F.struct(F.pow("n", 2) / F.col("n_english"), "english"))["english"].alias("english")
-        return cls(materialize(scored.groupBy("language", "piece").agg(best)))
+        """Learn from rows of ``language``, ``text`` and ``english``."""
+        entries = _counterparts(examples, words("text"), words("english"))
+        alike = entries.where(F.length("piece") == F.length("english"))
+        return cls(entries, _counterparts(alike, F.split("piece", ""), F.split("english", "")))
 
     def rewrite(self, texts: DataFrame) -> DataFrame:
-        looked_up = lookup_join(_split(texts, words_and_gaps("text")), self.entries, ["language", "piece"], "left")
-        pieces = F.collect_list(F.struct("place", F.coalesce("english", "piece").alias("piece")))
-        return looked_up.groupBy(*texts.drop("text").columns).agg(_rejoined(pieces, ""))
+        key = ["language", "piece"]
+        by_word = lookup_join(_split(texts, words_and_gaps("text")), self.entries, key, "left")
+        unknown_letters = F.posexplode_outer(F.when(F.isnull("word"), F.split("source", "")))
+        spelled = by_word.withColumnsRenamed({"piece": "source", "english": "word"}).select(
+            "*", unknown_letters.alias("letter_no", "piece")
+        )
+        by_letter = lookup_join(spelled.drop("source"), self.letters, key, "left")
+        piece = F.struct("place", "letter_no", F.coalesce("word", "english", "piece").alias("piece"))
+        return by_letter.groupBy(*texts.drop("text").columns).agg(_rejoined(F.collect_list(piece), ""))
 
 
 @dataclass(frozen=True)

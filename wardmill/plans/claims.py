@@ -82,6 +82,15 @@ def emergency_admissions(stays: DataFrame, double_counted: Collection[str] = DOU
     return count_distinct_by(admitted, ["eta_num"], ["rsa_num"], "nb_urg_hosp")
 
 
+def all_billing(public_billing: DataFrame, private_billing: DataFrame) -> DataFrame:
+    """The lines of both sectors. A table without a ``sector`` column gets the one that it is passed as."""
+
+    def in_sector(table: DataFrame, sector: str) -> DataFrame:
+        return table if "sector" in table.columns else table.withColumn("sector", F.lit(sector))
+
+    return append_tables(in_sector(public_billing, "public"), in_sector(private_billing, "private"))
+
+
 def _emergency_lines(billing: DataFrame, double_counted: Collection[str]) -> DataFrame:
     """Billed emergency visits. Only the public sector reports a facility twice."""
     counted_once = (F.col("sector") != "public") | not_among("eta_num", double_counted)
@@ -96,14 +105,9 @@ def emergency_visits(
 ) -> DataFrame:
     """Emergency visits without admission (``nb_urg_ext``) per facility and sector, beside admissions.
 
-    A billing table without a ``sector`` column gets the one it is passed as. Facilities with admissions
-    but no billed visit appear under sector ``none``.
+    Facilities with admissions but no billed visit appear under sector ``none``.
     """
-
-    def in_sector(table: DataFrame, sector: str) -> DataFrame:
-        return table if "sector" in table.columns else table.withColumn("sector", F.lit(sector))
-
-    billing = append_tables(in_sector(public_billing, "public"), in_sector(private_billing, "private"))
+    billing = all_billing(public_billing, private_billing)
     outside = sum_by(_emergency_lines(billing, double_counted), ["eta_num", "sector"], nb_urg_ext="act_nbr")
     both = outside.join(emergency_admissions(stays, double_counted), "eta_num", "full")
     return both.fillna({"sector": "none", "nb_urg_ext": 0, "nb_urg_hosp": 0})

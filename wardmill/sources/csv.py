@@ -11,9 +11,10 @@ from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from wardmill.sources.storage import replacing, require_sources
+from wardmill.sources.storage import MissingSourceError, replacing, require_sources
 
 # Naming a text that no field holds as the null text stops Spark from reading "" as null.
 _NO_NULL_TEXT = uuid.uuid4().hex
@@ -81,6 +82,22 @@ def read_csv_named(
     return spark.read.options(**dialect.read_options()).csv(uri)
 
 
+def read_csv_by_header(
+    spark: SparkSession, uri: str, schema: str, dialect: Dialect = COMMAS, defaults: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Read the columns of ``schema`` by their header names, in any case and order, and skip all others.
+
+    All files must have the same header. A column that it lacks is an error unless ``defaults`` gives it a value.
+    """
+    wanted, defaults = StructType.fromDDL(schema), defaults or {}
+    header = [name.strip().lower() for name in read_csv_named(spark, uri, dialect=dialect).columns]
+    if missing := [name for name in wanted.names if name not in (*header, *defaults)]:
+        raise MissingSourceError(f"Missing columns in {uri}: {', '.join(missing)}")
+    stored = [wanted[name] if name in wanted.names else StructField(name, StringType()) for name in header]
+    added = {name: F.lit(value).cast(wanted[name].dataType) for name, value in defaults.items() if name not in header}
+    return read_csv_typed(spark, uri, StructType(stored), dialect).withColumns(added).select(*wanted.names)
+
+
 def read_csv_inferred(spark: SparkSession, uri: str, dialect: Dialect = COMMAS) -> DataFrame:
     """Read with types inferred from all rows, at the price of one more pass over the files."""
     require_sources(spark, uri)

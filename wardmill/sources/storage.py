@@ -11,7 +11,7 @@ MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 class MissingSourceError(FileNotFoundError):
-    """A job was given sources that do not exist."""
+    """A job was given sources that do not exist, or that lack columns which it needs."""
 
 
 def _locate(spark: SparkSession, uri: str):
