@@ -16,7 +16,7 @@ from tests.compare import assert_same_rows, run_sql
 from tests.plain_pages import PlainPages, evidence
 from tests.tiny_onnx import token_sum_model
 from wardmill.models.pretrained import pretrained_classifier
-from wardmill.models.rewriting import TextGenerator
+from wardmill.models.rewriting import Glossary, TextGenerator
 from wardmill.models.text import BatchModel, score_text
 from wardmill.models.tokenizing import encode_text
 from wardmill.plans import pairs as pair_plans
@@ -114,6 +114,12 @@ def test_the_glossary_recovers_most_words_of_held_out_translations(spark, medium
     assert len(hits) > 500 and np.mean(hits) > 0.85
 
 
+def test_the_glossary_learns_from_a_very_long_text(spark):
+    example = spark.sql("SELECT 'xx' language, repeat('ab ', 60000) || 'ba' text, repeat('no ', 60000) || 'on' english")
+    texts = spark.sql("SELECT 'xx' language, 'Ba, ab aba?' text")
+    assert_same_rows(Glossary.learn(example).rewrite(texts), [("xx", "on, no non?")])
+
+
 @pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
 def test_summaries_hold_the_two_most_telling_sentences(spark, request, folder):
     def words(text):

@@ -58,7 +58,7 @@ def _counterparts(examples: DataFrame, own: Column, english: Column) -> DataFram
     """
     split = project(examples, "language", own=own, english=english).withColumn("n_own", F.size("own"))
     placed = split.select("*", F.posexplode("own").alias("place", "piece"))
-    opposite = F.col("place") * (F.size("english") - 1) / F.greatest(F.col("n_own") - 1, F.lit(1))
+    opposite = F.col("place").cast("bigint") * (F.size("english") - 1) / F.greatest(F.col("n_own") - 1, F.lit(1))
     neighbours = F.array(*(F.get("english", near(opposite).cast("int")) for near in (F.floor, F.ceil)))
     met = placed.select("language", "piece", F.explode(F.array_distinct(neighbours)).alias("english"))
     counts = materialize(count_by(met, ["language", "piece", "english"], n="*"))
