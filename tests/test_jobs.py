@@ -152,7 +152,7 @@ def test_claims_files_are_read_by_their_headers(spark, tmp_path):
     assert_same_rows(claims.facility_report(spark, acts, stays, billing, billing), [("011", 1, 1, 6, 2)])
     with pytest.raises(MissingSourceError, match="ent_dat"):
         claims.save_act_extract(spark, acts, stays, target)
-    extract = claims.save_act_extract(spark, acts, stays, target, dates)
+    extract = claims.save_act_extract(spark, acts, stays, target, dates, splittable=True)
     assert_same_rows(extract, [("AAFA003", "011_7", "011", "BRETAGNE", 1022019, 2, 1)])
 
 

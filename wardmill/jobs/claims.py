@@ -1,9 +1,11 @@
 """Jobs on the family of claims files: A (acts), B (stays), FB (private) and FBSTC (public billing).
 
 The files may hold any number of other columns; those needed are found by their header names.
+``splittable`` promises that no field holds a line break, which lets many tasks share one large file.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from wardmill.jobs.scope import job
 from wardmill.operators.joins import merge_left
 from wardmill.operators.rows import append_tables
 from wardmill.plans import claims
-from wardmill.sources.csv import copy_tables, read_csv_by_header, read_csv_typed, write_csv
+from wardmill.sources.csv import Dialect, copy_tables, read_csv_by_header, read_csv_typed, write_csv
 from wardmill.sources.storage import require_sources
 from wardmill.sources.tables import SCHEMAS
 from wardmill.sources.workspace import materialize
@@ -28,16 +30,25 @@ EXTRACT_SCHEMA = (
 )
 
 
+def _reader(spark: SparkSession, splittable: bool) -> Callable[[str, str], DataFrame]:
+    return partial(read_csv_by_header, spark, dialect=Dialect(line_breaks=not splittable))
+
+
 def copy_claims(
-    spark: SparkSession, source_template: str, target_template: str, names: Sequence[str] = tuple(CODE_COLUMNS)
+    spark: SparkSession,
+    source_template: str,
+    target_template: str,
+    names: Sequence[str] = tuple(CODE_COLUMNS),
+    splittable: bool = False,
 ) -> DataFrame:
     """Copy the claims files to working storage and report what arrived per table and facility.
 
     Both templates hold ``{name}``. Files other than the four known ones are reported without codes.
     """
+    copies = copy_tables(spark, source_template, target_template, names, Dialect(line_breaks=not splittable))
     summaries = (
         claims.delivery_summary(copy, CODE_COLUMNS.get(name)).select(F.lit(name).alias("table_name"), "*")
-        for name, copy in copy_tables(spark, source_template, target_template, names).items()
+        for name, copy in copies.items()
     )
     return append_tables(*summaries)
 
@@ -50,12 +61,14 @@ def facility_report(
     private_billing: str,
     code: str = claims.DEFAULT_PROCEDURE,
     double_counted: Sequence[str] = claims.DOUBLE_COUNTED,
+    splittable: bool = False,
 ) -> DataFrame:
     """Report each facility's stays, emergencies and volume of one procedure from the four claims files."""
     require_sources(spark, acts, stays, public_billing, private_billing)
-    billing = (read_csv_by_header(spark, source, _BILLING_SCHEMA) for source in (public_billing, private_billing))
-    act_rows = read_csv_by_header(spark, acts, SCHEMAS["hospital_acts"])
-    stay_rows = read_csv_by_header(spark, stays, _SUMMARY_SCHEMA)
+    read = _reader(spark, splittable)
+    billing = (read(source, _BILLING_SCHEMA) for source in (public_billing, private_billing))
+    act_rows = read(acts, SCHEMAS["hospital_acts"])
+    stay_rows = read(stays, _SUMMARY_SCHEMA)
     return claims.facility_activity(act_rows, stay_rows, claims.all_billing(*billing), code, double_counted)
 
 
@@ -68,16 +81,18 @@ def save_act_extract(
     dates: str | None = None,
     n_codes: int = claims.REPORTED_CODES,
     double_counted: Sequence[str] = claims.DOUBLE_COUNTED,
+    splittable: bool = False,
 ) -> DataFrame:
     """Save the acts of the first procedure codes with their stay, region and day of entry.
 
     Give ``dates`` when the entry dates come in a file of their own (C) and not with the stays.
     """
     require_sources(spark, acts, stays)
-    act_rows = read_csv_by_header(spark, acts, SCHEMAS["hospital_acts"])
-    stay_rows = read_csv_by_header(spark, stays, _SUMMARY_SCHEMA if dates else SCHEMAS["hospital_stays"])
+    read = _reader(spark, splittable)
+    act_rows = read(acts, SCHEMAS["hospital_acts"])
+    stay_rows = read(stays, _SUMMARY_SCHEMA if dates else SCHEMAS["hospital_stays"])
     if dates:
-        stay_rows = materialize(merge_left(stay_rows, read_csv_by_header(spark, dates, _DATES_SCHEMA), claims.STAY))
+        stay_rows = materialize(merge_left(stay_rows, read(dates, _DATES_SCHEMA), claims.STAY))
     return write_csv(claims.act_extract(act_rows, stay_rows, n_codes, double_counted), target)
 
 

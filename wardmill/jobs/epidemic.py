@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardmill.jobs.scope import job
 from wardmill.plans import epidemic
-from wardmill.sources.csv import SEMICOLONS, Dialect, read_csv_by_header, read_csv_typed, write_csv
+from wardmill.sources.csv import Dialect, read_csv_by_header, read_csv_typed, write_csv
 from wardmill.sources.keyed_table import KeyedTable
 from wardmill.sources.storage import require_sources
 from wardmill.sources.tables import SCHEMAS
 
 INCIDENCE_DIALECT = Dialect(sep=";", encoding="ISO-8859-1")
+_PATIENTS_DIALECT = Dialect(sep=";", line_breaks=False)
 
 # A file without release dates is a single release, for which any date will do.
 _ONLY_RELEASE = "1970-01-01"
@@ -17,7 +18,7 @@ _ONLY_RELEASE = "1970-01-01"
 
 def _read_patients(spark: SparkSession, source: str, published: str | None = _ONLY_RELEASE) -> DataFrame:
     defaults = {"published": published} if published else {}
-    return read_csv_by_header(spark, source, SCHEMAS["epidemic_patients"], SEMICOLONS, defaults)
+    return read_csv_by_header(spark, source, SCHEMAS["epidemic_patients"], _PATIENTS_DIALECT, defaults)
 
 
 def load_incidence(

@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardmill.plans.prices import PRICE_COLUMNS, typed_prices
-from wardmill.sources.csv import read_csv_named
+from wardmill.sources.csv import Dialect, read_csv_named
 
 
-def load_prices(spark: SparkSession, source: str, ticker: str | None = None) -> DataFrame:
+def load_prices(spark: SparkSession, source: str, ticker: str | None = None, splittable: bool = False) -> DataFrame:
     """Read a download, whose numbers are quoted and hold commas, into a typed daily table.
 
-    Give ``ticker`` for the file of a single share, which has no such column.
+    Give ``ticker`` for the file of a single share, which has no such column. ``splittable`` promises that
+    no field holds a line break, which lets many tasks share one large file.
     """
-    columns = ["price_date", *PRICE_COLUMNS, "volume"]
+    columns, dialect = ["price_date", *PRICE_COLUMNS, "volume"], Dialect(line_breaks=not splittable)
     if ticker is None:
-        return typed_prices(read_csv_named(spark, source, ["ticker", *columns]))
-    return typed_prices(read_csv_named(spark, source, columns).withColumn("ticker", F.lit(ticker)))
+        return typed_prices(read_csv_named(spark, source, ["ticker", *columns], dialect))
+    return typed_prices(read_csv_named(spark, source, columns, dialect).withColumn("ticker", F.lit(ticker)))

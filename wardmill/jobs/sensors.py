@@ -9,9 +9,9 @@ from wardmill.operators.grouping import sum_by
 from wardmill.operators.ordered import with_copy_id, with_position
 from wardmill.operators.rows import append_tables, project
 from wardmill.plans import sensors, vibration
-from wardmill.sources.csv import read_csv_typed, write_csv, write_csv_together
+from wardmill.sources.csv import COMMAS, read_csv_by_header, read_csv_typed, write_csv, write_csv_together
 from wardmill.sources.files import list_files, parent_folder
-from wardmill.sources.storage import exists, finished_at, require_sources
+from wardmill.sources.storage import exists, finished_at, glob, require_sources
 from wardmill.sources.tables import SCHEMAS, write_parquet
 
 # The sources in a storage folder, in the order of ``Feeds``. Their columns are taken by position.
@@ -25,10 +25,10 @@ FEED_FILES = {
 }
 STAGES = ("consolidate", "clean", "feature")
 
-_STAGE_KEY_SCHEMA = "reading_id bigint, machine_id bigint, date_ab timestamp_ntz"
 CONSOLIDATED_SCHEMA = (
-    f"{_STAGE_KEY_SCHEMA}, value_a double, value_b double, date_d timestamp_ntz, value_d double, "
-    "debut_prog_mode timestamp_ntz, programme string, mill_mode string, date_c timestamp_ntz, value_c double"
+    "reading_id bigint, machine_id bigint, date_ab timestamp_ntz, value_a double, value_b double, "
+    "date_d timestamp_ntz, value_d double, debut_prog_mode timestamp_ntz, programme string, mill_mode string, "
+    "date_c timestamp_ntz, value_c double"
 )
 
 
@@ -117,8 +117,7 @@ def run_stages(spark: SparkSession, folder: str, resume: bool = False, single_ma
         step()
 
     def summary(stage: str) -> DataFrame:
-        # Every stage begins with the same columns. Declaring text after them allows for its line breaks.
-        rows = read_csv_typed(spark, f"{folder}/{stage}", f"{_STAGE_KEY_SCHEMA}, rest string")
+        rows = read_csv_by_header(spark, f"{folder}/{stage}", "machine_id bigint, date_ab timestamp_ntz")
         return sensors.stage_summary(rows).select(F.lit(stage).alias("stage"), "*")
 
     return append_tables(*(summary(stage) for stage in STAGES if finished_at(spark, f"{folder}/{stage}")))
@@ -144,10 +143,14 @@ def export_sorted(spark: SparkSession, readings: DataFrame, target: str) -> Data
 
 
 def feed_manifest(spark: SparkSession, prefix: str, target: str) -> DataFrame:
-    """Save a manifest of the CSV files in the feed folders under a prefix, and summarize it per feed."""
-    files = list_files(spark, prefix, "*.csv").withColumn("feed", parent_folder(F.col("path")))
-    manifest = write_csv(files, target)
-    records = read_csv_typed(spark, prefix, "first_field string", pattern="*.csv")
-    rows = project(records, feed=parent_folder(F.col("_metadata.file_path")), record=F.lit(1))
-    entries = append_tables(manifest.withColumn("file", F.lit(1)), rows)
+    """Save a manifest of the CSV files under a prefix, and summarize each feed folder that has rows."""
+    manifest = write_csv(list_files(spark, prefix, "*.csv"), target)
+    feeds = [folder for folder in glob(spark, f"{prefix}/*") if exists(spark, f"{folder}/*.csv")]
+
+    def records(folder: str) -> DataFrame:
+        rows = spark.read.options(**COMMAS.read_options()).csv(folder, pathGlobFilter="*.csv")
+        return project(rows, feed=F.lit(folder.rpartition("/")[2]), record=F.lit(1))
+
+    files = project(manifest, "length", feed=parent_folder(F.col("path")), file=F.lit(1))
+    entries = append_tables(files.withColumn("record", F.lit(0)), *map(records, feeds))
     return sum_by(entries, ["feed"], n_files="file", n_bytes="length", n_rows="record").where(F.col("n_rows") > 0)

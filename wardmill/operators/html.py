@@ -89,8 +89,10 @@ class _PageWalker(HTMLParser):
         super().__init__()
         self.matches: dict[str, list[list[str]]] = defaultdict(list)
         self._steps = steps
+        # Per open element: its tag, the steps it matched, and how many matches were collecting before it.
         self._elements: list[tuple[str, list[_Step], int]] = []
         self._open_tags: dict[str, int] = defaultdict(int)
+        # Open elements per pick and depth. A key stays once it has matched, which is what ``:first`` asks.
         self._open_steps: Counter = Counter()
         self._collecting: list[list[str]] = []
         self._text: list[str] = []

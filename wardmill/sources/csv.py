@@ -121,7 +121,7 @@ def write_csv_together(tables: Mapping[str, DataFrame], dialect: Dialect = COMMA
 
 
 def copy_tables(
-    spark: SparkSession, source_template: str, target_template: str, names: Sequence[str]
+    spark: SparkSession, source_template: str, target_template: str, names: Sequence[str], dialect: Dialect = COMMAS
 ) -> dict[str, DataFrame]:
     """Copy a family of tables as text and return a scan of each copy.
 
@@ -132,5 +132,5 @@ def copy_tables(
     if len({*sources.values(), *targets.values()}) < 2 * len(sources):
         raise ValueError("Every source and every copy needs a path of its own.")
     require_sources(spark, *sources.values())
-    copies = write_csv_together({targets[name]: read_csv_named(spark, sources[name]) for name in sources})
-    return dict(zip(sources, copies))
+    tables = {targets[name]: read_csv_named(spark, sources[name], dialect=dialect) for name in sources}
+    return dict(zip(sources, write_csv_together(tables, dialect)))

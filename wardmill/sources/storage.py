@@ -48,7 +48,7 @@ def replacing(df: DataFrame, folder: str) -> DataFrameWriter:
     """
     spark = df.sparkSession
     filesystem, path = _locate(spark, folder)
-    outputs = _matches(spark, folder + "/{part-*,_SUCCESS,_temporary,.*.crc}")
+    outputs = _matches(spark, folder + "/{part-*,_SUCCESS,_temporary,__magic*,.*.crc}")
     if filesystem.isFile(path) or len(_matches(spark, f"{folder}/*")) > len(outputs):
         raise FileExistsError(f"{folder} holds something other than an earlier output.")
     return df.write.mode("overwrite").options(**MARK_SUCCESS)
@@ -67,14 +67,15 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not rename {source} to {target}")
 
 
-def write_bytes(spark: SparkSession, uri: str, content: bytes) -> None:
-    """Create a small file. An existing file is an error."""
+def write_bytes(spark: SparkSession, uri: str, content: bytes) -> str:
+    """Create a small file and return its full URI, scheme included. An existing file is an error."""
     filesystem, path = _locate(spark, uri)
     stream = filesystem.create(path, False)
     try:
         stream.write(content)
     finally:
         stream.close()
+    return filesystem.makeQualified(path).toUri().toString()
 
 
 class OwnFolder:

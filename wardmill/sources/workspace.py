@@ -85,6 +85,5 @@ def ship_package(spark: SparkSession) -> None:
         for module in sorted(package.rglob("*.py")):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
     uri = f"{_application_folder(spark).uri}/{package.name}-{uuid.uuid4().hex}.zip"
-    write_bytes(spark, uri, content.getvalue())
-    context.addPyFile(uri)
+    context.addPyFile(write_bytes(spark, uri, content.getvalue()))
     _shipped_to.add(context.applicationId)

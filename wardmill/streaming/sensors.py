@@ -40,7 +40,7 @@ def consolidate(readings: DataFrame, modes: DataFrame, folder: str, interval: st
     def changes(batch: DataFrame, batch_id: int) -> DataFrame:
         spark = batch.sparkSession
         arrived = history.upsert(batch.withColumn("batch_id", F.lit(batch_id)))
-        touched = closings.upsert(arrived.withColumn("recency", F.struct("ts", "row_id")))
+        touched = closings.upsert(_closing_candidates(arrived))
         days = materialize(_days_to_align(closings.read(spark).drop("recency"), touched, batch_id))
         # The calendar bounds this list, which lets the scan skip the files of all other days.
         dates = days.agg(F.collect_set("day")).first()[0]
@@ -64,6 +64,13 @@ def _events(readings: DataFrame, modes: DataFrame) -> DataFrame:
     return with_nulls_for_missing(events.where(F.isnotnull("ts"))).withColumn("day", F.col("ts").cast("date"))
 
 
+def _closing_candidates(events: DataFrame) -> DataFrame:
+    """The slow sources' rows, and a bare marker for each machine-day that has A/B readings."""
+    is_ab = F.col("source") == "AB"
+    markers = events.where(is_ab).select(*_MACHINE_DAY, "source").distinct()
+    return append_tables(events.where(~is_ab).withColumn("recency", F.struct("ts", "row_id")), markers)
+
+
 def _days_to_align(closings: DataFrame, touched: DataFrame, batch_id: int) -> DataFrame:
     """The machine-days that this batch affects, each with the ``opening`` rows in force when it begins."""
 
