@@ -9,7 +9,7 @@ from wardmill.functions.columns import ColumnOrName
 from wardmill.operators.running import highest, latest, total, with_preceding
 from wardmill.operators.sizing import materialize_if_large
 
-_WINDOW_BLOCK_ROWS = 50_000
+_WINDOW_BLOCK_ROWS = 4096
 
 
 def with_position(
