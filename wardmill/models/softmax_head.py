@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardmill.functions.vectors import softmax
-from wardmill.operators.sizing import is_small
 from wardmill.sources.storage import replacing
 from wardmill.sources.workspace import ship_package
 
@@ -118,7 +117,7 @@ def _newton_epochs(examples: DataFrame, shape: tuple[int, int], penalty: float)
         return (state.loss_and_accuracy(False)[0] or 0.0) + penalties @ state.weights.ravel() ** 2
 
     ship_package(examples.sparkSession)
-    examples = (examples.coalesce(1) if is_small(examples) else examples).persist()
+    examples = examples.persist()
     try:
         state = _evaluate(examples, np.zeros(shape))
         yield state

@@ -62,6 +62,8 @@ def merge_outer(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFra
 
 def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Inner, left, right or full join where either side may have hot keys. Large sides are sampled first."""
+    if how in ("inner", "left") and fits_broadcast(right):
+        return left.join(F.broadcast(right), list(on), how)
     return _sliced_join(left, right, on, how, _hot_keys(left, on), _hot_keys(right, on))
 
 

@@ -77,7 +77,7 @@ def with_preceding(
         local = _within_groups(df, order, by or [F.lit(0)], aggregates)
         return local.withColumns({name: agg.merge(F.lit(None), local[name]) for name, agg in aggregates.items()})
 
-    ranged = _with_range(df, [*by, *order], cuts, sample.schema).drop("_key")
+    ranged = with_range(df, [*by, *order], cuts, sample.schema).drop("_key")
     local = _within_groups(ranged.repartitionById(len(cuts) + 1, "_range"), order, [*by, "_range"], aggregates)
     carried = _carried_over_cuts(df, order, by, aggregates, cuts, sample.schema)
     continues = [F.col("_range") == F.col("_next_range"), _in_series(by, F.col("_cut"))]
@@ -106,7 +106,7 @@ def _cut_points(sample: KeySample, series_width: int) -> list[tuple]:
     return list(dict.fromkeys(ordered[sample.per_task :: sample.per_task]))
 
 
-def _with_range(
+def with_range(
     df: DataFrame, keys: Sequence[ColumnOrName], cuts: list[tuple], schema: StructType
 ) -> DataFrame:
     """Add ``_key`` and ``_range``, the number of cuts at or below the key.
@@ -144,7 +144,7 @@ def _carried_over_cuts(
         contributes |= agg.value.isNotNull()
 
     crossing = _in_series(by, closing_cut)
-    rows = _with_range(df.where(contributes), [*by, *order], cuts, schema).select(
+    rows = with_range(df.where(contributes), [*by, *order], cuts, schema).select(
         "_range", "_key", *(F.when(crossing, agg.value).alias(name) for name, agg in aggregates.items())
     )
     every_range = df.sparkSession.range(0, len(cuts), 1, 1).select(F.col("id").cast("int").alias("_range"))

@@ -23,10 +23,7 @@ DEFAULT_MIN_ROWS = 100_000
 MAX_TASKS = 25_000
 SAMPLES_PER_TASK = 40
 
-# Smaller tables are not counted; their rows are estimated from their size.
-_MAX_UNCOUNTED_TASKS = 64
 _STORED_BYTES_PER_ROW = 20
-
 _SCAN_SPLIT_BYTES = 128 << 20
 
 
@@ -46,18 +43,17 @@ def _min_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
 
 
-def _estimated_tasks(df: DataFrame) -> float:
-    return estimated_bytes(df) / (_min_rows(df.sparkSession) * _STORED_BYTES_PER_ROW)
-
-
-def is_small(df: DataFrame) -> bool:
-    """Whether all of ``df`` is one small task's work (2 MB by default), so that no key of it can be hot."""
-    return _estimated_tasks(df) <= 1
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's ``spark.sql.shuffle.partitions``."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def materialize_if_large(df: DataFrame) -> DataFrame:
-    """Prepare a costly input for an operator that samples it. Small inputs are read only once anyway."""
-    return df if is_small(df) else materialize(df)
+    """Store an input that will be read several times, unless computing it again looks cheaper.
+
+    The guess changes only how often ``df`` is computed, never how its rows are spread.
+    """
+    return materialize(df) if estimated_bytes(df) > _min_rows(df.sparkSession) * _STORED_BYTES_PER_ROW else df
 
 
 def use_all_cores(df: DataFrame, bytes_per_task: int = 128 << 10) -> DataFrame:
@@ -88,17 +84,15 @@ def sample_keys(df: DataFrame, keys: Sequence[ColumnOrName], max_task_rows: floa
     """Draw ``SAMPLES_PER_TASK`` keys for each task that ``df`` will fill, as Spark does before a sort.
 
     A task gets the share of one shuffle partition, or ``max_task_rows`` if that is less. There are never
-    more than ``MAX_TASKS``, which bounds the sample however large the table is.
+    more than ``MAX_TASKS``, which bounds the sample however large the table is. Rows are always counted,
+    since a few compressed bytes can hold any number of them.
     """
     spark = df.sparkSession
     projected = df.select(*key_fields(keys))
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    task_rows, estimated_tasks = _min_rows(spark), _estimated_tasks(df)
-    if estimated_tasks <= 1:
+    n_rows = df.count()
+    task_rows = max(_min_rows(spark), min(n_rows / shuffle_partitions(spark), max_task_rows), n_rows / MAX_TASKS)
+    if n_rows <= task_rows:
         return KeySample([], projected.schema, SAMPLES_PER_TASK)
-    if estimated_tasks > min(partitions, _MAX_UNCOUNTED_TASKS):
-        n_rows = df.count()
-        task_rows = max(task_rows, min(n_rows / partitions, max_task_rows), n_rows / MAX_TASKS)
     rate = min(1.0, SAMPLES_PER_TASK / task_rows)
     drawn = [tuple(row) for row in projected.sample(rate, seed=0).collect()]
     return KeySample(drawn, projected.schema, round(rate * task_rows))

@@ -45,6 +45,8 @@ SCHEMAS = {
         "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string"
     ),
     "pages": "page_id bigint, url string, html string",
+    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
+    "benchmark": "item_id bigint, text string",
 }
 
 

@@ -9,7 +9,7 @@ import re
 import tempfile
 import uuid
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardmill.sources.storage import OwnFolder, write_bytes
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _application_folders: dict[tuple[str, str], OwnFolder] = {}
 _scope_folder: ContextVar[OwnFolder | None] = ContextVar("scope_folder", default=None)
 _shipped_to: set[str] = set()
@@ -67,9 +69,25 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Like ``checkpoint()`` this cuts the lineage; later passes also get column pruning and a true size.
     """
-    spark = df.sparkSession
+    return _store(df, work_path(df.sparkSession, "table"))
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and remove the intermediate files that it made on the way."""
     path = work_path(spark, "table")
-    df.write.parquet(path)
+    with work_scope(spark):
+        return _store(build(), path)
+
+
+def _store(df: DataFrame, path: str) -> DataFrame:
+    spark = df.sparkSession
+    # Once the rows are stored their shuffle files are of no use, and need not wait for a garbage collection.
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
