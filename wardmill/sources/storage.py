@@ -67,6 +67,12 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not rename {source} to {target}")
 
 
+def qualified(spark: SparkSession, uri: str) -> str:
+    """The full URI that Spark would take ``uri`` for, scheme included."""
+    filesystem, path = _locate(spark, uri)
+    return filesystem.makeQualified(path).toUri().toASCIIString()
+
+
 def write_bytes(spark: SparkSession, uri: str, content: bytes) -> str:
     """Create a small file and return its full URI, scheme included. An existing file is an error."""
     filesystem, path = _locate(spark, uri)
@@ -75,7 +81,7 @@ def write_bytes(spark: SparkSession, uri: str, content: bytes) -> str:
         stream.write(content)
     finally:
         stream.close()
-    return filesystem.makeQualified(path).toUri().toString()
+    return qualified(spark, uri)
 
 
 class OwnFolder:
