@@ -6,15 +6,27 @@ Where an operator's output is as large as the corpus, its query returns counts a
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardmill.llm import bpe, repeats, simhash
+from wardmill.llm import bpe, decontamination, language, licenses, pii, repeats, simhash, warc
+from wardmill.llm.pii_examples import starter_table
+from wardmill.llm.pii_patterns import PATTERN_KINDS
+from wardmill.llm.url_filters import ALLOW, BLOCK, Rule, judge_urls
 from wardmill.operators.sizing import use_all_cores
 from wardmill.sources.tables import read_table
+from wardmill.sources.workspace import work_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
+URL_RULES = (
+    Rule(ALLOW, "com"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+)
+
 
 def multilingual_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     """The vocabulary ``RANK_FILE`` from a folder, by default the one that ``TOKENIZER_DIR`` names."""
@@ -24,6 +36,11 @@ def multilingual_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     return bpe.Vocabulary.from_rank_file(Path(folder) / RANK_FILE)
 
 
+def is_held_out() -> Column:
+    """The third of the documents from which no language is learned, so that accuracy can be measured on them."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
@@ -56,3 +73,66 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages as a web archive in the work folder, and fetch every page's record through its index."""
+    pages = read_table(spark, data_dir, "pages")
+    records = warc.write_archive(pages, work_path(spark, "archive")).fetch(pages)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, whether it holds a passage of the benchmark, and which."""
+    return decontamination.with_contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data as ``kind:start:end``, with counts and a digest of the pattern matches."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(matches, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    tagger = pii.train_tagger(starter_table(spark))
+    matches = F.filter("pii_spans", lambda span: span.by_pattern)
+    return pii.with_personal_data(use_all_cores(_documents(spark, data_dir)), tagger).select(
+        "doc_id",
+        *map(count, PATTERN_KINDS),
+        F.sha2(listed(matches), 256).alias("base_sha256"),
+        listed(F.col("pii_spans")).alias("spans"),
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language by models learned from two thirds of them, and whether it is too odd to keep."""
+    docs = _documents(spark, data_dir)
+    predicted = language.with_language(use_all_cores(docs), language.train_identifier(docs.where(~is_held_out())))
+    return predicted.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "cross_entropy", "rejected")
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licence labels, where the broadest markers stand, and the best coverage of any template."""
+
+    def labels(findings: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(findings["label"])), ",")
+
+    base = F.filter("findings", lambda finding: finding.kind == "base")
+    return licenses.with_licenses(use_all_cores(_documents(spark, data_dir))).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["first_word"]).alias("first_word"),
+        F.array_max(base["first_word"]).alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(F.col("findings")).alias("labels"),
+        F.coalesce(F.array_max("findings.coverage"), F.lit(0.0)).alias("score"),
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed, by ``URL_RULES`` or else by the trust and distrust that reach its host."""
+    judged = judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")

@@ -31,7 +31,7 @@ from xxhash import xxh3_128_digest
 
 from wardmill.llm.arrays import RollingHash, is_new, ranges
 from wardmill.llm.suffix_array import permuted_lcp, suffix_array
-from wardmill.llm.texts import Texts, document_key, map_batches, packed, slices_by_size, unpacked
+from wardmill.llm.texts import Texts, document_key, map_batches, packed, rows_of, slices_by_size, unpacked
 from wardmill.operators.joins import lookup_join
 from wardmill.operators.sizing import shuffle_partitions, use_all_cores
 from wardmill.sources.workspace import materialize, materialize_result
@@ -209,9 +209,8 @@ def _cut_pieces(regions: DataFrame, routed: DataFrame, width: int) -> DataFrame:
 
 
 def _search_shards(batches: Iterator[pa.RecordBatch], width: int, array_bytes: int) -> Iterator[tuple]:
-    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
     pieces, size = [], 0
-    for _, shard in groupby(rows, key=itemgetter(0)):
+    for _, shard in groupby(rows_of(batches), key=itemgetter(0)):
         # Equal pieces come from repeated rows. Two of them show all that any number would.
         for piece, copies in Counter(shard).items():
             pieces += [piece] * min(copies, 2)

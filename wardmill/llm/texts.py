@@ -149,6 +149,13 @@ def map_batches(df: DataFrame, schema: str, compute: Callable[[Iterator[pa.Recor
     return df.mapInArrow(over_batches, schema)
 
 
+def rows_of(batches: Iterator[pa.RecordBatch], at_once: int = 256) -> Iterator[tuple]:
+    """The rows as tuples, of which only a few exist at any time."""
+    for batch in batches:
+        for start in range(0, len(batch), at_once):
+            yield from zip(*(column.to_pylist() for column in batch.slice(start, at_once).columns))
+
+
 def in_chunks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
     """The same rows in tables of ``rows`` each; the last one may be shorter."""
     held = None
