@@ -1,4 +1,4 @@
-"""A classifier for a few numeric features that is fitted by a single aggregation."""
+"""A classifier for a few numeric features that spikes cannot upset, in training or in use."""
 
 import math
 from collections.abc import Sequence
@@ -8,34 +8,38 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wardmill.functions.vectors import argmax
+from wardmill.operators.distributions import melt_finite
+from wardmill.operators.quantiles import quantiles
 
-MAX_CLASSES = 1000
-
+# Student's t with six degrees of freedom, and the distance between its quartiles.
 _DEGREES_OF_FREEDOM = 6
+_QUARTILE_RANGE = 1.435
+
 _MIN_SPREAD = 1e-9
 
 
 @dataclass(frozen=True)
 class RobustNaiveBayes:
-    """Naive Bayes with Student's t in place of the Gaussian, so a spike in one feature cannot decide alone.
+    """Naive Bayes with Student's t in place of the Gaussian, fitted from exact medians and quartiles.
 
-    Each of ``classes`` holds a ``label``, its ``n_rows``, and the ``means`` and ``spreads`` of the features.
+    Each of ``classes`` holds a ``label``, its ``n_rows``, and the ``centre`` and ``spread`` of each ``feature``.
     """
 
-    features: Sequence[str]
     classes: Sequence[Row]
 
     @classmethod
-    def fit(cls, df: DataFrame, features: Sequence[str], label: str) -> "RobustNaiveBayes":
-        moments = df.groupBy(F.col(label).cast("string").alias("label")).agg(
-            F.count("*").alias("n_rows"),
-            F.array(*map(F.avg, features)).alias("means"),
-            F.array(*map(F.stddev_pop, features)).alias("spreads"),
-        )
-        classes = moments.orderBy("label").limit(MAX_CLASSES + 1).collect()
-        if len(classes) > MAX_CLASSES:
-            raise ValueError(f"{label} has over {MAX_CLASSES} values, so it is not a class label.")
-        return cls(features, classes)
+    def fit(cls, df: DataFrame, features: Sequence[str], label: str, max_classes: int = 1000) -> "RobustNaiveBayes":
+        """Fit on all rows. Each class becomes a term of one expression, so over ``max_classes`` are refused."""
+        labelled = df.withColumn("label", F.col(label).cast("string"))
+        values = melt_finite(labelled, ["label"], dict(zip(features, features)), "feature", "value")
+        spread = F.greatest((F.col("q3") - F.col("q1")) / _QUARTILE_RANGE, F.lit(_MIN_SPREAD))
+        shape = F.struct("feature", F.col("q2").alias("centre"), spread.alias("spread"))
+        by_class = quantiles(values, "value", ["label", "feature"]).groupBy("label")
+        fitted = by_class.agg(F.max("n_values").alias("n_rows"), F.sort_array(F.collect_list(shape)).alias("shapes"))
+        classes = fitted.orderBy("label").limit(max_classes + 1).collect()
+        if len(classes) > max_classes:
+            raise ValueError(f"{label} has more than max_classes={max_classes} values.")
+        return cls(classes)
 
     def with_prediction(self, df: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the likeliest label of each row, as text; null if the model saw no rows."""
@@ -43,11 +47,12 @@ class RobustNaiveBayes:
         labels = F.array(*(F.lit(row.label) for row in self.classes)).cast("array<string>")
         return df.withColumn(name, scores).withColumn(name, F.get(labels, argmax(name)))
 
-    def _score(self, moments: Row) -> Column:
+    @staticmethod
+    def _score(fitted: Row) -> Column:
         """A root of prior times likelihood. It ranks the classes alike and needs no logarithm per row."""
-        scales = [max(spread, _MIN_SPREAD) for spread in moments.spreads]
-        score = F.lit((moments.n_rows / math.prod(scales)) ** (2 / (_DEGREES_OF_FREEDOM + 1)))
-        for name, mean, scale in zip(self.features, moments.means, scales):
-            offset = F.col(name) - mean
-            score /= 1 + offset * offset / (_DEGREES_OF_FREEDOM * scale**2)
+        height = fitted.n_rows / math.prod(shape.spread for shape in fitted.shapes)
+        score = F.lit(height ** (2 / (_DEGREES_OF_FREEDOM + 1)))
+        for feature, centre, spread in fitted.shapes:
+            offset = F.col(feature) - centre
+            score /= 1 + offset * offset / (_DEGREES_OF_FREEDOM * spread**2)
         return score

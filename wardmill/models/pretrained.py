@@ -1,8 +1,8 @@
 """Pretrained text classifiers that were exported to ONNX."""
 
+import hashlib
 import json
 import re
-import uuid
 from collections.abc import Callable, Sequence
 from functools import partial
 from pathlib import Path
@@ -14,6 +14,10 @@ from pyspark.sql import SparkSession
 from wardmill.models.text import BatchModel
 from wardmill.models.tokenizing import Vocabulary
 
+# The ONNX format cannot hold a larger network in one file.
+MAX_NETWORK_BYTES = 2 << 30
+
+_KEPT_SESSIONS = 4
 _sessions = {}
 
 
@@ -38,24 +42,28 @@ def onnx_classifier(
     max_tokens: int = 512,
     batch_size: int = 32,
 ) -> BatchModel:
-    """A text model from the bytes of an ONNX network, which the format limits to 2 GB.
+    """A text model from the bytes of an ONNX network of at most ``MAX_NETWORK_BYTES``.
 
     A text of more than ``max_tokens`` is not cut off: it is scored in consecutive windows, whose logits
     are averaged by length. A task that Spark has given a GPU runs the network on it.
     """
+    if len(network) > MAX_NETWORK_BYTES:
+        raise ValueError(f"A network of {len(network)} bytes is too large to broadcast.")
     shared = SparkSession.active().sparkContext.broadcast(network)
-    load = partial(_load, uuid.uuid4(), shared, vocabulary, max_tokens - 2, batch_size)
+    load = partial(_load, hashlib.sha256(network).digest(), shared, vocabulary, max_tokens - 2, batch_size)
     return BatchModel(name, labels, load, batch_size)
 
 
-def _session(model_id: uuid.UUID, network: Broadcast):
-    """One session per model, device and Python worker, kept between tasks."""
+def _session(model_id: bytes, network: Broadcast):
+    """One session per network, device and Python worker. The last few are kept between tasks."""
     import onnxruntime
 
     task = TaskContext.get()
     gpus = task.resources().get("gpu")
     gpu = gpus.addresses[0] if gpus and "CUDAExecutionProvider" in onnxruntime.get_available_providers() else None
     if (model_id, gpu) not in _sessions:
+        if len(_sessions) == _KEPT_SESSIONS:
+            del _sessions[next(iter(_sessions))]
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = task.cpus()
         on_gpu = [("CUDAExecutionProvider", {"device_id": gpu})] if gpu else []
@@ -65,7 +73,7 @@ def _session(model_id: uuid.UUID, network: Broadcast):
 
 
 def _load(
-    model_id: uuid.UUID, network: Broadcast, vocabulary: Vocabulary, window: int, batch_size: int
+    model_id: bytes, network: Broadcast, vocabulary: Vocabulary, window: int, batch_size: int
 ) -> Callable[[list[str]], np.ndarray]:
     session = _session(model_id, network)
 

@@ -8,7 +8,7 @@ with the square of the number of weights, which suits vectors of up to a few hun
 import json
 from collections.abc import Iterator
 from contextlib import closing
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import islice, pairwise
 
 import numpy as np
@@ -20,11 +20,6 @@ from wardmill.functions.vectors import softmax
 from wardmill.sources.storage import replacing
 from wardmill.sources.workspace import ship_package
 
-MAX_PASSES = 60
-
-# Near the minimum each step squares the error, so after a step this small it is about 1e-10.
-_CONVERGED_STEP = 1e-5
-
 # Just enough to keep the weights finite when the classes can be separated.
 _SLIGHT_PENALTY = 1e-6
 
@@ -76,17 +71,20 @@ def _batch_sums(batch: pa.RecordBatch, weights: np.ndarray) -> np.ndarray:
     held_out = batch.column("held_out").to_numpy(zero_copy_only=False)
 
     scores = inputs @ weights.T
+    scores -= scores.max(axis=1, keepdims=True)
     log_probabilities = scores - np.logaddexp.reduce(scores, axis=1, keepdims=True)
     losses, hits = -log_probabilities[np.arange(len(labels)), labels], scores.argmax(axis=1) == labels
     tallies = [[rows.sum(), losses[rows].sum(), hits[rows].sum()] for rows in (~held_out, held_out)]
 
     inputs, probabilities = inputs[~held_out], np.exp(log_probabilities[~held_out])
-    gradient = (probabilities - np.eye(n_classes)[labels[~held_out]]).T @ inputs
+    # One minus a probability is summed from the others: subtracting would lose the digits that huge inputs need.
+    complements = probabilities @ (1 - np.eye(n_classes))
+    gradient = np.where(np.eye(n_classes, dtype=bool)[labels[~held_out]], -complements, probabilities).T @ inputs
     weighted = (probabilities[:, :, None] * inputs[:, None, :]).reshape(-1, weights.size)
     curvature = -weighted.T @ weighted
     for k in range(n_classes):
         own = slice(k * width, (k + 1) * width)
-        curvature[own, own] += weighted[:, own].T @ inputs
+        curvature[own, own] = (weighted[:, own] * complements[:, [k]]).T @ inputs
     return np.concatenate([np.ravel(tallies), gradient.ravel(), curvature.ravel()])
 
 
@@ -109,40 +107,57 @@ def _evaluate(examples: DataFrame, weights: np.ndarray) -> Evaluation:
 def _newton_epochs(examples: DataFrame, shape: tuple[int, int], penalty: float) -> Iterator[Evaluation]:
     """Evaluations at zero weights and after each step, for as long as the caller asks.
 
-    The objective is the mean cross-entropy plus ``penalty`` times the squared weights without intercepts.
+    The objective is the mean cross-entropy plus ``penalty`` times the squared weights without intercepts, and
+    the gradients include that penalty.
     """
     penalties = np.tile([penalty] * (shape[1] - 1) + [0.0], shape[0])
 
     def objective(state: Evaluation) -> float:
         return (state.loss_and_accuracy(False)[0] or 0.0) + penalties @ state.weights.ravel() ** 2
 
+    def evaluate(weights: np.ndarray) -> Evaluation:
+        state = _evaluate(examples, weights)
+        return replace(state, gradient=state.gradient + 2 * penalties * weights.ravel())
+
     ship_package(examples.sparkSession)
     examples = examples.persist()
     try:
-        state = _evaluate(examples, np.zeros(shape))
-        yield state
+        state = evaluate(np.zeros(shape))
         while True:
-            slope = state.gradient + 2 * penalties * state.weights.ravel()
-            # Least squares, since adding one number to all intercepts changes nothing.
-            step = np.linalg.lstsq(state.curvature + np.diag(2 * penalties), slope, rcond=1e-13)[0].reshape(shape)
-            while objective(trial := _evaluate(examples, state.weights - step)) > objective(state) + 1e-12:
+            yield state
+            step = _solve(state.curvature + np.diag(2 * penalties), state.gradient).reshape(shape)
+            while objective(trial := evaluate(state.weights - step)) > objective(state) + 1e-12:
                 step /= 2
             state = trial
-            yield state
     finally:
         examples.unpersist()
 
 
+def _solve(curvature: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+    """Newton's step. Scaling to a unit diagonal stops one huge input from hiding all other directions."""
+    scales = np.sqrt(np.where(curvature.diagonal() > 0, curvature.diagonal(), 1))
+    # Least squares, since adding one number to all intercepts changes nothing.
+    return np.linalg.lstsq(curvature / np.outer(scales, scales), gradient / scales, rcond=1e-13)[0] / scales
+
+
 def _examples(df: DataFrame, vector: str, label: Column, held_out: Column) -> DataFrame:
     return df.select(F.col(vector).alias("vector"), label.alias("label"), held_out.alias("held_out"))
 
 
 def fit_head(
-    df: DataFrame, vector: str, size: int, label: str, n_classes: int, penalty: float
+    df: DataFrame,
+    vector: str,
+    size: int,
+    label: str,
+    n_classes: int,
+    penalty: float,
+    tolerance: float = 1e-8,
+    max_steps: int = 200,
 ) -> SoftmaxHead | None:
     """Fit to convergence on vectors of ``size`` finite numbers; None without rows.
 
-    A class without examples gets probability 0.
+    It has converged when no entry of the gradient reaches ``tolerance`` before or after a step, and raises
+    ArithmeticError if that takes more than ``max_steps``. A class without examples gets probability 0.
     """
     counts = df.agg(*(F.count_if(F.col(label) == k) for k in range(n_classes))).first()
     present = [k for k in range(n_classes) if counts[k]]
@@ -150,9 +165,11 @@ def fit_head(
         return None
     examples = _examples(df, vector, F.array_position(F.lit(present), F.col(label)) - 1, F.lit(False))
     with closing(_newton_epochs(examples, (len(present), size + 1), penalty)) as states:
-        for previous, last in pairwise(islice(states, MAX_PASSES)):
-            if np.abs(last.weights - previous.weights).max() < _CONVERGED_STEP:
+        for previous, last in pairwise(islice(states, max_steps + 1)):
+            if np.abs([previous.gradient, last.gradient]).max() < tolerance:
                 break
+        else:
+            raise ArithmeticError(f"The softmax layer has not converged after {max_steps} steps.")
     weights = np.zeros((n_classes, size + 1))
     weights[:, -1] = -np.inf
     weights[present] = last.weights
