@@ -107,6 +107,17 @@ def test_many_loads_are_merged(spark, tmp_path):
     assert_same_rows(table.read(spark), [(0, loads[-1], "shared"), *((number, number, "own") for number in loads)])
 
 
+def test_a_writer_retires_its_own_absorbed_loads_and_no_others(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("wardmill.sources.keyed_table.LOADS_PER_MERGE", 2)
+    earlier, table = (KeyedTable(str(tmp_path), "key bigint, version bigint, text string", ["key"]) for _ in range(2))
+    earlier.upsert(load(spark, (0, 0, "earlier")))
+    for number in range(1, 10):
+        table.upsert(load(spark, (number % 3 + 1, number, "own")))
+    spans = sorted(tuple(map(int, path.name.split("-")[1:])) for path in tmp_path.iterdir())
+    assert spans == [(1, 1), (1, 8), (9, 9), (9, 10), (10, 10)]
+    assert_same_rows(table.read(spark), [(0, 0, "earlier"), (1, 9, "own"), (2, 7, "own"), (3, 8, "own")])
+
+
 def test_a_scope_removes_only_its_own_files(spark):
     def stored_file() -> Path:
         return Path(urlparse(workspace.materialize(spark.range(3)).inputFiles()[0]).path)

@@ -1,17 +1,35 @@
 """Upserts into a folder of plain Parquet, for clusters without a table format that has MERGE."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardmill.operators.grouping import latest_by
+from wardmill.operators.joins import semi_join
 from wardmill.sources import storage
 
 LOADS_PER_MERGE = 8
 
+# Files are sorted by key, and a filter on it skips them in pages of this many rows.
+_PAGE_ROWS = 512
+
+# Up to so many wanted keys are handed to the scan. For more, only whole partitions are skipped.
+_MAX_PUSHED_KEYS = 200
+
+
+def by_period(day: str, period: str = "month") -> str:
+    """A ``KeyedTable.partition`` for each day, week, month or year of a date column."""
+    return f"unix_date({day})" if period == "day" else f"unix_date(trunc({day}, '{period}'))"
+
+
+def by_bucket(column: str, buckets: int) -> str:
+    """A ``KeyedTable.partition`` for each of so many hash buckets of a column."""
+    return f"pmod(hash({column}), {buckets})"
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -23,19 +41,42 @@ class KeyedTable:
 
     With ``version``, a row is replaced only by one that has a higher value in that column, whatever the
     order of the loads. Without it, the later load wins, and a load must hold each key once.
+
+    ``partition`` is an integer SQL expression of the first key column, by which each load is split into
+    folders. It should have at most some thousand values.
     """
 
     folder: str
     schema: str
     key: Sequence[str]
     version: str | None = None
+    partition: str | None = None
+    _written: dict[str, storage.WrittenFolder] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows. Filters on key columns reach the Parquet scan."""
         return self._newest_rows(spark, self._live_spans(spark))
 
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that match a row of ``wanted``, a scan of one or more leading key columns.
+
+        Partitions and pages without such rows are not read, so the cost does not follow the table's size.
+        """
+        spark, narrowed = wanted.sparkSession, F.lit(True)
+        placed = wanted.withColumn("_part", F.expr(self.partition)) if self.partition else wanted
+        known = placed.distinct().limit(_MAX_PUSHED_KEYS + 1).toArrow()
+        if known.num_rows > _MAX_PUSHED_KEYS:
+            known = placed.select("_part").distinct().toArrow() if self.partition else known.select([])
+        for name, values in known.to_pydict().items():
+            narrowed &= F.col(name).isin(set(values))
+        return semi_join(self._newest_rows(spark, self._live_spans(spark), narrowed), wanted, wanted.columns)
+
     def upsert(self, rows: DataFrame) -> DataFrame:
-        """Insert new keys and replace the stored rows that ``rows`` supersede. Returns a scan of the load."""
+        """Insert new keys and replace the stored rows that ``rows`` supersede. Returns a scan of the load.
+
+        Subfolders that this object wrote are removed ``LOADS_PER_MERGE`` loads after a merge absorbed them,
+        which gives readers that long to finish.
+        """
         spark = rows.sparkSession
         load = 1 + max((last for _, last in self._spans(spark)), default=0)
         self._write(latest_by(rows, self.key, self.version) if self.version else rows, load, load)
@@ -45,24 +86,31 @@ class KeyedTable:
         while load % (width * LOADS_PER_MERGE) == 0:
             width *= LOADS_PER_MERGE
         if width > 1:
+            for path in self._written.keys() & self.superseded(spark):
+                self._written.pop(path).remove()
             first = load - width + 1
             recent = [span for span in self._live_spans(spark) if span[0] >= first]
             self._write(self._newest_rows(spark, recent), first, load)
         return self._newest_rows(spark, [(load, load)])
 
     def superseded(self, spark: SparkSession) -> list[str]:
-        """The subfolders that new readers no longer need. Removing them is left to a retention job."""
+        """The subfolders that new readers no longer need. Those of earlier runs are left to a retention job."""
         live = self._live_spans(spark)
         newest = live[-1][1] if live else 0
-        return [self._path(*span) for span in self._spans(spark) if span not in live and span[1] < newest]
+        return [self._path(*span) for span in self._spans(spark) if span not in live and span[1] <= newest]
 
     def _path(self, first: int, last: int) -> str:
         return f"{self.folder}/loads-{first:09d}-{last:09d}"
 
     def _write(self, rows: DataFrame, first: int, last: int) -> None:
         stored = rows.to(StructType.fromDDL(self.schema)).withColumn("_load", F.lit(last).cast("bigint"))
-        writer = stored.sortWithinPartitions(*self.key).write.options(**storage.MARK_SUCCESS)
-        writer.parquet(self._path(first, last))
+        parts = ["_part"] if self.partition else []
+        if self.partition:
+            stored = stored.withColumn("_part", F.expr(self.partition)).hint("rebalance", "_part")
+        writer = stored.sortWithinPartitions(*parts, *self.key).write.partitionBy(parts)
+        writer = writer.option("parquet.page.row.count.limit", _PAGE_ROWS)
+        path = self._path(first, last)
+        self._written[path] = storage.WrittenFolder(rows.sparkSession, writer, path)
 
     def _spans(self, spark: SparkSession) -> list[tuple[int, int]]:
         """The first and last load of every subfolder, each wide one before those that it covers."""
@@ -78,11 +126,14 @@ class KeyedTable:
                 live.append((first, last))
         return live
 
-    def _newest_rows(self, spark: SparkSession, spans: list[tuple[int, int]]) -> DataFrame:
+    def _newest_rows(
+        self, spark: SparkSession, spans: list[tuple[int, int]], narrowed: Column | str = "true"
+    ) -> DataFrame:
         if not spans:
             return spark.createDataFrame([], self.schema).limit(0)
-        paths = [self._path(*span) for span in spans]
-        rows = spark.read.schema(f"{self.schema}, _load bigint").parquet(*paths)
+        reader = spark.read.schema(f"{self.schema}, _load bigint, _part int")
+        rows = reduce(DataFrame.union, (reader.parquet(self._path(*span)) for span in spans))
+        rows = rows.where(narrowed).drop("_part")
         if len(spans) > 1:
             recency = F.struct(self.version, -F.col("_load")) if self.version else F.col("_load")
             rows = latest_by(rows, self.key, recency)

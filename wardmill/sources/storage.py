@@ -96,3 +96,14 @@ class OwnFolder:
     def remove(self) -> None:
         self._filesystem.delete(self._path, True)
         self._filesystem.cancelDeleteOnExit(self._path)
+
+
+class WrittenFolder:
+    """Parquet that is written to a path where nothing was before, and so may be removed again by its writer."""
+
+    def __init__(self, spark: SparkSession, writer: DataFrameWriter, uri: str):
+        writer.mode("errorifexists").options(**MARK_SUCCESS).parquet(uri)
+        self._filesystem, self._path = _locate(spark, uri)
+
+    def remove(self) -> None:
+        self._filesystem.delete(self._path, True)

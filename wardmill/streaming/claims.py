@@ -1,31 +1,26 @@
 """Facility counts kept current while claims arrive. No row is ever too late."""
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardmill.operators.grouping import sum_by
+from wardmill.operators.rows import append_tables
 from wardmill.plans import claims
-from wardmill.sources.keyed_table import KeyedTable
+from wardmill.sources.keyed_table import KeyedTable, by_bucket
+from wardmill.sources.workspace import materialize
 from wardmill.streaming.rollup import recount_touched
 from wardmill.streaming.runner import LiveTable, upsert_rows
 
 
-def _first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, ever.
+def _first_seen_now(condition: Column) -> Column:
+    """An aggregate that is 1 if rows meet ``condition`` in this micro-batch and none did in an earlier one.
 
-    Streaming deduplication shuffles every copy of a row to one task, so copies that lie close together
-    are dropped before the shuffle.
+    In a stream the current time is that of the batch, and stays the same when the batch is run again.
     """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates()
+    now = F.current_timestamp()
+    return ((F.min(F.when(condition, now)) == now) & (F.max(F.when(condition, now)) == now)).cast("bigint")
 
 
 def stays_per_facility(
@@ -35,14 +30,23 @@ def stays_per_facility(
     interval: str | None = None,
 ) -> LiveTable:
     """Keep each facility's numbers of valid stays and of emergency admissions current."""
-    measures = F.when(claims.is_emergency(), F.lit(["stay", "emergency"])).otherwise(F.lit(["stay"]))
-    facts = claims.valid_rows(stays, double_counted).select(*claims.STAY, F.explode(measures).alias("measure"))
-    counts = _first_arrivals(facts).groupBy("eta_num").agg(
-        F.count_if(F.col("measure") == "stay").alias("nb_sej"),
-        F.count_if(F.col("measure") == "emergency").alias("nb_urg_hosp"),
-    )
-    table = KeyedTable(f"{folder}/table", "eta_num string, nb_sej bigint, nb_urg_hosp bigint", ["eta_num"])
-    return upsert_rows(counts, table, folder, interval)
+    counts = {"nb_sej": F.lit(True), "nb_urg_hosp": claims.is_emergency()}
+    by_stay = claims.valid_rows(stays, double_counted).groupBy(*claims.STAY)
+    news = by_stay.agg(*(_first_seen_now(condition).alias(name) for name, condition in counts.items()))
+    # The batch is the version, so a batch that is run again cannot add its stays twice.
+    schema = "eta_num string, nb_sej bigint, nb_urg_hosp bigint, batch_id bigint"
+    table = KeyedTable(f"{folder}/table", schema, ["eta_num"], version="batch_id")
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return sum_by(rows, ["eta_num"], **dict(zip(counts, counts)))
+
+    def changes(batch: DataFrame, batch_id: int) -> DataFrame:
+        added = materialize(add_up(batch))
+        totals = add_up(append_tables(added, table.read_matching(added.select("eta_num"))))
+        return totals.withColumn("batch_id", F.lit(batch_id))
+
+    live = upsert_rows(news, table, folder, interval, changes)
+    return LiveTable(live.query, lambda: live.read().drop("batch_id"))
 
 
 def procedure_volume(
@@ -52,10 +56,15 @@ def procedure_volume(
     code: str = claims.DEFAULT_PROCEDURE,
     double_counted: Collection[str] = claims.DOUBLE_COUNTED,
     interval: str | None = None,
+    buckets: int = 8,
 ) -> LiveTable:
-    """Keep one procedure's volume per facility current. Acts wait in their stay's state until it is valid."""
+    """Keep one procedure's volume per facility current. Acts wait in their stay's state until it is valid.
+
+    The stays are stored in ``buckets`` of facilities; that number must not change for a folder.
+    """
     performed = claims.stay_activity(acts, stays, code, double_counted).where(F.isnotnull("nb_act"))
-    per_stay = KeyedTable(f"{folder}/stays", "eta_num string, rsa_num bigint, nb_act bigint", claims.STAY)
+    schema = "eta_num string, rsa_num bigint, nb_act bigint"
+    per_stay = KeyedTable(f"{folder}/stays", schema, claims.STAY, partition=by_bucket("eta_num", buckets))
     volumes = KeyedTable(f"{folder}/table", "eta_num string, nb_act bigint", ["eta_num"])
     changes = recount_touched(per_stay, "eta_num", lambda rows: sum_by(rows, ["eta_num"], nb_act="nb_act"))
     return upsert_rows(performed, volumes, folder, interval, changes)

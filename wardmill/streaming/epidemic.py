@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardmill.operators.grouping import sum_by
 from wardmill.plans import epidemic
-from wardmill.sources.keyed_table import KeyedTable
+from wardmill.sources.keyed_table import KeyedTable, by_period
 from wardmill.streaming.rollup import recount_touched
 from wardmill.streaming.runner import LiveTable, upsert_rows
 
@@ -18,9 +18,8 @@ def daily_totals(patients: DataFrame, folder: str, interval: str | None = None)
     def add_up(current: DataFrame) -> DataFrame:
         return sum_by(current, ["jour"], n_regions=F.lit(1), **{name: name for name in epidemic.COUNTS})
 
-    regions = KeyedTable(
-        f"{folder}/regions", f"jour date, reg bigint, {_COUNTS_SCHEMA}, published date", ["jour", "reg"], "published"
-    )
+    releases = f"jour date, reg bigint, {_COUNTS_SCHEMA}, published date"
+    regions = KeyedTable(f"{folder}/regions", releases, ["jour", "reg"], "published", by_period("jour"))
     totals = KeyedTable(f"{folder}/table", f"jour date, n_regions bigint, {_COUNTS_SCHEMA}", ["jour"])
     changes = recount_touched(regions, "jour", add_up)
     return upsert_rows(epidemic.all_ages(patients), totals, folder, interval, changes)

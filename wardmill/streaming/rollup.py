@@ -3,9 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from wardmill.operators.joins import semi_join
 from wardmill.sources.keyed_table import KeyedTable
 
 
@@ -14,13 +12,10 @@ def recount_touched(
 ) -> Callable[[DataFrame, int], DataFrame]:
     """A ``changes`` function that merges a batch into ``details`` and summarizes only the groups it touched.
 
-    ``group`` should lead the table's key: files are sorted by it, so untouched stretches are skipped.
+    ``group`` must lead the table's key, so that the stored rows of all other groups can be skipped.
     """
 
     def changes(batch: DataFrame, batch_id: int) -> DataFrame:
-        arrived = details.upsert(batch)
-        first, last = arrived.agg(F.min(group), F.max(group)).first()
-        nearby = details.read(batch.sparkSession).where(F.col(group).between(first, last))
-        return summarize(semi_join(nearby, arrived, [group]))
+        return summarize(details.read_matching(details.upsert(batch).select(group)))
 
     return changes

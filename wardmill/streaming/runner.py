@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardmill.sources.keyed_table import KeyedTable
+from wardmill.sources.storage import exists, finished_at, replacing
 from wardmill.sources.workspace import work_scope
 
 # No row is ever too late for these jobs, so their state never expires and must not live on the heap.
@@ -50,6 +51,29 @@ def append_rows(stream: DataFrame, folder: str, interval: str | None = None) ->
     return LiveTable(query, lambda: spark.read.schema(stream.schema).parquet(path))
 
 
+def append_batches(
+    stream: DataFrame, derive: Callable[[DataFrame], DataFrame], schema: str, folder: str, interval: str | None = None
+) -> LiveTable:
+    """Like ``append_rows``, for rows that batch operators ``derive`` from each micro-batch.
+
+    Each batch has a subfolder of its own, and one that is complete is never written again.
+    """
+    spark, path = stream.sparkSession, f"{folder}/table"
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        target = f"{path}/batch_id={batch_id}"
+        if finished_at(batch.sparkSession, target) is None:
+            with work_scope(batch.sparkSession):
+                replacing(derive(batch), target).parquet(target)
+
+    def read() -> DataFrame:
+        if not exists(spark, path):
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(path).drop("batch_id")
+
+    return LiveTable(_start(spark, stream.writeStream.foreachBatch(append), folder, interval), read)
+
+
 def upsert_rows(
     stream: DataFrame,
     table: KeyedTable,

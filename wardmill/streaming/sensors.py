@@ -9,12 +9,11 @@ state it opens with has just changed, and only readings that really changed are
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardmill.operators.joins import semi_join
 from wardmill.operators.rows import append_tables, filter_facets, project
 from wardmill.operators.sizing import materialize_if_large
 from wardmill.operators.time_joins import asof_within
 from wardmill.plans.sensors import VALUES, with_nulls_for_missing
-from wardmill.sources.keyed_table import KeyedTable
+from wardmill.sources.keyed_table import KeyedTable, by_bucket, by_period
 from wardmill.sources.workspace import materialize
 from wardmill.streaming.runner import LiveTable, upsert_rows
 
@@ -27,24 +26,36 @@ _EVENT = f"day date, machine_id bigint, source string, row_id bigint, ts timesta
 _RESULT = f"reading_id bigint, machine_id bigint, date_ab timestamp_ntz, {_PAYLOAD}"
 
 
-def consolidate(readings: DataFrame, modes: DataFrame, folder: str, interval: str | None = None) -> LiveTable:
-    """Keep each A/B reading with its last known C, D and mode, correcting it when late rows come."""
-    history = KeyedTable(f"{folder}/history", _EVENT, [*_MACHINE_DAY, "source", "row_id"])
+def consolidate(
+    readings: DataFrame,
+    modes: DataFrame,
+    folder: str,
+    interval: str | None = None,
+    period: str = "month",
+    buckets: int = 8,
+) -> LiveTable:
+    """Keep each A/B reading with its last known C, D and mode, correcting it when late rows come.
+
+    The history is stored by ``period`` (day, week or month) and the closing rows in ``buckets`` of machines.
+    Choose finer ones for a larger plant; they must not change for a folder.
+    """
+    history = KeyedTable(
+        f"{folder}/history", _EVENT, [*_MACHINE_DAY, "source", "row_id"], partition=by_period("day", period)
+    )
     closings = KeyedTable(
         f"{folder}/closings",
         f"{_EVENT}, recency struct<ts: timestamp_ntz, row_id: bigint>",
-        [*_MACHINE_DAY, "source"],
+        ["machine_id", "day", "source"],
         version="recency",
+        partition=by_bucket("machine_id", buckets),
     )
 
     def changes(batch: DataFrame, batch_id: int) -> DataFrame:
-        spark = batch.sparkSession
         arrived = history.upsert(batch.withColumn("batch_id", F.lit(batch_id)))
         touched = closings.upsert(_closing_candidates(arrived))
-        days = materialize(_days_to_align(closings.read(spark).drop("recency"), touched, batch_id))
-        # The calendar bounds this list, which lets the scan skip the files of all other days.
-        dates = days.agg(F.collect_set("day")).first()[0]
-        own_rows = semi_join(filter_facets(history.read(spark), {"day": dates}), days, _MACHINE_DAY)
+        known = closings.read_matching(touched.select("machine_id")).drop("recency")
+        days = materialize(_days_to_align(known, touched, batch_id))
+        own_rows = history.read_matching(days.select(*_MACHINE_DAY))
         opening_rows = days.select(F.inline("opening"))
         return _changed_readings(materialize_if_large(append_tables(own_rows, opening_rows)), batch_id)
 
@@ -77,9 +88,8 @@ def _days_to_align(closings: DataFrame, touched: DataFrame, batch_id: int) -> Da
     def closing_of(source: str) -> Column:
         return F.first(F.when(F.col("source") == source, F.struct(*closings.columns)), ignorenulls=True)
 
-    of_touched_machines = semi_join(closings, touched, ["machine_id"])
     days = (
-        append_tables(of_touched_machines, project(touched, *_MACHINE_DAY, touched=F.lit(True)))
+        append_tables(closings, project(touched, *_MACHINE_DAY, touched=F.lit(True)))
         .groupBy(*_MACHINE_DAY)
         .agg(F.bool_or("touched").alias("touched"), *(closing_of(source).alias(source) for source in _SOURCES))
     )

@@ -6,7 +6,7 @@ from wardmill.operators.quantiles import beyond_fences
 from wardmill.plans import vibration
 from wardmill.sources.keyed_table import KeyedTable
 from wardmill.sources.storage import require_sources
-from wardmill.streaming.runner import LiveTable, upsert_rows
+from wardmill.streaming.runner import LiveTable, append_batches, upsert_rows
 
 _MINUTES_SCHEMA = (
     "machine_id bigint, channel string, minute_start timestamp_ntz, "
@@ -23,17 +23,16 @@ def minute_stats(readings: DataFrame, folder: str, interval: str | None = None)
 
 
 def outlier_alerts(readings: DataFrame, fences: str, folder: str, interval: str | None = None) -> LiveTable:
-    """Add an alert for each arriving value on or beyond its machine's stored fences.
+    """Append an alert for each arriving value on or beyond its machine's stored fences.
 
     The fences are read anew for every batch, and joined with the same care for hot machines as in a
     batch job.
     """
     require_sources(readings.sparkSession, fences)
 
-    def alerts(batch: DataFrame, batch_id: int) -> DataFrame:
+    def alerts(batch: DataFrame) -> DataFrame:
         stored = batch.sparkSession.read.schema(_FENCES_SCHEMA).parquet(fences)
         values = vibration.channel_values(batch, "reading_id", "machine_id")
         return beyond_fences(values, stored, vibration.VALUE, vibration.SERIES)
 
-    table = KeyedTable(f"{folder}/table", _ALERTS_SCHEMA, ["reading_id", "channel"])
-    return upsert_rows(readings.drop("feed", "ts"), table, folder, interval, alerts)
+    return append_batches(readings.drop("feed", "ts"), alerts, _ALERTS_SCHEMA, folder, interval)
