@@ -99,7 +99,7 @@ def _claims(draw: random.Random) -> dict:
     billing = [
         (
             draw.choice([*facilities[4:], "000000777"]),
-            draw.choice(["public", "public", "private", "private", "other"]),
+            draw.choice(["state-run", "state-run", "private", "private", "other"]),
             _mostly(draw, "ATU", [None, "atu", "ATU ", ""], 0.4),
             draw.choice([1, 3, 0, -2, None]),
         )
@@ -233,7 +233,7 @@ def _pages(draw: random.Random) -> dict:
             [
                 f'<div class="tocHeading">\n<span>{draw.choice(["EDITORIAL", "Editorial", "ERRATA ", ""])}</span>',
                 "\n<span>Lung, \"small\"</span>\r\n</div>",
-                '<DIV CLASS="wide publicationContentTitle"><h1>A title</h1></DIV><cite>J <i>One</i></cite>',
+                '<DIV CLASS="articleContentTitle wide"><h1>A title</h1></DIV><cite>J <i>One</i></cite>',
                 "<a class='entryAuthor'>Ann</a><a class='entryAuthorMore'>all</a><a class='x entryAuthor'>Bo</a>",
                 '<article class="article">',
                 '<div class="abstractSection full">',

@@ -56,7 +56,7 @@ def medium_dir() -> str:
 
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("awkward_tables"), awkward_tables())
+    return write_tables(tmp_path_factory.mktemp("awkward_tables"), dict.fromkeys(SCHEMAS, []) | awkward_tables())
 
 
 @pytest.fixture(scope="session")

@@ -1,5 +1,6 @@
 """The page queries in plain Python, over a full element tree: slow, but easy to check by eye."""
 
+import fnmatch
 import math
 import re
 from collections import Counter, defaultdict
@@ -28,7 +29,7 @@ class Element:
             for node in self.walk()
             if isinstance(node, Element)
             and node.tag == tag
-            and (css_class is None or css_class in (node.attributes.get("class") or "").split())
+            and (css_class is None or fnmatch.filter((node.attributes.get("class") or "").split(), css_class))
             and all(node.attributes.get(name) == value for name, value in attributes.items())
         ]
 
@@ -106,7 +107,7 @@ def _first_site_fields(tree):
     lines = [line.replace("##", "") for line in first_text(tree.find_all("div", "tocHeading"), "##", "").split("\n")]
     _, article_type, article_field, *_ = [*lines, None, None]
     return {
-        "title": first_text(tree.find_all("div", "publicationContentTitle")),
+        "title": first_text(tree.find_all("div", "*ContentTitle")),
         "journal": first_text(tree.find_all("cite")),
         "authors": joined(tree.find_all("a", "entryAuthor")),
         "article_type": article_type,
@@ -141,7 +142,7 @@ def _without_brackets(text):
 
 
 class PlainPages:
-    """Each public method returns the rows of the query with the same name."""
+    """Each method with the name of a query returns the rows of that query."""
 
     def __init__(self, data_dir):
         self.general = pq.read_table(f"{data_dir}/pages.parquet").to_pylist()
@@ -280,26 +281,70 @@ class PlainPages:
                 group = score(" ".join(row["matches"])) if row["matches"] else None
                 yield row["page_id"], row["article_type"], row["journal"], score(row["abstract"]), group
 
-    def _view_scores(self):
-        rows = list(self.abstract_sentiment_views())
-        for view, column in (("abstract", 3), ("group", 4)):
-            yield view, np.array([row[column] for row in rows if row[column] is not None])
-
-    def abstract_score_histogram(self):
-        for view, scores in self._view_scores():
+    def conclusion_model_agreement(self):
+        counts = [(row["page_id"], *evidence(row["conclusion"])) for row in self.conclusions]
+        rows = [(page_id, n, p, int(p > n), 2 if p == n == 0 else int(n > p)) for page_id, p, n in counts]
+        for row in rows:
+            n_tone, n_path = (sum(other[start:] == row[start:] for other in rows) for start in (4, 3))
+            yield *row, f"{row[4]}/{row[3]}", n_tone, n_path, n_path / len(rows)
+
+    def _scored_abstracts(self):
+        def words(text):
+            return set(re.findall(r"[^\W\d_]+", text.lower()))
+
+        abstracts = [row for row in self.abstracts if row["abstract"] is not None]
+        n_texts = Counter(word for row in abstracts for word in words(row["abstract"]))
+        rarity = {word: math.log((len(abstracts) + 1) / n) for word, n in n_texts.items()}
+        for row in abstracts:
+            vocabularies = [words(sentence) for sentence in row["sentences"]]
+            mentions = Counter(word for vocabulary in vocabularies for word in vocabulary)
+            weights = {word: round(1e6 * n * rarity[word]) for word, n in mentions.items()}
+            merits = [sum(map(weights.get, own)) / math.sqrt(len(own) or 1) for own in vocabularies]
+            best = sorted(sorted(range(len(merits)), key=lambda place: -merits[place])[:2])
+            summary = " ".join(row["sentences"][place] for place in best)
+            texts = {"abstract": row["abstract"], "group": " ".join(row["matches"]), "summary": summary}
+            scores = {f"{view}_score": int(np.subtract(*evidence(text))) for view, text in texts.items()}
+            yield row | texts | scores | ({} if row["matches"] else {"group_score": None})
+
+    def abstract_key_sentences(self):
+        return pick(self._scored_abstracts(), "page_id summary abstract_score summary_score")
+
+    def scored_abstract_table(self):
+        names = "page_id term title link article_type journal abstract group summary"
+        rows = pick(self._scored_abstracts(), f"{names} abstract_score group_score summary_score")
+        return [(index, *row) for index, row in enumerate(rows)]
+
+    def abstract_dashboard(self):
+        chosen = {row[0] for row in self.article_facet_filter()} & {row["page_id"] for row in self._scored_abstracts()}
+        boxes = {view: figures for view, *figures in self.abstract_score_box_summary(chosen)}
+        for view, scores in self._view_scores(chosen):
+            bins = [row[-1] for row in self.abstract_score_histogram(chosen) if row[0] == view]
+            curve = [row[-1] for row in self.abstract_score_density(chosen) if row[0] == view]
+            counts = len(chosen), len(scores), scores.min(), scores.max(), bins + [0] * (20 - len(bins))
+            yield view, *counts, *boxes[view], curve or None
+
+    def _view_scores(self, page_ids):
+        rows = [row for row in self._scored_abstracts() if page_ids is None or row["page_id"] in page_ids]
+        for view in ("abstract", "group", "summary"):
+            if scores := [row[f"{view}_score"] for row in rows if row[f"{view}_score"] is not None]:
+                yield view, np.array(scores)
+
+    def abstract_score_histogram(self, page_ids=None):
+        for view, scores in self._view_scores(page_ids):
             low, width = int(scores.min()), int(np.ptp(scores))
-            counts = Counter(min(20 * (int(score) - low) // width, 19) for score in scores)
-            yield from ((view, n, low + n * width / 20, low + (n + 1) * width / 20, counts[n]) for n in range(20))
+            counts = Counter(min(20 * (int(score) - low) // (width or 1), 19) for score in scores)
+            for n in range(20 if width else 1):
+                yield view, n, low + n * width / 20, low + (n + 1) * width / 20, counts[n]
 
-    def abstract_score_density(self):
-        for view, scores in self._view_scores():
+    def abstract_score_density(self, page_ids=None):
+        for view, scores in self._view_scores(page_ids):
             bandwidth = scores.std(ddof=1) * len(scores) ** -0.2
-            for point_no, x in enumerate(np.linspace(scores.min(), scores.max(), 100)):
+            for point_no, x in enumerate(np.linspace(scores.min(), scores.max(), 100 if np.ptp(scores) else 0)):
                 kernels = np.exp(-(((x - scores) / bandwidth) ** 2) / 2) / (bandwidth * math.sqrt(2 * math.pi))
                 yield view, point_no, x, kernels.mean()
 
-    def abstract_score_box_summary(self):
-        for view, scores in self._view_scores():
+    def abstract_score_box_summary(self, page_ids=None):
+        for view, scores in self._view_scores(page_ids):
             q1, q2, q3 = np.percentile(scores, [25, 50, 75])
             below, above = scores < q1 - 1.5 * (q3 - q1), scores > q3 + 1.5 * (q3 - q1)
             yield view, q1, q2, q3, scores[~below].min(), scores[~above].max(), below.sum(), above.sum()

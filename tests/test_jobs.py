@@ -170,7 +170,7 @@ def test_billing_tables_need_no_sector_column(spark):
     stays = spark.sql("SELECT '1' eta_num, 1L rsa_num, '01' grg_ghm, 8 ent_mod, 5 ent_prv")
     billing = spark.sql("SELECT * FROM VALUES ('1', 'ATU', 2L), ('2', 'ATU', 3L) lines(eta_num, act_cod, act_nbr)")
     visits = claim_plans.emergency_visits(stays, billing, billing, double_counted=["2"])
-    assert_same_rows(visits, [("1", "public", 2, 1), ("1", "private", 2, 1), ("2", "private", 3, 0)])
+    assert_same_rows(visits, [("1", "state-run", 2, 1), ("1", "private", 2, 1), ("2", "private", 3, 0)])
 
 
 def test_chosen_regions_keep_the_whole_axis_and_stack_from_zero(spark, awkward_dir):

@@ -11,8 +11,10 @@ from tests.compare import assert_same_rows, run_sql
 from tests.plain_pages import PlainPages, evidence
 from wardmill.jobs.pairs import make_submission
 from wardmill.jobs.sentiment import classify_reviews
-from wardmill.models.softmax_head import SoftmaxHead
+from wardmill.models.softmax_head import SoftmaxHead, fit_head
+from wardmill.models.term_classifier import TermClassifier
 from wardmill.plans import pairs as pair_plans
+from wardmill.plans import sensors as sensor_plans
 from wardmill.plans import sentiment as sentiment_plans
 from wardmill.queries import pairs, sensors, sensors_sql, sentiment
 from wardmill.sources.tables import read_table
@@ -40,7 +42,8 @@ def inputs(rows: pd.DataFrame) -> np.ndarray:
 
 
 def softmax(scores: np.ndarray) -> np.ndarray:
-    return np.exp(scores) / np.exp(scores).sum(axis=1, keepdims=True)
+    weights = np.exp(scores - scores.max(axis=1, keepdims=True))
+    return weights / weights.sum(axis=1, keepdims=True)
 
 
 def test_the_split_is_repeatable_and_even_within_labels(spark, medium_dir):
@@ -69,6 +72,33 @@ def test_the_head_reaches_the_minimum_that_gradient_descent_finds(spark, request
     assert np.allclose(result[["prob_0", "prob_1", "prob_2"]], expected, rtol=0, atol=1e-9)
 
 
+@pytest.mark.parametrize("huge, label", [(1e6, 0), (1e9, 0), (1e9, 1), (1e9, 2)])
+def test_one_huge_input_does_not_stop_the_head_early(spark, medium_dir, huge, label):
+    given = read_table(spark, medium_dir, "sentence_pairs")
+    odd = {"dataset": F.lit("train"), "label": F.lit(label), "encoder_vector": F.lit([huge] + [0.0] * 15)}
+    extended = given.union(given.limit(1).withColumns(odd).withColumn("pair_id", F.lit("0")))
+    rows = labelled(usable_pairs(medium_dir))
+    x, y = np.vstack([inputs(rows), [huge, *[0] * 15, 1]]), np.eye(3)[[*rows.label.astype(int), label]]
+    weights = pair_plans.fit_pair_head(extended).weights
+    gradient = (softmax(x @ weights.T) - y).T @ x / len(x) + 0.01 * weights * (np.arange(17) < 16)
+    assert np.abs(gradient).max() < 1e-8
+    losses = [row.loss for row in sorted(pair_plans.head_history(extended).collect())]
+    assert losses[-1] < min(losses[0], math.log(3))
+
+
+def test_a_head_that_has_not_converged_is_an_error(spark):
+    rows = spark.range(20).select(F.array(F.col("id") / 1).alias("vector"), (F.col("id") > 7).cast("int").alias("label"))
+    with pytest.raises(ArithmeticError, match="2 steps"):
+        fit_head(rows, "vector", 1, "label", 2, penalty=0.005, max_steps=2)
+
+
+def test_every_term_counts_however_many_there_are(spark):
+    term = F.col("id") % 40_000
+    rows = spark.range(200_000).select("id", F.array(term.cast("string")).alias("terms"), (term % 2).alias("label"))
+    scored = TermClassifier.fit(rows, F.col("terms"), "label", n_classes=2).classify(rows)
+    assert scored.where(F.get("probabilities", F.col("label").cast("int")) > 0.5).count() > 0.99 * 200_000
+
+
 @pytest.mark.parametrize("classes", [[0, 2], [2]])
 def test_a_saved_head_gives_unseen_classes_no_probability(spark, small_dir, tmp_path, classes):
     rows = read_table(spark, small_dir, "sentence_pairs")
@@ -93,21 +123,19 @@ def test_each_epoch_reports_the_figures_of_its_own_weights(spark, request, folde
         assert list(row[2:]) == pytest.approx(expected)
 
 
-@pytest.mark.parametrize("query", [pairs.pair_classifier_submission, pairs.finetune_pair_encoder])
-def test_pairs_are_classified_from_their_text(spark, medium_dir, query):
+def test_pairs_are_classified_from_their_text(spark, medium_dir):
     rows = table(medium_dir, "sentence_pairs").set_index("pair_id")
-    result = query(spark, medium_dir).toPandas().set_index("pair_id")
+    result = pairs.pair_classifier_submission(spark, medium_dir).toPandas().set_index("pair_id")
     assert sorted(result.index) == sorted([*labelled(rows).index, *rows.index[rows.dataset == "test"]])
     valid = result[result.subset == "valid"]
     assert result.prediction.isin([0, 1, 2]).all() and 0.14 < len(valid) / len(labelled(rows)) < 0.26
     assert (valid.prediction == rows.label[valid.index]).mean() > 0.75
 
 
-@pytest.mark.parametrize("query", [pairs.pair_classifier_submission, pairs.finetune_pair_encoder])
-def test_awkward_pairs_get_one_prediction_each(spark, awkward_dir, query):
+def test_awkward_pairs_get_one_prediction_each(spark, awkward_dir):
     wanted = """SELECT pair_id, true FROM sentence_pairs
                 WHERE dataset = 'test' OR dataset = 'train' AND label IN (0, 1, 2)"""
-    checks = query(spark, awkward_dir).select("pair_id", F.col("prediction").between(0, 2))
+    checks = pairs.pair_classifier_submission(spark, awkward_dir).select("pair_id", F.col("prediction").between(0, 2))
     assert_same_rows(checks, run_sql(awkward_dir, wanted))
 
 
@@ -159,3 +187,16 @@ def test_modes_are_recognized_on_unseen_machines(spark, medium_dir):
     assert valid.machine_id.nunique() == result.machine_id.nunique() // 5
     assert set(valid.machine_id).isdisjoint(train.machine_id)
     assert (valid.prediction == valid.mill_mode).mean() > 0.75
+
+
+def test_spikes_and_held_out_labels_do_not_sway_the_modes(spark, medium_dir):
+    tables = (read_table(spark, medium_dir, name) for name in ("vibration_readings", "milling_modes"))
+    spike = F.when(F.col("reading_id") % 997 == 0, 1e4).when(F.col("reading_id") % 997 == 1, 1e6)
+    rows = sensor_plans.clean(sensor_plans.consolidate_landed(*tables)).withColumn("value_a", F.coalesce(spike, "value_a"))
+    result = sensor_plans.recognize_modes(rows).toPandas().sort_values("reading_id")
+    valid = result[result.subset == "valid"]
+    assert (valid.prediction == valid.mill_mode).mean() > 0.75
+
+    relabelled = F.when(F.col("machine_id").isin(valid.machine_id.unique().tolist()), "other")
+    again = sensor_plans.recognize_modes(rows.withColumn("mill_mode", F.coalesce(relabelled, "mill_mode")))
+    assert list(again.toPandas().sort_values("reading_id").prediction) == list(result.prediction)

@@ -3,7 +3,7 @@
 import json
 import math
 import re
-from collections import Counter
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -13,16 +13,17 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers, processors
 
 from tests.compare import assert_same_rows, run_sql
-from tests.plain_pages import PlainPages, evidence
+from tests.plain_pages import evidence
 from tests.tiny_onnx import token_sum_model
+from wardmill.jobs import sentiment as sentiment_jobs
 from wardmill.models.pretrained import pretrained_classifier
-from wardmill.models.rewriting import Glossary, TextGenerator
+from wardmill.models.rewriting import PhraseTable, TextGenerator
 from wardmill.models.text import BatchModel, score_text
 from wardmill.models.tokenizing import encode_text
 from wardmill.plans import pairs as pair_plans
 from wardmill.plans.sentiment import BINARY_MODEL, score_reviews
-from wardmill.queries import pairs, sentiment
-from wardmill.sources.tables import read_table
+from wardmill.queries import pairs
+from wardmill.sources.tables import SCHEMAS, read_table
 
 
 @pytest.mark.parametrize("batch_size", [1, 50])
@@ -97,46 +98,51 @@ def test_only_untranslated_foreign_pairs_reach_the_translator(spark, awkward_dir
     expected = """SELECT pair_id, lang_abv, '<' || premise || '>', '<' || hypothesis || '>'
                   FROM sentence_pairs ANTI JOIN pair_translations USING (pair_id) WHERE lang_abv <> 'en'"""
     assert_same_rows(pair_plans.translate_missing(*tables, marking), run_sql(awkward_dir, expected))
-    by_glossary = pairs.translate_pairs(spark, awkward_dir).select("pair_id", F.isnull("en_premise"))
-    assert_same_rows(by_glossary, run_sql(awkward_dir, f"SELECT #1, #3 IS NULL FROM ({expected})"))
 
 
-def test_the_glossary_recovers_most_words_of_held_out_translations(spark, medium_dir):
-    rows, stored = (read_table(spark, medium_dir, name) for name in ("sentence_pairs", "pair_translations"))
-    known, spaced = stored.where("pair_id < 'e'"), rows.where("lang_abv <> 'zh'")
+def test_the_phrase_table_recovers_stored_translations_in_every_language(spark, medium_dir):
+    names = ("sentence_pairs", "pair_translations", "translation_phrases")
+    rows, stored, phrases = (read_table(spark, medium_dir, name) for name in names)
     truth = {row.pair_id: row.en_premise for row in pair_plans.one_translation_each(stored).collect()}
-    hits = [
-        word in re.findall(r"\w+", truth[row.pair_id].lower())
-        for row in pair_plans.translate_missing(spaced, known, pair_plans.learn_glossary(rows, known)).collect()
-        if truth.get(row.pair_id) and row.en_premise
-        for word in re.findall(r"\w+", row.en_premise)
+    hits = defaultdict(list)
+    for row in pair_plans.translate_missing(rows, stored.limit(0), PhraseTable(phrases)).collect():
+        if truth.get(row.pair_id) and row.en_premise and row.lang_abv:
+            known = re.findall(r"\w+", truth[row.pair_id].lower())
+            hits[row.lang_abv] += [word in known for word in re.findall(r"\w+", row.en_premise.lower())]
+    assert len(hits) == 6 and min(map(np.mean, hits.values())) > 0.85
+    pending = pairs.pairs_awaiting_translation(spark, medium_dir).select("pair_id", F.isnull("premise"))
+    assert_same_rows(pairs.translate_pairs(spark, medium_dir).select("pair_id", F.isnull("en_premise")), pending)
+
+
+def test_phrases_are_chosen_by_cover_then_weight(spark, as_if_large):
+    entries = [
+        *[("xx", "ab", "old", 0.5), ("xx", "ab", "no", 0.5), ("xx", "ab", "bad", math.nan), ("xx", "ab", "", 0.9)],
+        *[("xx", "cd", "way", 0.5), ("xx", "ab cd", "never", 0.3), ("xx", "cd ab", "unlikely", 0.2), ("xx", None, "x", 1.0)],
+        *[("zh", "一", "one", 0.5), ("zh", "一二", "twelve", 0.9), ("zh", "二三", "more", 0.5)],
     ]
-    assert len(hits) > 500 and np.mean(hits) > 0.85
-
+    table = spark.createDataFrame([(n, *entry) for n, entry in enumerate(entries)], SCHEMAS["translation_phrases"])
+    cases = [
+        ("xx", "ab cd, cd ab abc?", "never, way no abc?"),
+        ("xx", "ab " * 30_000, "no " * 30_000),
+        ("zh", "一二三四五。ab", "one more 四五。ab"),
+        ("yy", "ab", "ab"),
+        ("xx", "", ""),
+        ("xx", None, None),
+    ]
+    texts = spark.createDataFrame([(n, *case[:2]) for n, case in enumerate(cases)], "n int, language string, text string")
+    assert_same_rows(PhraseTable(table).rewrite(texts), [(n, case[0], case[2]) for n, case in enumerate(cases)])
 
-def test_the_glossary_learns_from_a_very_long_text(spark):
-    example = spark.sql("SELECT 'xx' language, repeat('ab ', 60000) || 'ba' text, repeat('no ', 60000) || 'on' english")
-    texts = spark.sql("SELECT 'xx' language, 'Ba, ab aba?' text")
-    assert_same_rows(Glossary.learn(example).rewrite(texts), [("xx", "on, no non?")])
 
+def test_a_missing_tokenizer_folder_is_named(monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(FileNotFoundError, match="TOKENIZER_DIR"):
+        pairs.installed_vocabulary()
 
-@pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
-def test_summaries_hold_the_two_most_telling_sentences(spark, request, folder):
-    def words(text):
-        return set(re.findall(r"[^\W\d_]+", text.lower()))
 
-    data_dir = request.getfixturevalue(folder)
-    abstracts = [row for row in PlainPages(data_dir).abstracts if row["abstract"] is not None]
-    n_texts = Counter(word for row in abstracts for word in words(row["abstract"]))
-    rarity = {word: math.log((len(abstracts) + 1) / n) for word, n in n_texts.items()}
-    expected = []
-    for row in abstracts:
-        vocabularies = [words(sentence) for sentence in row["sentences"]]
-        mentions = Counter(word for vocabulary in vocabularies for word in vocabulary)
-        weights = {word: round(1e6 * n * rarity[word]) for word, n in mentions.items()}
-        scores = [sum(map(weights.get, vocabulary)) / math.sqrt(len(vocabulary) or 1) for vocabulary in vocabularies]
-        best = sorted(sorted(range(len(scores)), key=lambda place: -scores[place])[:2])
-        summary = " ".join(row["sentences"][place] for place in best)
-        sentiments = [np.subtract(*evidence(text)) for text in (row["abstract"], summary)]
-        expected.append((row["page_id"], summary, *sentiments))
-    assert_same_rows(sentiment.summarize_abstracts(spark, data_dir), expected)
+def test_the_abstract_table_takes_a_supplied_summarizer(spark, awkward_dir, tmp_path):
+    quoting = TextGenerator(lambda: lambda texts: [f'"good"\n{text[:9]}' for text in texts])
+    pages, folder = read_table(spark, awkward_dir, "journal_pages"), str(tmp_path)
+    row = sentiment_jobs.save_scored_abstracts(spark, pages, folder, quoting).where("row_index = 3").first()
+    assert row.summary == f'"good"\n{row.abstract[:9]}' and row.summary_score == np.subtract(*evidence(row.summary))
+    assert sentiment_jobs.look_up_abstract(spark, folder, 3).collect() == [(row.abstract, row.group_sentences, row.summary)]
+    assert sentiment_jobs.chart_abstracts(spark, folder, types=[]).collect() == []

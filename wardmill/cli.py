@@ -44,6 +44,10 @@ JOBS: dict[str, Callable] = {
     "score-conclusions": sentiment.score_conclusions,
     "score-pretrained": sentiment.score_with_pretrained,
     "score-abstracts": sentiment.score_abstracts,
+    "abstracts-table": sentiment.save_scored_abstracts,
+    "abstracts-row": sentiment.look_up_abstract,
+    "abstracts-charts": sentiment.chart_abstracts,
+    "conclusions-compare": sentiment.compare_on_conclusions,
     "reviews-compare": sentiment.compare_with_truth,
     "reviews-classify": sentiment.classify_reviews,
     "pairs-submission": pairs.make_submission,

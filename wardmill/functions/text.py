@@ -87,8 +87,8 @@ def words(text: ColumnOrName) -> Column:
 
 
 def words_and_gaps(text: ColumnOrName) -> Column:
-    """Like ``words``, with what lies between them as pieces too, so that joining restores the text."""
-    return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(f"[{_LETTERS}]+|[^{_LETTERS}]+"), 0)
+    """The words and what lies between them, so that joining restores the text. A Han character is a word."""
+    return F.regexp_extract_all(text, F.lit(rf"\p{{IsHan}}|[{_LETTERS}&&\P{{IsHan}}]+|[^{_LETTERS}]+"), 0)
 
 
 def count_words(text: ColumnOrName, wanted: Sequence[str]) -> Column:

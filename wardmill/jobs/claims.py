@@ -1,4 +1,4 @@
-"""Jobs on the family of claims files: A (acts), B (stays), FB (private) and FBSTC (public billing).
+"""Jobs on the family of claims files: A (acts), B (stays), FB (private) and FBSTC (state-run billing).
 
 The files may hold any number of other columns; those needed are found by their header names.
 ``splittable`` promises that no field holds a line break, which lets many tasks share one large file.
@@ -17,7 +17,7 @@ from wardmill.plans import claims
 from wardmill.sources.csv import Dialect, copy_tables, read_csv_by_header, read_csv_typed, write_csv
 from wardmill.sources.storage import require_sources
 from wardmill.sources.tables import SCHEMAS
-from wardmill.sources.workspace import materialize
+from wardmill.sources.workspace import materialize, materialize_together
 
 CODE_COLUMNS = {"A": "cdc_act", "B": "grg_ghm", "FB": "act_cod", "FBSTC": "act_cod"}
 
@@ -57,16 +57,16 @@ def facility_report(
     spark: SparkSession,
     acts: str,
     stays: str,
-    public_billing: str,
+    state_run_billing: str,
     private_billing: str,
     code: str = claims.DEFAULT_PROCEDURE,
     double_counted: Sequence[str] = claims.DOUBLE_COUNTED,
     splittable: bool = False,
 ) -> DataFrame:
     """Report each facility's stays, emergencies and volume of one procedure from the four claims files."""
-    require_sources(spark, acts, stays, public_billing, private_billing)
+    require_sources(spark, acts, stays, state_run_billing, private_billing)
     read = _reader(spark, splittable)
-    billing = (read(source, _BILLING_SCHEMA) for source in (public_billing, private_billing))
+    billing = (read(source, _BILLING_SCHEMA) for source in (state_run_billing, private_billing))
     act_rows = read(acts, SCHEMAS["hospital_acts"])
     stay_rows = read(stays, _SUMMARY_SCHEMA)
     return claims.facility_activity(act_rows, stay_rows, claims.all_billing(*billing), code, double_counted)
@@ -91,8 +91,9 @@ def save_act_extract(
     read = _reader(spark, splittable)
     act_rows = read(acts, SCHEMAS["hospital_acts"])
     stay_rows = read(stays, _SUMMARY_SCHEMA if dates else SCHEMAS["hospital_stays"])
+    act_rows, stay_rows = materialize_together([act_rows, stay_rows])
     if dates:
-        stay_rows = materialize(merge_left(stay_rows, read(dates, _DATES_SCHEMA), claims.STAY))
+        stay_rows = materialize(merge_left(stay_rows, materialize(read(dates, _DATES_SCHEMA)), claims.STAY))
     return write_csv(claims.act_extract(act_rows, stay_rows, n_codes, double_counted), target)
 
 

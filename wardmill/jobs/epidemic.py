@@ -1,4 +1,7 @@
-"""Jobs on the semicolon-separated epidemic releases."""
+"""Jobs on the semicolon-separated epidemic releases.
+
+``splittable`` promises that no region name holds a line break, which lets many tasks share one large file.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,10 +25,14 @@ def _read_patients(spark: SparkSession, source: str, published: str | None = _ON
 
 
 def load_incidence(
-    spark: SparkSession, source: str, sep: str = INCIDENCE_DIALECT.sep, encoding: str = INCIDENCE_DIALECT.encoding
+    spark: SparkSession,
+    source: str,
+    sep: str = INCIDENCE_DIALECT.sep,
+    encoding: str = INCIDENCE_DIALECT.encoding,
+    splittable: bool = False,
 ) -> DataFrame:
     """Read the regional incidence file and parse its day-first dates."""
-    rows = read_csv_typed(spark, source, SCHEMAS["epidemic_incidence"], Dialect(sep, encoding))
+    rows = read_csv_typed(spark, source, SCHEMAS["epidemic_incidence"], Dialect(sep, encoding, not splittable))
     return epidemic.typed_incidence(rows)
 
 
@@ -37,11 +44,16 @@ def save_daily_totals(spark: SparkSession, patients: str, target: str) -> DataFr
 
 @job
 def save_named_regions(
-    spark: SparkSession, patients: str, incidence: str, target: str, encoding: str = INCIDENCE_DIALECT.encoding
+    spark: SparkSession,
+    patients: str,
+    incidence: str,
+    target: str,
+    encoding: str = INCIDENCE_DIALECT.encoding,
+    splittable: bool = False,
 ) -> DataFrame:
     """Save the current counts per region and day under the names from the incidence file."""
     require_sources(spark, patients, incidence)
-    names = load_incidence(spark, incidence, encoding=encoding)
+    names = load_incidence(spark, incidence, encoding=encoding, splittable=splittable)
     return write_csv(epidemic.named_regions(_read_patients(spark, patients), names), target)
 
 

@@ -1,5 +1,7 @@
 """The whole sentence-pair job, from the train, test and translation files to a submission."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from wardmill.operators.features import SPLIT_SEED
 from wardmill.operators.metrics import classification_metrics
 from wardmill.operators.rows import append_tables, filter_equal, filter_facets
 from wardmill.plans import pairs
-from wardmill.sources.csv import read_csv_typed, write_csv_together
+from wardmill.sources.csv import Dialect, read_csv_typed, write_csv_together
 from wardmill.sources.storage import require_sources
 from wardmill.sources.tables import SCHEMAS, write_parquet
 
@@ -18,19 +20,27 @@ TRAIN_SCHEMA = f"{TEST_SCHEMA}, label int"
 
 @job
 def make_submission(
-    spark: SparkSession, train: str, test: str, translations: str, target: str, seed: int = SPLIT_SEED
+    spark: SparkSession,
+    train: str,
+    test: str,
+    translations: str,
+    target: str,
+    seed: int = SPLIT_SEED,
+    splittable: bool = False,
 ) -> DataFrame:
     """Train on the labelled pairs and predict the test pairs.
 
     Under ``target`` it saves the ``submission``, the ``metrics`` on training and held-out pairs, and as
-    Parquet the ``predictions`` for all pairs, which it also returns.
+    Parquet the ``predictions`` for all pairs, which it also returns. ``splittable`` promises that no field
+    holds a line break, which lets many tasks share one large file.
     """
     require_sources(spark, train, test, translations)
+    read = partial(read_csv_typed, spark, dialect=Dialect(line_breaks=not splittable))
     all_pairs = append_tables(
-        read_csv_typed(spark, train, TRAIN_SCHEMA).withColumn("dataset", F.lit("train")),
-        read_csv_typed(spark, test, TEST_SCHEMA).withColumn("dataset", F.lit("test")),
+        read(train, TRAIN_SCHEMA).withColumn("dataset", F.lit("train")),
+        read(test, TEST_SCHEMA).withColumn("dataset", F.lit("test")),
     )
-    english = read_csv_typed(spark, translations, SCHEMAS["pair_translations"])
+    english = read(translations, SCHEMAS["pair_translations"])
     predictions = write_parquet(pairs.classify_by_wording(all_pairs, english, seed), f"{target}/predictions")
     labelled = filter_facets(predictions, {"subset": ["train", "valid"]})
     write_csv_together(

@@ -6,13 +6,14 @@ from pyspark.sql.types import StructType
 
 from wardmill.jobs.scope import job
 from wardmill.operators.grouping import sum_by
-from wardmill.operators.ordered import with_copy_id, with_position
+from wardmill.operators.ordered import with_position
 from wardmill.operators.rows import append_tables, project
 from wardmill.plans import sensors, vibration
-from wardmill.sources.csv import COMMAS, read_csv_by_header, read_csv_typed, write_csv, write_csv_together
+from wardmill.sources.csv import COMMAS, Dialect, read_csv_by_header, read_csv_typed, write_csv, write_csv_together
 from wardmill.sources.files import list_files, parent_folder
 from wardmill.sources.storage import exists, finished_at, glob, require_sources
 from wardmill.sources.tables import SCHEMAS, write_parquet
+from wardmill.sources.workspace import materialize, materialize_together
 
 # The sources in a storage folder, in the order of ``Feeds``. Their columns are taken by position.
 FEED_FILES = {
@@ -43,12 +44,14 @@ def write_feeds(feeds: sensors.Feeds, folder: str) -> list[str]:
     return feed_sources(folder)
 
 
-def _read_feeds(spark: SparkSession, sources: list[str], single_machine: bool) -> list[DataFrame]:
+def _read_feeds(
+    spark: SparkSession, sources: list[str], single_machine: bool, dialect: Dialect = COMMAS
+) -> list[DataFrame]:
     def read(source: str, schema: StructType) -> DataFrame:
         if not single_machine:
-            return read_csv_typed(spark, source, schema)
-        rows = with_copy_id(read_csv_typed(spark, source, schema[2:]))
-        return rows.select("_copy", F.lit(0).cast("bigint"), *schema.names[2:]).toDF(*schema.names)
+            return read_csv_typed(spark, source, schema, dialect)
+        rows = read_csv_typed(spark, source, schema[2:], dialect)
+        return rows.select(F.monotonically_increasing_id(), F.lit(0).cast("bigint"), "*").toDF(*schema.names)
 
     require_sources(spark, *sources)
     return [read(source, StructType.fromDDL(schema)) for source, schema in zip(sources, FEED_FILES.values())]
@@ -64,13 +67,17 @@ def consolidate(
     target: str,
     exact: bool = False,
     single_machine: bool = False,
+    splittable: bool = False,
 ) -> DataFrame:
     """Align the three vibration feeds and the mode log into one table.
 
     ``exact`` aligns on equal times instead of last known values. ``single_machine`` reads files that hold
-    only a time and values; their row order then stands in for the ids.
+    only a time and values; their row order then stands in for the ids. ``splittable`` promises that no field of
+    the mode log holds a line break, which lets many tasks share one large file.
     """
-    feeds = sensors.Feeds(*_read_feeds(spark, [ab, c, d, modes], single_machine))
+    parsed = _read_feeds(spark, [ab, c, d, modes], single_machine, Dialect(line_breaks=not splittable))
+    # Aligning counts and samples its input. Stored as Parquet, that costs little and the CSV is parsed once.
+    feeds = sensors.Feeds(*materialize_together(parsed))
     return write_csv((sensors.consolidate_exact if exact else sensors.consolidate)(feeds), target)
 
 
@@ -83,7 +90,7 @@ def clean(spark: SparkSession, source: str, target: str) -> DataFrame:
 @job
 def features(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Turn clean rows into standardized channels and one column per programme-and-mode slot."""
-    return write_csv(sensors.features(read_csv_typed(spark, source, CONSOLIDATED_SCHEMA)), target)
+    return write_csv(sensors.features(materialize(read_csv_typed(spark, source, CONSOLIDATED_SCHEMA))), target)
 
 
 def _finished_stages(spark: SparkSession, folder: str) -> int:
@@ -102,14 +109,17 @@ def _finished_stages(spark: SparkSession, folder: str) -> int:
     return finished
 
 
-def run_stages(spark: SparkSession, folder: str, resume: bool = False, single_machine: bool = False) -> DataFrame:
+def run_stages(
+    spark: SparkSession, folder: str, resume: bool = False, single_machine: bool = False, splittable: bool = False
+) -> DataFrame:
     """Run consolidation, cleaning and features in one storage folder, and account for what each wrote.
 
     With ``resume``, the run starts again from the folder of the last stage that finished.
     """
     consolidated, cleaned, featured = (f"{folder}/{stage}" for stage in STAGES)
+    layout = {"single_machine": single_machine, "splittable": splittable}
     steps = [
-        lambda: consolidate(spark, *feed_sources(folder), consolidated, single_machine=single_machine),
+        lambda: consolidate(spark, *feed_sources(folder), consolidated, **layout),
         lambda: clean(spark, consolidated, cleaned),
         lambda: features(spark, cleaned, featured),
     ]

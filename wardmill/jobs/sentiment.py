@@ -6,13 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardmill.jobs.scope import job
 from wardmill.models.pretrained import pretrained_classifier
+from wardmill.models.rewriting import KeySentences, Rewriter
 from wardmill.models.text import TextModel, score_text
+from wardmill.operators.rows import filter_equal
 from wardmill.operators.sizing import use_all_cores
-from wardmill.plans import articles, sentiment
-from wardmill.sources.csv import read_csv_typed, write_csv
+from wardmill.plans import articles, dashboard, sentiment
+from wardmill.sources.csv import read_csv_by_header, read_csv_typed, write_csv
+from wardmill.sources.workspace import materialize
 
 CONCLUSIONS_SCHEMA = "page_id bigint, link string, term string, conclusion string"
 SCORED_REVIEWS_SCHEMA = "review_id bigint, true_label int, large_logit double, small_logit double"
+SCORED_ABSTRACTS_SCHEMA = (
+    "row_index bigint, page_id bigint, term string, title string, link string, article_type string, journal string, "
+    "abstract string, group_sentences string, summary string, "
+    "abstract_score double, group_score double, summary_score double"
+)
+_LOGITS_SCHEMA = (
+    "page_id bigint, binary_logit_negative double, binary_logit_positive double, "
+    "tone_logit_positive double, tone_logit_negative double, tone_logit_neutral double"
+)
 
 
 @job
@@ -41,6 +53,39 @@ def score_abstracts(
     return write_csv(scored.select("page_id", "article_type", "journal", "abstract_score", "group_score"), target)
 
 
+@job
+def save_scored_abstracts(
+    spark: SparkSession,
+    pages: DataFrame,
+    target: str,
+    summarizer: Rewriter = KeySentences(),
+    model: TextModel = sentiment.BINARY_MODEL,
+) -> DataFrame:
+    """Save the numbered table of abstracts with their keyword sentences, summaries and the scores of all three."""
+    return write_csv(dashboard.scored_abstracts(articles.clean_abstracts(pages), summarizer, model), target)
+
+
+def look_up_abstract(spark: SparkSession, source: str, row_index: int) -> DataFrame:
+    """Show the abstract, keyword sentences and summary in one row of the saved table."""
+    rows = read_csv_typed(spark, source, SCORED_ABSTRACTS_SCHEMA)
+    return filter_equal(rows, row_index=row_index).select(*dashboard.TEXTS)
+
+
+def chart_abstracts(
+    spark: SparkSession, source: str, types: Sequence[str] | None = None, journals: Sequence[str] | None = None
+) -> DataFrame:
+    """Chart how the saved abstracts of the chosen types and journals score in each view."""
+    return dashboard.score_charts(read_csv_typed(spark, source, SCORED_ABSTRACTS_SCHEMA), types, journals)
+
+
+@job
+def compare_on_conclusions(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """From scored conclusions, save the two models' agreement ``tree`` and each conclusion's ``classes``."""
+    classed = materialize(dashboard.with_classes(read_csv_by_header(spark, source, _LOGITS_SCHEMA)))
+    tree = write_csv(dashboard.agreement_tree(classed), f"{target}/tree")
+    return write_csv(dashboard.place_in_tree(classed, tree), f"{target}/classes")
+
+
 def compare_with_truth(spark: SparkSession, source: str) -> DataFrame:
     """Count how the two binary models' classes in a file of scored reviews follow the true labels."""
     return sentiment.agreement_with_truth(read_csv_typed(spark, source, SCORED_REVIEWS_SCHEMA))

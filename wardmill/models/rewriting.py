@@ -1,9 +1,11 @@
 """Models from text to text, for translating and summarizing.
 
-``TextGenerator`` runs a pretrained model that the caller supplies. ``Glossary`` and ``KeySentences`` are
-simple stand-ins that Spark derives from the corpus itself, for use where no weights are at hand.
+``TextGenerator`` and ``PhraseTable`` run pretrained models that the caller supplies. ``KeySentences`` needs no
+weights: it picks sentences by statistics of the corpus itself.
 """
 
+import math
+from bisect import bisect_right
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol
@@ -12,14 +14,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardmill.functions.numbers import or_zero
+from wardmill.functions.numbers import is_finite, or_zero
 from wardmill.functions.text import sentences, words, words_and_gaps
 from wardmill.models.text import apply_in_batches
-from wardmill.operators.grouping import count_by, sum_by
+from wardmill.operators.grouping import count_by
 from wardmill.operators.joins import lookup_join
-from wardmill.operators.rows import project
 from wardmill.operators.sizing import use_all_cores
-from wardmill.sources.workspace import materialize
+from wardmill.sources.workspace import materialize, ship_package
 
 
 class Rewriter(Protocol):
@@ -50,50 +51,70 @@ def _rejoined(pieces: Column, sep: str) -> Column:
     return F.when(F.bool_or("has_text"), F.array_join(F.sort_array(pieces)["piece"], sep)).alias("text")
 
 
-def _counterparts(examples: DataFrame, own: Column, english: Column) -> DataFrame:
-    """The ``english`` counterpart of each ``piece`` per ``language``, from pairs of arrays of pieces.
-
-    Each piece is counted with the one or two English pieces at the same relative place. Its counterpart
-    is the one that it meets most often, measured against how common that English piece is.
-    """
-    split = project(examples, "language", own=own, english=english).withColumn("n_own", F.size("own"))
-    placed = split.select("*", F.posexplode("own").alias("place", "piece"))
-    opposite = F.col("place").cast("bigint") * (F.size("english") - 1) / F.greatest(F.col("n_own") - 1, F.lit(1))
-    neighbours = F.array(*(F.get("english", near(opposite).cast("int")) for near in (F.floor, F.ceil)))
-    met = placed.select("language", "piece", F.explode(F.array_distinct(neighbours)).alias("english"))
-    counts = materialize(count_by(met, ["language", "piece", "english"], n="*"))
-    scored = lookup_join(counts, sum_by(counts, ["language", "english"], n_english="n"), ["language", "english"])
-    best = F.max(F.struct(F.pow("n", 2) / F.col("n_english"), "english"))["english"].alias("english")
-    return materialize(scored.groupBy("language", "piece").agg(best))
-
-
 @dataclass(frozen=True)
-class Glossary:
-    """Translates word by word into lower case, by the ``language`` of each row.
+class PhraseTable:
+    """Translates by the ``language`` of each row with a table of phrases of any size, which is joined to the texts.
 
-    An unknown word is respelled letter by letter, as is usual for names.
+    ``entries`` has ``lang_abv``, ``source_text``, ``target_text``, ``weight`` and ``phrase_id``. A phrase takes
+    its reading of highest weight, the newest on a tie. A text is cut into the phrases that cover most words, and
+    among those into the likeliest, which also finds the words of scripts without spaces. The rest is copied.
     """
 
     entries: DataFrame
-    letters: DataFrame
-
-    @classmethod
-    def learn(cls, examples: DataFrame) -> "Glossary":
-        """Learn from rows of ``language``, ``text`` and ``english``."""
-        entries = _counterparts(examples, words("text"), words("english"))
-        alike = entries.where(F.length("piece") == F.length("english"))
-        return cls(entries, _counterparts(alike, F.split("piece", ""), F.split("english", "")))
 
     def rewrite(self, texts: DataFrame) -> DataFrame:
-        key = ["language", "piece"]
-        by_word = lookup_join(_split(texts, words_and_gaps("text")), self.entries, key, "left")
-        unknown_letters = F.posexplode_outer(F.when(F.isnull("word"), F.split("source", "")))
-        spelled = by_word.withColumnsRenamed({"piece": "source", "english": "word"}).select(
-            "*", unknown_letters.alias("letter_no", "piece")
+        ship_package(texts.sparkSession)
+        keys, readings = texts.drop("text").columns, materialize(self._best_readings())
+        longest = readings.groupBy("language").agg(F.max(F.size(words_and_gaps("source"))).alias("longest"))
+        split = materialize(texts.select(*keys, words_and_gaps("text").alias("units")))
+        ahead = F.transform("units", lambda _, start: F.slice("units", start + 1, "longest"))
+        stretches = (
+            lookup_join(split, longest, ["language"])
+            .select(*keys, F.posexplode(ahead).alias("start", "ahead"))
+            .withColumn("size", F.explode(F.sequence(F.lit(1), F.size("ahead"))))
+            .withColumn("source", F.array_join(F.slice("ahead", 1, "size"), ""))
         )
-        by_letter = lookup_join(spelled.drop("source"), self.letters, key, "left")
-        piece = F.struct("place", "letter_no", F.coalesce("word", "english", "piece").alias("piece"))
-        return by_letter.groupBy(*texts.drop("text").columns).agg(_rejoined(F.collect_list(piece), ""))
+        match = F.struct((F.col("start") + F.col("size")).alias("end"), "start", "weight", "target_text")
+        matches = lookup_join(stretches, readings, ["language", "source"]).select(*keys, match.alias("match"))
+
+        @F.arrow_udf("string")
+        def translation(units: pa.Array, found: pa.Array) -> pa.Array:
+            return pa.array(map(_best_cover, units.to_pylist(), found.to_pylist()), pa.string())
+
+        by_text = split.unionByName(matches, allowMissingColumns=True).groupBy(*keys)
+        gathered = by_text.agg(F.max("units").alias("units"), F.sort_array(F.collect_list("match")).alias("found"))
+        return gathered.select(*keys, translation("units", "found").alias("text"))
+
+    def _best_readings(self) -> DataFrame:
+        filled = (F.col("source_text") != "") & (F.col("target_text") != "")
+        usable = self.entries.where(filled & is_finite("weight") & (F.col("weight") > 0))
+        by_phrase = usable.groupBy(F.col("lang_abv").alias("language"), F.col("source_text").alias("source"))
+        best = by_phrase.agg(F.max(F.struct("weight", "phrase_id", "target_text")).alias("best"))
+        return best.select("language", "source", "best.weight", "best.target_text")
+
+
+def _best_cover(units: list[str] | None, matches: list[dict]) -> str | None:
+    """The text with the best set of disjoint matches put in, by weighted interval scheduling over their ends."""
+    if units is None:
+        return None
+    # Each cover is its merit, its last match and the cover before that. Their merits ascend with their ends.
+    ends, covers = [0], [((0, 0.0), None, None)]
+    for match in matches:
+        before = covers[bisect_right(ends, match["start"]) - 1]
+        n_words = sum(unit[0].isalpha() for unit in units[match["start"] : match["end"]])
+        merit = before[0][0] + n_words, before[0][1] + math.log(match["weight"])
+        if merit > covers[-1][0]:
+            ends.append(match["end"])
+            covers.append((merit, match, before))
+
+    backwards, done = [], len(units)
+    _, match, before = covers[-1]
+    while match:
+        backwards += ["".join(units[match["end"] : done]), match["target_text"]]
+        done, (_, match, before) = match["start"], before
+    pieces = [piece for piece in ("".join(units[:done]), *reversed(backwards)) if piece]
+    touching = (last[-1].isalpha() and piece[0].isalpha() for last, piece in zip([" ", *pieces], pieces))
+    return "".join(" " * touches + piece for touches, piece in zip(touching, pieces))
 
 
 @dataclass(frozen=True)

@@ -1,81 +1,76 @@
-"""Learn a class from the terms that a text contains."""
+"""Learn a class from the terms that a text contains, however many different terms there are."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardmill.functions.numbers import or_zero
+from wardmill.functions.numbers import or_zero, sigmoid
+from wardmill.models.softmax_head import SoftmaxHead, fit_head
+from wardmill.operators.joins import lookup_join
+from wardmill.sources.workspace import materialize
 
-VOCABULARY_SIZE = 20_000
+# A term gets half its weight at this chi-square, which one unrelated to a two-class label reaches once in 600.
+HALF_WEIGHT_CHI_SQUARE = 10.0
 
-# A term unrelated to a two-class label reaches this chi-square about once in a hundred times.
-MIN_CHI_SQUARE = 7.0
+_HEAD_PENALTY = 1e-4
+
+# Weights are stored as whole multiples of this, so that they add up alike in any order.
+_WEIGHT_UNIT = 1e-9
 
 
 @dataclass(frozen=True)
 class TermClassifier:
-    """Logistic regression on the terms that are most clearly tied to the label.
+    """Naive Bayes evidence from every term, turned into probabilities by a softmax layer.
 
-    Choosing terms first keeps the model the same size however large the corpus is, and stops rare words
-    from being memorized. If no term tells anything, ``regression`` is None and the class shares apply.
+    ``weights`` is a stored table with a row per term, and is joined and never collected. A term's weights are
+    shrunk as far as its tie to the label could be chance, so rare words are not memorized. Without training
+    rows ``head`` is None, and all classes are equally likely.
     """
 
-    shares: Sequence[float]
-    regression: PipelineModel | None
+    n_classes: int
+    weights: DataFrame
+    head: SoftmaxHead | None
 
     @classmethod
-    def fit(
-        cls, df: DataFrame, terms: Column, label: str, n_classes: int, vocabulary_size: int = VOCABULARY_SIZE
-    ) -> "TermClassifier":
+    def fit(cls, df: DataFrame, terms: Column, label: str, n_classes: int) -> "TermClassifier":
         """Fit on rows whose ``label`` runs from 0 to ``n_classes - 1``; ``terms`` is an array of text."""
-        examples = df.select(F.array_distinct(terms).alias("_terms"), F.col(label).alias("_label")).persist()
-        try:
-            sizes = list(examples.agg(*_class_counts(n_classes)).first())
-            shares = [(size + 1) / (sum(sizes) + n_classes) for size in sizes]
-            vocabulary = _telling_terms(examples, sizes, vocabulary_size) if sum(sizes) else []
-            if not vocabulary:
-                return cls(shares, None)
-            vectors = CountVectorizerModel.from_vocabulary(vocabulary, "_terms", "_features", binary=True)
-            learner = LogisticRegression(
-                featuresCol="_features",
-                labelCol="_label",
-                probabilityCol="_probability",
-                rawPredictionCol="",
-                predictionCol="",
-                regParam=0.002,
-                standardization=False,
-                maxIter=20,
-                tol=1e-3,
-            )
-            return cls(shares, PipelineModel([vectors, learner.fit(vectors.transform(examples))]))
-        finally:
-            examples.unpersist()
-
-    def with_probabilities(self, df: DataFrame, terms: Column, name: str = "probabilities") -> DataFrame:
-        """Add an array with the probability of each class."""
-        if self.regression is None:
-            return df.withColumn(name, F.lit(list(self.shares)))
-        scored = self.regression.transform(df.withColumn("_terms", terms))
-        fitted = scored.select(*df.columns, vector_to_array("_probability").alias(name))
-        return fitted.withColumn(name, F.array(*(or_zero(F.get(name, k)) for k in range(len(self.shares)))))
-
-
-def _class_counts(n_classes: int) -> list[Column]:
-    return [F.count_if(F.col("_label") == k).alias(f"n_{k}") for k in range(n_classes)]
-
-
-def _telling_terms(examples: DataFrame, sizes: Sequence[int], limit: int) -> list[str]:
-    """The terms whose presence depends most on the class, by Pearson's chi-square test."""
-    occurrences = examples.select(F.explode("_terms").alias("term"), "_label")
-    counts = occurrences.groupBy("term").agg(F.count("*").alias("n"), *_class_counts(len(sizes)))
-    share = F.col("n") / sum(sizes)
-    deviation = sum((F.col(f"n_{k}") - share * size) ** 2 / size for k, size in enumerate(sizes) if size)
-    scored = counts.select("term", F.try_divide(deviation, share * (1 - share)).alias("chi_square"))
-    best = scored.where(F.col("chi_square") >= MIN_CHI_SQUARE).orderBy(F.desc("chi_square"), "term")
-    return [row.term for row in best.limit(limit).collect()]
+        row_id = F.monotonically_increasing_id()
+        examples = materialize(df.select(row_id, F.array_distinct(terms), label).toDF("row_id", "terms", "label"))
+        weights = materialize(_term_weights(examples, n_classes))
+        evidence = materialize(_with_evidence(examples, weights, n_classes))
+        return cls(n_classes, weights, fit_head(evidence, "evidence", n_classes, "label", n_classes, _HEAD_PENALTY))
+
+    def classify(self, rows: DataFrame) -> DataFrame:
+        """Replace the array ``terms`` by the ``probabilities`` of the classes. The other columns identify a row."""
+        if self.head is None:
+            return rows.drop("terms").withColumn("probabilities", F.lit([1 / self.n_classes] * self.n_classes))
+        evidence = _with_evidence(rows.withColumn("terms", F.array_distinct("terms")), self.weights, self.n_classes)
+        return self.head.with_probabilities(evidence, "evidence").drop("evidence")
+
+
+def _term_weights(examples: DataFrame, n_classes: int) -> DataFrame:
+    """For each term and class, the shrunk log of how much likelier the term makes that class."""
+    class_counts = [F.count_if(F.col("label") == k).alias(f"n_{k}") for k in range(n_classes)]
+    sizes = examples.agg(*class_counts).first()
+    occurrences = examples.select(F.explode("terms").alias("_term"), "label")
+    counts = occurrences.groupBy("_term").agg(F.count("*").alias("n"), *class_counts)
+
+    share = F.col("n") / max(sum(sizes), 1)
+    deviations = ((F.col(f"n_{k}") - share * size) ** 2 / size for k, size in enumerate(sizes) if size)
+    chi_square = or_zero(F.try_divide(sum(deviations, F.lit(0.0)), share * (1 - share)))
+    belief = sigmoid((chi_square - HALF_WEIGHT_CHI_SQUARE) / 2)
+
+    def weight(k: int) -> Column:
+        prior = (sizes[k] + 1) / (sum(sizes) + n_classes)
+        lift = F.log((F.col(f"n_{k}") / prior + n_classes) / (F.col("n") + n_classes))
+        return F.rint(belief * lift / _WEIGHT_UNIT).cast("bigint").alias(f"_weight_{k}")
+
+    return counts.select("_term", *map(weight, range(n_classes)))
+
+
+def _with_evidence(rows: DataFrame, weights: DataFrame, n_classes: int) -> DataFrame:
+    keys = rows.drop("terms").columns
+    weighted = lookup_join(rows.select(*keys, F.explode_outer("terms").alias("_term")), weights, ["_term"], "left")
+    sums = (or_zero(F.sum(f"_weight_{k}")) * _WEIGHT_UNIT for k in range(n_classes))
+    return weighted.groupBy(*keys).agg(F.array(*sums).alias("evidence"))

@@ -1,5 +1,6 @@
 """Token ids of a fixed length for single texts and pairs, from a ``tokenizers`` vocabulary file."""
 
+import os
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import cache
@@ -10,9 +11,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardmill.operators.sizing import use_all_cores
+from wardmill.sources.storage import MissingSourceError
 from wardmill.sources.workspace import ship_package
 
 
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> Path:
+    """A vocabulary file in the given folder, by default in the one that the variable ``TOKENIZER_DIR`` names."""
+    folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise MissingSourceError(f"Pass tokenizer_dir, or set TOKENIZER_DIR, to the folder that holds {name}.")
+    return Path(folder) / name
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer's JSON definition, which travels to the executors, and the ids that frame a sequence."""
@@ -29,10 +39,6 @@ class Vocabulary:
         start_id, separator_id = frame or _tokenizer(definition).encode("").ids
         return cls(definition, start_id, separator_id, pad_id)
 
-    @property
-    def size(self) -> int:
-        return _tokenizer(self.definition).get_vocab_size()
-
     def tokenize(self, texts: list[str]) -> list[list[int]]:
         """The ids of whole texts, with nothing added."""
         encodings = _tokenizer(self.definition).encode_batch_fast(texts, add_special_tokens=False)

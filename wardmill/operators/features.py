@@ -1,6 +1,6 @@
 """Preparing rows for a model: scaling, category codes and hold-out splits."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +29,11 @@ def standardize(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return df.withColumns(scaled)
 
 
+def assemble(df: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
+    """Replace numeric columns by one array of doubles in their order, as ``pyspark.ml``'s ``array_to_vector`` takes."""
+    return df.withColumn(name, F.array(*columns).cast("array<double>")).drop(*columns)
+
+
 def category_index(df: DataFrame, column: str) -> tuple[DataFrame, int]:
     """The column's non-null values with their ``category_no``, and how many there are.
 

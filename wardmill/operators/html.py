@@ -25,7 +25,7 @@ _MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 # No character has so high a number, and Python refuses to convert the very longest ones.
 _OVERLONG_ENTITY = re.compile(r"&#[0-9]{100,};?")
 
-_CONDITION = re.compile(r"""\.([\w-]+)|#([\w-]+)|\[([\w-]+)(?:([*^]?=)["']?([^\]"']*)["']?)?\]""")
+_CONDITION = re.compile(r"""\.(\*?[\w-]+)|#([\w-]+)|\[([\w-]+)(?:([*^]?=)["']?([^\]"']*)["']?)?\]""")
 _STEP = re.compile(rf"\s*(?P<tag>[\w-]+)(?P<conditions>(?:{_CONDITION.pattern})*)(?P<first>:first)?")
 _COMPARISONS = {
     "": lambda found, wanted: True,
@@ -33,6 +33,7 @@ _COMPARISONS = {
     "*=": lambda found, wanted: wanted in found,
     "^=": lambda found, wanted: found.startswith(wanted),
     "word": lambda found, wanted: wanted in found.split(),
+    "ending": lambda found, wanted: any(word.endswith(wanted) for word in found.split()),
 }
 
 
@@ -41,7 +42,8 @@ class Pick:
     """What to take from a page: the text nodes of the matching elements, or else one ``attribute``.
 
     A selector is a tag followed by any of ``.class``, ``#id``, ``[name]``, ``[name=v]``, ``[name*=v]``
-    and ``[name^=v]``. ``:first`` keeps its first match on the page, and a space means "inside".
+    and ``[name^=v]``; ``.*end`` is any class that ends so. ``:first`` keeps its first match on the page, and a
+    space means "inside".
     """
 
     selector: str
@@ -66,6 +68,12 @@ class _Step:
         return True
 
 
+def _condition(word: str, key: str, attribute: str, sign: str, value: str) -> tuple[str, str, str]:
+    if word:
+        return "class", "ending" if word.startswith("*") else "word", word.removeprefix("*")
+    return ("id", "=", key) if key else (attribute.lower(), sign, value)
+
+
 def _steps_by_tag(picks: Mapping[str, Pick]) -> dict[str, list[_Step]]:
     steps = defaultdict(list)
     for name, pick in picks.items():
@@ -73,10 +81,7 @@ def _steps_by_tag(picks: Mapping[str, Pick]) -> dict[str, list[_Step]]:
         if not parts or "".join(part[0] for part in parts) != pick.selector:
             raise ValueError(f"Unsupported selector: {pick.selector!r}")
         for depth, part in enumerate(parts):
-            conditions = tuple(
-                ("class", "word", word) if word else ("id", "=", key) if key else (attribute.lower(), sign, value)
-                for word, key, attribute, sign, value in _CONDITION.findall(part["conditions"])
-            )
+            conditions = tuple(_condition(*found) for found in _CONDITION.findall(part["conditions"]))
             step = _Step(name, depth, conditions, bool(part["first"]), part is parts[-1], pick.attribute)
             steps[part["tag"].lower()].append(step)
     return dict(steps)

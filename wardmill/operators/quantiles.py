@@ -16,6 +16,7 @@ from wardmill.operators.grouping import count_by
 from wardmill.operators.joins import lookup_join
 from wardmill.operators.ordered import with_position
 from wardmill.operators.running import highest, total, with_preceding
+from wardmill.operators.sizing import materialize_if_large
 from wardmill.sources.workspace import materialize
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
@@ -91,10 +92,14 @@ def outlier_side(value: str) -> Column:
     return F.when(F.col(value) <= F.col("lower_fence"), "low").when(F.col(value) >= F.col("upper_fence"), "high")
 
 
+def _with_side(df: DataFrame, fences: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    fenced = lookup_join(df.where(is_finite(value)), fences.select(*by, "lower_fence", "upper_fence"), by)
+    return fenced.select(*df.columns, outlier_side(value).alias("side"))
+
+
 def beyond_fences(df: DataFrame, fences: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """The rows on or beyond the given fences of their group, with their ``side``."""
-    fenced = lookup_join(df.where(is_finite(value)), fences.select(*by, "lower_fence", "upper_fence"), by)
-    return fenced.select(*df.columns, outlier_side(value).alias("side")).where(F.col("side").isNotNull())
+    return _with_side(df, fences, value, by).where(F.isnotnull("side"))
 
 
 def iqr_outliers(
@@ -104,8 +109,10 @@ def iqr_outliers(
 
     With ``order``, each also gets its ``row_index`` among all finite values of the group.
     """
-    rows = with_position(df.where(is_finite(value)), order, by) if order else df
-    return beyond_fences(rows, with_fences(quantiles(df, value, by), factor), value, by)
+    rows = _with_side(df, with_fences(quantiles(df, value, by), factor), value, by)
+    if order:
+        rows = with_position(materialize_if_large(rows), order, by).select(*df.columns, "row_index", "side")
+    return rows.where(F.isnotnull("side"))
 
 
 def _count_where(condition: Column) -> Column:

@@ -75,7 +75,7 @@ NON_RESEARCH_TYPES = (
 )
 
 FIRST_LAYOUT = {
-    "title": text_of("div.publicationContentTitle"),
+    "title": text_of("div.*ContentTitle"),
     "journal": text_of("cite"),
     "authors": joined_texts("a.entryAuthor"),
     "article_type": heading_line("div.tocHeading", 1),

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardmill.functions.dates import packed_date
-from wardmill.functions.numbers import label_by_last_digit, or_zero
+from wardmill.functions.numbers import label_by_last_digit, or_zero, ratio
 from wardmill.functions.text import composite_key, non_empty
 from wardmill.operators.grouping import count_by, count_distinct_by, sum_by
 from wardmill.operators.joins import lookup_dimension, merge_left, semi_join
@@ -25,6 +25,7 @@ from wardmill.operators.rows import (
 )
 from wardmill.operators.series import series_by_group, stack_series
 from wardmill.plans import epidemic
+from wardmill.sources.workspace import materialize
 
 STAY = ("eta_num", "rsa_num")
 
@@ -38,6 +39,9 @@ EMERGENCY_MODE, EMERGENCY_ORIGIN = 8, 5
 EMERGENCY_VISIT_CODE = "ATU"
 DEFAULT_PROCEDURE = "AAFA003"
 
+# Billing of any other sector is state-run.
+PRIVATE_SECTOR = "private"
+
 # A facility's region, by the last digit of its id from 0 to 9.
 REGIONS = (
     "CORSICA",
@@ -62,6 +66,10 @@ def is_emergency() -> Column:
     return (F.col("ent_mod") == EMERGENCY_MODE) & (F.col("ent_prv") == EMERGENCY_ORIGIN)
 
 
+def is_private() -> Column:
+    return F.col("sector") == PRIVATE_SECTOR
+
+
 def is_valid(double_counted: Collection[str]) -> Column:
     """Whether a stay summary is neither in error nor from a double-counted facility."""
     return lacks_prefix("grg_ghm", ERROR_GROUP_PREFIX) & not_among("eta_num", double_counted)
@@ -82,24 +90,24 @@ def emergency_admissions(stays: DataFrame, double_counted: Collection[str] = DOU
     return count_distinct_by(admitted, ["eta_num"], ["rsa_num"], "nb_urg_hosp")
 
 
-def all_billing(public_billing: DataFrame, private_billing: DataFrame) -> DataFrame:
+def all_billing(state_run_billing: DataFrame, private_billing: DataFrame) -> DataFrame:
     """The lines of both sectors. A table without a ``sector`` column gets the one that it is passed as."""
 
     def in_sector(table: DataFrame, sector: str) -> DataFrame:
         return table if "sector" in table.columns else table.withColumn("sector", F.lit(sector))
 
-    return append_tables(in_sector(public_billing, "public"), in_sector(private_billing, "private"))
+    return append_tables(in_sector(state_run_billing, "state-run"), in_sector(private_billing, PRIVATE_SECTOR))
 
 
 def _emergency_lines(billing: DataFrame, double_counted: Collection[str]) -> DataFrame:
-    """Billed emergency visits. Only the public sector reports a facility twice."""
-    counted_once = (F.col("sector") != "public") | not_among("eta_num", double_counted)
+    """Billed emergency visits. Only the state-run sector reports a facility twice."""
+    counted_once = is_private() | not_among("eta_num", double_counted)
     return filter_equal(billing, act_cod=EMERGENCY_VISIT_CODE).where(counted_once)
 
 
 def emergency_visits(
     stays: DataFrame,
-    public_billing: DataFrame,
+    state_run_billing: DataFrame,
     private_billing: DataFrame,
     double_counted: Collection[str] = DOUBLE_COUNTED,
 ) -> DataFrame:
@@ -107,7 +115,7 @@ def emergency_visits(
 
     Facilities with admissions but no billed visit appear under sector ``none``.
     """
-    billing = all_billing(public_billing, private_billing)
+    billing = all_billing(state_run_billing, private_billing)
     outside = sum_by(_emergency_lines(billing, double_counted), ["eta_num", "sector"], nb_urg_ext="act_nbr")
     both = outside.join(emergency_admissions(stays, double_counted), "eta_num", "full")
     return both.fillna({"sector": "none", "nb_urg_ext": 0, "nb_urg_hosp": 0})
@@ -263,22 +271,44 @@ def procedures_by_region_month(
     This equals ``extract_by_region_month(act_extract(...))`` without producing the pairs of acts and
     summary rows: both sides are counted per stay before the join, and the counts are multiplied.
     """
-    rows_per_month = F.array(*(F.count_if(F.col("ent_month") == month) for month in range(1, 13)))
-    per_stay = (
-        stays.withColumn("ent_month", F.month(packed_date("ent_dat")))
-        .groupBy(*STAY)
-        .agg(F.bool_or(is_valid(double_counted)).alias("is_valid"), rows_per_month.alias("rows_per_month"))
+    per_stay_and_month = stays.groupBy(*STAY, F.month(packed_date("ent_dat")).alias("ent_month")).agg(
+        F.bool_or(is_valid(double_counted)).alias("is_valid"), F.count("*").alias("n_summaries")
     )
 
     def count_pairs(some_acts: DataFrame) -> DataFrame:
-        pairs = F.array(*(F.sum(F.col("n") * F.col("rows_per_month")[month]) for month in range(12)))
-        joined = count_by(some_acts, [*STAY, "cdc_act"], n="*").join(per_stay, list(STAY))
-        groups = _with_region(joined, facilities).groupBy("cdc_act", "reg_name")
-        return groups.agg(F.bool_or("is_valid").alias("qualifies"), pairs.alias("pairs"))
+        joined = count_by(some_acts, [*STAY, "cdc_act"], n="*").join(per_stay_and_month, list(STAY))
+        groups = _with_region(joined, facilities).groupBy("cdc_act", "reg_name", "ent_month")
+        return groups.agg(F.bool_or("is_valid").alias("qualifies"), F.sum(F.col("n") * F.col("n_summaries")).alias("n"))
 
     reported = filter_facets(keep_first_keys(acts, "cdc_act", n_codes, count_pairs), {"reg_name": regions})
-    months = reported.select("reg_name", F.posexplode("pairs").alias("position", "n")).where(F.col("n") > 0)
-    return sum_by(months.withColumn("ent_month", F.col("position") + 1), ["reg_name", "ent_month"], n_acts="n")
+    return sum_by(reported, ["reg_name", "ent_month"], n_acts="n")
+
+
+def extract_coverage(
+    acts: DataFrame,
+    stays: DataFrame,
+    billing: DataFrame,
+    n_codes: int = REPORTED_CODES,
+    double_counted: Collection[str] = DOUBLE_COUNTED,
+) -> DataFrame:
+    """For ``code`` and ``facility``: how many the claims know, and how many of them ``act_extract`` reaches.
+
+    Known codes are those of valid stays; known facilities are those of any row. The extract holds every act of
+    its codes, so it need not be built to be counted.
+    """
+    valid_acts = acts_of_valid_stays(acts.select(*STAY, "cdc_act").dropna(), stays, double_counted)
+    codes = materialize(valid_acts.select("cdc_act").distinct())
+    is_reached = F.col("cdc_act").isin([row.cdc_act for row in codes.orderBy("cdc_act").limit(n_codes).collect()])
+    mentions = append_tables(project(acts, "eta_num", reached=is_reached), stays.select("eta_num"), billing.select("eta_num"))
+    members = {
+        "code": codes.withColumn("reached", is_reached),
+        "facility": mentions.groupBy("eta_num").agg(F.bool_or("reached").alias("reached")),
+    }
+    counts = (
+        rows.agg(F.lit(name).alias("dimension"), F.count("*").alias("n_known"), F.count_if("reached").alias("n_reached"))
+        for name, rows in members.items()
+    )
+    return append_tables(*counts).withColumn("share", ratio("n_reached", "n_known"))
 
 
 def extract_by_region_month(extract: DataFrame, regions: Collection[str] | None = None) -> DataFrame:

@@ -6,11 +6,9 @@ from pyspark.sql import functions as F
 
 from wardmill.functions.text import non_empty, unwrap_translation, words
 from wardmill.functions.vectors import argmax, array_to_columns, is_finite_vector
-from wardmill.models.pair_encoder import PairEncoder
-from wardmill.models.rewriting import Glossary, Rewriter
+from wardmill.models.rewriting import Rewriter
 from wardmill.models.softmax_head import SoftmaxHead, fit_head, training_history
 from wardmill.models.term_classifier import TermClassifier
-from wardmill.models.tokenizing import Vocabulary, encode_text
 from wardmill.operators.features import SPLIT_SEED, VALID_SHARE, train_valid_subset
 from wardmill.operators.joins import anti_join, merge_left
 from wardmill.operators.ordered import with_position
@@ -57,18 +55,16 @@ def in_english(pairs: DataFrame, translations: DataFrame) -> DataFrame:
     return fill_from(pairs.join(one_translation_each(translations), "pair_id", "left"), ORIGINALS)
 
 
-def learn_glossary(pairs: DataFrame, translations: DataFrame) -> Glossary:
-    """A word-by-word translator learned from the pairs that already have a stored translation."""
-    translated = pairs.join(one_translation_each(translations), "pair_id")
-    sides = [F.struct(F.col(own).alias("text"), F.col(english).alias("english")) for english, own in ORIGINALS.items()]
-    return Glossary.learn(translated.select(F.col("lang_abv").alias("language"), F.inline(F.array(*sides))))
+def awaiting_translation(pairs: DataFrame, translations: DataFrame) -> DataFrame:
+    """The foreign pairs that have no stored translation yet."""
+    is_foreign = F.coalesce(F.col("lang_abv") != "en", F.col("lang_name") != "English")
+    foreign = pairs.where(is_foreign).select("pair_id", "lang_abv", *ORIGINALS.values())
+    return anti_join(foreign, translations, ["pair_id"])
 
 
 def translate_missing(pairs: DataFrame, translations: DataFrame, translator: Rewriter) -> DataFrame:
-    """``en_premise`` and ``en_hypothesis`` of the foreign pairs that have no stored translation yet."""
-    is_foreign = F.coalesce(F.col("lang_abv") != "en", F.col("lang_name") != "English")
-    foreign = project(pairs.where(is_foreign), "pair_id", language="lang_abv", **ORIGINALS)
-    pending = anti_join(foreign, translations, ["pair_id"])
+    """``en_premise`` and ``en_hypothesis`` of the pairs ``awaiting_translation``, from a supplied model."""
+    pending = project(awaiting_translation(pairs, translations), "pair_id", language="lang_abv", **ORIGINALS)
     texts = pending.unpivot(["pair_id", "language"], list(ORIGINALS), "side", "text")
     sides = (F.max(F.when(F.col("side") == name, F.col("text"))).alias(name) for name in ORIGINALS)
     return translator.rewrite(texts).groupBy("pair_id", F.col("language").alias("lang_abv")).agg(*sides)
@@ -102,24 +98,10 @@ def classify_by_wording(pairs: DataFrame, translations: DataFrame, seed: int = S
     n_new = F.size(F.array_except("hypothesis_words", words("en_premise")))
     rows = materialize(project(worded, "pair_id", "subset", "label", "hypothesis_words", n_new_words=n_new))
     model = TermClassifier.fit(filter_equal(rows, subset="train"), _wording_terms(), "label", N_CLASSES)
-    scored = model.with_probabilities(rows, _wording_terms())
+    scored = model.classify(project(rows, "pair_id", "subset", "label", terms=_wording_terms()))
     return project(scored, "pair_id", "subset", "label", "probabilities", prediction=argmax("probabilities"))
 
 
-def classify_by_encoder(
-    pairs: DataFrame, translations: DataFrame, vocabulary: Vocabulary, start: PairEncoder, epochs: int = EPOCHS
-) -> tuple[PairEncoder, DataFrame]:
-    """Tune an encoder and its class layer on the ``train`` pairs' English text, then apply it.
-
-    Returns the tuned model, and the ``probabilities`` and ``prediction`` of labelled and test pairs.
-    """
-    english = in_english(with_subsets(pairs), translations).select("pair_id", "subset", "label", *ORIGINALS)
-    encoded = materialize(encode_text(english, list(ORIGINALS), vocabulary, SEQUENCE_LENGTH).drop(*ORIGINALS))
-    model = start.finetune(filter_equal(encoded, subset="train"), epochs)
-    scored = encoded.withColumn("probabilities", model.probabilities())
-    return model, project(scored, "pair_id", "subset", "label", "probabilities", prediction=argmax("probabilities"))
-
-
 def _with_usable_vector(pairs: DataFrame, size: int) -> DataFrame:
     return pairs.where(is_finite_vector("encoder_vector", size))
 

@@ -1,11 +1,22 @@
-"""Daily share prices, from downloaded text to the inputs of a trading agent."""
+"""Daily share prices, from downloaded text to the inputs of a trading agent and the results of its policy."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from numpy.typing import ArrayLike
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from wardmill.functions.dates import parse_date
-from wardmill.functions.numbers import parse_decimal, parse_integer
+from wardmill.functions.numbers import or_zero, parse_decimal, parse_integer
 from wardmill.operators.ordered import observation_windows, with_copy_id
-from wardmill.operators.rows import project
+from wardmill.operators.rows import append_tables, project
+from wardmill.operators.running import latest, with_preceding
+from wardmill.sources.workspace import materialize
+
+# From a window's prices and changes to true for "buy" and false for "sell".
+Policy = Callable[[Column, Column], Column]
 
 PRICE_COLUMNS = ("open_price", "high_price", "low_price", "close_price")
 
@@ -24,9 +35,47 @@ def typed_prices(downloaded: DataFrame) -> DataFrame:
 def closing_windows(prices: DataFrame, size: int = 5, bounds: tuple[int, int] | None = None) -> DataFrame:
     """For each trading day of a ticker, the ``size`` closing ``prices`` before it and their ``changes``.
 
-    A window never holds its own day, so an agent cannot see the price that it is about to trade at.
+    A window never holds its own day's ``close_price``, so an agent cannot see what it is about to trade at.
     """
     closes = with_copy_id(prices.select("ticker", "trade_date", "close_price").dropna())
     order = ["trade_date", "close_price", "_copy"]
     windows = observation_windows(closes, "close_price", order, ["ticker"], size, bounds)
-    return project(windows, "ticker", "tick", "trade_date", prices="values", changes="changes")
+    return project(windows, "ticker", "tick", "trade_date", "close_price", prices="values", changes="changes")
+
+
+def follow_trend(prices: Column, changes: Column) -> Column:
+    """Buy if the window ends higher than it began."""
+    return F.element_at(prices, -1) > F.element_at(prices, 1)
+
+
+def batch_policy(decide: Callable[[np.ndarray, np.ndarray], ArrayLike]) -> Policy:
+    """A policy from any Python function of two matrices, the prices and the changes, with a row per window."""
+
+    @F.arrow_udf("boolean")
+    def buys(prices: pa.Array, changes: pa.Array) -> pa.Array:
+        matrices = (windows.flatten().to_numpy().reshape(len(windows), -1) for windows in (prices, changes))
+        return pa.array(np.asarray(decide(*matrices), bool))
+
+    return buys
+
+
+def backtest(windows: DataFrame, policy: Policy = follow_trend) -> DataFrame:
+    """Each ticker's trades, total reward and total profit if it follows ``policy`` over its ``closing_windows``.
+
+    It starts without shares, pays no fees and cannot deal at a price of 0 or less. A trade is a purchase with the
+    next sale. Shares are held exactly if the last decision was to buy, so nothing needs to be simulated step by
+    step: the deals are the steps at which the decision changes.
+    """
+    decision = F.when(F.col("close_price") > 0, policy(F.col("prices"), F.col("changes")))
+    steps = materialize(project(windows, "ticker", "tick", "close_price", buys=decision))
+    decided = with_preceding(steps.where(F.isnotnull("buys")), ["tick"], ["ticker"], {"held": latest("buys")})
+    deals = materialize(decided.where(F.col("buys") != F.coalesce("held", F.lit(False))))
+    trades = with_preceding(deals, ["tick"], ["ticker"], {"paid": latest("close_price")}).where(~F.col("buys"))
+    by_ticker = append_tables(steps, trades.select("ticker", "close_price", "paid")).groupBy("ticker")
+    return by_ticker.agg(
+        F.count("tick").alias("n_steps"),
+        F.count("paid").alias("n_trades"),
+        F.round(or_zero(F.sum(F.col("close_price") - F.col("paid"))), 6).alias("total_reward"),
+        F.coalesce(F.product(F.try_divide("close_price", "paid")), F.lit(1.0)).alias("total_profit"),
+        F.coalesce(F.max_by("buys", F.when(F.isnotnull("buys"), F.col("tick"))), F.lit(False)).alias("holding"),
+    )

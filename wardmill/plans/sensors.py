@@ -13,7 +13,7 @@ from wardmill.functions.numbers import finite
 from wardmill.functions.text import composite_key, non_empty
 from wardmill.functions.vectors import one_hot
 from wardmill.models.naive_bayes import RobustNaiveBayes
-from wardmill.operators.features import category_index, hold_out_groups, standardize
+from wardmill.operators.features import assemble, category_index, hold_out_groups, standardize
 from wardmill.operators.grouping import count_by
 from wardmill.operators.joins import lookup_join
 from wardmill.operators.ordered import forward_fill, head_tail
@@ -162,6 +162,12 @@ def gather_slots(feature_rows: DataFrame) -> DataFrame:
     return project(feature_rows, *leading, prog_mode_vec=vector, prog_mode="prog_mode")
 
 
+def feature_vectors(clean_rows: DataFrame) -> DataFrame:
+    """``features`` as two arrays: the standardized ``channels`` A to D in that order, and ``prog_mode_vec``."""
+    rows = assemble(gather_slots(features(clean_rows)), [name.replace("value", "z") for name in VALUES], "channels")
+    return rows.select("reading_id", "machine_id", "date_ab", "channels", "prog_mode_vec", "prog_mode")
+
+
 def loss_audit(readings: DataFrame, modes: DataFrame) -> DataFrame:
     """Per machine, how many A/B readings are ``clean`` and how many are lost for which first reason."""
     status = (

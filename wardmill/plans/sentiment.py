@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from wardmill.functions.numbers import binarize, sigmoid
 from wardmill.functions.text import words
 from wardmill.functions.vectors import argmax, array_to_columns, is_finite_vector, softmax
-from wardmill.models.rewriting import KeySentences, Rewriter
 from wardmill.models.term_classifier import TermClassifier
 from wardmill.models.text import LexiconModel, TextModel, with_class, with_log_odds
 from wardmill.operators.distributions import bin_counts, melt_finite
@@ -18,7 +17,6 @@ from wardmill.operators.metrics import classification_metrics
 from wardmill.operators.rows import filter_equal, filter_facets, project
 from wardmill.operators.sizing import use_all_cores
 from wardmill.plans.articles import with_keyword_sentences
-from wardmill.sources.workspace import materialize
 
 # Two word-counting models that need no weights, for use until trained ones are supplied.
 FAVOURABLE_WORDS = ("good", "better", "improved")
@@ -42,22 +40,6 @@ def abstract_views(abstracts: DataFrame, model: TextModel = BINARY_MODEL) -> Dat
     return with_log_odds(whole, "group_score", F.when(F.col("n_matches") > 0, F.col("group_sentences")), model)
 
 
-def summary_views(
-    abstracts: DataFrame, summarizer: Rewriter = KeySentences(), model: TextModel = BINARY_MODEL
-) -> DataFrame:
-    """Each abstract's ``summary``, with the ``abstract_score`` and ``summary_score`` to compare."""
-    texts = materialize(project(abstracts.where(F.isnotnull("abstract")), "page_id", text="abstract"))
-    summaries = project(summarizer.rewrite(texts), "page_id", summary="text")
-    scores = with_log_odds(texts, "abstract_score", F.col("text"), model).drop("text")
-    return with_log_odds(summaries.join(scores, "page_id"), "summary_score", F.col("summary"), model)
-
-
-def view_scores(scored_abstracts: DataFrame) -> DataFrame:
-    """One row per ``view`` of an abstract and its ``score``, ready for histograms and box plots."""
-    views = {name.removesuffix("_score"): name for name in scored_abstracts.columns if name.endswith("_score")}
-    return melt_finite(scored_abstracts, [], views, "view", "score")
-
-
 def classes_by_term(conclusions: DataFrame, models: Sequence[TextModel] = (TONE_MODEL, BINARY_MODEL)) -> DataFrame:
     """Per search term, how many conclusions get each combination of the models' classes."""
     for model in models:
@@ -115,14 +97,14 @@ def score_distribution(reviews: DataFrame, logits: Mapping[str, str] = REVIEW_LO
 def learn_sentiment(reviews: DataFrame) -> TermClassifier:
     """Fit a binary model on the words of the reviews that have a text and a label."""
     labelled = filter_facets(reviews, {"true_label": [0, 1]}).where(F.isnotnull("sentence"))
-    return TermClassifier.fit(labelled, words("sentence"), "true_label", n_classes=2)
+    return TermClassifier.fit(use_all_cores(labelled), words("sentence"), "true_label", n_classes=2)
 
 
 def with_learned_sentiment(df: DataFrame, column: str, model: TermClassifier) -> DataFrame:
-    """Add ``prob_positive`` and ``prediction`` for a text column."""
-    positive = F.col("probabilities")[1]
-    scored = model.with_probabilities(df, words(column))
-    return project(scored, *df.columns, prob_positive=positive, prediction=binarize(positive, 0.5))
+    """Replace a text column by its ``prob_positive`` and ``prediction``. The other columns identify a row."""
+    positive, others = F.col("probabilities")[1], df.drop(column).columns
+    scored = model.classify(project(df, *others, terms=words(column)))
+    return project(scored, *others, prob_positive=positive, prediction=binarize(positive, 0.5))
 
 
 def classify_reviews(reviews: DataFrame) -> DataFrame:
@@ -130,7 +112,7 @@ def classify_reviews(reviews: DataFrame) -> DataFrame:
     subset = F.when(F.col("true_label").isin(0, 1), train_valid_subset("review_id")).otherwise("unlabelled")
     rows = project(reviews, "review_id", "sentence", "true_label", subset=subset)
     model = learn_sentiment(filter_equal(rows, subset="train"))
-    return with_learned_sentiment(use_all_cores(rows), "sentence", model).drop("sentence")
+    return with_learned_sentiment(use_all_cores(rows), "sentence", model)
 
 
 def classifier_report(classified: DataFrame) -> DataFrame:

@@ -19,6 +19,10 @@ def _log(spark: SparkSession, data_dir: str, measure: str) -> DataFrame:
     return project(events, "ts", "event_id", run_id="user_id", episode=F.col("ts").cast("date"), **{measure: "value"})
 
 
+def _windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prices.closing_windows(prices.typed_prices(read_table(spark, data_dir, "stock_prices")))
+
+
 def price_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed daily prices, as loaded from the downloaded CSV."""
     source = work_path(spark, "prices")
@@ -28,7 +32,12 @@ def price_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_observation_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each trading day, the five closing prices before it and their changes."""
-    return prices.closing_windows(prices.typed_prices(read_table(spark, data_dir, "stock_prices")))
+    return _windows(spark, data_dir).drop("close_price")
+
+
+def trading_policy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's trades, reward and profit under a policy that follows the trend of the last five days."""
+    return prices.backtest(_windows(spark, data_dir))
 
 
 def episode_returns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,17 +17,37 @@ SELECT ticker,
        {_PRICES}, {_number("volume", "-?[0-9]+", "BIGINT")}
 FROM stock_prices"""
 
-PRICE_OBSERVATION_WINDOWS = f"""
+_STEPS = f"""
 WITH ticks AS (
     SELECT ticker, trade_date, close_price, row_number() OVER w - 1 AS tick,
            coalesce(close_price - lag(close_price) OVER w, 0) AS change
     FROM ({PRICE_HISTORY_LOAD}) WHERE trade_date IS NOT NULL AND close_price IS NOT NULL
     WINDOW w AS (PARTITION BY ticker ORDER BY trade_date, close_price)
 )
-SELECT ticker, tick, trade_date, list(close_price) OVER w AS prices, list(change) OVER w AS changes
+SELECT ticker, tick, trade_date, close_price, list(close_price) OVER w AS prices, list(change) OVER w AS changes
 FROM ticks WINDOW w AS (PARTITION BY ticker ORDER BY tick ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)
 QUALIFY tick >= 5"""
 
+PRICE_OBSERVATION_WINDOWS = f"SELECT * EXCLUDE close_price FROM ({_STEPS})"
+
+TRADING_POLICY_BACKTEST = f"""
+WITH RECURSIVE steps AS MATERIALIZED (
+    SELECT ticker, tick, close_price AS price, CASE WHEN price > 0 THEN prices[5] > prices[1] END AS buys
+    FROM ({_STEPS})
+), account AS (
+    SELECT DISTINCT ticker, 4::BIGINT AS tick, NULL::DOUBLE AS paid, 0::BIGINT AS n_trades,
+           0::DOUBLE AS reward, 1::DOUBLE AS profit
+    FROM steps
+    UNION ALL
+    SELECT steps.ticker, steps.tick, CASE WHEN buys THEN coalesce(paid, price) WHEN buys IS NULL THEN paid END,
+           n_trades + if(NOT buys AND paid IS NOT NULL, 1, 0),
+           reward + coalesce(if(NOT buys, price - paid, 0), 0), profit * coalesce(if(NOT buys, price / paid, 1), 1)
+    FROM account JOIN steps ON steps.ticker = account.ticker AND steps.tick = account.tick + 1
+)
+SELECT ticker, tick - 4 AS n_steps, n_trades, round(reward, 6) AS total_reward, profit AS total_profit,
+       paid IS NOT NULL AS holding
+FROM account QUALIFY tick = max(tick) OVER (PARTITION BY ticker)"""
+
 EPISODE_RETURNS = """
 SELECT user_id AS run_id, ts::DATE AS episode, count(*) AS n_steps,
        sum(if(isfinite(value), value, 0)) AS total_reward

@@ -11,12 +11,12 @@ MODULES = (sensors, vibration, claims, epidemic, articles, sentiment, pairs, age
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every function of the query modules that takes just a session and a data folder."""
+    """Every function of the query modules whose first parameters are a session and a data folder."""
     return {
         name: function
         for module in MODULES
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and not name.startswith("_")
-        and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }

@@ -1,11 +1,9 @@
 """Hospital activity reports. Tables: hospital_stays, hospital_acts, outpatient_billing."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardmill.jobs import claims as jobs
 from wardmill.operators.grouping import profile
-from wardmill.operators.rows import filter_equal
 from wardmill.plans import claims
 from wardmill.sources.csv import write_csv_together
 from wardmill.sources.tables import read_table, stream_table
@@ -32,8 +30,8 @@ def claims_copy_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     files = {
         "A": acts,
         "B": stays,
-        "FB": filter_equal(billing, sector="private"),
-        "FBSTC": filter_equal(billing, sector="public"),
+        "FB": billing.where(claims.is_private()),
+        "FBSTC": billing.where(~claims.is_private()),
     }
     copies = work_path(spark, "claims") + "/{name}"
     with work_scope(spark):
@@ -59,8 +57,8 @@ def emergency_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def emergency_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emergency visits without and with admission, per facility and sector."""
-    billing, is_public = _billing(spark, data_dir), F.col("sector") == "public"
-    return claims.emergency_visits(_stays(spark, data_dir), billing.where(is_public), billing.where(~is_public))
+    billing, private = _billing(spark, data_dir), claims.is_private()
+    return claims.emergency_visits(_stays(spark, data_dir), billing.where(~private), billing.where(private))
 
 
 def procedure_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +95,11 @@ def procedure_act_extract(spark: SparkSession, data_dir: str) -> DataFrame:
         return jobs.save_act_extract(spark, *sources, target)
 
 
+def act_extract_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many procedure codes and facilities the claims hold, and how many of them the act extract reaches."""
+    return claims.extract_coverage(*_acts_and_stays(spark, data_dir), _billing(spark, data_dir))
+
+
 def procedures_by_region_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main report: acts of the first 100 procedure codes per region and month of entry."""
     return claims.procedures_by_region_month(*_acts_and_stays(spark, data_dir))

@@ -27,7 +27,7 @@ _VOLUMES = """volumes AS (
 _VISITS = """visits AS (
     SELECT eta_num, sector, sum(coalesce(act_nbr, 0))::BIGINT AS nb_urg_ext
     FROM outpatient_billing
-    WHERE act_cod = 'ATU' AND NOT (sector = 'public' AND eta_num IN (FROM double_counted)) GROUP BY ALL
+    WHERE act_cod = 'ATU' AND NOT (sector <> 'private' AND eta_num IN (FROM double_counted)) GROUP BY ALL
 )"""
 
 _EXTRACT = f"""{_STAYS}, codes AS (
@@ -118,7 +118,7 @@ FROM (
     SELECT 'A' AS table_name, eta_num, cdc_act AS code FROM hospital_acts
     UNION ALL SELECT 'B', eta_num, grg_ghm FROM hospital_stays
     UNION ALL SELECT 'FB', eta_num, act_cod FROM outpatient_billing WHERE sector = 'private'
-    UNION ALL SELECT 'FBSTC', eta_num, act_cod FROM outpatient_billing WHERE sector = 'public'
+    UNION ALL SELECT 'FBSTC', eta_num, act_cod FROM outpatient_billing WHERE sector <> 'private'
 ) GROUP BY ALL"""
 
 _STAY_COLUMN_TYPES = {
@@ -135,3 +135,14 @@ STAYS_PROFILE = "\nUNION ALL\n".join(
     f"count({name}) AS n_filled, count(DISTINCT {name}) AS n_distinct FROM hospital_stays"
     for name, data_type in _STAY_COLUMN_TYPES.items()
 )
+
+ACT_EXTRACT_COVERAGE = f"""{_EXTRACT}, counts AS (
+    SELECT 'code' AS dimension, count(DISTINCT cdc_act) AS n_known,
+           (SELECT count(DISTINCT cdc_act) FROM detail) AS n_reached
+    FROM hospital_acts JOIN valid USING (eta_num, rsa_num)
+    UNION ALL
+    SELECT 'facility', count(*), (SELECT count(DISTINCT eta_num) FROM detail)
+    FROM (SELECT eta_num FROM hospital_stays UNION SELECT eta_num FROM hospital_acts
+          UNION SELECT eta_num FROM outpatient_billing)
+)
+SELECT *, n_reached / nullif(n_known, 0) AS share FROM counts"""

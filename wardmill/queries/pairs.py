@@ -1,12 +1,10 @@
 """Preparing and classifying sentence pairs. Tables: sentence_pairs, pair_translations."""
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from wardmill.jobs.pairs import make_submission
-from wardmill.models.pair_encoder import PairEncoder
-from wardmill.models.tokenizing import Vocabulary, encode_text
+from wardmill.models.rewriting import PhraseTable
+from wardmill.models.tokenizing import Vocabulary, encode_text, tokenizer_file
 from wardmill.operators.rows import filter_equal
 from wardmill.plans import pairs
 from wardmill.sources.csv import write_csv_together
@@ -22,10 +20,9 @@ def _translations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "pair_translations")
 
 
-def installed_vocabulary(folder: str | None = None) -> Vocabulary:
-    """The case-blind word vocabulary in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
-    path = os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return Vocabulary.from_file(path, frame=(49406, 49407))
+def installed_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
+    """The case-blind word vocabulary; see ``tokenizer_file`` for where it is looked for."""
+    return Vocabulary.from_file(tokenizer_file("word_bpe_49k.json", tokenizer_dir), frame=(49406, 49407))
 
 
 def prepare_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,17 +30,22 @@ def prepare_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.prepare(_pairs(spark, data_dir), _translations(spark, data_dir))
 
 
+def pairs_awaiting_translation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The foreign pairs that have no stored translation yet: the work list of a translator."""
+    return pairs.awaiting_translation(_pairs(spark, data_dir), _translations(spark, data_dir))
+
+
 def translate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The untranslated foreign pairs in English, by a glossary learned from the stored translations."""
-    rows, stored = _pairs(spark, data_dir), _translations(spark, data_dir)
-    return pairs.translate_missing(rows, stored, pairs.learn_glossary(rows, stored))
+    """The untranslated foreign pairs in English, by the pretrained phrase model in translation_phrases."""
+    translator = PhraseTable(read_table(spark, data_dir, "translation_phrases"))
+    return pairs.translate_missing(_pairs(spark, data_dir), _translations(spark, data_dir), translator)
 
 
-def encode_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def encode_pairs(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every pair as 100 token ids with an attention mask."""
     texts = ["premise", "hypothesis"]
     rows = _pairs(spark, data_dir).select("pair_id", *texts)
-    return encode_text(rows, texts, installed_vocabulary(), pairs.SEQUENCE_LENGTH).drop(*texts)
+    return encode_text(rows, texts, installed_vocabulary(tokenizer_dir), pairs.SEQUENCE_LENGTH).drop(*texts)
 
 
 def train_valid_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,18 +67,6 @@ def pair_classifier_submission(spark: SparkSession, data_dir: str) -> DataFrame:
         return make_submission(spark, *sources, target).select("pair_id", "subset", "prediction")
 
 
-def finetune_pair_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The class of every labelled and test pair after ten epochs of tuning token vectors and class layer.
-
-    No pretrained vectors come with the library, so this query starts from random ones.
-    """
-    vocabulary = installed_vocabulary()
-    start = PairEncoder.from_scratch(vocabulary, pairs.N_CLASSES)
-    rows, stored = _pairs(spark, data_dir), _translations(spark, data_dir)
-    _, classified = pairs.classify_by_encoder(rows, stored, vocabulary, start)
-    return classified
-
-
 def pair_head_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class probabilities of every pair from the converged softmax layer on its encoder vector."""
     rows = _pairs(spark, data_dir)

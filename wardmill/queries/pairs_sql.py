@@ -9,3 +9,7 @@ def _english(text: str) -> str:
 PREPARE_PAIRS = f"""
 SELECT pair_id, dataset, {_english("premise")}, {_english("hypothesis")}, label
 FROM sentence_pairs LEFT JOIN pair_translations USING (pair_id)"""
+
+PAIRS_AWAITING_TRANSLATION = """
+SELECT pair_id, lang_abv, premise, hypothesis FROM sentence_pairs ANTI JOIN pair_translations USING (pair_id)
+WHERE coalesce(lang_abv <> 'en', lang_name <> 'English')"""

@@ -6,7 +6,7 @@ from wardmill.jobs import sensors as jobs
 from wardmill.plans import sensors
 from wardmill.sources.csv import write_csv, write_csv_together
 from wardmill.sources.tables import read_table, stream_table
-from wardmill.sources.workspace import work_path, work_scope
+from wardmill.sources.workspace import materialize, work_path, work_scope
 from wardmill.streaming import sensors as streams
 
 
@@ -51,6 +51,11 @@ def sensor_features(spark: SparkSession, data_dir: str) -> DataFrame:
         return sensors.gather_slots(jobs.features(spark, source, target))
 
 
+def sensor_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features ready for a learner: channels A to D packed in one vector, beside the one-hot mode."""
+    return sensors.feature_vectors(materialize(sensors.clean(sensors.consolidate_landed(*_tables(spark, data_dir)))))
+
+
 def sensor_three_stage_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and time span per stage and machine, after running all three stages in one storage folder."""
     folder = work_path(spark, "sensors")

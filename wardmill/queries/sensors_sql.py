@@ -78,6 +78,10 @@ SELECT reading_id, machine_id, date_ab, {_Z_SCORES},
        [(slot = number)::DOUBLE FOR slot IN range(k - 1)] AS prog_mode_vec, prog_mode
 FROM labelled JOIN numbered USING (prog_mode)"""
 
+SENSOR_FEATURE_VECTORS = f"""
+SELECT reading_id, machine_id, date_ab, [z_a, z_b, z_c, z_d] AS channels, prog_mode_vec, prog_mode
+FROM ({SENSOR_FEATURES})"""
+
 SENSOR_THREE_STAGE_RUN = f"""{_FEEDS}
 SELECT stage, machine_id, count(*) AS n_rows, min(date_ab) AS first_time, max(date_ab) AS last_time
 FROM (

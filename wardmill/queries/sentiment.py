@@ -1,5 +1,7 @@
 """Scoring texts and comparing sentiment models. Tables: journal_pages, labelled_reviews."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,12 +12,16 @@ from wardmill.jobs.articles import save_conclusions
 from wardmill.operators.distributions import density, histogram
 from wardmill.operators.quantiles import box_summary
 from wardmill.operators.rows import project
-from wardmill.plans import articles, sentiment
+from wardmill.plans import articles, dashboard, sentiment
+from wardmill.queries.articles import CHOSEN_JOURNALS, CHOSEN_TYPES
 from wardmill.sources.csv import read_csv_inferred, write_csv
 from wardmill.sources.tables import read_table, stream_table
 from wardmill.sources.workspace import materialize, work_path, work_scope
 from wardmill.streaming import texts as streams
 
+# Article types or journals to keep; None keeps all.
+Facet = Collection[str] | None
+
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "journal_pages")
@@ -25,17 +31,31 @@ def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labelled_reviews")
 
 
-def _view_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sentiment.view_scores(sentiment.abstract_views(articles.clean_abstracts(_pages(spark, data_dir))))
+def _scored_abstracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.scored_abstracts(articles.clean_abstracts(_pages(spark, data_dir)))
 
 
-def conclusion_sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logits and probabilities of two models for every conclusion, from CSV to CSV."""
-    target = work_path(spark, "scores")
+def _view_scores(spark: SparkSession, data_dir: str, types: Facet, journals: Facet) -> DataFrame:
+    return materialize(dashboard.view_scores(_scored_abstracts(spark, data_dir), types, journals))
+
+
+def _save_conclusion_scores(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
     with work_scope(spark):
         source = work_path(spark, "conclusions")
         save_conclusions(spark, _pages(spark, data_dir), source)
-        return jobs.score_conclusions(spark, source, target).drop("link", "term", "conclusion")
+        return jobs.score_conclusions(spark, source, target)
+
+
+def conclusion_sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logits and probabilities of two models for every conclusion, from CSV to CSV."""
+    return _save_conclusion_scores(spark, data_dir, work_path(spark, "scores")).drop("link", "term", "conclusion")
+
+
+def conclusion_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both models' class for every saved conclusion, and its place in their agreement tree."""
+    source = work_path(spark, "scores")
+    _save_conclusion_scores(spark, data_dir, source)
+    return jobs.compare_on_conclusions(spark, source, work_path(spark, "agreement"))
 
 
 def conclusion_sentiment_by_term(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,24 +68,44 @@ def abstract_sentiment_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.score_abstracts(spark, _pages(spark, data_dir), work_path(spark, "scores"))
 
 
-def summarize_abstracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A summary of each abstract from its key sentences, and the sentiment of both."""
-    return sentiment.summary_views(articles.clean_abstracts(_pages(spark, data_dir)))
+def abstract_key_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two most telling sentences of each abstract as its summary, and the sentiment of both."""
+    return _scored_abstracts(spark, data_dir).select("page_id", "summary", "abstract_score", "summary_score")
+
+
+def scored_abstract_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved, numbered table of abstracts with keyword sentences, summaries and the scores of all three."""
+    return jobs.save_scored_abstracts(spark, _pages(spark, data_dir), work_path(spark, "abstracts"))
+
+
+def abstract_dashboard(
+    spark: SparkSession, data_dir: str, types: Facet = CHOSEN_TYPES, journals: Facet = CHOSEN_JOURNALS
+) -> DataFrame:
+    """Histogram, box plot and density of each view's scores for chosen types and journals, from the saved table."""
+    source = work_path(spark, "abstracts")
+    jobs.save_scored_abstracts(spark, _pages(spark, data_dir), source)
+    return jobs.chart_abstracts(spark, source, types, journals)
 
 
-def abstract_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Twenty bins of the scores of whole abstracts, and twenty of their keyword sentences."""
-    return histogram(materialize(_view_scores(spark, data_dir)), "score", ["view"])
+def abstract_score_histogram(
+    spark: SparkSession, data_dir: str, types: Facet = None, journals: Facet = None
+) -> DataFrame:
+    """Twenty bins each of the scores of whole abstracts, of their keyword sentences and of their summaries."""
+    return histogram(_view_scores(spark, data_dir, types, journals), "score", ["view"])
 
 
-def abstract_score_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The curves of a violin chart of the scores of whole abstracts and of their keyword sentences."""
-    return density(materialize(_view_scores(spark, data_dir)), "score", ["view"])
+def abstract_score_density(
+    spark: SparkSession, data_dir: str, types: Facet = None, journals: Facet = None
+) -> DataFrame:
+    """The curves of a violin chart of the scores of whole abstracts, keyword sentences and summaries."""
+    return density(_view_scores(spark, data_dir, types, journals), "score", ["view"])
 
 
-def abstract_score_box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Box-plot figures of the scores of whole abstracts and of their keyword sentences."""
-    return box_summary(_view_scores(spark, data_dir), "score", ["view"])
+def abstract_score_box_summary(
+    spark: SparkSession, data_dir: str, types: Facet = None, journals: Facet = None
+) -> DataFrame:
+    """Box-plot figures of the scores of whole abstracts, keyword sentences and summaries."""
+    return box_summary(_view_scores(spark, data_dir, types, journals), "score", ["view"])
 
 
 def reviews_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,8 +157,8 @@ def review_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame
 def learned_conclusion_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conclusion scored by a model learned from the labelled reviews."""
     model = sentiment.learn_sentiment(_reviews(spark, data_dir))
-    scored = sentiment.with_learned_sentiment(articles.conclusions(_pages(spark, data_dir)), "conclusion", model)
-    return scored.select("page_id", "prob_positive", "prediction")
+    conclusions = materialize(articles.conclusions(_pages(spark, data_dir)).select("page_id", "conclusion"))
+    return sentiment.with_learned_sentiment(conclusions, "conclusion", model)
 
 
 def stream_review_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

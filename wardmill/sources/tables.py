@@ -37,6 +37,7 @@ SCHEMAS = {
         "lang_abv string, lang_name string, label int, encoder_vector array<float>"
     ),
     "pair_translations": "pair_id string, en_premise string, en_hypothesis string",
+    "translation_phrases": "phrase_id bigint, lang_abv string, source_text string, target_text string, weight double",
     "stock_prices": (
         "ticker string, price_date string, open_price string, high_price string, "
         "low_price string, close_price string, volume string"

@@ -9,11 +9,13 @@ import re
 import tempfile
 import uuid
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from wardmill.sources.storage import OwnFolder, write_bytes
@@ -69,26 +71,41 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Like ``checkpoint()`` this cuts the lineage; later passes also get column pruning and a true size.
     """
-    return _store(df, work_path(df.sparkSession, "table"))
+    with _freeing_shuffles(df.sparkSession):
+        return _store(df, work_path(df.sparkSession, "table"))
+
+
+def materialize_together(tables: Sequence[DataFrame]) -> list[DataFrame]:
+    """Materialize a few tables at once, so that a small one does not leave the cluster idle."""
+    spark = tables[0].sparkSession
+    with _freeing_shuffles(spark), ThreadPoolExecutor(len(tables)) as pool:
+        writes = [pool.submit(inheritable_thread_target(spark)(_store), df, work_path(spark, "table")) for df in tables]
+        return [write.result() for write in writes]
 
 
 def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Materialize what ``build`` returns, and remove the intermediate files that it made on the way."""
     path = work_path(spark, "table")
     with work_scope(spark):
-        return _store(build(), path)
+        result = build()
+        with _freeing_shuffles(spark):
+            return _store(result, path)
 
 
 def _store(df: DataFrame, path: str) -> DataFrame:
-    spark = df.sparkSession
-    # Once the rows are stored their shuffle files are of no use, and need not wait for a garbage collection.
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Once rows are stored their shuffle files are of no use, and need not wait for a garbage collection."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        df.write.parquet(path)
+        yield
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
 
 
 def ship_package(spark: SparkSession) -> None:
