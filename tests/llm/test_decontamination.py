@@ -74,11 +74,13 @@ def test_query_finds_the_documents_that_share_thirteen_words_with_an_item(spark,
         return {tuple(words[start : start + 13]) for start in range(len(words) - 12)}
 
     leaked = set().union(*(windows(row["text"]) for row in table_rows(medium_dir, "benchmark")))
-    expected = {row["doc_id"]: not leaked.isdisjoint(windows(row["text"])) for row in table_rows(medium_dir, "documents")}
-    assert any(expected.values())
-    assert dict(queries.benchmark_contamination(spark, medium_dir).select("doc_id", "contaminated").collect()) == expected
+    documents = table_rows(medium_dir, "documents")
+    expected = {row["doc_id"]: not leaked.isdisjoint(windows(row["text"])) for row in documents}
+    found = queries.benchmark_contamination(spark, medium_dir).select("doc_id", "contaminated")
+    assert any(expected.values()) and dict(found.collect()) == expected
 
 
 def test_empty_tables(spark):
-    assert decontamination.drop_contaminated(frame(spark, ODD_ROWS), frame(spark, [], "item_id")).count() == len(ODD_ROWS)
+    no_items = frame(spark, [], "item_id")
+    assert decontamination.drop_contaminated(frame(spark, ODD_ROWS), no_items).count() == len(ODD_ROWS)
     assert decontamination.with_contamination(frame(spark, []), frame(spark, ITEMS, "item_id")).collect() == []

@@ -28,7 +28,8 @@ def versions(spark):
         "emptied": ("ü", ""),
     }
     pairs |= {str(n): tuple("\n".join(rng.choices(lines[:n], k=n)) for _ in "ab") for n in range(1, 200)}
-    table = spark.createDataFrame([(name, *pair) for name, pair in pairs.items()], "name string, text string, new string")
+    rows = [(name, *pair) for name, pair in pairs.items()]
+    table = spark.createDataFrame(rows, "name string, text string, new string")
     return with_fingerprints(table.coalesce(2).withColumn("fingerprint", F.lit(0)), versions=["new"])
 
 
@@ -54,7 +55,8 @@ def test_stored_fingerprints_suffice_for_small_changes(versions):
 
 def test_a_digest_is_the_paragraphs_hash_in_spark(spark):
     pair = spark.range(1).select(F.lit("kept\ngone").alias("text"), F.lit("kept").alias("new"))
-    removed, digest = with_fingerprints(pair, versions=["new"]).select("new_change.removed", F.xxhash64(F.lit("gone"))).first()
+    compared = with_fingerprints(pair, versions=["new"])
+    removed, digest = compared.select("new_change.removed", F.xxhash64(F.lit("gone"))).first()
     assert removed == [digest]
 
 

@@ -31,7 +31,9 @@ def plain_kneser_ney(counts, gram, alphabet_size):
     followers = [count for other, count in counts.items() if other[:-1] == gram[:-1]]
     once, twice = (list(counts.values()).count(times) for times in (1, 2))
     discount = once / (once + 2 * twice) if once and twice else 0.75
-    return (max(counts[gram] - discount, 0) + discount * len(followers) * lower) / sum(followers) if followers else lower
+    if not followers:
+        return lower
+    return (max(counts[gram] - discount, 0) + discount * len(followers) * lower) / sum(followers)
 
 
 @pytest.fixture(scope="module")
@@ -48,7 +50,8 @@ def identifier(labelled):
 
 def test_ngrams_ignore_case_and_stay_within_their_text():
     grams, texts = grams_of(Texts.of(["Ab, 12 É!", "", "?", "b"]).code_points(), 3)
-    assert ["".join(map(chr, gram)) for gram in grams.rows[texts.units]] == ["  a", " ab", "ab ", "b é", " é ", "  b", " b "]
+    spelled = ["".join(map(chr, gram)) for gram in grams.rows[texts.units]]
+    assert spelled == ["  a", " ab", "ab ", "b é", " é ", "  b", " b "]
     assert texts.offsets.tolist() == [0, 5, 5, 5, 7]
 
 
@@ -85,7 +88,8 @@ def test_whole_texts_decide_and_foreign_ones_are_rejected(spark, identifier):
 def test_filter_keeps_columns_and_repeated_rows(spark, identifier):
     good = [(None, "bado kine lumo"), (1, "tasi pore"), (1, "tasi pore")]
     docs = frame(spark, [*good, *ODD_ROWS[:3]]).withColumn("rejected", F.lit(True))
-    assert Counter(map(tuple, language.drop_rejected(docs, identifier).collect())) == Counter((*row, True) for row in good)
+    kept = language.drop_rejected(docs, identifier).collect()
+    assert Counter(map(tuple, kept)) == Counter((*row, True) for row in good)
 
 
 def test_too_many_ngrams_mean_fewer_rows(labelled, identifier):

@@ -53,7 +53,8 @@ def test_automaton_equals_brute_force(sequences, stream):
 @pytest.mark.parametrize("label", NOTICES)
 def test_each_notice_beats_its_relatives(label):
     commented = "# " + NOTICES[label].upper().replace("\n", "\n# ")
-    assert [(found.label, found.first_word, found.coverage) for found in notices_in(f"x y {commented}")] == [(label, 2, 1)]
+    (found,) = notices_in(f"x y {commented}")
+    assert (found.label, found.first_word, found.coverage) == (label, 2, 1)
 
 
 def test_an_edited_notice_is_one_span_and_a_shuffled_one_is_none():

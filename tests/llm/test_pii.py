@@ -47,7 +47,10 @@ def plain_pattern_spans(text):
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 9 <= len(digits(found)) <= 15),
     }
     return [
-        (kind, *match.span()) for kind, (pattern, passes) in kinds.items() for match in re.finditer(pattern, text) if passes(match[0])
+        (kind, *match.span())
+        for kind, (pattern, passes) in kinds.items()
+        for match in re.finditer(pattern, text)
+        if passes(match[0])
     ]
 
 
@@ -76,7 +79,7 @@ def test_viterbi_and_marginals_equal_an_enumeration_of_all_paths():
     best, log_partition, marginals = [], 0, np.zeros((13, 3))
     for start, end in pairwise(offsets):
         weights = {
-            path: np.exp(scores[range(start, end), path].sum() + sum(field.transitions[step] for step in pairwise(path)))
+            path: np.exp(scores[range(start, end), path].sum() + field.transitions[path[:-1], path[1:]].sum())
             for path in product(range(3), repeat=end - start)
         }
         best += max(weights, key=weights.get)

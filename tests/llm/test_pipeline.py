@@ -1,10 +1,9 @@
 import random
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tests.awkward import write_table
 from tests.llm.corpus import prose
 from wardmill.llm.queries import is_held_out, multilingual_vocabulary
 from wardmill.sources.tables import read_table
@@ -15,10 +14,9 @@ QUESTION = "a train leaves the station with {} passengers and at each stop some
 
 
 def write_corpus(folder, rows):
-    records = [dict(doc_id=key, text=text, lang=lang, source=None, n_chars=text and len(text) or None) for key, text, lang in rows]
-    schema = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
-    pq.write_table(pa.Table.from_pylist(records, pa.schema(schema)), folder / "documents.parquet")
-    pq.write_table(pa.table({"item_id": [1], "text": [QUESTION.format(40)]}), folder / "benchmark.parquet")
+    documents = [(key, text, lang, None, len(text) if text is not None else None) for key, text, lang in rows]
+    write_table(str(folder / "documents.parquet"), "documents", documents)
+    write_table(str(folder / "benchmark.parquet"), "benchmark", [(1, QUESTION.format(40))])
     return str(folder)
 
 
@@ -26,9 +24,10 @@ def test_each_stage_removes_or_changes_just_its_own_cases(spark, tmp_path):
     rng = random.Random(0)
     clean = [(key, prose(rng, 300), "aa") for key in [None, *range(60)]] + [(60, prose(rng, 80_000), None)]
     private = (61, f"{prose(rng, 300)} jo@example.org bado", "aa")
+    foreign, respaced = (103, "совсем другой язык " * 9, None), (110, clean[5][1].replace(" ", "  "), "aa")
     dropped = {
-        "language_id": [(100, None, "aa"), (101, "", None), (102, "1 2 3", "aa"), (103, "совсем другой язык " * 9, None)],
-        "simhash_near_dedup": [(110, clean[5][1].replace(" ", "  "), "aa"), (111, clean[-1][1] + " bado", None), clean[9]],
+        "language_id": [(100, None, "aa"), (101, "", None), (102, "1 2 3", "aa"), foreign],
+        "simhash_near_dedup": [respaced, (111, clean[-1][1] + " bado", None), clean[9]],
         "benchmark_decontamination": [(120, f"{prose(rng, 900)} {QUESTION.format(75)}", "aa")],
         "pii_masking": [],
     }

@@ -40,7 +40,8 @@ def check_suffix_array(data: bytes):
     order = suffix_array(symbols)
     assert order.tolist() == sorted(range(len(data)), key=lambda start: data[start:])
     previous, common = permuted_lcp(symbols, order)
-    assert common.tolist() == [len(os.path.commonprefix([data[at:], data[other:]])) for at, other in enumerate(previous)]
+    prefixes = (os.path.commonprefix([data[start:], data[other:]]) for start, other in enumerate(previous))
+    assert common.tolist() == list(map(len, prefixes))
 
 
 @settings(deadline=None, database=None)
@@ -57,7 +58,8 @@ def test_suffix_array_of_text_long_enough_for_array_steps():
 
 def test_copies_flanks_and_periodic_text(spark):
     rng = random.Random(4)
-    passage, just_enough, too_short = prose(rng, 200), "".join(rng.choices("xyz", k=400)), "".join(rng.choices("uvw", k=399))
+    passage = prose(rng, 200)
+    just_enough, too_short = "".join(rng.choices("xyz", k=400)), "".join(rng.choices("uvw", k=399))
     rows = [
         *((n, f"{prose(rng, 90)}{passage}{prose(rng, n)}") for n in range(40)),
         *((100 + n, f"{n}{just_enough}{n}{too_short}{n}") for n in range(2)),
@@ -90,7 +92,8 @@ def test_result_does_not_depend_on_sharding(spark, width):
 
 def test_cutting_keeps_other_columns_and_valid_text(spark, as_if_large):
     docs = frame(spark, [(1, "one shared é"), (2, "two shared è"), (3, None)]).withColumn("kept", F.lit(7))
-    assert sorted(drop_repeated_passages(docs, min_bytes=6).collect()) == [(1, "one�", 7), (2, "two�", 7), (3, None, 7)]
+    cut = drop_repeated_passages(docs, min_bytes=6).collect()
+    assert sorted(cut) == [(1, "one\ufffd", 7), (2, "two\ufffd", 7), (3, None, 7)]
 
 
 def test_query(spark, small_dir):

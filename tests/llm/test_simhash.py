@@ -100,7 +100,8 @@ def test_components_of_a_long_path_and_a_hub(spark, as_if_large):
     path = random.Random(2).sample(range(-500, 500), 40)
     edges = [*zip(path, path[1:]), *((2000, leaf) for leaf in range(1900, 2100)), (7000, 7000)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long"), edges_in_memory=8).collect()
-    assert sorted(found) == sorted((node, min(group)) for node, group in plain_groups(edges).items() if node > min(group))
+    roots = [(node, min(group)) for node, group in plain_groups(edges).items() if node > min(group)]
+    assert sorted(found) == sorted(roots)
 
 
 def test_groups_equal_brute_force(spark, as_if_large, rows):

@@ -16,7 +16,8 @@ THREE_HOPS = Propagation(tolerance=0.2)
 def plain_rule(url):
     host, path = re.match(r"([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
     host = host.encode().lower().decode()
-    fitting = [rule for rule in queries.URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+    of_host = [rule for rule in queries.URL_RULES if f".{host}".endswith(f".{rule.host}")]
+    fitting = [rule for rule in of_host if path.startswith(rule.path)]
     longest = max(fitting, key=lambda rule: len(rule.name), default=None)
     return host, path, longest and longest.name, longest and longest.verdict
 
@@ -70,7 +71,8 @@ def test_hosts_that_link_to_blocked_ones_are_blocked_unless_trusted(spark):
         (8, "http://shop.listed.test/", "", BLOCK),
         (None, None, to_spam, ALLOW),
     ]
-    table = spark.createDataFrame(pages, f"{PAGES}, expected string").withColumns({"host": F.lit(1), "trust": F.lit("x")})
+    clashing = {"host": F.lit(1), "trust": F.lit("x")}
+    table = spark.createDataFrame(pages, f"{PAGES}, expected string").withColumns(clashing)
     rules = [Rule(BLOCK, "spam.test"), Rule(ALLOW, "good.test"), Rule(ALLOW, "farm.test", "/about/")]
     seeds = spark.createDataFrame([("Listed.test", BLOCK)], "host string, verdict string")
     found = judge_urls(table, rules, seeds, THREE_HOPS).collect()

@@ -37,7 +37,8 @@ PAGES = [
 def archive(spark, tmp_path_factory):
     pages = spark.createDataFrame(PAGES, SCHEMA).coalesce(3).withColumn("payload", F.lit(1))
     folder = str(tmp_path_factory.mktemp("warc") / "with space")
-    return warc.write_archive(pages, folder, captured_at=datetime(2024, 5, 6, tzinfo=UTC), file_bytes=5000, block_lines=3)
+    moment = datetime(2024, 5, 6, tzinfo=UTC)
+    return warc.write_archive(pages, folder, captured_at=moment, file_bytes=5000, block_lines=3)
 
 
 def fetched_ids(records):
@@ -54,7 +55,7 @@ def test_every_page_comes_back_whole(spark, archive, as_if_large):
 
 
 def test_lookups_by_url_and_domain(spark, archive):
-    urls = ["HTTP://Site3.example.org/3#top", "https://site3.example.org/", "http://absent.zz/", "http://hot.example.com"]
+    urls = ["HTTP://Site3.example.org/3#top", "https://site3.example.org/", "http://no.zz/", "http://hot.example.com"]
     assert fetched_ids(archive.fetch(spark.createDataFrame(urls, "string"), "value")) == [3, *range(100, 140)]
     domains = spark.createDataFrame(["example.com"], "string")
     assert fetched_ids(archive.fetch_domains(domains, "value")) == [*range(100, 140), 200]
@@ -83,11 +84,16 @@ def test_index_is_sorted_and_its_directories_are_sparse(archive):
     assert lines == sorted(lines) and len(lines) == len(PAGES)
     assert sum(any(line.startswith(b"com,example,hot)/ ") for line in shard) for shard in shards) > 1
     for shard, directory in zip(shards, sorted(index.glob("*.idx")), strict=True):
-        assert [entry.split()[0] for entry in directory.read_bytes().splitlines()] == [line.split()[0] for line in shard[::3]]
+        entries = directory.read_bytes().splitlines()
+        assert [entry.split()[0] for entry in entries] == [line.split()[0] for line in shard[::3]]
 
 
 def test_url_keys(spark):
-    keys = {"https://me@www.Example.com:8080/A?b#c": "com,example,www):8080/A?b", "example.org": "org,example)/", None: ")/"}
+    keys = {
+        "https://me@www.Example.com:8080/A?b#c": "com,example,www):8080/A?b",
+        "example.org": "org,example)/",
+        None: ")/",
+    }
     assert dict(spark.createDataFrame(list(keys), "string").select("value", url_key("value")).collect()) == keys
 
 

@@ -3,11 +3,12 @@
 Sequence ``i`` is ``values[offsets[i]:offsets[i + 1]]``, as in Arrow's lists.
 """
 
-from functools import lru_cache
+from functools import cache
 
 import numpy as np
 
 _BASE = 0x9E3779B97F4A7C15
+_KEPT_POWERS = 1 << 19
 
 
 def offsets_of(lengths) -> np.ndarray:
@@ -59,11 +60,15 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-@lru_cache(maxsize=4)
 def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.cumprod(np.full(count, factor, np.uint64)) for factor in (_BASE, pow(_BASE, -1, 1 << 64)))
 
 
+@cache
+def _kept_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _powers(_KEPT_POWERS)
+
+
 class RollingHash:
     """64-bit polynomial hashes of any slices of one array, each in constant time.
 
@@ -71,7 +76,7 @@ class RollingHash:
     """
 
     def __init__(self, values: np.ndarray):
-        powers, self._inverse_powers = _powers(1 << (len(values) + 1).bit_length())
+        powers, self._inverse_powers = _kept_powers() if len(values) < _KEPT_POWERS else _powers(len(values) + 1)
         self._sums = np.zeros(len(values) + 1, np.uint64)
         np.cumsum(powers[1 : len(values) + 1] * values, out=self._sums[1:])
 

@@ -116,7 +116,8 @@ def fit_field(
         loss = log_partition - (scores * truth).sum() - (field.transitions * true_transitions).sum()
         errors = marginals - truth
         by_type = [np.bincount(cell, errors.ravel(), len(features) * n_labels).reshape(-1, n_labels) for cell in cells]
-        gradient = np.vstack([transitions - true_transitions, errors[sequences.first].sum(axis=0), *(features.T @ by_type)])
+        openings = errors[sequences.first].sum(axis=0)
+        gradient = np.vstack([transitions - true_transitions, openings, *(features.T @ by_type)])
         return loss + penalty / 2 * np.square(weights).sum(), gradient.ravel() + penalty * weights
 
     n_weights = (n_labels + 1 + len(cells) * features.shape[1]) * n_labels

@@ -14,20 +14,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardmill.llm.arrays import RollingHash, mix, offsets_of, owners
 from wardmill.llm.templates import LITERAL, Templates, canonicalise
 from wardmill.llm.texts import (
+    DOCUMENT_KEY,
     Texts,
     clean_text,
     document_key,
     list_array,
     map_batches,
     packed,
-    slices_by_size,
+    small_batches,
     unpacked,
 )
 from wardmill.operators.joins import anti_join, lookup_join
@@ -37,7 +37,7 @@ from wardmill.sources.workspace import materialize, materialize_result
 # The Bloom filter has at most so many 64-bit words: 32 MB.
 MAX_FILTER_WORDS = 1 << 22
 
-_DOCUMENT = ["id_hash", "text_hash"]
+_ALIGNMENT = ("item_id", "first_word", "n_words", "reparameterised")
 _WINDOWS = "window long, start int, width int, slots array<long>"
 
 
@@ -66,12 +66,12 @@ def with_contamination(
     null or repeated ids are judged like any other, and further columns are ignored.
     """
     keyed = docs.select(F.col(doc_id).alias("id"), *(key.alias(n) for n, key in document_key(doc_id, text).items()))
-    judged = lookup_join(keyed, _contaminated(docs, benchmark, doc_id, text, matching), _DOCUMENT, "left")
+    judged = lookup_join(keyed, _contaminated(docs, benchmark, doc_id, text, matching), DOCUMENT_KEY, "left")
     return judged.select(
         F.col("id").alias(doc_id),
         F.col("n_items").isNotNull().alias("contaminated"),
         F.coalesce("n_items", F.lit(0)).alias("n_items"),
-        *(f"longest.{name}" for name in ("item_id", "first_word", "n_words", "reparameterised")),
+        *(f"longest.{name}" for name in _ALIGNMENT),
     )
 
 
@@ -80,18 +80,18 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, with all their columns, that ``with_contamination`` finds clean."""
     contaminated = _contaminated(docs, benchmark, doc_id, text, matching)
-    return unpacked(anti_join(packed(docs, **document_key(doc_id, text)), contaminated, _DOCUMENT))
+    return unpacked(anti_join(packed(docs, **document_key(doc_id, text)), contaminated, DOCUMENT_KEY))
 
 
 def _contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str, text: str, matching: Matching) -> DataFrame:
     def build() -> DataFrame:
         items = materialize(_item_windows(benchmark, matching))
         texts = use_all_cores(docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")))
-        keyed = texts.withColumns(document_key("id", "text")).select(*_DOCUMENT, clean_text("text").alias("text"))
+        keyed = texts.withColumns(document_key("id", "text")).select(*DOCUMENT_KEY, clean_text("text").alias("text"))
         matches = lookup_join(materialize(_document_windows(keyed, items)), items, ["window"])
         accepted = _alignments(matches).where(F.col("verbatim") | (F.col("consistency") >= matching.min_consistency))
-        longest = F.min(F.struct((-F.col("n_words")).alias("rank"), "item_id", "first_word", "n_words", "reparameterised"))
-        return accepted.groupBy(*_DOCUMENT).agg(
+        longest = F.min(F.struct((-F.col("n_words")).alias("rank"), *_ALIGNMENT))
+        return accepted.groupBy(*DOCUMENT_KEY).agg(
             F.count_distinct(F.struct("item_id")).alias("n_items"), longest.alias("longest")
         )
 
@@ -101,7 +101,7 @@ def _contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str, text: str,
 def _alignments(matches: DataFrame) -> DataFrame:
     """A group here has at most two rows per word of its item."""
     pairs = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots"))))
-    grouped = matches.groupBy(*_DOCUMENT, "item_id", (F.col("start") - F.col("item_start")).alias("shift")).agg(
+    grouped = matches.groupBy(*DOCUMENT_KEY, "item_id", (F.col("start") - F.col("item_start")).alias("shift")).agg(
         F.min("start").alias("first_word"),
         (F.max(F.col("start") + F.col("width")) - F.min("start")).alias("n_words"),
         F.bool_or(F.size("slots") == 0).alias("verbatim"),
@@ -143,15 +143,14 @@ def _document_windows(texts: DataFrame, items: DataFrame) -> DataFrame:
         for part, templates in _templates_of(batches):
             for width in n_by_width:
                 for document, *columns in _windows(templates, width, shared_filter.value):
-                    yield *(part[name].take(document) for name in _DOCUMENT), *columns
+                    yield *(part[name].take(document) for name in DOCUMENT_KEY), *columns
 
     return map_batches(texts, f"id_hash long, text_hash long, {_WINDOWS}", cut)
 
 
 def _templates_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Templates]]:
-    for batch in batches:
-        for rows in slices_by_size(pc.binary_length(batch["text"]).to_numpy()):
-            yield batch[rows], canonicalise(Texts.of(batch["text"][rows]))
+    for batch in small_batches(batches, "text"):
+        yield batch, canonicalise(Texts.of(batch["text"]))
 
 
 def _windows(templates: Templates, width: int, wanted: "_BloomFilter | None" = None) -> Iterator[Sequence]:

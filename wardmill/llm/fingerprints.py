@@ -49,7 +49,9 @@ class _Differences:
         return 1 - 2 * n_differing / np.maximum(n_paragraphs + n_differing, 1)
 
 
-def with_fingerprints(docs: DataFrame, text: str = "text", versions: Sequence[str] = (), width: int = WIDTH) -> DataFrame:
+def with_fingerprints(
+    docs: DataFrame, text: str = "text", versions: Sequence[str] = (), width: int = WIDTH
+) -> DataFrame:
     """Add ``fingerprint`` in Base64, and for each column of ``versions`` a struct ``<column>_change``.
 
     The struct holds that version's ``fingerprint``, the digests of the paragraphs ``removed`` from the text and
@@ -93,7 +95,7 @@ def _paragraph_digests(texts: Texts) -> Texts:
     digests, counts = [], []
     for text in texts.to_arrow().to_pylist():
         paragraphs = Counter(filter(None, map(bytes.strip, text.split(b"\n"))))
-        digests += [xxh64_intdigest(paragraph, _SEED + n) for paragraph, times in paragraphs.items() for n in range(times)]
+        digests += [xxh64_intdigest(line, _SEED + n) for line, times in paragraphs.items() for n in range(times)]
         counts.append(paragraphs.total())
     return Texts(np.array(digests, np.uint64), offsets_of(counts))
 

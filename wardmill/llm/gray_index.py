@@ -191,7 +191,8 @@ def _close_pages(pages: DataFrame, max_distance: int) -> DataFrame | None:
 def _children(leaves: DataFrame, bucket: list[str], span: int) -> DataFrame:
     """The nodes that cover ``span`` pages each, listed under their parents. The lowest ones are named by page."""
     node = F.col("page") if span == 1 else F.expr(f"place div {span}")
-    nodes = leaves.groupBy(*bucket, F.expr(f"place div {span * _PAGE_FAN_OUT}").alias("parent"), node.alias("node")).agg(
+    parent = F.expr(f"place div {span * _PAGE_FAN_OUT}")
+    nodes = leaves.groupBy(*bucket, parent.alias("parent"), node.alias("node")).agg(
         F.bit_and("in_all").alias("pattern"), F.expr("~(bit_and(in_all) ^ bit_or(in_any))").alias("mask")
     )
     return nodes.groupBy(*bucket, "parent").agg(F.collect_list(F.struct("node", "pattern", "mask")).alias("children"))

@@ -44,9 +44,8 @@ class LanguageIdentifier:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts)), unknown, unknown, no_letter
         grams, symbols = grams_of(points, self.order)
         lengths = np.maximum(np.diff(symbols.offsets), 1)
-        bits = np.array(
-            [segment_sums(model.bits(grams).take(symbols.units), symbols.offsets, float) for model in self.models.values()]
-        )
+        by_symbol = (model.bits(grams).take(symbols.units) for model in self.models.values())
+        bits = np.array([segment_sums(surprises, symbols.offsets, float) for surprises in by_symbol])
         best, least = bits.argmin(axis=0), bits.min(axis=0)
         surprise = np.maximum(least - _GRACE_BITS, 0) / lengths
         excess = surprise - np.array([self.limits[language] for language in self.models])[best]

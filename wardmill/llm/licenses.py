@@ -96,8 +96,9 @@ class LicenseScanner:
         matches = defaultdict(lambda: defaultdict(list))
         for text, end, state, length, is_maximal in self._statistics(tokens):
             for number in self._automaton.whole_sequences(state, length):
-                if self._templates[number].kind != "notice" or self._sizes[number] < self._min_match:
-                    findings[text].append(self._finding(number, _Chain(self._sizes[number], end - self._sizes[number], end, 0)))
+                size = self._sizes[number]
+                if self._templates[number].kind != "notice" or size < self._min_match:
+                    findings[text].append(self._finding(number, _Chain(size, end - size, end, size)))
             if is_maximal and length >= self._min_match:
                 for number, template_end in self._automaton.occurrences(state):
                     if self._templates[number].kind == "notice":
@@ -165,11 +166,13 @@ def with_licenses(docs: DataFrame, scanner: LicenseScanner | None = None, text:
     columns of the same names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(scanner or LicenseScanner())
-    return with_text_columns(docs, [text], f"n_words long, findings {_FINDINGS}", lambda texts: shared.value.scan(texts))
+    schema = f"n_words long, findings {_FINDINGS}"
+    return with_text_columns(docs, [text], schema, lambda texts: shared.value.scan(texts))
 
 
 def _words(texts: Texts) -> tuple[pa.Array, np.ndarray]:
     """All words, and the offsets of each text among them."""
     in_word = _IN_WORD.take(texts.units)
     words = texts.runs(in_word)
-    return Texts(_LOWER_CASE.take(texts.units[in_word]), offsets_of(words.ends - words.starts)).to_arrow(), words.offsets
+    spelled = Texts(_LOWER_CASE.take(texts.units[in_word]), offsets_of(words.ends - words.starts))
+    return spelled.to_arrow(), words.offsets

@@ -46,7 +46,7 @@ class Tagger:
             if is_valid(span.kind, strings[text][span.start : span.end]):
                 tagged[text].append(span)
         order = [*PATTERN_KINDS, *self.kinds]
-        found = (_combine([Span(*span, True) for span in pattern_spans(text)], own) for text, own in zip(strings, tagged))
+        found = map(_with_pattern_matches, strings, tagged)
         return [sorted(spans, key=lambda span: (order.index(span.kind), span.start, span.end)) for spans in found]
 
     def _tag(self, points: Texts) -> Iterator[tuple[int, Span]]:
@@ -58,7 +58,8 @@ class Tagger:
         first = np.flatnonzero((labels > 0) & ~continues)
         last = np.flatnonzero((labels > 0) & ~np.roll(continues, -1))
         texts = np.searchsorted(shaped.tokens.offsets, first, "right") - 1
-        starts, ends = shaped.tokens.starts[first] - points.offsets[texts], shaped.tokens.ends[last] - points.offsets[texts]
+        origins = points.offsets[texts]
+        starts, ends = shaped.tokens.starts[first] - origins, shaped.tokens.ends[last] - origins
         for text, kind, start, end in zip(texts.tolist(), kinds[first].tolist(), starts.tolist(), ends.tolist()):
             yield text, Span(self.kinds[kind], start, end, False)
 
@@ -80,7 +81,7 @@ def train_tagger(labelled: DataFrame, max_rows: int = 5000, penalty: float = 0.1
     labels = np.zeros(len(shaped.tokens.starts), np.int64)
     for text, kind, start, end in marked:
         start, end = np.clip(points.offsets[text] + [start, end], *points.offsets[text : text + 2])
-        inside = labels[np.searchsorted(shaped.tokens.ends, start, "right") : np.searchsorted(shaped.tokens.starts, end)]
+        inside = labels[shaped.tokens.ends.searchsorted(start, "right") : shaped.tokens.starts.searchsorted(end)]
         inside[:] = 2 * kinds.index(kind) + 2
         inside[:1] -= 1
     return Tagger(kinds, fit_field(shaped.lines, labels, 2 * len(kinds) + 1, type_features(), penalty, tolerance))
@@ -103,13 +104,15 @@ def mask_personal_data(docs: DataFrame, tagger: Tagger, text: str = "text") -> D
     """
 
     def mask(texts: Texts) -> list:
-        return [[_masked(string, spans) if spans else None for string, spans in zip(texts.strings(), tagger.find(texts))]]
+        found = zip(texts.strings(), tagger.find(texts))
+        return [[_masked(string, spans) if spans else None for string, spans in found]]
 
     masked = with_text_columns(packed(docs), [F.col("doc")[text]], "masked string", mask)
     return unpacked(masked, **{text: F.coalesce("masked", F.col("doc")[text])})
 
 
-def _combine(matches: list[Span], tagged: list[Span]) -> list[Span]:
+def _with_pattern_matches(text: str, tagged: list[Span]) -> list[Span]:
+    matches = [Span(*span, by_pattern=True) for span in pattern_spans(text)]
     by_start = sorted((match.start, match.end) for match in matches)
     starts, reach = [start for start, _ in by_start], [0, *accumulate((end for _, end in by_start), max)]
     return matches + [span for span in tagged if reach[bisect_right(starts, span.start)] < span.end]

@@ -15,7 +15,10 @@ _FORMS = {
     "email": ("w@w.w", "w.w@w.w.w", "w.99@w9.w.w", "W.W@w.w", "w_w99@w-w.w", "w+w@w.w"),
     "ip": ("199.99.9.199", "99.199.199.9", "9.99.199.99", "hhhh:hhh:hhhh:9:hhhh:hh:hhhh:hhhh", "hhhh:hhh::hhhh:hh"),
     "card": ("9999999999999999", "9999 9999 9999 9999", "9999-9999-9999-9999", "9999 999999 99999"),
-    "phone": ("+9 (999) 999-9999", "+99 99 9999 9999", "+99999999999", "(999) 999-9999", "999-999-9999", "999.999.9999"),
+    "phone": (
+        *("+9 (999) 999-9999", "+99 99 9999 9999", "+99999999999"),
+        *("(999) 999-9999", "999-999-9999", "999.999.9999"),
+    ),
     "phone after a cue": ("9999999999", "999 9999 9999", "99 99 99 99 99", "9999/9999999", "(999) 999-9999"),
     "secret": ("x" * 24, "x" * 36, "w_" + "x" * 30, "AAAA9" * 4),
     "secret after a cue": ("h" * 40, "h" * 18, "x" * 24, "w_" + "x" * 30, "xxxx9xxxxx"),
@@ -50,7 +53,10 @@ _FRAMES = (
 )
 
 # The words around the frames, with their weights. Runs of capitalised words must be seen to be harmless.
-_FILLERS = {"w": 10, "w,": 2, "w. W": 3, "W": 4, "W. W.": 1, "w |": 1, "A.": 1, "w?!": 1, "W W W W W": 1, "A A A A A": 0.5}
+_FILLERS = {
+    **{"w": 10, "w,": 2, "w. W": 3, "W": 4, "W. W.": 1, "w |": 1, "A.": 1, "w?!": 1},
+    **{"W W W W W": 1, "A A A A A": 0.5},
+}
 
 
 def starter_table(spark: SparkSession, n_rows: int = 800, seed: int = 0) -> DataFrame:

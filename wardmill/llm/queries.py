@@ -3,9 +3,6 @@
 Where an operator's output is as large as the corpus, its query returns counts and digests of that output.
 """
 
-import os
-from pathlib import Path
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +10,7 @@ from wardmill.llm import bpe, decontamination, language, licenses, pii, repeats,
 from wardmill.llm.pii_examples import starter_table
 from wardmill.llm.pii_patterns import PATTERN_KINDS
 from wardmill.llm.url_filters import ALLOW, BLOCK, Rule, judge_urls
+from wardmill.models.tokenizing import tokenizer_file
 from wardmill.operators.sizing import use_all_cores
 from wardmill.sources.tables import read_table
 from wardmill.sources.workspace import work_path
@@ -30,10 +28,7 @@ URL_RULES = (
 
 def multilingual_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     """The vocabulary ``RANK_FILE`` from a folder, by default the one that ``TOKENIZER_DIR`` names."""
-    folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
-    if not folder:
-        raise ValueError(f"Pass tokenizer_dir, or set TOKENIZER_DIR, to the folder that holds {RANK_FILE}.")
-    return bpe.Vocabulary.from_rank_file(Path(folder) / RANK_FILE)
+    return bpe.Vocabulary.from_rank_file(tokenizer_file(RANK_FILE, tokenizer_dir))
 
 
 def is_held_out() -> Column:
@@ -110,7 +105,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language by models learned from two thirds of them, and whether it is too odd to keep."""
     docs = _documents(spark, data_dir)
     predicted = language.with_language(use_all_cores(docs), language.train_identifier(docs.where(~is_held_out())))
-    return predicted.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "cross_entropy", "rejected")
+    held_out = is_held_out().alias("held_out")
+    return predicted.select("doc_id", held_out, "lang_pred", "score", "cross_entropy", "rejected")
 
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:

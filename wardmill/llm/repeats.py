@@ -31,15 +31,14 @@ from xxhash import xxh3_128_digest
 
 from wardmill.llm.arrays import RollingHash, is_new, ranges
 from wardmill.llm.suffix_array import permuted_lcp, suffix_array
-from wardmill.llm.texts import Texts, document_key, map_batches, packed, rows_of, slices_by_size, unpacked
+from wardmill.llm.texts import DOCUMENT_KEY, Texts, document_key, map_batches, packed, rows_of, small_batches, unpacked
 from wardmill.operators.joins import lookup_join
 from wardmill.operators.sizing import shuffle_partitions, use_all_cores
 from wardmill.sources.workspace import materialize, materialize_result
 
 MIN_BYTES = 400
 
-_DOCUMENT = ["id_hash", "text_hash"]
-_REGION = [*_DOCUMENT, "offset"]
+_REGION = [*DOCUMENT_KEY, "offset"]
 _SPANS = "array<struct<start: int, end: int>>"
 
 
@@ -76,12 +75,12 @@ def repeated_spans(
     data = F.coalesce(F.col("doc")[text].cast("binary"), F.lit(b""))
 
     def find() -> DataFrame:
-        texts = use_all_cores(rows.select(*_DOCUMENT, data.alias("data")))
+        texts = use_all_cores(rows.select(*DOCUMENT_KEY, data.alias("data")))
         spans = reduce(DataFrame.union, _spans_by_round(_regions(texts, min_bytes, sharding), min_bytes, sharding))
-        listed = spans.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+        listed = spans.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
         return map_batches(listed, f"id_hash long, text_hash long, removed {_SPANS}", _merge_overlaps)
 
-    joined = lookup_join(rows, materialize_result(docs.sparkSession, find), _DOCUMENT, "left")
+    joined = lookup_join(rows, materialize_result(docs.sparkSession, find), DOCUMENT_KEY, "left")
     removed = F.coalesce("removed", F.array().cast(_SPANS))
     return unpacked(joined, removed=removed, kept=_outside(data, removed))
 
@@ -121,7 +120,7 @@ def _spans_by_round(regions: DataFrame, width: int, sharding: Sharding) -> Itera
             )
         )
         copied = variants.where(F.col("n_copies") > 1).select("digest")
-        yield lookup_join(frequent, copied, ["digest"]).select(*_DOCUMENT, "start", "end")
+        yield lookup_join(frequent, copied, ["digest"]).select(*DOCUMENT_KEY, "start", "end")
 
         fits = (F.col("n_runs") <= sharding.shard_runs) | F.lit(choices == 1)
         rare = runs.where(F.col("n_runs") <= sharding.rare_runs).select(*_REGION, "start", "end", "shard")
@@ -131,10 +130,10 @@ def _spans_by_round(regions: DataFrame, width: int, sharding: Sharding) -> Itera
         search = partial(_search_shards, width=width, array_bytes=sharding.array_bytes)
         yield map_batches(shards, "id_hash long, text_hash long, start int, end int", search)
 
-        regions = pieces.where(F.col("shard").isNull()).drop("shard").distinct()
         if variants.where(~fits).count() == 0:
             return
-        regions, choices = materialize(regions), max(choices // 16, 1)
+        regions = materialize(pieces.where(F.col("shard").isNull()).drop("shard").distinct())
+        choices = max(choices // 16, 1)
 
 
 def _shared_runs(regions: DataFrame, width: int, choices: int) -> DataFrame:
@@ -143,7 +142,7 @@ def _shared_runs(regions: DataFrame, width: int, choices: int) -> DataFrame:
     def build() -> DataFrame:
         schema = "id_hash long, text_hash long, offset int, start int, end int, anchor long, digest binary"
         runs = materialize(map_batches(regions, schema, partial(_find_runs, width=width, choices=choices)))
-        neighbourhood = F.xxhash64(*_DOCUMENT).bitwiseXOR(F.expr(f"start div {32 * width}"))
+        neighbourhood = F.xxhash64(*DOCUMENT_KEY).bitwiseXOR(F.expr(f"start div {32 * width}"))
         anchors = runs.groupBy("anchor").agg(F.count("*").alias("n_runs"), F.min(neighbourhood).alias("shard"))
         return lookup_join(runs, anchors.where(F.col("n_runs") > 1), ["anchor"])
 
@@ -151,15 +150,14 @@ def _shared_runs(regions: DataFrame, width: int, choices: int) -> DataFrame:
 
 
 def _find_runs(batches: Iterator[pa.RecordBatch], width: int, choices: int) -> Iterator[tuple]:
-    for batch in batches:
-        for rows in slices_by_size(pc.binary_length(batch["data"]).to_numpy()):
-            regions = Texts.of(batch["data"][rows])
-            region, starts, ends, anchors = _anchor_runs(regions, width, choices)
-            data = regions.units.data
-            digests = [xxh3_128_digest(data[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
-            *key, offset = (batch[name][rows].to_numpy()[region] for name in _REGION)
-            shift = offset - regions.offsets[region]
-            yield *key, offset, starts + shift, ends + shift, anchors.view(np.int64), digests
+    for batch in small_batches(batches, "data"):
+        regions = Texts.of(batch["data"])
+        region, starts, ends, anchors = _anchor_runs(regions, width, choices)
+        data = regions.units.data
+        digests = [xxh3_128_digest(data[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
+        *key, offset = (batch[name].to_numpy()[region] for name in _REGION)
+        shift = offset - regions.offsets[region]
+        yield *key, offset, starts + shift, ends + shift, anchors.view(np.int64), digests
 
 
 def _anchor_runs(regions: Texts, width: int, choices: int) -> tuple[np.ndarray, ...]:
@@ -188,20 +186,18 @@ def _cut_pieces(regions: DataFrame, routed: DataFrame, width: int) -> DataFrame:
     """The bytes of the routed runs. Adjoining runs that go to the same shard become one piece."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            for rows in slices_by_size(pc.binary_length(batch["data"]).to_numpy()):
-                part = batch[rows]
-                region = pc.list_parent_indices(part["runs"]).to_numpy()
-                starts, ends, shards = part["runs"].flatten().flatten()
-                starts, ends = starts.to_numpy(), ends.to_numpy()
-                opens = is_new(region) | is_new(shards.dictionary_encode("encode").indices.to_numpy())
-                opens[1:] |= starts[1:] != ends[:-1] - width + 1
-                region, starts, ends = region[opens], starts[opens], ends[np.roll(opens, -1)]
-                *key, offset = (part[name].to_numpy()[region] for name in _REGION)
-                texts = Texts.of(part["data"])
-                shift, data = texts.offsets[region] - offset, texts.units.tobytes()
-                pieces = [data[start:end] for start, end in zip((starts + shift).tolist(), (ends + shift).tolist())]
-                yield shards.filter(opens), *key, starts, pieces
+        for batch in small_batches(batches, "data"):
+            region = pc.list_parent_indices(batch["runs"]).to_numpy()
+            starts, ends, shards = batch["runs"].flatten().flatten()
+            starts, ends = starts.to_numpy(), ends.to_numpy()
+            opens = is_new(region) | is_new(shards.dictionary_encode("encode").indices.to_numpy())
+            opens[1:] |= starts[1:] != ends[:-1] - width + 1
+            region, starts, ends = region[opens], starts[opens], ends[np.roll(opens, -1)]
+            *key, offset = (batch[name].to_numpy()[region] for name in _REGION)
+            texts = Texts.of(batch["data"])
+            shift, data = texts.offsets[region] - offset, texts.units.tobytes()
+            pieces = [data[start:end] for start, end in zip((starts + shift).tolist(), (ends + shift).tolist())]
+            yield shards.filter(opens), *key, starts, pieces
 
     runs = F.sort_array(F.collect_set(F.struct("start", "end", "shard"))).alias("runs")
     planned = lookup_join(regions, routed.groupBy(*_REGION).agg(runs), _REGION)

@@ -21,6 +21,8 @@ from wardmill.sources.workspace import ship_package
 
 SLICE_BYTES = 400_000
 
+DOCUMENT_KEY = ["id_hash", "text_hash"]
+
 
 @dataclass(frozen=True)
 class Tokens:
@@ -80,8 +82,8 @@ def clean_text(text: ColumnOrName) -> Column:
 
 
 def document_key(doc_id: ColumnOrName, text: ColumnOrName) -> dict[str, Column]:
-    """Two columns by which results find their way back to a row, even one with a null or repeated id."""
-    return {"id_hash": F.xxhash64(doc_id), "text_hash": F.xxhash64(text)}
+    """The ``DOCUMENT_KEY`` by which results find their way back to a row, even one with a null or repeated id."""
+    return dict(zip(DOCUMENT_KEY, (F.xxhash64(doc_id), F.xxhash64(text))))
 
 
 def packed(docs: DataFrame, **columns: Column) -> DataFrame:
@@ -105,6 +107,13 @@ def slices_by_size(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slic
         start = stop
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about ``SLICE_BYTES`` in the column ``text``."""
+    for batch in batches:
+        for rows in slices_by_size(pc.binary_length(batch[text]).to_numpy()):
+            yield batch[rows]
+
+
 def list_array(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.Array:
     """One Arrow list per sequence."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

@@ -132,7 +132,8 @@ def host_reputation(edges: DataFrame, seeds: DataFrame, propagation: Propagation
     steps = materialize(edges).select(F.inline(F.array(forward, backward)), "weight")
     key = ["verdict", "host"]
     totalled = lookup_join(steps, steps.groupBy(*key).agg(F.sum("weight").alias("total")), key)
-    shares = materialize(totalled.select(*key, "next", (propagation.damping * F.col("weight") / F.col("total")).alias("share")))
+    share = propagation.damping * F.col("weight") / F.col("total")
+    shares = materialize(totalled.select(*key, "next", share.alias("share")))
 
     waves = [materialize(seeds.select(*key).distinct().withColumn("mass", F.lit(1.0)))]
     for _ in range(propagation.hops):
@@ -142,7 +143,8 @@ def host_reputation(edges: DataFrame, seeds: DataFrame, propagation: Propagation
     def total(verdict: str) -> Column:
         return F.round(F.sum(F.when(F.col("verdict") == verdict, F.col("mass")).otherwise(0.0)), 9)
 
-    return reduce(DataFrame.union, waves).groupBy("host").agg(total(ALLOW).alias("trust"), total(BLOCK).alias("distrust"))
+    by_host = reduce(DataFrame.union, waves).groupBy("host")
+    return by_host.agg(total(ALLOW).alias("trust"), total(BLOCK).alias("distrust"))
 
 
 def _lower(text: Column) -> Column:

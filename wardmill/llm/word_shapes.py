@@ -95,8 +95,8 @@ def _character_flags() -> np.ndarray:
     flags = np.full(characters.CODE_POINTS, _MARK, np.uint8)
     flags[characters.letters() | characters.marks()] = _LOWER | _NOT_HEX
     flags[characters.capitals()] = _UPPER | _NOT_HEX
-    for members, value in ((b"0123456789", _DIGIT), (b"abcdef", _LOWER), (b"ABCDEF", _UPPER), (characters.WHITE_SPACE, 0)):
-        flags[list(members)] = value
+    flags[list(b"abcdef")], flags[list(b"ABCDEF")], flags[list(b"0123456789")] = _LOWER, _UPPER, _DIGIT
+    flags[list(characters.WHITE_SPACE)] = 0
     return flags
 
 
