@@ -4,9 +4,12 @@ Each stage takes a session, the documents that the stage before it kept, and the
 last return the columns that they were given. Ids may be null or repeated, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardmill import build_session
 from wardmill.llm import bpe, decontamination, language, pii, simhash
 from wardmill.llm.pii_examples import starter_table
 from wardmill.llm.queries import is_held_out, multilingual_vocabulary
@@ -73,3 +76,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return materialize_result(spark, lambda: stage(spark, output_of(earlier), sf_dir))
 
     return output_of(STAGES)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the token ids")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
