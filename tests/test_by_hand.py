@@ -88,7 +88,8 @@ def test_feature_vectors(spark):
 
 def test_agreement_on_conclusions(spark, tmp_path):
     logits = "binary_logit_negative,binary_logit_positive,tone_logit_positive,tone_logit_negative,tone_logit_neutral"
-    (tmp_path / "scores.csv").write_text(f"page_id,{logits}\n1,0,2,2,0,0.5\n2,1,1,1,1,0.5\n3,0,0,0,0,0.5\n4,0,1,1,0,0.5\n")
+    rows = "1,0,2,2,0,0.5\n2,1,1,1,1,0.5\n3,0,0,0,0,0.5\n4,0,1,1,0,0.5\n"
+    (tmp_path / "scores.csv").write_text(f"page_id,{logits}\n{rows}")
     classes = compare_on_conclusions(spark, str(tmp_path / "scores.csv"), str(tmp_path / "out"))
     assert_same_rows(
         classes.select("page_id", "path", "n_tone", "n_path", "share"),

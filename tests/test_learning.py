@@ -87,7 +87,7 @@ def test_one_huge_input_does_not_stop_the_head_early(spark, medium_dir, huge, la
 
 
 def test_a_head_that_has_not_converged_is_an_error(spark):
-    rows = spark.range(20).select(F.array(F.col("id") / 1).alias("vector"), (F.col("id") > 7).cast("int").alias("label"))
+    rows = spark.sql("SELECT array(double(id)) vector, int(id > 7) label FROM range(20)")
     with pytest.raises(ArithmeticError, match="2 steps"):
         fit_head(rows, "vector", 1, "label", 2, penalty=0.005, max_steps=2)
 
@@ -192,7 +192,8 @@ def test_modes_are_recognized_on_unseen_machines(spark, medium_dir):
 def test_spikes_and_held_out_labels_do_not_sway_the_modes(spark, medium_dir):
     tables = (read_table(spark, medium_dir, name) for name in ("vibration_readings", "milling_modes"))
     spike = F.when(F.col("reading_id") % 997 == 0, 1e4).when(F.col("reading_id") % 997 == 1, 1e6)
-    rows = sensor_plans.clean(sensor_plans.consolidate_landed(*tables)).withColumn("value_a", F.coalesce(spike, "value_a"))
+    clean = sensor_plans.clean(sensor_plans.consolidate_landed(*tables))
+    rows = clean.withColumn("value_a", F.coalesce(spike, "value_a"))
     result = sensor_plans.recognize_modes(rows).toPandas().sort_values("reading_id")
     valid = result[result.subset == "valid"]
     assert (valid.prediction == valid.mill_mode).mean() > 0.75

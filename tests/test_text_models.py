@@ -117,7 +117,8 @@ def test_the_phrase_table_recovers_stored_translations_in_every_language(spark,
 def test_phrases_are_chosen_by_cover_then_weight(spark, as_if_large):
     entries = [
         *[("xx", "ab", "old", 0.5), ("xx", "ab", "no", 0.5), ("xx", "ab", "bad", math.nan), ("xx", "ab", "", 0.9)],
-        *[("xx", "cd", "way", 0.5), ("xx", "ab cd", "never", 0.3), ("xx", "cd ab", "unlikely", 0.2), ("xx", None, "x", 1.0)],
+        *[("xx", "cd", "way", 0.5), ("xx", "ab cd", "never", 0.3), ("xx", "cd ab", "unlikely", 0.2)],
+        ("xx", None, "nothing", 1.0),
         *[("zh", "一", "one", 0.5), ("zh", "一二", "twelve", 0.9), ("zh", "二三", "more", 0.5)],
     ]
     table = spark.createDataFrame([(n, *entry) for n, entry in enumerate(entries)], SCHEMAS["translation_phrases"])
@@ -129,7 +130,8 @@ def test_phrases_are_chosen_by_cover_then_weight(spark, as_if_large):
         ("xx", "", ""),
         ("xx", None, None),
     ]
-    texts = spark.createDataFrame([(n, *case[:2]) for n, case in enumerate(cases)], "n int, language string, text string")
+    rows = [(n, *case[:2]) for n, case in enumerate(cases)]
+    texts = spark.createDataFrame(rows, "n int, language string, text string")
     assert_same_rows(PhraseTable(table).rewrite(texts), [(n, case[0], case[2]) for n, case in enumerate(cases)])
 
 
@@ -144,5 +146,6 @@ def test_the_abstract_table_takes_a_supplied_summarizer(spark, awkward_dir, tmp_
     pages, folder = read_table(spark, awkward_dir, "journal_pages"), str(tmp_path)
     row = sentiment_jobs.save_scored_abstracts(spark, pages, folder, quoting).where("row_index = 3").first()
     assert row.summary == f'"good"\n{row.abstract[:9]}' and row.summary_score == np.subtract(*evidence(row.summary))
-    assert sentiment_jobs.look_up_abstract(spark, folder, 3).collect() == [(row.abstract, row.group_sentences, row.summary)]
+    looked_up = sentiment_jobs.look_up_abstract(spark, folder, 3)
+    assert looked_up.collect() == [(row.abstract, row.group_sentences, row.summary)]
     assert sentiment_jobs.chart_abstracts(spark, folder, types=[]).collect() == []

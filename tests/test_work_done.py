@@ -74,7 +74,8 @@ def test_a_small_batch_reads_no_more_after_ten_times_the_history(spark, tmp_path
     def run(tables):
         for name, rows in tables.items():
             deliver(tmp_path, name, rows)
-        start(*(stream_table(spark, str(tmp_path), name) for name in tables), str(tmp_path / "job")).query.awaitTermination()
+        streams = (stream_table(spark, str(tmp_path), name) for name in tables)
+        start(*streams, str(tmp_path / "job")).query.awaitTermination()
 
     costs = []
     for history in (range(60), range(60, 600)):

@@ -299,15 +299,14 @@ def extract_coverage(
     valid_acts = acts_of_valid_stays(acts.select(*STAY, "cdc_act").dropna(), stays, double_counted)
     codes = materialize(valid_acts.select("cdc_act").distinct())
     is_reached = F.col("cdc_act").isin([row.cdc_act for row in codes.orderBy("cdc_act").limit(n_codes).collect()])
-    mentions = append_tables(project(acts, "eta_num", reached=is_reached), stays.select("eta_num"), billing.select("eta_num"))
+    others = (table.select("eta_num") for table in (stays, billing))
+    mentions = append_tables(project(acts, "eta_num", reached=is_reached), *others)
     members = {
         "code": codes.withColumn("reached", is_reached),
         "facility": mentions.groupBy("eta_num").agg(F.bool_or("reached").alias("reached")),
     }
-    counts = (
-        rows.agg(F.lit(name).alias("dimension"), F.count("*").alias("n_known"), F.count_if("reached").alias("n_reached"))
-        for name, rows in members.items()
-    )
+    measures = F.count("*").alias("n_known"), F.count_if("reached").alias("n_reached")
+    counts = (rows.agg(F.lit(name).alias("dimension"), *measures) for name, rows in members.items())
     return append_tables(*counts).withColumn("share", ratio("n_reached", "n_known"))
 
 
