@@ -17,6 +17,7 @@ def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         for module in MODULES
         for name, function in vars(module).items()
         if inspect.isfunction(function)
+        and function.__module__ == module.__name__
         and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
