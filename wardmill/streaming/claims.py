@@ -1,6 +1,6 @@
 """Facility counts kept current while claims arrive. No row is ever too late."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +14,16 @@ from wardmill.streaming.rollup import recount_touched
 from wardmill.streaming.runner import LiveTable, upsert_rows
 
 
-def _first_seen_now(condition: Column) -> Column:
-    """An aggregate that is 1 if rows meet ``condition`` in this micro-batch and none did in an earlier one.
+def _new_stays(stays: DataFrame, kinds: Mapping[str, Column]) -> DataFrame:
+    """For each stay of a micro-batch and each kind, 1 if it has such a row now and had none in an earlier batch.
 
     In a stream the current time is that of the batch, and stays the same when the batch is run again.
     """
     now = F.current_timestamp()
-    return ((F.min(F.when(condition, now)) == now) & (F.max(F.when(condition, now)) == now)).cast("bigint")
+    stamped = stays.withColumns({name: F.when(is_of_kind, now) for name, is_of_kind in kinds.items()})
+    ends = (end(name).alias(f"{name}_{end.__name__}") for name in kinds for end in (F.min, F.max))
+    is_new = {name: (F.col(f"{name}_min") == now) & (F.col(f"{name}_max") == now) for name in kinds}
+    return stamped.groupBy(*claims.STAY).agg(*ends).withColumns({name: is_new[name].cast("long") for name in kinds})
 
 
 def stays_per_facility(
@@ -31,8 +34,6 @@ def stays_per_facility(
 ) -> LiveTable:
     """Keep each facility's numbers of valid stays and of emergency admissions current."""
     counts = {"nb_sej": F.lit(True), "nb_urg_hosp": claims.is_emergency()}
-    by_stay = claims.valid_rows(stays, double_counted).groupBy(*claims.STAY)
-    news = by_stay.agg(*(_first_seen_now(condition).alias(name) for name, condition in counts.items()))
     # The batch is the version, so a batch that is run again cannot add its stays twice.
     schema = "eta_num string, nb_sej bigint, nb_urg_hosp bigint, batch_id bigint"
     table = KeyedTable(f"{folder}/table", schema, ["eta_num"], version="batch_id")
@@ -45,7 +46,7 @@ def stays_per_facility(
         totals = add_up(append_tables(added, table.read_matching(added.select("eta_num"))))
         return totals.withColumn("batch_id", F.lit(batch_id))
 
-    live = upsert_rows(news, table, folder, interval, changes)
+    live = upsert_rows(_new_stays(claims.valid_rows(stays, double_counted), counts), table, folder, interval, changes)
     return LiveTable(live.query, lambda: live.read().drop("batch_id"))
 
 
