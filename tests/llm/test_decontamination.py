@@ -27,7 +27,7 @@ FILLER = prose(random.Random(0), 80_000)
 LEAKS = {
     1: (f"{FILLER} {ITEMS[0][1]}", 1, False),
     2: (ITEMS[0][1].upper().replace(" ", " \n| "), 1, False),
-    3: ("see: " + QUESTION.format("Zoë", "Li", "Zoë", "1,250.5", "seven", "pounds"), 1, True),
+    3: ("see: " + QUESTION.format("Zoë", "Li Na", "Zoë", "1,250.5", "twenty-five", "pounds"), 1, True),
     4: ("so, Which planet of our solar system has the longest day? nobody knew", 2, False),
     5: (ITEMS[2][1], 3, False),
     6: ("问：太阳系中哪一颗行星的自转周期最长呢？", 5, False),
@@ -46,9 +46,9 @@ ROWS = [*((doc_id, text) for doc_id, (text, _, _) in LEAKS.items()), *CLEAN]
 
 
 def test_slots_are_typed():
-    found = templates.canonicalise(Texts.of(["Ann ran 3.5 km, I think, in two hours 7", "miles OK"]))
+    _, found = templates.readings(Texts.of(["Ann Lee ran 3.5 km, I think, in two hundred hours 7", "miles OK", ""]))
     assert "".join("-#NU"[kind] for kind in found.kinds) == "N-#U---#U#--"
-    assert found.offsets.tolist() == [0, 10, 12]
+    assert found.offsets.tolist() == [0, 10, 12, 12]
 
 
 @pytest.mark.parametrize("filter_words", [decontamination.MAX_FILTER_WORDS, 1])

@@ -1,7 +1,7 @@
 """Connected components of a graph that no machine could hold, and whose hubs no task could.
 
-Rounds alternate the two star operations of Kiveris et al., "Connected Components in MapReduce and Beyond"
-(2014). The first also merges whatever else meets in a task, which saves most rounds.
+Passes alternate the two star operations of Kiveris et al., "Connected Components in MapReduce and Beyond"
+(2014). The first also merges whatever else meets in a task, which saves most passes.
 """
 
 from collections.abc import Iterator

@@ -1,15 +1,15 @@
 """Finding benchmark items in a corpus, also where their numbers, names or units were changed.
 
-Documents and items are cut into windows of words. Each window is hashed as it stands and as a template, with
-placeholders in its slots, and the two sides are joined on these hashes. The matches between one document and one
-item at one relative position form an *alignment*. It counts if a window matches word for word, or if its slots
-are filled consistently: one value of the item has become one value of the document throughout.
+Documents and items are read word for word and as templates, with placeholders in their slots. Both readings are cut
+into windows, and the two sides are joined on the hashes of these. The matches between one document and one item, in
+one reading and at one relative position, form an *alignment*. It counts if its slots, if any, are filled
+consistently: one value of the item has become one value of the document throughout.
 
 A Bloom filter of bounded size keeps nearly all document windows out of the join. It never hides a match; a
 benchmark too large for it only lets more windows through.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardmill.llm.arrays import RollingHash, mix, offsets_of, owners
-from wardmill.llm.templates import LITERAL, Templates, canonicalise
+from wardmill.llm.arrays import RollingHash, mix, offsets_of
+from wardmill.llm.templates import LITERAL, Reading, readings
 from wardmill.llm.texts import (
     DOCUMENT_KEY,
     Texts,
@@ -38,15 +38,15 @@ from wardmill.sources.workspace import materialize, materialize_result
 MAX_FILTER_WORDS = 1 << 22
 
 _ALIGNMENT = ("item_id", "first_word", "n_words", "reparameterised")
-_WINDOWS = "window long, start int, width int, slots array<long>"
+_WINDOWS = "window long, start int, first_word int, end_word int, slots array<long>"
 
 
 @dataclass(frozen=True)
 class Matching:
     """What counts as a match.
 
-    A window has ``window_words`` words. A shorter item is one window, unless it has fewer than
-    ``min_item_words`` and so could occur by chance. ``min_consistency`` is the least share of distinct slot
+    A window has ``window_words`` words, a slot counting as one. A shorter item is one window, unless it has fewer
+    than ``min_item_words`` and so could occur by chance. ``min_consistency`` is the least share of distinct slot
     pairs that must be one to one; below 1, it allows for values that were equal in the item by coincidence.
     """
 
@@ -89,7 +89,7 @@ def _contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str, text: str,
         texts = use_all_cores(docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")))
         keyed = texts.withColumns(document_key("id", "text")).select(*DOCUMENT_KEY, clean_text("text").alias("text"))
         matches = lookup_join(materialize(_document_windows(keyed, items)), items, ["window"])
-        accepted = _alignments(matches).where(F.col("verbatim") | (F.col("consistency") >= matching.min_consistency))
+        accepted = _alignments(matches).where(F.col("consistency") >= matching.min_consistency)
         longest = F.min(F.struct((-F.col("n_words")).alias("rank"), *_ALIGNMENT))
         return accepted.groupBy(*DOCUMENT_KEY).agg(
             F.count_distinct(F.struct("item_id")).alias("n_items"), longest.alias("longest")
@@ -99,18 +99,17 @@ def _contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str, text: str,
 
 
 def _alignments(matches: DataFrame) -> DataFrame:
-    """A group here has at most two rows per word of its item."""
+    """A group here gathers at most one entry per word of its item."""
     pairs = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots"))))
-    grouped = matches.groupBy(*DOCUMENT_KEY, "item_id", (F.col("start") - F.col("item_start")).alias("shift")).agg(
-        F.min("start").alias("first_word"),
-        (F.max(F.col("start") + F.col("width")) - F.min("start")).alias("n_words"),
-        F.bool_or(F.size("slots") == 0).alias("verbatim"),
+    grouped = matches.groupBy(*DOCUMENT_KEY, "item_id", "reading", F.col("start") - F.col("item_start")).agg(
+        F.min("first_word").alias("first_word"),
+        (F.max("end_word") - F.min("first_word")).alias("n_words"),
         pairs.alias("pairs"),
     )
     n_values = F.least(*(F.size(F.array_distinct(F.col("pairs")[side])) for side in ("item_slots", "slots")))
     return grouped.withColumns(
         {
-            "consistency": F.try_divide(n_values, F.size("pairs")),
+            "consistency": F.coalesce(F.try_divide(n_values, F.size("pairs")), F.lit(1.0)),
             "reparameterised": F.col("pairs.item_slots") != F.col("pairs.slots"),
         }
     )
@@ -120,58 +119,57 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     """One row per distinct window and pattern of equal slots, so that a stock phrase cannot multiply the join."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for part, templates in _templates_of(batches):
-            widths = np.minimum(np.diff(templates.offsets), matching.window_words)
+        for batch, number, reading in _readings_of(batches):
+            widths = np.minimum(np.diff(reading.offsets), matching.window_words)
             for width in np.unique(widths[widths >= min(matching.min_item_words, matching.window_words)]).tolist():
-                for item, *columns in _windows(templates, width):
-                    own = widths[item] == width
-                    yield part["item_id"].take(item[own]), *(pa.array(column).filter(own) for column in columns)
+                item, *columns = _windows(number, reading, width)
+                columns = [batch["item_id"].take(item), np.full(len(item), number), widths[item], *columns]
+                yield [pa.array(column).filter(widths[item] == width) for column in columns]
 
     texts = benchmark.select(F.col("item_id").cast("long"), clean_text("text").alias("text"))
-    windows = map_batches(texts, f"item_id long, {_WINDOWS}", cut)
+    windows = map_batches(texts, f"item_id long, reading int, width int, {_WINDOWS}", cut)
     pattern = F.transform("slots", lambda slot: F.array_position("slots", slot))
-    first = F.min(F.struct("item_id", *(F.col(name).alias(f"item_{name}") for name in ("start", "width", "slots"))))
-    return windows.groupBy("window", pattern).agg(first.alias("first")).select("window", "first.*")
+    first = F.min(F.struct("item_id", F.col("start").alias("item_start"), F.col("slots").alias("item_slots")))
+    distinct = windows.groupBy("window", "reading", "width", pattern).agg(first.alias("first"))
+    return distinct.select("window", "reading", "width", "first.*")
 
 
 def _document_windows(texts: DataFrame, items: DataFrame) -> DataFrame:
     """The windows of the documents that may be among ``items``."""
-    n_by_width = dict(items.groupBy("item_width").count().collect())
+    n_by_width = dict(items.groupBy("width").count().collect())
     shared_filter = texts.sparkSession.sparkContext.broadcast(_BloomFilter.of(items, sum(n_by_width.values())))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for part, templates in _templates_of(batches):
+        for batch, number, reading in _readings_of(batches):
             for width in n_by_width:
-                for document, *columns in _windows(templates, width, shared_filter.value):
-                    yield *(part[name].take(document) for name in DOCUMENT_KEY), *columns
+                document, *columns = _windows(number, reading, width, shared_filter.value)
+                yield *(batch[name].take(document) for name in DOCUMENT_KEY), *columns
 
     return map_batches(texts, f"id_hash long, text_hash long, {_WINDOWS}", cut)
 
 
-def _templates_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Templates]]:
+def _readings_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, int, Reading]]:
     for batch in small_batches(batches, "text"):
-        yield batch, canonicalise(Texts.of(batch["text"]))
+        for number, reading in enumerate(readings(Texts.of(batch["text"]))):
+            yield batch, number, reading
 
 
-def _windows(templates: Templates, width: int, wanted: "_BloomFilter | None" = None) -> Iterator[Sequence]:
-    """The number of the text and the columns of ``_WINDOWS``: first as the words stand, then as templates.
+def _windows(number: int, reading: Reading, width: int, wanted: "_BloomFilter | None" = None) -> tuple:
+    """The number of each window's text, and the columns of ``_WINDOWS``.
 
-    A window in which slots are the majority says too little to be a template: it would match any table.
+    A window of over two thirds slots says too little to be a template, as it would match any table.
     """
-    owner = owners(templates.offsets)
-    slots_before = offsets_of(templates.kinds != LITERAL)
-    for as_template, words in enumerate((templates.words, templates.canonical)):
-        hashes = mix(RollingHash(words).windows(width))
-        starts = wanted.places_in(hashes) if wanted else np.arange(len(hashes))
-        starts = starts[owner[starts] == owner[starts + width - 1]]
-        if as_template:
-            n_slots = slots_before[starts + width] - slots_before[starts]
-            starts = starts[(n_slots > 0) & (2 * n_slots <= width + 1)]
-        places = starts[:, None] + np.arange(width if as_template else 0)
-        is_slot = templates.kinds[places] != LITERAL
-        slots = list_array(offsets_of(is_slot.sum(axis=1)), templates.words[places[is_slot]].view(np.int64))
-        first_words = templates.offsets[owner[starts]]
-        yield owner[starts], hashes[starts].view(np.int64), starts - first_words, np.full(len(starts), width), slots
+    hashes = mix(RollingHash(reading.canonical).windows(width) + np.uint64(number))
+    starts = wanted.places_in(hashes) if wanted else np.arange(len(hashes))
+    text = np.searchsorted(reading.offsets, starts, "right") - 1
+    places = starts[:, None] + np.arange(width)
+    is_slot = reading.kinds[places] != LITERAL
+    usable = (starts + width <= reading.offsets[text + 1]) & (3 * is_slot.sum(axis=1) <= 2 * width)
+    starts, text, places, is_slot = (column[usable] for column in (starts, text, places, is_slot))
+
+    slots = list_array(offsets_of(is_slot.sum(axis=1)), reading.values[places[is_slot]].view(np.int64))
+    words = (reading.bounds[token] - reading.bounds[reading.offsets[text]] for token in (starts, starts + width))
+    return text, hashes[starts].view(np.int64), starts - reading.offsets[text], *words, slots
 
 
 @dataclass(frozen=True)

@@ -76,7 +76,8 @@ def repeated_spans(
 
     def find() -> DataFrame:
         texts = use_all_cores(rows.select(*DOCUMENT_KEY, data.alias("data")))
-        spans = reduce(DataFrame.union, _spans_by_round(_regions(texts, min_bytes, sharding), min_bytes, sharding))
+        regions = _regions(texts, min_bytes, sharding)
+        spans = reduce(DataFrame.union, _spans_by_anchor_length(regions, min_bytes, sharding))
         listed = spans.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
         return map_batches(listed, f"id_hash long, text_hash long, removed {_SPANS}", _merge_overlaps)
 
@@ -107,7 +108,7 @@ def _regions(texts: DataFrame, width: int, sharding: Sharding) -> DataFrame:
     return regions.select(*_REGION, F.substring("data", F.col("offset") + 1, F.lit(step + width - 1)).alias("data"))
 
 
-def _spans_by_round(regions: DataFrame, width: int, sharding: Sharding) -> Iterator[DataFrame]:
+def _spans_by_anchor_length(regions: DataFrame, width: int, sharding: Sharding) -> Iterator[DataFrame]:
     """Tables of repeated byte ranges. ``choices`` is the number of substrings that compete to anchor a window."""
     tasks = shuffle_partitions(regions.sparkSession)
     choices = max(width * 3 // 4, 1)

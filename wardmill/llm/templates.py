@@ -6,7 +6,7 @@ from functools import cache
 import numpy as np
 
 from wardmill.llm import characters
-from wardmill.llm.arrays import RollingHash, find_sorted, mix
+from wardmill.llm.arrays import RollingHash, find_sorted, is_new, mix
 from wardmill.llm.texts import Texts, Tokens
 
 LITERAL, NUMBER, NAME, UNIT = range(4)
@@ -36,25 +36,27 @@ _LETTER, _DIGIT, _UNSPACED = 1, 2, 3
 
 
 @dataclass(frozen=True)
-class Templates:
-    """For each word of some texts, a hash that ignores case, and its kind."""
+class Reading:
+    """Texts as tokens. Token ``i`` has a kind, and a hash of the words ``bounds[i]`` to ``bounds[i + 1]``."""
 
-    words: np.ndarray
+    values: np.ndarray
     kinds: np.ndarray
+    bounds: np.ndarray
     offsets: np.ndarray
 
     @property
     def canonical(self) -> np.ndarray:
-        """The words with a placeholder of its type in each slot."""
-        return np.where(self.kinds == LITERAL, self.words, mix(np.arange(4, dtype=np.uint64))[self.kinds])
+        """The values with a placeholder of its type in each slot."""
+        return np.where(self.kinds == LITERAL, self.values, mix(np.arange(4, dtype=np.uint64))[self.kinds])
 
 
-def canonicalise(texts: Texts) -> Templates:
-    """Split texts into words, ignoring punctuation, and find their slots.
+def readings(texts: Texts) -> tuple[Reading, Reading]:
+    """The texts word for word, and as templates. Both ignore case and punctuation in their values.
 
     A number is a run of digits with any inner points and commas, or a number word. A unit is a unit word right
     after a number. A name is any other word that starts with a capital and ends without one. That takes in the
     first words of sentences, but it needs no list of names and reads a passage alike wherever it is pasted.
+    Words of one kind with just one character between them fill one slot, as in "New York" or "twenty-five".
     """
     points = texts.code_points()
     tokens, words = _words(points)
@@ -64,7 +66,15 @@ def canonicalise(texts: Texts) -> Templates:
     following = np.setdiff1d(numbers + 1, tokens.offsets)
     kinds[following[_among(words[following], UNIT_WORDS, "s")]] = UNIT
     kinds[numbers] = NUMBER
-    return Templates(words, kinds, tokens.offsets)
+
+    opens = np.append((kinds == LITERAL) | is_new(kinds) | (tokens.starts != np.roll(tokens.ends, 1) + 1), True)
+    opens[tokens.offsets] = True
+    bounds = np.flatnonzero(opens)
+    values = RollingHash(words).slices(bounds[:-1], bounds[1:])
+    return (
+        Reading(words, np.full_like(kinds, LITERAL), np.arange(len(words) + 1), tokens.offsets),
+        Reading(values, kinds[bounds[:-1]], bounds, np.searchsorted(bounds, tokens.offsets)),
+    )
 
 
 @cache
