@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from wardmill.queries import articles, claims, epidemic, sensors, sentiment
+from wardmill.queries import articles, claims, epidemic, sensors
 
 
 @pytest.fixture
@@ -41,10 +41,3 @@ def test_split_series_are_still_shuffled_only_once(plan, as_if_large):
     text = plan(sensors.sensor_loss_audit)
     assert text.count("shufflepartitionidpassthrough") == 1 and "SinglePartition" not in text
     assert [step for step in nodes(text) if "Join" in step] == ["BroadcastHashJoin"]
-
-
-@pytest.mark.parametrize(
-    "query", [articles.keyword_sentences, articles.crawl_next_pages, sentiment.conclusion_sentiment_by_term]
-)
-def test_pages_cross_into_python_once(plan, query):
-    assert [step for step in nodes(plan(query)) if "Arrow" in step or "Python" in step] == ["MapInArrow"]

@@ -9,7 +9,7 @@ from tests.compare import assert_same_rows
 from wardmill.operators import features, rows
 from wardmill.operators.distributions import density, histogram
 from wardmill.operators.grouping import count_by, latest_by, sum_by
-from wardmill.operators.quantiles import box_summary, iqr_outliers, quantiles
+from wardmill.operators.quantiles import approx_quantiles, box_summary, iqr_outliers, quantiles
 
 
 @pytest.fixture
@@ -59,6 +59,15 @@ def test_quantiles_of_distinct_values_agree_with_numpy(table, as_if_large):
     assert_same_rows(quantiles(values, "v", ["key"], levels), expected)
 
 
+def test_quantiles_stay_exact_when_the_sketch_is_far_off(table, monkeypatch):
+    def misleading(numbers, value, *rest):
+        return approx_quantiles(numbers.withColumn(value, numbers[value] + 100), value, *rest)
+
+    monkeypatch.setattr("wardmill.operators.quantiles.approx_quantiles", misleading)
+    values = table(key=["a"] * 5000, v=np.arange(5000) // 2)
+    assert_same_rows(quantiles(values, "v", ["key"]), [("a", 5000, 624.75, 1249.5, 1874.25)])
+
+
 def test_a_value_on_the_fence_is_an_outlier_but_inside_the_whisker(table):
     values = table(key=["edge"] * 5 + ["flat"] * 2, v=[1.0, 2.0, 3.0, 4.0, 7.0, 5.0, 5.0])
     assert_same_rows(iqr_outliers(values, "v", ["key"]), [("edge", 7.0, "high"), *[("flat", 5.0, "low")] * 2])

@@ -12,7 +12,7 @@ from tests.test_streams import deliver
 from wardmill.jobs import sensors as sensor_jobs
 from wardmill.operators.ordered import with_position
 from wardmill.plans.sensors import split_feeds
-from wardmill.queries import vibration
+from wardmill.queries import articles, sentiment, vibration
 from wardmill.sources.tables import read_table, stream_table
 from wardmill.streaming import claims, epidemic, sensors
 
@@ -44,6 +44,22 @@ def test_outliers_number_their_rows_once(spark, small_dir, settings, tmp_path):
     assert work.runs_of("Window") == for_quartiles + for_positions
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        articles.keyword_sentences,
+        articles.crawl_next_pages,
+        sentiment.conclusion_sentiment_by_term,
+        sentiment.scored_abstract_table,
+    ],
+)
+def test_pages_cross_into_python_once(spark, awkward_dir, tmp_path, query):
+    with logged_work(spark, tmp_path / "events") as work:
+        query(spark, awkward_dir).collect()
+    steps = [step for stage in work.stages for step in set(stage.operators)]
+    assert [step for step in steps if "Arrow" in step or "Python" in step] == ["MapInArrow"]
+
+
 def patients(days):
     start = date(2020, 1, 1)
     rows = [(region, 0, start + timedelta(day), 1, 1, 1, start) for day in days for region in range(20)]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardmill.functions.columns import ColumnOrName
 from wardmill.operators.running import highest, latest, total, with_preceding
-from wardmill.operators.sizing import materialize_if_large
+from wardmill.sources.workspace import materialize
 
 _WINDOW_BLOCK_ROWS = 4096
 
@@ -20,11 +20,8 @@ def with_position(
 
 
 def with_copy_id(df: DataFrame) -> DataFrame:
-    """Add a unique ``_copy`` to end an order with, so that even a mass of equal rows can be split.
-
-    The ids are stored whenever the table is large enough to be read more than once.
-    """
-    return materialize_if_large(df.withColumn("_copy", F.monotonically_increasing_id()))
+    """Store ``df`` with a unique ``_copy`` to end an order with, so that even a mass of equal rows can be split."""
+    return materialize(df.withColumn("_copy", F.monotonically_increasing_id()))
 
 
 def forward_fill(

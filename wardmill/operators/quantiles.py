@@ -1,11 +1,14 @@
 """Quantiles, outlier fences and box plots of the finite numbers in a column, per group.
 
 Spark's ``percentile`` gathers each group in one task. Here the values are first reduced to counts of
-distinct values, and ranks come from a running sum over those counts, which splits long groups. The
-input is read once; fences, whiskers and outlier counts all work from the counts.
+distinct values, and ranks come from a running sum over those counts, which splits long groups.
+Whiskers and outlier counts work from the same counts, so their input is read once.
 """
 
+import math
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +19,6 @@ from wardmill.operators.grouping import count_by
 from wardmill.operators.joins import lookup_join
 from wardmill.operators.ordered import with_position
 from wardmill.operators.running import highest, total, with_preceding
-from wardmill.operators.sizing import materialize_if_large
 from wardmill.sources.workspace import materialize
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
@@ -33,10 +35,33 @@ def value_counts(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
 
 
 def quantiles(
-    df: DataFrame, value: str, by: Sequence[str], levels: Mapping[str, float] = QUARTILES
+    df: DataFrame, value: str, by: Sequence[str], levels: Mapping[str, float] = QUARTILES, margin: float = 0.002
+) -> DataFrame:
+    """``n_values`` and the named exact quantiles. Level p lies at rank ``p * (n - 1)``, interpolated.
+
+    A first pass sketches where the levels lie, and a second shuffles only the values within ``margin`` of a
+    level; the others are just counted. Should a sketch be further off, both run again with a wider margin.
+    """
+    numbers = _finite_numbers(df, value, by).select(*by, F.col(value).cast("double"))
+    counts = _stored_counts(_near_levels(numbers, value, by, levels, margin), ["_place", value], by)
+    found = materialize(_quantiles_of_counts(counts, value, by, levels))
+    missed = reduce(or_, map(F.isnan, levels))
+    return found if margin >= 1 or found.where(missed).isEmpty() else quantiles(df, value, by, levels, 32 * margin)
+
+
+def _near_levels(
+    numbers: DataFrame, value: str, by: Sequence[str], levels: Mapping[str, float], margin: float
 ) -> DataFrame:
-    """``n_values`` and the named exact quantiles. Level p lies at rank ``p * (n - 1)``, interpolated."""
-    return _quantiles_of_counts(_stored_counts(df, value, by), value, by, levels)
+    """Add ``_place`` to sort by. A value far from all levels becomes NaN, placed after the near ones below it."""
+    lows = {f"_low_{name}": max(level - margin, 0.0) for name, level in levels.items()}
+    highs = {f"_high_{name}": min(level + margin, 1.0) for name, level in levels.items()}
+    brackets = materialize(approx_quantiles(numbers, value, by, lows | highs))
+    number, too_few_to_bracket = F.col(value), F.col("n_values") * margin < 2
+    is_near = reduce(or_, (number.between(F.col(low), F.col(high)) for low, high in zip(lows, highs)))
+    passed = F.greatest(F.lit(-math.inf), *(F.when(F.col(high) < number, F.col(high)) for high in highs))
+    kept = F.when(is_near | too_few_to_bracket, number)
+    placed = {"_place": kept.otherwise(passed), value: kept.otherwise(math.nan)}
+    return lookup_join(numbers, brackets, by).withColumns(placed)
 
 
 def approx_quantiles(
@@ -46,7 +71,7 @@ def approx_quantiles(
 
     They are merged in two steps, so that no task receives a sketch from every task of the scan.
     """
-    numbers = df.where(is_finite(value)).dropna(subset=list(by))
+    numbers = _finite_numbers(df, value, by)
     sketch = F.kll_sketch_agg_double(F.col(value).cast("double"), _SKETCH_SIZE).alias("sketch")
     lanes = numbers.withColumn("_lane", F.spark_partition_id() % _MERGE_LANES).groupBy(*by, "_lane").agg(sketch)
     return lanes.groupBy(*by).agg(F.kll_merge_agg_double("sketch").alias("sketch")).select(
@@ -56,10 +81,13 @@ def approx_quantiles(
     )
 
 
-def _stored_counts(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
-    """Like ``value_counts``, plus a row per group that has no value and counts the whole group."""
-    numbers = df.where(is_finite(value)).dropna(subset=list(by))
-    return materialize(numbers.groupingSets([[*by, value], [*by]], *by, value).agg(F.count("*").alias("n")))
+def _finite_numbers(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    return df.where(is_finite(value)).dropna(subset=list(by))
+
+
+def _stored_counts(numbers: DataFrame, order: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """``n`` rows for each group and tuple of ``order``, and a row of nulls per group that counts all of it."""
+    return materialize(numbers.groupingSets([[*by, *order], [*by]], *by, *order).agg(F.count("*").alias("n")))
 
 
 def _quantiles_of_counts(
@@ -67,10 +95,10 @@ def _quantiles_of_counts(
 ) -> DataFrame:
     # The row without a value sorts first, so the group's size reaches all its other rows without a join.
     before = {"_rank": total(F.when(F.isnotnull(value), F.col("n"))), "n_values": highest("n")}
-    ranked = with_preceding(counts, [value], by, before)
+    ranked = with_preceding(counts, counts.drop(*by, "n").columns, by, before)
 
     def value_at(rank: Column) -> Column:
-        return F.max(F.when(F.col("_rank") <= rank, F.col(value)))
+        return F.max_by(value, F.when(F.col("_rank") <= rank, F.col("_rank")))
 
     def quantile(level: float) -> Column:
         rank = level * (F.col("n_values") - 1)
@@ -111,7 +139,7 @@ def iqr_outliers(
     """
     rows = _with_side(df, with_fences(quantiles(df, value, by), factor), value, by)
     if order:
-        rows = with_position(materialize_if_large(rows), order, by).select(*df.columns, "row_index", "side")
+        rows = with_position(materialize(rows), order, by).select(*df.columns, "row_index", "side")
     return rows.where(F.isnotnull("side"))
 
 
@@ -128,7 +156,7 @@ def outlier_counts(
     for the fences returned.
     """
     if exact:
-        counts = _stored_counts(df, value, by)
+        counts = _stored_counts(_finite_numbers(df, value, by), [value], by)
         fences = with_fences(_quantiles_of_counts(counts, value, by, QUARTILES), factor)
     else:
         counts = df.where(is_finite(value)).select(*by, value, F.lit(1).alias("n"))
@@ -143,7 +171,7 @@ def box_summary(df: DataFrame, value: str, by: Sequence[str], factor: float = TU
 
     As box plots are drawn, a value exactly on a fence is inside.
     """
-    counts = _stored_counts(df, value, by)
+    counts = _stored_counts(_finite_numbers(df, value, by), [value], by)
     fences = with_fences(_quantiles_of_counts(counts, value, by, QUARTILES), factor)
     below, above = F.col(value) < F.col("lower_fence"), F.col(value) > F.col("upper_fence")
     return (

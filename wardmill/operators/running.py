@@ -68,8 +68,8 @@ def with_preceding(
     """Add each named aggregate over the rows strictly before the current one in its series.
 
     ``order`` is ascending with nulls first, and should end in a unique column: rows that are equal in
-    all of it cannot be split. A large ``df`` is read several times, so pass a scan or use
-    ``materialize_if_large``. Without ``by``, the result's partitions hold the rows in order.
+    all of it cannot be split. ``df`` is read several times, so pass a scan or ``materialize``
+    it. Without ``by``, the result's partitions hold the rows in order.
     """
     sample = sample_keys(df, [*by, *order], TARGET_RANGE_ROWS)
     cuts = _cut_points(sample, len(by))

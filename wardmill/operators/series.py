@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardmill.operators.grouping import sum_by
 from wardmill.operators.running import total, with_preceding
-from wardmill.operators.sizing import materialize_if_large
+from wardmill.sources.workspace import materialize
 
 
 def series_by_group(df: DataFrame, group: str, axis: str, value: str, points: DataFrame) -> DataFrame:
@@ -25,5 +25,5 @@ def series_by_group(df: DataFrame, group: str, axis: str, value: str, points: Da
 
 def stack_series(df: DataFrame, group: str, axis: str, value: str) -> DataFrame:
     """Add ``stack_lower`` and ``stack_upper``: each group's band at each axis point, groups in order."""
-    stacked = with_preceding(materialize_if_large(df), [group], [axis], {"stack_lower": total(value)})
+    stacked = with_preceding(materialize(df), [group], [axis], {"stack_lower": total(value)})
     return stacked.withColumn("stack_upper", F.col("stack_lower") + F.col(value))

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType, TimestampType
 
 from wardmill.functions.columns import ColumnOrName, as_column
-from wardmill.sources.workspace import materialize
 
 # Session setting: a key with fewer rows than this is never worth splitting over several tasks.
 MIN_ROWS_SETTING = "spark.wardmill.minRowsPerTask"
@@ -23,7 +22,6 @@ DEFAULT_MIN_ROWS = 100_000
 MAX_TASKS = 25_000
 SAMPLES_PER_TASK = 40
 
-_STORED_BYTES_PER_ROW = 20
 _SCAN_SPLIT_BYTES = 128 << 20
 
 
@@ -48,14 +46,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def materialize_if_large(df: DataFrame) -> DataFrame:
-    """Store an input that will be read several times, unless computing it again looks cheaper.
-
-    The guess changes only how often ``df`` is computed, never how its rows are spread.
-    """
-    return materialize(df) if estimated_bytes(df) > _min_rows(df.sparkSession) * _STORED_BYTES_PER_ROW else df
-
-
 def use_all_cores(df: DataFrame, bytes_per_task: int = 128 << 10) -> DataFrame:
     """Spread a scan of a few small files before heavy work on each row. Larger scans are not shuffled."""
     if df.isStreaming:

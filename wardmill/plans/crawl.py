@@ -16,8 +16,8 @@ from wardmill.operators.joins import lookup_join
 from wardmill.operators.page_fields import Field, extract_fields, links_of
 from wardmill.operators.rows import filter_equal, filter_facets, project
 from wardmill.operators.running import total, with_preceding
-from wardmill.operators.sizing import materialize_if_large
 from wardmill.plans.articles import FIRST_LAYOUT, SECOND_LAYOUT
+from wardmill.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -72,7 +72,7 @@ def _result_pages(pages: DataFrame, sites: Mapping[int, Site]) -> DataFrame:
         listings.select(*kept, "html"), {f"links_{layout}": site.article_links() for layout, site in sites.items()}
     )
     fetches = project(parsed, *kept, links=_by_layout({layout: F.col(f"links_{layout}") for layout in sites}))
-    newest = materialize_if_large(latest_by(fetches, ["search_id", "page_no"], "page_id"))
+    newest = materialize(latest_by(fetches, ["search_id", "page_no"], "page_id"))
 
     is_filled_follow_up = (page_no > 1) & (F.size("links") > 0)
     before = {"links_before": total(F.size("links")), "filled_before": total(is_filled_follow_up.cast("int"))}

@@ -18,7 +18,6 @@ from wardmill.operators.grouping import count_by
 from wardmill.operators.joins import lookup_join
 from wardmill.operators.ordered import forward_fill, head_tail
 from wardmill.operators.rows import append_tables, filter_equal, project
-from wardmill.operators.sizing import materialize_if_large
 from wardmill.operators.time_joins import History, asof_join, asof_within, join_on_time
 from wardmill.sources.workspace import materialize
 
@@ -112,7 +111,7 @@ def _filled_slow_rows(moments: DataFrame) -> DataFrame:
     """Carry D and the mode forward. Without a D reading, a moment's mode change and C reading stay apart."""
     apart = F.array(F.when(F.isnotnull("debut_prog_mode"), "mode"), F.when(F.isnotnull("date_c"), "c"))
     parts = F.when(F.isnotnull("date_d"), F.lit(["all"])).otherwise(apart)
-    with_parts = materialize_if_large(moments.withColumn("parts", parts))
+    with_parts = materialize(moments.withColumn("parts", parts))
     filled = forward_fill(with_parts, ["date_d", "value_d", *MODE_COLUMNS], ["moment"], ["machine_id"])
     part = F.col("part")
     return (
@@ -131,7 +130,7 @@ def consolidate_exact(feeds: Feeds) -> DataFrame:
     forward over the D and mode rows, D over all rows, and A/B readings meet the D time of their second.
     """
     ab, c, d, modes = map(with_nulls_for_missing, feeds)
-    slow_rows = materialize_if_large(_filled_slow_rows(_slow_moments(c, d, modes)))
+    slow_rows = materialize(_filled_slow_rows(_slow_moments(c, d, modes)))
     paired = join_on_time(ab.where(F.isnotnull("date_ab")), slow_rows, "date_ab", "date_d", ["machine_id"], "second")
     return paired.select(*CONSOLIDATED_COLUMNS)
 

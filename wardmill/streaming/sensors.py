@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardmill.operators.rows import append_tables, filter_facets, project
-from wardmill.operators.sizing import materialize_if_large
 from wardmill.operators.time_joins import asof_within
 from wardmill.plans.sensors import VALUES, with_nulls_for_missing
 from wardmill.sources.keyed_table import KeyedTable, by_bucket, by_period
@@ -57,7 +56,7 @@ def consolidate(
         days = materialize(_days_to_align(known, touched, batch_id))
         own_rows = history.read_matching(days.select(*_MACHINE_DAY))
         opening_rows = days.select(F.inline("opening"))
-        return _changed_readings(materialize_if_large(append_tables(own_rows, opening_rows)), batch_id)
+        return _changed_readings(materialize(append_tables(own_rows, opening_rows)), batch_id)
 
     table = KeyedTable(f"{folder}/table", _RESULT, ["reading_id"])
     return upsert_rows(_events(readings, modes), table, folder, interval, changes)
