@@ -69,7 +69,8 @@ def test_patterns_take_linear_time_on_long_runs():
     assert list(pattern_spans("7" * 300_000 + " @ " + "a" * 300_000 + " 1.1.1." + "9" * 9000)) == []
 
 
-def test_viterbi_and_marginals_equal_an_enumeration_of_all_paths():
+def test_viterbi_and_marginals_equal_an_enumeration_of_all_paths(monkeypatch):
+    monkeypatch.setattr(crf, "_SEQUENCES_AT_ONCE", 2)
     rng = np.random.default_rng(0)
     offsets = np.array([0, 3, 3, 8, 9, 13])
     sequences = crf.Sequences(rng.integers(1, 5, 13), offsets)

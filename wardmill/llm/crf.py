@@ -18,6 +18,9 @@ REACH = 3
 # The type of the places before and after a sequence.
 OUTSIDE = 0
 
+# A step holds a score for every pair of labels in each of its sequences.
+_SEQUENCES_AT_ONCE = 512
+
 
 class Sequences:
     """Token types laid out step by step: the first tokens of all sequences, then the second ones, and so on.
@@ -34,8 +37,9 @@ class Sequences:
         self.tokens = offsets[sequence] + step
         self.first = slice(0, np.count_nonzero(lengths))
         self.steps = [
-            (slice(before, before + end - start), slice(start, end))
+            (slice(before + skip, before + stop), slice(start + skip, start + stop))
             for (before, _), (start, end) in pairwise(pairwise(bounds.tolist()))
+            for skip, stop in pairwise([*range(0, end - start, _SEQUENCES_AT_ONCE), end - start])
         ]
         places = self.tokens + REACH * (sequence + 1)
         spaced = np.full(len(types) + REACH * (len(lengths) + 1), OUTSIDE, np.int64)
