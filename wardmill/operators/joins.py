@@ -101,7 +101,9 @@ def _sliced_join(
         # The input partition is the same when a task is retried, and differs even between equal rows.
         source = F.spark_partition_id()
         has_null_key = F.array_contains(F.array(*map(F.isnull, on)), True)
-        own_slice = F.pmod(source + F.hash(*df.columns).cast("bigint"), F.coalesce(f"_n_{own}", F.lit(1)))
+        # Nested and binary columns are left out: some cannot be hashed, and the rest may never need to be read.
+        plain = [name for name, kind in df.dtypes if "<" not in kind and kind not in ("binary", "variant")]
+        own_slice = F.pmod(source + F.hash(F.lit(0), *plain).cast("bigint"), F.coalesce(f"_n_{own}", F.lit(1)))
         copies = F.coalesce(f"_n_{other}", F.lit(1))
         return df.join(slices, list(on), "left").select(
             *df.columns,
