@@ -34,7 +34,7 @@ def test_each_stage_removes_or_changes_just_its_own_cases(spark, tmp_path):
     rows = [*clean, private, *(row for own in dropped.values() for row in own)]
     folder = write_corpus(tmp_path, rows)
 
-    clashing = ("rejected", "score", "simhash", "id_hash", "doc", "contaminated", "masked", "token_ids", "decoded")
+    clashing = ("rejected", "score", "simhash", "id_hash", "_own_1", "contaminated", "masked", "token_ids", "decoded")
     docs = read_table(spark, folder, "documents").withColumns({name: is_held_out() for name in clashing})
     columns = docs.dtypes
     for name, stage in corpus_pipeline.STAGES[:-1]:

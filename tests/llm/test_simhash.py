@@ -111,13 +111,13 @@ def test_groups_equal_brute_force(spark, as_if_large, rows):
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark, rows):
-    docs = frame(spark, rows).withColumns({name: F.lit(name) for name in ("simhash", "id_hash", "doc", "a.b")})
+    docs = frame(spark, rows).withColumns({name: F.lit(name) for name in ("simhash", "id_hash", "_own_0", "a.b")})
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     leaders = {(doc_id, code) for doc_id, code, least in expected_groups(rows) if doc_id == least}
     found = kept.collect()
     assert Counter((row.doc_id, plain_simhash(row.text)) for row in found) == Counter(leaders)
-    assert {row[2:] for row in found} == {("simhash", "id_hash", "doc", "a.b")}
+    assert {row[2:] for row in found} == {("simhash", "id_hash", "_own_0", "a.b")}
 
 
 def test_query(spark, small_dir):

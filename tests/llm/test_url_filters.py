@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import largest_partition_share
 from tests.llm.corpus import table_rows
 from wardmill.llm import queries
 from wardmill.llm.url_filters import ALLOW, BLOCK, Propagation, Rule, host_reputation, judge_urls, with_rules
@@ -80,6 +81,16 @@ def test_hosts_that_link_to_blocked_ones_are_blocked_unless_trusted(spark):
     assert [(row.page_id, row.verdict) for row in found] == [(row.page_id, row.expected) for row in found]
 
 
+def test_a_hot_host_is_spread_and_its_html_is_not_read_again(spark, as_if_large, settings, tmp_path):
+    settings("spark.sql.adaptive.enabled", "false")
+    url = "concat('http://h', if(id % 2 = 0, 0, id), '.test/', id) AS url"
+    spark.range(2000).selectExpr("id", url, "'' AS html", "map(1, id) AS extra").write.parquet(str(tmp_path / "pages"))
+    judged = judge_urls(spark.read.parquet(str(tmp_path / "pages")), [], propagation=Propagation(tolerance=0.9))
+    verdicts = judged.select("id", "verdict")
+    assert "html#" not in verdicts._jdf.queryExecution().executedPlan().toString()
+    assert verdicts.count() == 2000 and largest_partition_share(verdicts) < 0.35
+
+
 def test_query_follows_the_rules_without_python(spark, medium_dir):
     result = queries.url_verdicts(spark, medium_dir)
     assert not re.search("Python|Pandas|Arrow", result._jdf.queryExecution().executedPlan().toString())

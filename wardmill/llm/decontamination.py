@@ -30,7 +30,7 @@ from wardmill.llm.texts import (
     small_batches,
     unpacked,
 )
-from wardmill.operators.joins import anti_join, lookup_join
+from wardmill.operators.joins import lookup_join
 from wardmill.operators.sizing import use_all_cores
 from wardmill.sources.workspace import materialize, materialize_result
 
@@ -66,7 +66,7 @@ def with_contamination(
     null or repeated ids are judged like any other, and further columns are ignored.
     """
     keyed = docs.select(F.col(doc_id).alias("id"), *(key.alias(n) for n, key in document_key(doc_id, text).items()))
-    judged = lookup_join(keyed, _contaminated(docs, benchmark, doc_id, text, matching), DOCUMENT_KEY, "left")
+    judged = keyed.join(_contaminated(docs, benchmark, doc_id, text, matching), DOCUMENT_KEY, "left")
     return judged.select(
         F.col("id").alias(doc_id),
         F.col("n_items").isNotNull().alias("contaminated"),
@@ -80,7 +80,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, with all their columns, that ``with_contamination`` finds clean."""
     contaminated = _contaminated(docs, benchmark, doc_id, text, matching)
-    return unpacked(anti_join(packed(docs, **document_key(doc_id, text)), contaminated, DOCUMENT_KEY))
+    return unpacked(packed(docs, **document_key(doc_id, text)).join(contaminated, DOCUMENT_KEY, "left_anti"), docs)
 
 
 def _contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str, text: str, matching: Matching) -> DataFrame:

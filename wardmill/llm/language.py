@@ -111,7 +111,7 @@ def with_language(docs: DataFrame, identifier: LanguageIdentifier, text: str = "
 
 def drop_rejected(docs: DataFrame, identifier: LanguageIdentifier, text: str = "text") -> DataFrame:
     """The rows, with their columns unchanged, that ``with_language`` does not reject."""
-    return unpacked(with_language(packed(docs, text=F.col(text)), identifier).where(~F.col("rejected")))
+    return unpacked(with_language(packed(docs, text=F.col(text)), identifier).where(~F.col("rejected")), docs)
 
 
 def _count_ngrams(sample: DataFrame, order: int) -> DataFrame:

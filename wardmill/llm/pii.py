@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wardmill.llm.crf import Field, fit_field
 from wardmill.llm.pii_patterns import PATTERN_KINDS, is_valid, pattern_spans
-from wardmill.llm.texts import Texts, clean_text, packed, unpacked, with_text_columns
+from wardmill.llm.texts import Texts, clean_text, own_column, packed, unpacked, with_text_columns
 from wardmill.llm.word_shapes import shape_texts, type_features
 
 _SPANS = "array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"
@@ -107,8 +107,8 @@ def mask_personal_data(docs: DataFrame, tagger: Tagger, text: str = "text") -> D
         found = zip(texts.strings(), tagger.find(texts))
         return [[_masked(string, spans) if spans else None for string, spans in found]]
 
-    masked = with_text_columns(packed(docs), [F.col("doc")[text]], "masked string", mask)
-    return unpacked(masked, **{text: F.coalesce("masked", F.col("doc")[text])})
+    masked = with_text_columns(packed(docs), [own_column(docs, text)], "masked string", mask)
+    return unpacked(masked, docs, **{text: F.coalesce("masked", own_column(docs, text))})
 
 
 def _with_pattern_matches(text: str, tagged: list[Span]) -> list[Span]:

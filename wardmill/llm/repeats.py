@@ -31,7 +31,17 @@ from xxhash import xxh3_128_digest
 
 from wardmill.llm.arrays import RollingHash, is_new, ranges
 from wardmill.llm.suffix_array import permuted_lcp, suffix_array
-from wardmill.llm.texts import DOCUMENT_KEY, Texts, document_key, map_batches, packed, rows_of, small_batches, unpacked
+from wardmill.llm.texts import (
+    DOCUMENT_KEY,
+    Texts,
+    document_key,
+    map_batches,
+    own_column,
+    packed,
+    rows_of,
+    small_batches,
+    unpacked,
+)
 from wardmill.operators.joins import lookup_join
 from wardmill.operators.sizing import shuffle_partitions, use_all_cores
 from wardmill.sources.workspace import materialize, materialize_result
@@ -72,7 +82,7 @@ def repeated_spans(
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive.")
     rows = packed(docs, **document_key(doc_id, text))
-    data = F.coalesce(F.col("doc")[text].cast("binary"), F.lit(b""))
+    data = F.coalesce(own_column(docs, text).cast("binary"), F.lit(b""))
 
     def find() -> DataFrame:
         texts = use_all_cores(rows.select(*DOCUMENT_KEY, data.alias("data")))
@@ -83,14 +93,14 @@ def repeated_spans(
 
     joined = lookup_join(rows, materialize_result(docs.sparkSession, find), DOCUMENT_KEY, "left")
     removed = F.coalesce("removed", F.array().cast(_SPANS))
-    return unpacked(joined, removed=removed, kept=_outside(data, removed))
+    return unpacked(joined, docs, removed=removed, kept=_outside(data, removed))
 
 
 def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """The rows with ``repeated_spans`` cut out of their texts. What is left of a cut character becomes U+FFFD."""
     spanned = repeated_spans(packed(docs, doc_id=F.col(doc_id), text=F.col(text)), **options)
     kept = F.when(F.col("text").isNotNull(), F.make_valid_utf8(F.col("kept").cast("string")))
-    return unpacked(spanned, **{text: kept})
+    return unpacked(spanned, docs, **{text: kept})
 
 
 def _outside(data: Column, spans: Column) -> Column:

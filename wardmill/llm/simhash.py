@@ -70,7 +70,7 @@ def drop_near_duplicates(
 
     # Repeated rows are combined before the one shuffle of the texts, which the join then reuses.
     unique = packed(docs, **key).dropDuplicates(list(key))
-    return unpacked(unique.join(materialize_result(docs.sparkSession, leaders), list(key)))
+    return unpacked(unique.join(materialize_result(docs.sparkSession, leaders), list(key)), docs)
 
 
 def _hashed(docs: DataFrame, doc_id: str, text: str, shingle_words: int) -> DataFrame:

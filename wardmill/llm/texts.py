@@ -87,15 +87,21 @@ def document_key(doc_id: ColumnOrName, text: ColumnOrName) -> dict[str, Column]:
 
 
 def packed(docs: DataFrame, **columns: Column) -> DataFrame:
-    """Each whole row in the struct ``doc``, where its names cannot clash with ``columns`` or with later ones."""
-    return docs.select(F.struct("*").alias("doc"), *(column.alias(name) for name, column in columns.items()))
+    """``columns``, after those of ``docs`` under names that cannot clash with them or with any added later."""
+    return docs.select("*", *columns.values()).toDF(*(f"_own_{place}" for place in range(len(docs.columns))), *columns)
 
 
-def unpacked(df: DataFrame, **columns: Column) -> DataFrame:
-    """The rows of ``packed`` again, with ``columns`` added or put in the place of those of the same name."""
-    own = {name: F.col("doc")[name] for name in df.schema["doc"].dataType.names}
-    own = {name: column for name, column in own.items() if name in columns or name.lower() not in columns}
-    return df.select(*(column.alias(name) for name, column in (own | columns).items()))
+def own_column(docs: DataFrame, name: str) -> Column:
+    """What ``packed`` has made of a column of ``docs``."""
+    return F.col(f"_own_{[own.lower() for own in docs.columns].index(name.lower())}")
+
+
+def unpacked(df: DataFrame, docs: DataFrame, /, **columns: Column) -> DataFrame:
+    """The packed columns of ``docs`` under their names again, with ``columns`` added or put in their place."""
+    added, chosen = {name.lower(): column.alias(name) for name, column in columns.items()}, []
+    for place, name in enumerate(docs.columns):
+        chosen.append(added.pop(name.lower(), F.col(f"_own_{place}").alias(name)))
+    return df.select(*chosen, *added.values())
 
 
 def slices_by_size(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
