@@ -1,11 +1,10 @@
 """Byte-level byte-pair encoding and decoding with a given vocabulary. No text is read as a special token."""
 
 import base64
-from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
-from heapq import heapify, heappop, heappush
+from itertools import filterfalse
 from pathlib import Path
 
 import numpy as np
@@ -15,12 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardmill.llm.arrays import offsets_of
+from wardmill.llm.pair_merging import PairMerger
 from wardmill.llm.pretokenize import piece_starts
 from wardmill.llm.texts import Texts, list_array, slices_by_size, with_text_columns
 from wardmill.sources.workspace import ship_package
 
-_CACHED_PIECES = 250_000
-_CACHED_PIECE_BYTES = 64
+_CACHE_BYTES = 48 << 20
+_BYTES_PER_ENTRY = 120
 
 
 @dataclass(frozen=True)
@@ -48,21 +48,18 @@ class Codec:
         self._vocabulary = vocabulary
         self._tokens = pa.array(vocabulary.tokens, pa.large_binary())
         self._lengths = pc.binary_length(self._tokens).fill_null(0).to_numpy()
-        self._merge_cached = lru_cache(_CACHED_PIECES)(self._merge)
+        self._merged: dict[bytes, bytes] = {}
+        self._cached_bytes = 0
 
     @cached_property
-    def _ranks(self) -> dict[bytes, int]:
-        return {token: rank for rank, token in enumerate(self._vocabulary.tokens) if token}
+    def _merger(self) -> PairMerger:
+        return PairMerger(self._vocabulary.tokens)
 
     def encode(self, texts: Texts) -> tuple[pa.Array, pa.Array]:
         """Each text's token ids, and the byte offset in the text at which each token starts."""
         starts = piece_starts(texts)
         pieces = Texts(texts.units, np.append(starts, len(texts.units))).to_arrow().dictionary_encode()
-        merged = [
-            self._merge_cached(piece) if len(piece) <= _CACHED_PIECE_BYTES else self._merge(piece)
-            for piece in pieces.dictionary.to_pylist()
-        ]
-        by_piece = Texts.of(pa.array(merged, pa.large_binary()).take(pieces.indices))
+        by_piece = Texts.of(self._packed_ids(pieces.dictionary.to_numpy(zero_copy_only=False)).take(pieces.indices))
         ids = by_piece.units.view(np.int32)
         bounds = by_piece.offsets[np.searchsorted(starts, texts.offsets)] // ids.itemsize
         token_starts = offsets_of(self._lengths[ids])[:-1] - texts.offsets[:-1].repeat(np.diff(bounds))
@@ -77,26 +74,13 @@ class Codec:
         token_lists = pa.LargeListArray.from_arrays(bounds, tokens, mask=id_lists.is_null())
         return pc.binary_join(token_lists, pa.scalar(b"", pa.large_binary())).cast(pa.binary())
 
-    def _merge(self, piece: bytes) -> bytes:
-        """The packed ids of one piece: join the pair of lowest rank, leftmost first, until none is a token."""
-        rank_of, size = self._ranks.get, len(piece)
-        if (whole := rank_of(piece)) is not None:
-            return array("i", [whole]).tobytes()
-        # Parts are a linked list by their starts, and a heap holds the pairs, so long pieces stay cheap.
-        end_of, start_before = [*range(1, size + 1), -1], list(range(-1, size))
-        pairs = [(rank, at, at + 2) for at in range(size - 1) if (rank := rank_of(piece[at : at + 2])) is not None]
-        heapify(pairs)
-        while pairs:
-            _, start, end = heappop(pairs)
-            middle = end_of[start]
-            if end_of[middle] != end:
-                continue
-            end_of[start], end_of[middle], start_before[end] = end, -1, start
-            if start and (rank := rank_of(piece[start_before[start] : end])) is not None:
-                heappush(pairs, (rank, start_before[start], end))
-            if end < size and (rank := rank_of(piece[start : end_of[end]])) is not None:
-                heappush(pairs, (rank, start, end_of[end]))
-        return array("i", [rank_of(piece[start:end]) for start, end in enumerate(end_of) if end > 0]).tobytes()
+    def _packed_ids(self, pieces: Sequence[bytes]) -> pa.Array:
+        if self._cached_bytes > _CACHE_BYTES:
+            self._merged, self._cached_bytes = {}, 0
+        missing = list(filterfalse(self._merged.__contains__, pieces))
+        self._merged |= self._merger.merge(missing)
+        self._cached_bytes += _BYTES_PER_ENTRY * len(missing) + 5 * sum(map(len, missing))
+        return pa.array(list(map(self._merged.__getitem__, pieces)), pa.large_binary())
 
 
 @lru_cache(maxsize=1)
