@@ -20,15 +20,18 @@ from wardmill.sources.workspace import materialize
 _SLICES_PER_TASK = 4
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", spread_by: Sequence[str] = ()
+) -> DataFrame:
     """Inner or left join to a table that has only a few rows per key, such as statistics of the facts.
 
     A lookup that is not known to be small is stored and measured first. That spares the facts a
-    shuffle whenever it then turns out to fit a broadcast.
+    shuffle whenever it then turns out to fit a broadcast. Otherwise the rows of a hot key are spread by a hash
+    of all their plain columns, or only of ``spread_by``, which leaves Spark free to prune the others.
     """
     if not fits_broadcast(lookup):
         lookup = materialize(lookup)
-    return _join_to_few(facts, lookup, on, how)
+    return _join_to_few(facts, lookup, on, how, spread_by)
 
 
 def lookup_dimension(
@@ -67,10 +70,12 @@ def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str
     return _sliced_join(left, right, on, how, _hot_keys(left, on), _hot_keys(right, on))
 
 
-def _join_to_few(many: DataFrame, few: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def _join_to_few(
+    many: DataFrame, few: DataFrame, on: Sequence[str], how: str, spread_by: Sequence[str] = ()
+) -> DataFrame:
     if fits_broadcast(few):
         return many.join(F.broadcast(few), list(on), how)
-    return _sliced_join(many, few, on, how, _hot_keys(many, on), {})
+    return _sliced_join(many, few, on, how, _hot_keys(many, on), {}, spread_by)
 
 
 def _hot_keys(df: DataFrame, on: Sequence[str]) -> dict[tuple, int]:
@@ -87,6 +92,7 @@ def _sliced_join(
     how: str,
     hot_left: dict[tuple, int],
     hot_right: dict[tuple, int],
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Deal the rows of each hot key into slices, and copy the other side's rows to every slice."""
     if not hot_left and not hot_right:
@@ -97,13 +103,13 @@ def _sliced_join(
     # A hot key fills a task, so each side has at most sizing.MAX_TASKS of them.
     slices = F.broadcast(left.sparkSession.range(1).select(F.inline(literal_rows(entries, schema))))
 
-    def deal(df: DataFrame, own: str, other: str) -> DataFrame:
+    def deal(df: DataFrame, own: str, other: str, hashed: Sequence[str] = ()) -> DataFrame:
         # The input partition is the same when a task is retried, and differs even between equal rows.
         source = F.spark_partition_id()
         has_null_key = F.array_contains(F.array(*map(F.isnull, on)), True)
-        # Nested and binary columns are left out: some cannot be hashed, and the rest may never need to be read.
         plain = [name for name, kind in df.dtypes if "<" not in kind and kind not in ("binary", "variant")]
-        own_slice = F.pmod(source + F.hash(F.lit(0), *plain).cast("bigint"), F.coalesce(f"_n_{own}", F.lit(1)))
+        row_hash = F.hash(F.lit(0), *(hashed or plain)).cast("bigint")
+        own_slice = F.pmod(source + row_hash, F.coalesce(f"_n_{own}", F.lit(1)))
         copies = F.coalesce(f"_n_{other}", F.lit(1))
         return df.join(slices, list(on), "left").select(
             *df.columns,
@@ -113,7 +119,7 @@ def _sliced_join(
         )
 
     keys = [*on, "_slice_left", "_slice_right"]
-    joined = deal(left, "left", "right").join(deal(right, "right", "left"), keys, how)
+    joined = deal(left, "left", "right", spread_by).join(deal(right, "right", "left"), keys, how)
     if how in ("left", "right", "full"):
         # A copied row has partners in some slice, so a copy that met none is not an unmatched row.
         matched = F.col("_copied_left").isNotNull() & F.col("_copied_right").isNotNull()
