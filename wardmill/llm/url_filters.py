@@ -96,7 +96,7 @@ def judge_urls(
         hosts = hosts if seeds is None else hosts.union(seeds.select(_lower(F.col("host")), "verdict"))
         return host_reputation(host_edges(hosted, hosts, propagation.domain_weight), hosts.dropna(), propagation)
 
-    scored = lookup_join(ruled.drop("html"), materialize_result(pages.sparkSession, reputations), ["host"], "left")
+    scored = lookup_join(ruled, materialize_result(pages.sparkSession, reputations), ["host"], "left", ["path"])
     trust, distrust = (F.coalesce(name, F.lit(0.0)) for name in ("trust", "distrust"))
     by_host = F.when((distrust >= propagation.min_distrust) & (distrust > trust), BLOCK).otherwise(ALLOW)
     parts = {name: F.col(name) for name in ("host", "path", "rule")}
