@@ -106,8 +106,12 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
 def _outside(data: Column, spans: Column) -> Column:
     gap_starts = F.concat(F.array(F.lit(0)), spans["end"])
     gap_ends = F.concat(spans["start"], F.array(F.length(data)))
-    gaps = F.zip_with(gap_starts, gap_ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string"))
-    return F.concat_ws("", gaps).cast("binary")
+
+    def gaps(whole: Column) -> Column:
+        return F.zip_with(gap_starts, gap_ends, lambda start, end: whole.substr(start + 1, end - start).cast("string"))
+
+    # As a lambda variable the bytes are copied out of the row once, and not once for each gap.
+    return F.concat_ws("", F.transform(F.array(data), gaps)[0]).cast("binary")
 
 
 def _regions(texts: DataFrame, width: int, sharding: Sharding) -> DataFrame:
