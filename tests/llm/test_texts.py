@@ -13,7 +13,7 @@ from wardmill.llm.language import LanguageIdentifier
 from wardmill.llm.licenses import LicenseScanner
 from wardmill.llm.pii_examples import starter_table
 from wardmill.llm.templates import readings
-from wardmill.llm.texts import Texts, slices_by_size, with_text_columns
+from wardmill.llm.texts import BATCH_SETTING, Texts, prepare_workers, slices_by_size, with_text_columns
 
 PARTS = [*" \n.,'@s1é中😀\x00", "cc", "by", "Dr", "Ann", "km", "a@b.c"]
 
@@ -51,6 +51,15 @@ def test_slices_are_bounded_unless_one_item_is_larger():
     assert [(rows.start, rows.stop) for rows in cut] == [(0, 3), (3, 4), (4, 5), (5, 6)]
 
 
+def test_a_batch_size_that_the_session_chose_is_kept(spark):
+    spark.conf.set(BATCH_SETTING, "32m")
+    prepare_workers(spark)
+    assert spark.conf.get(BATCH_SETTING) == "32m"
+    spark.conf.unset(BATCH_SETTING)
+    prepare_workers(spark)
+    assert int(spark.conf.get(BATCH_SETTING)) < 32 << 20
+
+
 def test_malformed_and_null_texts_are_readable(spark):
     # The first text is deliberately corrupted.
     docs = spark.range(1).select(F.unhex(F.lit("61ff62")).cast("string").alias("bad"), F.lit(None).alias("missing"))

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from wardmill.llm.arrays import offsets_of
 from wardmill.llm.pair_merging import PairMerger
 from wardmill.llm.pretokenize import piece_starts
-from wardmill.llm.texts import Texts, list_array, slices_by_size, with_text_columns
-from wardmill.sources.workspace import ship_package
+from wardmill.llm.texts import Texts, list_array, prepare_workers, slices_by_size, with_text_columns
+
+_TOKENS = "token_ids array<int>, token_offsets array<int>"
 
 _CACHE_BYTES = 48 << 20
 _BYTES_PER_ENTRY = 120
@@ -107,8 +108,18 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataF
     is encoded on its own, whole and without a shuffle; columns of the same names are replaced.
     """
     worker = _WorkerCodec(vocabulary)
-    schema = "token_ids array<int>, token_offsets array<int>"
-    return with_text_columns(docs, [text], schema, lambda texts: worker.codec.encode(texts))
+    return with_text_columns(docs, [text], _TOKENS, lambda texts: worker.codec.encode(texts))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """``encode`` and then ``decode`` with one Python worker per task, where calling both needs two."""
+    worker = _WorkerCodec(vocabulary)
+
+    def there_and_back(texts: Texts) -> tuple:
+        ids, offsets = worker.codec.encode(texts)
+        return ids, offsets, worker.codec.decode(ids)
+
+    return with_text_columns(docs, [text], f"{_TOKENS}, decoded binary", there_and_back)
 
 
 def decode(docs: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids") -> DataFrame:
@@ -116,7 +127,7 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids"
 
     It is binary since a part of a text's tokens may end inside a character.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     worker = _WorkerCodec(vocabulary)
 
     @F.arrow_udf("binary")

@@ -1,7 +1,7 @@
 """How texts reach NumPy code on the executors.
 
-Spark's Arrow batches are cut into slices of about ``SLICE_BYTES``. A text is never cut, so a task's memory
-is bounded by a small multiple of that size or of its longest text.
+Spark's Arrow batches are kept small, and are cut into slices of about ``SLICE_BYTES``. A text is never cut, so a
+task's memory is bounded by a multiple of that size or of its longest text.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,6 +21,9 @@ from wardmill.sources.workspace import ship_package
 
 SLICE_BYTES = 400_000
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8_000_000
+
 DOCUMENT_KEY = ["id_hash", "text_hash"]
 
 
@@ -125,6 +128,16 @@ def list_array(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the package and, unless the session has chosen a size, lower that of Arrow batches.
+
+    Spark's default is 64 MB, and the JVM and Python each hold several copies of a batch outside the heap.
+    """
+    ship_package(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, _BATCH_BYTES)
+
+
 def with_text_columns(
     docs: DataFrame, texts: Sequence[ColumnOrName], schema: str, compute: Callable[..., Sequence]
 ) -> DataFrame:
@@ -133,7 +146,7 @@ def with_text_columns(
     ``compute`` gets one ``Texts`` for each of ``texts`` and returns one array or list per column. Only the
     texts travel to Python; the other columns stay in the JVM.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     result_type = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(result_type))
 
@@ -152,7 +165,7 @@ def with_text_columns(
 
 def map_batches(df: DataFrame, schema: str, compute: Callable[[Iterator[pa.RecordBatch]], Iterator]) -> DataFrame:
     """``mapInArrow`` for a function that yields one array or list per column of ``schema``."""
-    ship_package(df.sparkSession)
+    prepare_workers(df.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
