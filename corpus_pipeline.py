@@ -43,7 +43,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Each document's token ids, and whether they decode to its text again. A null text has no tokens."""
     vocabulary = multilingual_vocabulary()
     round_trip = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return bpe.decode(bpe.encode(use_all_cores(docs), vocabulary), vocabulary).select(
+    return bpe.round_trip(use_all_cores(docs), vocabulary).select(
         "doc_id",
         "lang",
         "source",
