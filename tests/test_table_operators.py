@@ -59,7 +59,7 @@ def test_quantiles_of_distinct_values_agree_with_numpy(table, as_if_large):
     assert_same_rows(quantiles(values, "v", ["key"], levels), expected)
 
 
-def test_quantiles_stay_exact_when_the_sketch_is_far_off(table, monkeypatch):
+def test_quantiles_stay_exact_when_the_sketch_is_far_off(table, as_if_large, monkeypatch):
     def misleading(numbers, value, *rest):
         return approx_quantiles(numbers.withColumn(value, numbers[value] + 100), value, *rest)
 

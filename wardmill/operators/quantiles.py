@@ -19,6 +19,7 @@ from wardmill.operators.grouping import count_by
 from wardmill.operators.joins import lookup_join
 from wardmill.operators.ordered import with_position
 from wardmill.operators.running import highest, total, with_preceding
+from wardmill.operators.sizing import min_task_rows
 from wardmill.sources.workspace import materialize
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
@@ -27,6 +28,7 @@ TUKEY_FACTOR = 1.5
 # Sketches of this size keep ranks within 0.04% of the group size, 99 times in 100.
 _SKETCH_SIZE = 8192
 _MERGE_LANES = 512
+_TASKS_WORTH_SKETCHING = 100
 
 
 def value_counts(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
@@ -39,14 +41,19 @@ def quantiles(
 ) -> DataFrame:
     """``n_values`` and the named exact quantiles. Level p lies at rank ``p * (n - 1)``, interpolated.
 
-    A first pass sketches where the levels lie, and a second shuffles only the values within ``margin`` of a
-    level; the others are just counted. Should a sketch be further off, both run again with a wider margin.
+    On a large table a first pass sketches where the levels lie, and a second shuffles only the values within
+    ``margin`` of a level; the others are just counted. Should a sketch be further off, both run again with a
+    wider margin. A few tasks' worth of rows are quicker to shuffle whole.
     """
     numbers = _finite_numbers(df, value, by).select(*by, F.col(value).cast("double"))
-    counts = _stored_counts(_near_levels(numbers, value, by, levels, margin), ["_place", value], by)
-    found = materialize(_quantiles_of_counts(counts, value, by, levels))
-    missed = reduce(or_, map(F.isnan, levels))
-    return found if margin >= 1 or found.where(missed).isEmpty() else quantiles(df, value, by, levels, 32 * margin)
+    is_large = numbers.count() > _TASKS_WORTH_SKETCHING * min_task_rows(df.sparkSession)
+    while is_large and margin < 1:
+        counts = _stored_counts(_near_levels(numbers, value, by, levels, margin), ["_place", value], by)
+        found = materialize(_quantiles_of_counts(counts, value, by, levels))
+        if found.where(reduce(or_, map(F.isnan, levels))).isEmpty():
+            return found
+        margin *= 32
+    return _quantiles_of_counts(_stored_counts(numbers, [value], by), value, by, levels)
 
 
 def _near_levels(

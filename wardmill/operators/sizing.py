@@ -37,7 +37,8 @@ def fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= int(number) * 1024 ** ["", *"kmgtp"].index(unit)
 
 
-def _min_rows(spark: SparkSession) -> int:
+def min_task_rows(spark: SparkSession) -> int:
+    """The session's ``MIN_ROWS_SETTING``."""
     return int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
 
 
@@ -80,7 +81,7 @@ def sample_keys(df: DataFrame, keys: Sequence[ColumnOrName], max_task_rows: floa
     spark = df.sparkSession
     projected = df.select(*key_fields(keys))
     n_rows = df.count()
-    task_rows = max(_min_rows(spark), min(n_rows / shuffle_partitions(spark), max_task_rows), n_rows / MAX_TASKS)
+    task_rows = max(min_task_rows(spark), min(n_rows / shuffle_partitions(spark), max_task_rows), n_rows / MAX_TASKS)
     if n_rows <= task_rows:
         return KeySample([], projected.schema, SAMPLES_PER_TASK)
     rate = min(1.0, SAMPLES_PER_TASK / task_rows)
