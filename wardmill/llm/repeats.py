@@ -91,7 +91,7 @@ def repeated_spans(
         listed = spans.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
         return map_batches(listed, f"id_hash long, text_hash long, removed {_SPANS}", _merge_overlaps)
 
-    joined = lookup_join(rows, materialize_result(docs.sparkSession, find), DOCUMENT_KEY, "left")
+    joined = rows.join(materialize_result(docs.sparkSession, find), DOCUMENT_KEY, "left")
     removed = F.coalesce("removed", F.array().cast(_SPANS))
     return unpacked(joined, docs, removed=removed, kept=_outside(data, removed))
 
@@ -215,7 +215,8 @@ def _cut_pieces(regions: DataFrame, routed: DataFrame, width: int) -> DataFrame:
             yield shards.filter(opens), *key, starts, pieces
 
     runs = F.sort_array(F.collect_set(F.struct("start", "end", "shard"))).alias("runs")
-    planned = lookup_join(regions, routed.groupBy(*_REGION).agg(runs), _REGION)
+    # Only a repeated row can make a key hot, which is not worth a scan to sample. Adaptive execution splits it.
+    planned = regions.join(materialize(routed.groupBy(*_REGION).agg(runs)), _REGION)
     return map_batches(planned, "shard long, id_hash long, text_hash long, offset int, data binary", cut)
 
 
