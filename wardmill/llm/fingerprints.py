@@ -30,6 +30,9 @@ _CELL = np.dtype([("count", "<i4"), ("digests", "<u8"), ("checks", "<u4")])
 _ROWS = 3
 _SEED = 42
 
+# Tables are much smaller than their texts, and peeling takes as many array steps for few as for many.
+_SLICE_BYTES = 8_000_000
+
 
 @dataclass(frozen=True)
 class _Differences:
@@ -65,7 +68,7 @@ def with_fingerprints(
         return [_serialise(_sketch(own, width)), *(_change(own, _paragraph_digests(other), width) for other in others)]
 
     schema = ", ".join(["fingerprint string", *(f"`{version}_change` {CHANGE}" for version in versions)])
-    return with_text_columns(docs, [text, *versions], schema, compare)
+    return with_text_columns(docs, [text, *versions], schema, compare, _SLICE_BYTES)
 
 
 def compare_fingerprints(pairs: DataFrame, old: str, new: str, width: int = WIDTH) -> DataFrame:

@@ -139,7 +139,11 @@ def prepare_workers(spark: SparkSession) -> None:
 
 
 def with_text_columns(
-    docs: DataFrame, texts: Sequence[ColumnOrName], schema: str, compute: Callable[..., Sequence]
+    docs: DataFrame,
+    texts: Sequence[ColumnOrName],
+    schema: str,
+    compute: Callable[..., Sequence],
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add the columns of ``schema``, replacing any of the same names.
 
@@ -154,7 +158,7 @@ def with_text_columns(
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             columns = batch.flatten()
-            for rows in slices_by_size(sum(pc.binary_length(column).to_numpy() for column in columns)):
+            for rows in slices_by_size(sum(pc.binary_length(column).to_numpy() for column in columns), slice_bytes):
                 results = compute(*(Texts.of(column[rows]) for column in columns))
                 arrays = [pa.array(values, field.type) for values, field in zip(results, fields, strict=True)]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
