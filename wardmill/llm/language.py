@@ -78,7 +78,8 @@ def train_identifier(
     ``false_rejections`` of its texts pass. With few rows that quantile is unreliable, so the limit is never less
     than halfway from the language's median cross-entropy to that of guessing.
     """
-    rows = labelled.select(F.col(lang).cast("string").alias("lang"), clean_text(text).alias("text")).dropna()
+    named = labelled.where(F.isnotnull(lang))
+    rows = named.select(F.col(lang).cast("string").alias("lang"), clean_text(text).alias("text"))
     with work_scope(labelled.sparkSession):
         sizes = materialize(rows.groupBy("lang").agg(F.count("*").alias("n_rows")))
         while True:
