@@ -105,7 +105,7 @@ def _quantiles_of_counts(
     ranked = with_preceding(counts, counts.drop(*by, "n").columns, by, before)
 
     def value_at(rank: Column) -> Column:
-        return F.max_by(value, F.when(F.col("_rank") <= rank, F.col("_rank")))
+        return F.max(F.when((rank - F.col("_rank")).between(0, F.col("n") - 1), F.col(value)))
 
     def quantile(level: float) -> Column:
         rank = level * (F.col("n_values") - 1)
