@@ -1,4 +1,7 @@
-"""No operator's array code depends on which texts share a batch, even if all of them are empty."""
+"""No operator's array code depends on which texts share a batch, or on where a long text is cut."""
+
+import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -7,15 +10,23 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tests.llm.corpus import prose
 from wardmill.llm import bpe, pii, queries, simhash
 from wardmill.llm.kneser_ney import CharacterModel, grams_of
 from wardmill.llm.language import LanguageIdentifier
 from wardmill.llm.licenses import LicenseScanner
 from wardmill.llm.pii_examples import starter_table
 from wardmill.llm.templates import readings
-from wardmill.llm.texts import BATCH_SETTING, Texts, prepare_workers, slices_by_size, with_text_columns
+from wardmill.llm.texts import BATCH_SETTING, Texts, list_array, prepare_workers, slices_by_size, with_text_columns
 
 PARTS = [*" \n.,'@s1é中😀\x00", "cc", "by", "Dr", "Ann", "km", "a@b.c"]
+PHRASES = ["\u3000", "\xa0", "\t", "'re", "cc by", " all rights reserved", "Dr. Ann Lee", " two hundred km", " a b c d"]
+SLICE_BYTES = "wardmill.llm.texts.SLICE_BYTES"
+
+
+def rows(compute, strings):
+    columns = compute(Texts.of(strings))
+    return list(zip(*(column.to_pylist() if isinstance(column, pa.Array) else column for column in columns)))
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +40,7 @@ def batch_functions(spark):
         lambda texts: [tagger.find(texts)],
         LanguageIdentifier(3, {"en": model}, {"en": 4.0}).predict,
         LicenseScanner().scan,
-        lambda texts: [list(map(list, np.split(one.canonical, one.offsets[1:-1]))) for one in readings(texts)],
+        lambda texts: [list_array(one.offsets, one.canonical) for one in readings(texts)],
     ]
 
 
@@ -38,14 +49,45 @@ def batch_functions(spark):
 @example(strings=["", ""])
 @example(strings=["1", ".1", "km", "cc ", "by", "Dr", "Ann", "'", "s", " ", "s"])
 def test_a_batch_gives_what_its_texts_give_alone(batch_functions, strings):
-    def rows(compute, some):
-        columns = compute(Texts.of(some))
-        return list(zip(*(column.to_pylist() if isinstance(column, pa.Array) else column for column in columns)))
-
     for compute in batch_functions:
         assert rows(compute, strings) == [row for string in strings for row in rows(compute, [string])]
 
 
+@settings(deadline=None, database=None, max_examples=150)
+@given(string=st.lists(st.sampled_from(PARTS + PHRASES), max_size=14).map("".join), size=st.integers(1, 9))
+@example(string="a  \n b\u3000 c\xa0\n\nDr. Ann Lee,  Bo 5 km cc \n by ", size=1)
+def test_a_text_in_parts_gives_what_it_gives_whole(batch_functions, string, size):
+    for compute in batch_functions:
+        (whole,) = rows(compute, [string])
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(SLICE_BYTES, size)
+            (in_parts,) = rows(compute, [string])
+        assert list(in_parts) == [pytest.approx(value) if isinstance(value, float) else value for value in whole]
+
+
+def test_parts_are_cut_only_where_allowed(monkeypatch):
+    def parts(strings, **places):
+        return [part.strings() for part in Texts.of(strings).parts(**places)]
+
+    monkeypatch.setattr(SLICE_BYTES, 3)
+    assert parts(["a b cdefghi\nk"]) == [["a b"], [" cdefghi"], ["\nk"]]
+    assert parts(["a b cdefghi\nk"], never_after=b"i") == [["a b"], [" cdefghi\nk"]]
+    assert parts(["a b c", "d e f"]) == [["a b c", "d e f"]] and parts([""]) == [[""]]
+
+
+def test_a_long_text_takes_a_few_bytes_of_arrays_per_byte(batch_functions, monkeypatch):
+    monkeypatch.setattr(SLICE_BYTES, 10_000)
+    rng = random.Random(0)
+    long = Texts.of(["\n".join(prose(rng, 12) for _ in range(4000))])
+    for compute, bytes_per_byte in zip(batch_functions, [2, 8, 4, 3, 3, 16], strict=True):
+        compute(long)
+        tracemalloc.start()
+        compute(long)
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        assert peak / len(long.units) < bytes_per_byte
+
+
 def test_slices_are_bounded_unless_one_item_is_larger():
     cut = slices_by_size(np.array([4, 6, 0, 1, 30, 10]), limit=10)
     assert [(rows.start, rows.stop) for rows in cut] == [(0, 3), (3, 4), (4, 5), (5, 6)]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wardmill.llm.arrays import offsets_of
 from wardmill.llm.pair_merging import PairMerger
-from wardmill.llm.pretokenize import piece_starts
+from wardmill.llm.pretokenize import parts_between_pieces, piece_starts
 from wardmill.llm.texts import Texts, list_array, prepare_workers, slices_by_size, with_text_columns
 
 _TOKENS = "token_ids array<int>, token_offsets array<int>"
@@ -48,7 +48,7 @@ class Codec:
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
         self._tokens = pa.array(vocabulary.tokens, pa.large_binary())
-        self._lengths = pc.binary_length(self._tokens).fill_null(0).to_numpy()
+        self._lengths = pc.binary_length(self._tokens).fill_null(0).to_numpy().astype(np.int32)
         self._merged: dict[bytes, bytes] = {}
         self._cached_bytes = 0
 
@@ -58,13 +58,11 @@ class Codec:
 
     def encode(self, texts: Texts) -> tuple[pa.Array, pa.Array]:
         """Each text's token ids, and the byte offset in the text at which each token starts."""
-        starts = piece_starts(texts)
-        pieces = Texts(texts.units, np.append(starts, len(texts.units))).to_arrow().dictionary_encode()
-        by_piece = Texts.of(self._packed_ids(pieces.dictionary.to_numpy(zero_copy_only=False)).take(pieces.indices))
-        ids = by_piece.units.view(np.int32)
-        bounds = by_piece.offsets[np.searchsorted(starts, texts.offsets)] // ids.itemsize
-        token_starts = offsets_of(self._lengths[ids])[:-1] - texts.offsets[:-1].repeat(np.diff(bounds))
-        return list_array(bounds, ids), list_array(bounds, token_starts.astype(np.int32))
+        ids = Texts.joined(map(self._token_ids, parts_between_pieces(texts)))
+        lengths = self._lengths[ids.units]
+        token_starts = lengths.cumsum(dtype=np.int32) - lengths
+        token_starts -= texts.offsets[:-1].astype(np.int32).repeat(np.diff(ids.offsets))
+        return list_array(ids.offsets, ids.units), list_array(ids.offsets, token_starts)
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The bytes of each list of ids; null for a null list, or one with an id that is null or unknown."""
@@ -75,6 +73,13 @@ class Codec:
         token_lists = pa.LargeListArray.from_arrays(bounds, tokens, mask=id_lists.is_null())
         return pc.binary_join(token_lists, pa.scalar(b"", pa.large_binary())).cast(pa.binary())
 
+    def _token_ids(self, texts: Texts) -> Texts:
+        starts = piece_starts(texts)
+        pieces = Texts(texts.units, np.append(starts, len(texts.units))).to_arrow().dictionary_encode()
+        by_piece = Texts.of(self._packed_ids(pieces.dictionary.to_numpy(zero_copy_only=False)).take(pieces.indices))
+        ids = by_piece.units.view(np.int32)
+        return Texts(ids, by_piece.offsets[np.searchsorted(starts, texts.offsets)] // ids.itemsize)
+
     def _packed_ids(self, pieces: Sequence[bytes]) -> pa.Array:
         if self._cached_bytes > _CACHE_BYTES:
             self._merged, self._cached_bytes = {}, 0

@@ -4,6 +4,7 @@ Models see letters without case, and one space for whatever stands between them.
 n-gram hashes with one number each, searched by bisection.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, cached_property
 
@@ -44,15 +45,28 @@ class Grams:
         ]
 
 
-def grams_of(points: Texts, order: int) -> tuple[Grams, Texts]:
-    """The distinct n-grams of texts, and the texts with each symbol replaced by the n-gram that ends in it."""
+def grams_by_part(texts: Texts, order: int) -> Iterator[tuple[Grams, Texts]]:
+    """``grams_of`` each part of UTF-8 texts. The first n-grams of a part reach back into the one before it."""
+    context = _SPACE
+    for part in texts.parts():
+        grams, symbols = grams_of(part.code_points(), order, context)
+        yield grams, symbols
+        if len(symbols.units):
+            context = grams.rows[symbols.units[-1], 1:]
+
+
+def grams_of(points: Texts, order: int, context: int | np.ndarray = _SPACE) -> tuple[Grams, Texts]:
+    """The distinct n-grams of texts, and the texts with each symbol replaced by the n-gram that ends in it.
+
+    ``context`` fills the ``order - 1`` places before a text.
+    """
     symbols = np.insert(_symbols().take(points.units), points.offsets[1:], _SPACE)
     kept = symbols != _SPACE
     kept[1:] |= symbols[:-1] != _SPACE
     offsets = offsets_of(segment_sums(kept, points.offsets + np.arange(len(points) + 1)))
 
     pads = offsets[:-1].repeat(order - 1)
-    padded = np.insert(symbols[kept], pads, _SPACE)
+    padded = np.insert(symbols[kept], pads, context)
     starts = np.delete(np.arange(1 - order, len(padded) + 1 - order), pads + np.arange(len(pads)))
     encoded = pa.array(RollingHash(padded).windows(order)[starts]).dictionary_encode()
     numbers, examples = encoded.indices.to_numpy().astype(np.int64), np.empty(len(encoded.dictionary), np.int64)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wardmill.llm import characters
 from wardmill.llm.arrays import segment_sums
-from wardmill.llm.kneser_ney import CharacterModel, grams_of
+from wardmill.llm.kneser_ney import CharacterModel, grams_by_part
 from wardmill.llm.texts import Texts, clean_text, map_batches, packed, slices_by_size, unpacked, with_text_columns
 from wardmill.operators.joins import lookup_join
 from wardmill.operators.sizing import use_all_cores
@@ -37,15 +37,11 @@ class LanguageIdentifier:
 
     def predict(self, texts: Texts) -> tuple:
         """The columns that ``with_language`` adds."""
-        points = texts.code_points()
-        no_letter = segment_sums(characters.letters().take(points.units), points.offsets) == 0
+        n_letters, n_symbols, bits = self._totals(texts)
+        no_letter, lengths = n_letters == 0, np.maximum(n_symbols, 1)
         if not self.models:
             unknown = pa.nulls(len(texts), pa.float64())
             return [UNDETERMINED] * len(texts), np.zeros(len(texts)), unknown, unknown, no_letter
-        grams, symbols = grams_of(points, self.order)
-        lengths = np.maximum(np.diff(symbols.offsets), 1)
-        by_symbol = (model.bits(grams).take(symbols.units) for model in self.models.values())
-        bits = np.array([segment_sums(surprises, symbols.offsets, float) for surprises in by_symbol])
         best, least = bits.argmin(axis=0), bits.min(axis=0)
         surprise = np.maximum(least - _GRACE_BITS, 0) / lengths
         excess = surprise - np.array([self.limits[language] for language in self.models])[best]
@@ -58,6 +54,17 @@ class LanguageIdentifier:
             no_letter | (excess > 0),
         )
 
+    def _totals(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's numbers of letters and of symbols, and its bits under each model."""
+        n_letters, n_symbols = np.zeros((2, len(texts)), np.int64)
+        bits = np.zeros((len(self.models), len(texts)))
+        for grams, symbols in grams_by_part(texts, self.order):
+            n_letters += segment_sums(characters.letters()[grams.rows[:, -1]].take(symbols.units), symbols.offsets)
+            n_symbols += np.diff(symbols.offsets)
+            for number, model in enumerate(self.models.values()):
+                bits[number] += segment_sums(model.bits(grams).take(symbols.units), symbols.offsets, float)
+        return n_letters, n_symbols, bits
+
 
 def train_identifier(
     labelled: DataFrame,
@@ -118,16 +125,20 @@ def drop_rejected(docs: DataFrame, identifier: LanguageIdentifier, text: str = "
 def _count_ngrams(sample: DataFrame, order: int) -> DataFrame:
     """For each language and n-gram, its count in all texts and in those that do not calibrate."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bool, Texts]]:
         for batch in batches:
             groups = batch.select(["lang", "calibrates"]).to_pandas().groupby(["lang", "calibrates"]).indices
             sizes = pc.binary_length(batch["text"]).to_numpy()
             for (language, calibrates), members in groups.items():
                 for rows in slices_by_size(sizes[members]):
-                    grams, symbols = grams_of(Texts.of(batch["text"].take(members[rows])).code_points(), order)
-                    counts = np.bincount(symbols.units)
-                    keys = Texts(grams.rows.view(np.uint8).ravel(), np.arange(len(counts) + 1) * 4 * order).to_arrow()
-                    yield pa.repeat(language, len(counts)), keys, counts, counts * (not calibrates)
+                    yield language, calibrates, Texts.of(batch["text"].take(members[rows]))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for language, calibrates, texts in slices(batches):
+            for grams, symbols in grams_by_part(texts, order):
+                counts = np.bincount(symbols.units)
+                keys = Texts(grams.rows.view(np.uint8).ravel(), np.arange(len(counts) + 1) * 4 * order).to_arrow()
+                yield pa.repeat(language, len(counts)), keys, counts, counts * (not calibrates)
 
     partial_counts = map_batches(sample, "lang string, gram binary, n_all long, n_fit long", count)
     return partial_counts.groupBy("lang", "gram").agg(*(F.sum(name).alias(name) for name in ("n_all", "n_fit")))

@@ -90,8 +90,7 @@ class LicenseScanner:
 
     def scan(self, texts: Texts) -> tuple[np.ndarray, list[list[Finding]]]:
         """Each text's number of words and its findings."""
-        words, offsets = _words(texts)
-        tokens = Texts(pc.index_in(words, self._vocabulary).fill_null(-1).to_numpy(), offsets)
+        tokens = Texts.joined(map(self._tokens, texts.parts()))
         findings = [[] for _ in range(len(texts))]
         matches = defaultdict(lambda: defaultdict(list))
         for text, end, state, length, is_maximal in self._statistics(tokens):
@@ -105,7 +104,12 @@ class LicenseScanner:
                         matches[text][number].append(_Chain(length, end - length, end, template_end))
         for text, by_template in matches.items():
             findings[text] += self._notices(by_template)
-        return np.diff(offsets), [sorted(found) for found in findings]
+        return np.diff(tokens.offsets), [sorted(found) for found in findings]
+
+    def _tokens(self, texts: Texts) -> Texts:
+        """The number of each word among those of the templates, or -1."""
+        words, offsets = _words(texts)
+        return Texts(pc.index_in(words, self._vocabulary).fill_null(-1).to_numpy(), offsets)
 
     def _statistics(self, tokens: Texts) -> Iterator[tuple]:
         """Text, end, state and length of each match that is long enough to matter, and whether it ends there."""

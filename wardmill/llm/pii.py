@@ -42,14 +42,21 @@ class Tagger:
         """Each text's spans by kind and start. The patterns' kinds come first, the others in name order."""
         strings = texts.strings()
         tagged = [[] for _ in strings]
-        for text, span in self._tag(texts.code_points()):
+        for text, span in self._tag(texts):
             if is_valid(span.kind, strings[text][span.start : span.end]):
                 tagged[text].append(span)
         order = [*PATTERN_KINDS, *self.kinds]
         found = map(_with_pattern_matches, strings, tagged)
         return [sorted(spans, key=lambda span: (order.index(span.kind), span.start, span.end)) for spans in found]
 
-    def _tag(self, points: Texts) -> Iterator[tuple[int, Span]]:
+    def _tag(self, texts: Texts) -> Iterator[tuple[int, Span]]:
+        n_before = 0
+        for part in texts.parts(before=b"\n"):
+            points = part.code_points()
+            yield from self._tag_lines(points, n_before)
+            n_before += len(points.units)
+
+    def _tag_lines(self, points: Texts, n_before: int) -> Iterator[tuple[int, Span]]:
         shaped = shape_texts(points)
         labels = self.field.decode(shaped.lines)
         kinds = (labels - 1) // 2
@@ -58,7 +65,7 @@ class Tagger:
         first = np.flatnonzero((labels > 0) & ~continues)
         last = np.flatnonzero((labels > 0) & ~np.roll(continues, -1))
         texts = np.searchsorted(shaped.tokens.offsets, first, "right") - 1
-        origins = points.offsets[texts]
+        origins = points.offsets[texts] - n_before
         starts, ends = shaped.tokens.starts[first] - origins, shaped.tokens.ends[last] - origins
         for text, kind, start, end in zip(texts.tolist(), kinds[first].tolist(), starts.tolist(), ends.tolist()):
             yield text, Span(self.kinds[kind], start, end, False)

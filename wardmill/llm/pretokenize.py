@@ -9,6 +9,7 @@ states to states, and composing functions is associative, so the states of a who
 prefix scan (Ladner and Fischer 1980) in a logarithmic number of array steps.
 """
 
+from collections.abc import Iterator
 from enum import IntEnum
 from functools import cache
 
@@ -61,6 +62,11 @@ _OPENS = {
 }
 
 
+def parts_between_pieces(texts: Texts) -> Iterator[Texts]:
+    """``Texts.parts`` that split as the whole does: white space after anything else always starts a piece."""
+    return texts.parts(never_after=bytes(chr(point).encode()[-1] for point in characters.WHITE_SPACE))
+
+
 def piece_starts(texts: Texts) -> np.ndarray:
     """The byte offsets at which the pieces of UTF-8 texts start. Every byte belongs to a piece."""
     points = texts.code_points()

@@ -1,5 +1,6 @@
 """Near-duplicate detection by SimHash (Charikar 2002), searched through a Gray-order index."""
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -97,8 +98,27 @@ def _group_leaders(hashed: DataFrame, max_distance: int, page_size: int) -> Data
 
 
 def _simhashes(texts: Texts, shingle_words: int) -> tuple[np.ndarray]:
+    majorities = sum(_majorities(words, shingle_words) for words in _words_by_part(texts, shingle_words))
+    return (np.packbits(majorities > 0).view("<i8"),)
+
+
+def _words_by_part(texts: Texts, shingle_words: int) -> Iterator[list[list[bytes]]]:
+    """The words of each text. The parts of a long one overlap just so far that each shingle lies in exactly one."""
+    parts = ([text.lower().split() for text in part.to_arrow().to_pylist()] for part in texts.parts())
+    held = next(parts)
+    for (following,) in parts:
+        (words,) = held
+        if following and len(words) >= shingle_words:
+            yield held
+            words = words[len(words) - shingle_words + 1 :]
+        held = [words + following]
+    yield held
+
+
+def _majorities(word_lists: list[list[bytes]], shingle_words: int) -> np.ndarray:
+    """For each list of words and each bit, the shingle hashes that set it less those that do not."""
     # With one space after every word, a shingle is a slice of the text.
-    spaced = Texts.of([b" ".join([*text.lower().split(), b""]) for text in texts.to_arrow().to_pylist()])
+    spaced = Texts.of([b" ".join([*own, b""]) for own in word_lists])
     words = spaced.runs(spaced.units != ord(" "))
     n_words = np.diff(words.offsets)
     n_shingles = np.maximum(n_words - shingle_words + 1, n_words > 0)
@@ -109,7 +129,7 @@ def _simhashes(texts: Texts, shingle_words: int) -> tuple[np.ndarray]:
     data, bounds = spaced.units.tobytes(), zip(words.starts[first].tolist(), words.ends[last].tolist())
     hashes = np.array([xxh64_intdigest(data[start:end], _SEED) for start, end in bounds], "<u8")
     votes = [
-        np.bincount(owner * 256 + byte, minlength=len(texts) * 256).reshape(-1, 256) @ _BITS_OF_BYTE
+        np.bincount(owner * 256 + byte, minlength=len(spaced) * 256).reshape(-1, 256) @ _BITS_OF_BYTE
         for byte in hashes.view(np.uint8).reshape(-1, 8).T
     ]
-    return (np.packbits(2 * np.hstack(votes) > n_shingles[:, None]).view("<i8"),)
+    return 2 * np.hstack(votes) - n_shingles[:, None]

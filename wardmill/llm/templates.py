@@ -1,5 +1,6 @@
 """Texts as templates: words, of which the numbers, names and units stand in typed slots."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -58,25 +59,36 @@ def readings(texts: Texts) -> tuple[Reading, Reading]:
     first words of sentences, but it needs no list of names and reads a passage alike wherever it is pasted.
     Words of one kind with just one character between them fill one slot, as in "New York" or "twenty-five".
     """
-    points = texts.code_points()
-    tokens, words = _words(points)
-    first, last = points.units[tokens.starts], points.units[tokens.ends - 1]
-    kinds = np.where(characters.capitals()[first] & ~characters.capitals()[last], np.uint8(NAME), np.uint8(LITERAL))
-    numbers = np.flatnonzero(characters.numbers()[first] | _among(words, NUMBER_WORDS))
-    following = np.setdiff1d(numbers + 1, tokens.offsets)
+    part_offsets, *columns = zip(*_words_by_part(texts))
+    offsets = sum(part_offsets)
+    words, kinds, stands_apart = map(np.concatenate, columns)
+    following = np.setdiff1d(np.flatnonzero(kinds == NUMBER) + 1, offsets)
     kinds[following[_among(words[following], UNIT_WORDS, "s")]] = UNIT
-    kinds[numbers] = NUMBER
 
-    opens = np.append((kinds == LITERAL) | is_new(kinds) | (tokens.starts != np.roll(tokens.ends, 1) + 1), True)
-    opens[tokens.offsets] = True
+    opens = np.append((kinds == LITERAL) | is_new(kinds) | stands_apart, True)
+    opens[offsets] = True
     bounds = np.flatnonzero(opens)
     values = RollingHash(words).slices(bounds[:-1], bounds[1:])
     return (
-        Reading(words, np.full_like(kinds, LITERAL), np.arange(len(words) + 1), tokens.offsets),
-        Reading(values, kinds[bounds[:-1]], bounds, np.searchsorted(bounds, tokens.offsets)),
+        Reading(words, np.full_like(kinds, LITERAL), np.arange(len(words) + 1), offsets),
+        Reading(values, kinds[bounds[:-1]], bounds, np.searchsorted(bounds, offsets)),
     )
 
 
+def _words_by_part(texts: Texts) -> Iterator[tuple[np.ndarray, ...]]:
+    """The texts' offsets among the words; each word's hash, its own kind, and whether its gap is not one character."""
+    last_end = 0
+    for part in texts.parts():
+        points = part.code_points()
+        tokens, words = _words(points)
+        first, last = points.units[tokens.starts], points.units[tokens.ends - 1]
+        kinds = np.where(characters.capitals()[first] & ~characters.capitals()[last], np.uint8(NAME), np.uint8(LITERAL))
+        kinds[characters.numbers()[first] | _among(words, NUMBER_WORDS)] = NUMBER
+        ends = np.append(last_end, tokens.ends)
+        yield tokens.offsets, words, kinds, tokens.starts != ends[:-1] + 1
+        last_end = ends[-1] - len(points.units)
+
+
 @cache
 def _character_classes() -> np.ndarray:
     classes = np.zeros(characters.CODE_POINTS, np.uint8)

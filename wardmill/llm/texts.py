@@ -1,11 +1,12 @@
 """How texts reach NumPy code on the executors.
 
-Spark's Arrow batches are kept small, and are cut into slices of about ``SLICE_BYTES``. A text is never cut, so a
-task's memory is bounded by a multiple of that size or of its longest text.
+Spark's Arrow batches are kept small, and are cut into slices of about ``SLICE_BYTES``. A longer text is a slice of
+its own, which operators read in ``Texts.parts`` of that size, so that no array has an entry for each of its characters.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ _BATCH_BYTES = 8_000_000
 
 DOCUMENT_KEY = ["id_hash", "text_hash"]
 
+BLANKS = b" \t\n\v\f\r"
+
 
 @dataclass(frozen=True)
 class Tokens:
@@ -51,9 +54,30 @@ class Texts:
         offsets = np.frombuffer(offsets, np.int64)[array.offset : array.offset + len(array) + 1]
         return cls(np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0])
 
+    @classmethod
+    def joined(cls, parts: Iterable["Texts"]) -> "Texts":
+        """Put together what was made of each of some texts' ``parts``."""
+        units, offsets = zip(*((part.units, part.offsets) for part in parts))
+        return cls(np.concatenate(units), sum(offsets))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
+    def parts(self, before: bytes = BLANKS, never_after: bytes = b"") -> Iterator["Texts"]:
+        """The bytes of a single text in parts of about ``SLICE_BYTES``; several texts are one part.
+
+        Cuts lie only in front of a byte of ``before`` that follows none of ``never_after``. A stretch without
+        such a place stays whole, however long it is.
+        """
+        cuts = []
+        if len(self) == 1:
+            for start in range(SLICE_BYTES, len(self.units), SLICE_BYTES):
+                stretch = self.units[start - 1 : start + SLICE_BYTES]
+                allowed = np.isin(stretch[1:], list(before)) & ~np.isin(stretch[:-1], list(never_after))
+                cuts.extend(start + np.flatnonzero(allowed)[:1])
+        for start, end in pairwise([0, *cuts, len(self.units)]):
+            yield Texts(self.units[start:end], self.offsets.clip(start, end) - start)
+
     def to_arrow(self, kind: pa.DataType = pa.large_binary()) -> pa.Array:
         """The bytes as an Arrow array, without a copy."""
         return pa.Array.from_buffers(kind, len(self), [None, pa.py_buffer(self.offsets), pa.py_buffer(self.units)])
