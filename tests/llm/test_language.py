@@ -99,6 +99,20 @@ def test_too_many_ngrams_mean_fewer_rows(labelled, identifier):
     assert list(names) == ["aa", "bb"] and all(entropies.to_numpy() > identifier.predict(texts)[2].to_numpy())
 
 
+def test_the_chosen_share_of_new_texts_is_rejected_even_if_few_rows_are_fitted(spark):
+    rng = random.Random(4)
+    labelled = spark.createDataFrame([(prose(rng, 60), "aa") for _ in range(4000)], LABELLED).coalesce(2)
+    strict = language.train_identifier(labelled, order=2, false_rejections=0.25, min_margin=-1, max_rows=40)
+    *_, rejected = strict.predict(Texts.of([prose(rng, 60) for _ in range(2000)]))
+    assert rejected.mean() == pytest.approx(0.25, abs=0.06)
+
+
+def test_a_corpus_without_odd_texts_loses_none(identifier):
+    rng = random.Random(5)
+    *_, rejected = identifier.predict(Texts.of([prose(rng, rng.randint(1, 200)) for _ in range(3000)]))
+    assert not rejected.any()
+
+
 def test_a_tie_goes_to_the_first_name(spark):
     tied = language.train_identifier(spark.createDataFrame([("abc", "y"), ("abc", "x")], LABELLED))
     names, scores, *_ = tied.predict(Texts.of(["abc"]))

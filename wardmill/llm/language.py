@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardmill.llm import characters
@@ -26,6 +26,9 @@ _PREDICTION = "lang_pred string, score double, cross_entropy double, surprise do
 _GRACE_BITS = 64
 _CALIBRATION_FOLDS = 8
 
+# Calibration rounds up to these steps, so that tasks pass on a few thousand counts per language and not their rows.
+_STEPS_PER_BIT = 1024
+
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
@@ -72,6 +75,7 @@ def train_identifier(
     lang: str = "lang",
     order: int = 4,
     false_rejections: float = 0.001,
+    min_margin: float = 1.0,
     max_rows: int = 1_000_000,
     max_ngrams: int = 4_000_000,
 ) -> LanguageIdentifier:
@@ -81,17 +85,17 @@ def train_identifier(
     n-gram is pruned. The models are broadcast, though, so while they would hold more than ``max_ngrams`` (some
     30 bytes each), a quarter as many rows are taken.
 
-    Rejection is calibrated on an eighth of the rows, under models of the others: a language's limit lets all but
-    ``false_rejections`` of its texts pass. With few rows that quantile is unreliable, so the limit is never less
-    than halfway from the language's median cross-entropy to that of guessing.
+    Rejection is calibrated on an eighth of all rows, whatever those bounds are, under models of the others: a
+    language's limit lets all but ``false_rejections`` of its texts pass. It lies at least ``min_margin`` bits above
+    the language's median cross-entropy, so that a corpus without odd texts loses none.
     """
     named = labelled.where(F.isnotnull(lang))
     rows = named.select(F.col(lang).cast("string").alias("lang"), clean_text(text).alias("text"))
+    calibrates = F.pmod(F.hash("text"), F.lit(_CALIBRATION_FOLDS)) == 0
     with work_scope(labelled.sparkSession):
         sizes = materialize(rows.groupBy("lang").agg(F.count("*").alias("n_rows")))
         while True:
             drawn = F.pmod(F.xxhash64("text"), F.col("n_rows")) < max_rows
-            calibrates = F.pmod(F.hash("text"), F.lit(_CALIBRATION_FOLDS)) == 0
             sample = lookup_join(use_all_cores(rows), sizes, ["lang"]).where(drawn).withColumn("calibrates", calibrates)
             counts = materialize(_count_ngrams(sample.select("lang", "calibrates", "text"), order))
             if counts.count() <= max_ngrams:
@@ -101,7 +105,8 @@ def train_identifier(
                 raise ValueError(f"Even one text per language has more than max_ngrams={max_ngrams} n-grams.")
         table = counts.toArrow()
         provisional, final = _estimate(table, "n_fit", order), _estimate(table, "n_all", order)
-        return _calibrated(final, with_language(sample.where("calibrates"), provisional), false_rejections)
+        held_out = with_language(use_all_cores(rows).where(calibrates), provisional)
+        return replace(final, limits=final.limits | _limits(held_out, false_rejections, min_margin))
 
 
 def with_language(docs: DataFrame, identifier: LanguageIdentifier, text: str = "text") -> DataFrame:
@@ -157,15 +162,13 @@ def _estimate(table: pa.Table, counted: str, order: int) -> LanguageIdentifier:
     return LanguageIdentifier(order, models, dict.fromkeys(models, math.log2(alphabet_size)))
 
 
-def _calibrated(identifier: LanguageIdentifier, held_out: DataFrame, false_rejections: float) -> LanguageIdentifier:
-    # A text that looks like another language is probably mislabelled, and would only loosen the limit.
-    recognised = F.col("lang_pred") == F.col("lang")
-    figures = held_out.groupBy("lang").agg(
-        F.percentile_approx(F.when(recognised, F.col("cross_entropy")), 0.5).alias("median"),
-        F.percentile_approx(F.when(recognised, F.col("surprise")), 1 - false_rejections, 1_000_000).alias("high"),
-    )
-    limits = {
-        language: max(high, (median + identifier.limits[language]) / 2)
-        for language, median, high in figures.dropna().collect()
-    }
-    return replace(identifier, limits=identifier.limits | limits)
+def _limits(held_out: DataFrame, false_rejections: float, min_margin: float) -> dict[str, float]:
+    """The limit of each language of which a held-out text was recognised."""
+
+    def quantile(figure: str, level: float) -> Column:
+        # A text that looks like another language is probably mislabelled, and would only loosen the limit.
+        steps = F.when(F.col("lang_pred") == F.col("lang"), F.ceil(F.col(figure) * _STEPS_PER_BIT))
+        return F.percentile(steps, level) / _STEPS_PER_BIT
+
+    limit = F.greatest(quantile("surprise", 1 - false_rejections), quantile("cross_entropy", 0.5) + min_margin)
+    return dict(held_out.groupBy("lang").agg(limit.alias("limit")).dropna().collect())
