@@ -68,6 +68,31 @@ def test_clean_rows_stay_with_their_columns(spark):
     assert Counter(map(tuple, kept.collect())) == Counter((*row, True, 0) for row in CLEAN)
 
 
+def test_items_of_one_template_are_each_judged_by_their_own_slots(spark, as_if_large):
+    items = [
+        ITEMS[0],
+        (9, QUESTION.format("Ann", "Bob", "Carl", 20, 8, "grams")),
+        (9, QUESTION.format("Bob", "Carl", "Ann", 8, 20, "tons")),
+        (10, QUESTION.format("Kim", "Lou", "Pat", 9, 4, "cups")),
+    ]
+    rows = [
+        (1, QUESTION.format("Zoe", "Max", "Eve", 7, 3, "pounds")),
+        (2, QUESTION.format("Zoe", "Max", "Zoe", 7, 3, "pounds")),
+        (3, QUESTION.format("Zoe", "Max", "Max", 7, 3, "pounds")),
+    ]
+    found = decontamination.with_contamination(frame(spark, rows), frame(spark, items, "item_id")).collect()
+    assert {row.doc_id: (row.n_items, row.item_id) for row in found} == {1: (2, 9), 2: (1, 1), 3: (0, None)}
+
+
+def test_a_shared_passage_counts_for_every_item_that_holds_it(spark):
+    rng = random.Random(1)
+    opening = prose(rng, 20)
+    items = [(item_id, f"{opening} {prose(rng, 10)}") for item_id in range(5)]
+    rows = [(1, opening), (2, items[3][1])]
+    found = decontamination.with_contamination(frame(spark, rows), frame(spark, items, "item_id")).collect()
+    assert {row.doc_id: (row.n_items, row.item_id, row.n_words) for row in found} == {1: (5, 0, 20), 2: (5, 3, 30)}
+
+
 def test_query_finds_the_documents_that_share_thirteen_words_with_an_item(spark, medium_dir):
     def windows(text):
         words = re.findall(r"\w+", text.lower())

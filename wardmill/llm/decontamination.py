@@ -5,6 +5,9 @@ into windows, and the two sides are joined on the hashes of these. The matches b
 one reading and at one relative position, form an *alignment*. It counts if its slots, if any, are filled
 consistently: one value of the item has become one value of the document throughout.
 
+Items share a *form* if their whole readings are equal but for the values in the slots, and the same slots repeat a
+value. Any document aligns with all of them alike, so one item of each form is joined and stands for the others.
+
 A Bloom filter of bounded size keeps nearly all document windows out of the join. It never hides a match; a
 benchmark too large for it only lets more windows through.
 """
@@ -17,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardmill.llm.arrays import RollingHash, mix, offsets_of
+from wardmill.llm.arrays import RollingHash, mix, offsets_of, owners
 from wardmill.llm.templates import LITERAL, Reading, readings
 from wardmill.llm.texts import (
     DOCUMENT_KEY,
@@ -30,7 +33,7 @@ from wardmill.llm.texts import (
     small_batches,
     unpacked,
 )
-from wardmill.operators.joins import lookup_join
+from wardmill.operators.joins import balanced_join, lookup_join
 from wardmill.operators.sizing import use_all_cores
 from wardmill.sources.workspace import materialize, materialize_result
 
@@ -61,9 +64,9 @@ def with_contamination(
     """Tell for each row whether its text holds a passage of ``benchmark``, a table of ``item_id`` and ``text``.
 
     Returns the id, ``contaminated``, ``n_items``, and for the longest alignment its ``item_id``, ``first_word``,
-    ``n_words`` and whether it is ``reparameterised``. A window that several items share is credited to the
-    least id. Case and punctuation are ignored. Null and empty texts match nothing on either side, rows with
-    null or repeated ids are judged like any other, and further columns are ignored.
+    ``n_words`` and whether it is ``reparameterised``. Every item is judged as if it were the only one, and of
+    equally long alignments the least id wins. Case and punctuation are ignored. Null and empty texts match nothing
+    on either side, rows with null or repeated ids are judged like any other, and further columns are ignored.
     """
     keyed = docs.select(F.col(doc_id).alias("id"), *(key.alias(n) for n, key in document_key(doc_id, text).items()))
     judged = keyed.join(_contaminated(docs, benchmark, doc_id, text, matching), DOCUMENT_KEY, "left")
@@ -85,23 +88,33 @@ def drop_contaminated(
 
 def _contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str, text: str, matching: Matching) -> DataFrame:
     def build() -> DataFrame:
-        items = materialize(_item_windows(benchmark, matching))
+        item_windows = materialize(_item_windows(benchmark, matching))
+        items = materialize(_one_item_per_form(item_windows))
         texts = use_all_cores(docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")))
         keyed = texts.withColumns(document_key("id", "text")).select(*DOCUMENT_KEY, clean_text("text").alias("text"))
-        matches = lookup_join(materialize(_document_windows(keyed, items)), items, ["window"])
+        matches = balanced_join(materialize(_document_windows(keyed, items)), items, ["window"], "inner")
         accepted = _alignments(matches).where(F.col("consistency") >= matching.min_consistency)
         longest = F.min(F.struct((-F.col("n_words")).alias("rank"), *_ALIGNMENT))
-        return accepted.groupBy(*DOCUMENT_KEY).agg(
-            F.count_distinct(F.struct("item_id")).alias("n_items"), longest.alias("longest")
-        )
+        forms = F.sort_array(F.collect_set("form"))
+        found = materialize(accepted.groupBy(*DOCUMENT_KEY).agg(forms.alias("forms"), longest.alias("longest")))
+        return _with_item_counts(found, item_windows.select("form", "item_id").distinct())
 
     return materialize_result(docs.sparkSession, build)
 
 
+def _with_item_counts(found: DataFrame, members: DataFrame) -> DataFrame:
+    """Replace ``forms`` by ``n_items``, which is counted once for all documents that match the same forms."""
+    keyed = found.withColumn("forms_hash", F.xxhash64("forms"))
+    forms = keyed.select("forms_hash", F.explode("forms").alias("form")).distinct()
+    items = balanced_join(forms, materialize(members), ["form"], "inner")
+    counts = items.groupBy("forms_hash").agg(F.count_distinct(F.struct("item_id")).alias("n_items"))
+    return lookup_join(keyed.drop("forms"), counts, ["forms_hash"]).drop("forms_hash")
+
+
 def _alignments(matches: DataFrame) -> DataFrame:
     """A group here gathers at most one entry per word of its item."""
     pairs = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots"))))
-    grouped = matches.groupBy(*DOCUMENT_KEY, "item_id", "reading", F.col("start") - F.col("item_start")).agg(
+    grouped = matches.groupBy(*DOCUMENT_KEY, "form", "item_id", F.col("start") - F.col("item_start")).agg(
         F.min("first_word").alias("first_word"),
         (F.max("end_word") - F.min("first_word")).alias("n_words"),
         pairs.alias("pairs"),
@@ -116,22 +129,40 @@ def _alignments(matches: DataFrame) -> DataFrame:
 
 
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """One row per distinct window and pattern of equal slots, so that a stock phrase cannot multiply the join."""
+    """Every window of every item, in both readings."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch, number, reading in _readings_of(batches):
+            forms = _forms(number, reading)
             widths = np.minimum(np.diff(reading.offsets), matching.window_words)
             for width in np.unique(widths[widths >= min(matching.min_item_words, matching.window_words)]).tolist():
                 item, *columns = _windows(number, reading, width)
-                columns = [batch["item_id"].take(item), np.full(len(item), number), widths[item], *columns]
+                keys = (batch[name].take(item) for name in ("item_id", "text_hash"))
+                columns = [*keys, forms[item], np.full(len(item), number), widths[item], *columns]
                 yield [pa.array(column).filter(widths[item] == width) for column in columns]
 
     texts = benchmark.select(F.col("item_id").cast("long"), clean_text("text").alias("text"))
-    windows = map_batches(texts, f"item_id long, reading int, width int, {_WINDOWS}", cut)
-    pattern = F.transform("slots", lambda slot: F.array_position("slots", slot))
-    first = F.min(F.struct("item_id", F.col("start").alias("item_start"), F.col("slots").alias("item_slots")))
-    distinct = windows.groupBy("window", "reading", "width", pattern).agg(first.alias("first"))
-    return distinct.select("window", "reading", "width", "first.*")
+    schema = f"item_id long, text_hash long, form long, reading int, width int, {_WINDOWS}"
+    return map_batches(texts.withColumn("text_hash", F.xxhash64("text")), schema, cut)
+
+
+def _forms(number: int, reading: Reading) -> np.ndarray:
+    """For each text, a hash of its whole reading and of where in it each slot's value first stands."""
+    slots = np.flatnonzero(reading.kinds != LITERAL)
+    text = owners(reading.offsets)[slots]
+    values = np.column_stack([text, reading.values[slots].view(np.int64)])
+    _, first, inverse = np.unique(values, axis=0, return_index=True, return_inverse=True)
+    pattern = np.zeros(len(reading.kinds), np.uint64)
+    pattern[slots] = slots[first[inverse.ravel()]] - reading.offsets[text]
+    hashes = RollingHash(mix(reading.canonical + pattern)).slices(reading.offsets[:-1], reading.offsets[1:])
+    return mix(hashes + np.uint64(number)).view(np.int64)
+
+
+def _one_item_per_form(item_windows: DataFrame) -> DataFrame:
+    """All windows of each form's item with the least id. The text's hash decides between items of one id."""
+    first = F.min(F.struct("item_id", "text_hash", F.col("slots").alias("item_slots")))
+    places = item_windows.groupBy("form", "window", "reading", "width", F.col("start").alias("item_start"))
+    return places.agg(first["item_id"].alias("item_id"), first["item_slots"].alias("item_slots"))
 
 
 def _document_windows(texts: DataFrame, items: DataFrame) -> DataFrame:
