@@ -32,11 +32,12 @@ LEAKS = {
     5: (ITEMS[2][1], 3, False),
     6: ("问：太阳系中哪一颗行星的自转周期最长呢？", 5, False),
     7: (ITEMS[7][1], None, False),
+    8: ("too short to tell", 4, False),
 }
 CLEAN = [
     (20, QUESTION.format("Ann", "Ann", "Bob", 12, 5, "grams").replace("5 grams", "5 miles")),
     (21, "Add up " + " ".join(map(str, range(100, 130)))),
-    (22, "too short to tell"),
+    (22, "the list is too short to tell us much"),
     (23, "which planet of our solar"),
     (24, "system has the longest day"),
     (25, FILLER),
@@ -93,6 +94,30 @@ def test_a_shared_passage_counts_for_every_item_that_holds_it(spark):
     assert {row.doc_id: (row.n_items, row.item_id, row.n_words) for row in found} == {1: (5, 0, 20), 2: (5, 3, 30)}
 
 
+def test_short_items_match_whole_lines_or_sentences_and_slots_count_all_their_words(spark):
+    items = [(1, "How far is New York from Los Angeles?"), (2, "Who wrote Hamlet?"), (3, "Name it. Be brief.")]
+    expected = {
+        "and so: How far is Rome from Paris? she asked": (1, True),
+        "a quiz\nwho wrote HAMLET\nthe end": (2, False),
+        'It was late. "Who wrote Hamlet?" Nobody knew.': (2, False),
+        "Look! Name it. Be brief. Go on.": (3, False),
+        "Who wrote Emma?": (None, None),
+        "the man who wrote Hamlet.": (None, None),
+        "Who wrote Hamlet down?": (None, None),
+        "Who wrote hamlet.txt": (None, None),
+    }
+    docs = frame(spark, list(enumerate(expected)))
+    found = decontamination.with_contamination(docs, frame(spark, items, "item_id")).orderBy("doc_id").collect()
+    assert [(row.item_id, row.reparameterised) for row in found] == list(expected.values())
+
+
+@pytest.mark.parametrize("size", [1, 2, 5, 100])
+def test_sentence_breaks_do_not_depend_on_where_a_text_is_cut(monkeypatch, size):
+    monkeypatch.setattr("wardmill.llm.texts.SLICE_BYTES", size)
+    words, _ = templates.readings(Texts.of(["a b.  - c 3.5, d \n e"]))
+    assert words.breaks.nonzero()[0].tolist() == [0, 2, 5, 6]
+
+
 def test_query_finds_the_documents_that_share_thirteen_words_with_an_item(spark, medium_dir):
     def windows(text):
         words = re.findall(r"\w+", text.lower())

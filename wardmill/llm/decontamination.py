@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardmill.llm.arrays import RollingHash, mix, offsets_of, owners
+from wardmill.llm.arrays import RollingHash, mix, offsets_of, owners, segment_sums
 from wardmill.llm.templates import LITERAL, Reading, readings
 from wardmill.llm.texts import (
     DOCUMENT_KEY,
@@ -40,6 +40,8 @@ from wardmill.sources.workspace import materialize, materialize_result
 # The Bloom filter has at most so many 64-bit words: 32 MB.
 MAX_FILTER_WORDS = 1 << 22
 
+_VERBATIM = 0
+
 _ALIGNMENT = ("item_id", "first_word", "n_words", "reparameterised")
 _WINDOWS = "window long, start int, first_word int, end_word int, slots array<long>"
 
@@ -48,15 +50,19 @@ _WINDOWS = "window long, start int, first_word int, end_word int, slots array<lo
 class Matching:
     """What counts as a match.
 
-    A window has ``window_words`` words, a slot counting as one. A shorter item is one window, unless it has fewer
-    than ``min_item_words`` and so could occur by chance. ``min_consistency`` is the least share of distinct slot
-    pairs that must be one to one; below 1, it allows for values that were equal in the item by coincidence.
+    A window has ``window_words`` words, a slot counting as one. A shorter item is one window. If it has fewer than
+    ``min_item_words`` words, counting each word of a slot, it could occur by chance and so matches only word for
+    word, as whole lines or sentences. ``min_consistency`` is the least share of distinct slot pairs that must be
+    one to one; below 1, it allows for values that were equal in the item by coincidence.
     """
 
     window_words: int = 13
     min_item_words: int = 8
     min_consistency: float = 0.85
 
+    def is_short(self, n_words: int | np.ndarray) -> bool | np.ndarray:
+        return n_words < min(self.min_item_words, self.window_words)
+
 
 def with_contamination(
     docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", matching: Matching = Matching()
@@ -92,7 +98,7 @@ def _contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str, text: str,
         items = materialize(_one_item_per_form(item_windows))
         texts = use_all_cores(docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")))
         keyed = texts.withColumns(document_key("id", "text")).select(*DOCUMENT_KEY, clean_text("text").alias("text"))
-        matches = balanced_join(materialize(_document_windows(keyed, items)), items, ["window"], "inner")
+        matches = balanced_join(materialize(_document_windows(keyed, items, matching)), items, ["window"], "inner")
         accepted = _alignments(matches).where(F.col("consistency") >= matching.min_consistency)
         longest = F.min(F.struct((-F.col("n_words")).alias("rank"), *_ALIGNMENT))
         forms = F.sort_array(F.collect_set("form"))
@@ -135,7 +141,9 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
         for batch, number, reading in _readings_of(batches):
             forms = _forms(number, reading)
             widths = np.minimum(np.diff(reading.offsets), matching.window_words)
-            for width in np.unique(widths[widths >= min(matching.min_item_words, matching.window_words)]).tolist():
+            if number != _VERBATIM:
+                widths[_says_too_little(reading, matching)] = 0
+            for width in np.unique(widths[widths > 0]).tolist():
                 item, *columns = _windows(number, reading, width)
                 keys = (batch[name].take(item) for name in ("item_id", "text_hash"))
                 columns = [*keys, forms[item], np.full(len(item), number), widths[item], *columns]
@@ -146,6 +154,13 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     return map_batches(texts.withColumn("text_hash", F.xxhash64("text")), schema, cut)
 
 
+def _says_too_little(templates: Reading, matching: Matching) -> np.ndarray:
+    """Whether each item is short, or has so few fixed words that it is over two thirds slots at any longer length."""
+    n_words = np.diff(templates.bounds[templates.offsets])
+    n_fixed = segment_sums(templates.kinds == LITERAL, templates.offsets)
+    return matching.is_short(n_words) | matching.is_short(3 * n_fixed)
+
+
 def _forms(number: int, reading: Reading) -> np.ndarray:
     """For each text, a hash of its whole reading and of where in it each slot's value first stands."""
     slots = np.flatnonzero(reading.kinds != LITERAL)
@@ -165,15 +180,16 @@ def _one_item_per_form(item_windows: DataFrame) -> DataFrame:
     return places.agg(first["item_id"].alias("item_id"), first["item_slots"].alias("item_slots"))
 
 
-def _document_windows(texts: DataFrame, items: DataFrame) -> DataFrame:
+def _document_windows(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
     """The windows of the documents that may be among ``items``."""
-    n_by_width = dict(items.groupBy("width").count().collect())
-    shared_filter = texts.sparkSession.sparkContext.broadcast(_BloomFilter.of(items, sum(n_by_width.values())))
+    n_by_shape = {(number, width): n for number, width, n in items.groupBy("reading", "width").count().collect()}
+    shared_filter = texts.sparkSession.sparkContext.broadcast(_BloomFilter.of(items, sum(n_by_shape.values())))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch, number, reading in _readings_of(batches):
-            for width in n_by_width:
-                document, *columns = _windows(number, reading, width, shared_filter.value)
+            for width in (width for of_reading, width in n_by_shape if of_reading == number):
+                whole_sentences = number == _VERBATIM and matching.is_short(width)
+                document, *columns = _windows(number, reading, width, shared_filter.value, whole_sentences)
                 yield *(batch[name].take(document) for name in DOCUMENT_KEY), *columns
 
     return map_batches(texts, f"id_hash long, text_hash long, {_WINDOWS}", cut)
@@ -185,13 +201,17 @@ def _readings_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordB
             yield batch, number, reading
 
 
-def _windows(number: int, reading: Reading, width: int, wanted: "_BloomFilter | None" = None) -> tuple:
+def _windows(
+    number: int, reading: Reading, width: int, wanted: "_BloomFilter | None" = None, whole_sentences: bool = False
+) -> tuple:
     """The number of each window's text, and the columns of ``_WINDOWS``.
 
     A window of over two thirds slots says too little to be a template, as it would match any table.
     """
     hashes = mix(RollingHash(reading.canonical).windows(width) + np.uint64(number))
     starts = wanted.places_in(hashes) if wanted else np.arange(len(hashes))
+    if whole_sentences:
+        starts = starts[reading.breaks[reading.bounds[starts]] & reading.breaks[reading.bounds[starts + width]]]
     text = np.searchsorted(reading.offsets, starts, "right") - 1
     places = starts[:, None] + np.arange(width)
     is_slot = reading.kinds[places] != LITERAL

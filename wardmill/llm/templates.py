@@ -35,15 +35,22 @@ _UNSPACED_BLOCKS = ((0x0E00, 0x0E80), (0x3040, 0x3100), (0x3400, 0xA000), (0x200
 
 _LETTER, _DIGIT, _UNSPACED = 1, 2, 3
 
+# What ends a line or a sentence.
+_STOPS = "\n\v\f\r\x85\u2028\u2029.!?…。．｡！？؟۔।॥"
+
 
 @dataclass(frozen=True)
 class Reading:
-    """Texts as tokens. Token ``i`` has a kind, and a hash of the words ``bounds[i]`` to ``bounds[i + 1]``."""
+    """Texts as tokens. Token ``i`` has a kind, and a hash of the words ``bounds[i]`` to ``bounds[i + 1]``.
+
+    ``breaks`` tells for each word, and for the end of the last, whether a line or sentence ends in front of it.
+    """
 
     values: np.ndarray
     kinds: np.ndarray
     bounds: np.ndarray
     offsets: np.ndarray
+    breaks: np.ndarray
 
     @property
     def canonical(self) -> np.ndarray:
@@ -61,7 +68,9 @@ def readings(texts: Texts) -> tuple[Reading, Reading]:
     """
     part_offsets, *columns = zip(*_words_by_part(texts))
     offsets = sum(part_offsets)
-    words, kinds, stands_apart = map(np.concatenate, columns)
+    words, kinds, stands_apart, breaks = map(np.concatenate, columns)
+    breaks = np.append(breaks, True)
+    breaks[offsets] = True
     following = np.setdiff1d(np.flatnonzero(kinds == NUMBER) + 1, offsets)
     kinds[following[_among(words[following], UNIT_WORDS, "s")]] = UNIT
 
@@ -70,14 +79,17 @@ def readings(texts: Texts) -> tuple[Reading, Reading]:
     bounds = np.flatnonzero(opens)
     values = RollingHash(words).slices(bounds[:-1], bounds[1:])
     return (
-        Reading(words, np.full_like(kinds, LITERAL), np.arange(len(words) + 1), offsets),
-        Reading(values, kinds[bounds[:-1]], bounds, np.searchsorted(bounds, offsets)),
+        Reading(words, np.full_like(kinds, LITERAL), np.arange(len(words) + 1), offsets, breaks),
+        Reading(values, kinds[bounds[:-1]], bounds, np.searchsorted(bounds, offsets), breaks),
     )
 
 
 def _words_by_part(texts: Texts) -> Iterator[tuple[np.ndarray, ...]]:
-    """The texts' offsets among the words; each word's hash, its own kind, and whether its gap is not one character."""
-    last_end = 0
+    """The texts' offsets among the words; each word's hash and own kind, and two flags for the gap before it.
+
+    They tell whether the gap is not one character, and whether it ends a line or sentence.
+    """
+    last_end, stopped = 0, False
     for part in texts.parts():
         points = part.code_points()
         tokens, words = _words(points)
@@ -85,8 +97,24 @@ def _words_by_part(texts: Texts) -> Iterator[tuple[np.ndarray, ...]]:
         kinds = np.where(characters.capitals()[first] & ~characters.capitals()[last], np.uint8(NAME), np.uint8(LITERAL))
         kinds[characters.numbers()[first] | _among(words, NUMBER_WORDS)] = NUMBER
         ends = np.append(last_end, tokens.ends)
-        yield tokens.offsets, words, kinds, tokens.starts != ends[:-1] + 1
-        last_end = ends[-1] - len(points.units)
+        breaks = np.append(stopped, np.zeros(len(words), bool))
+        breaks[np.searchsorted(tokens.starts, _stops(points.units))] = True
+        yield tokens.offsets, words, kinds, tokens.starts != ends[:-1] + 1, breaks[:-1]
+        last_end, stopped = ends[-1] - len(points.units), breaks[-1]
+
+
+def _stops(points: np.ndarray) -> np.ndarray:
+    """Where lines and sentences end. A point right before a letter or digit, as in "3.5" or "a.com", ends none."""
+    places = np.flatnonzero(_is_stop().take(points))
+    following = _character_classes()[points.take(places + 1, mode="clip")]
+    return places[(points[places] != ord(".")) | ~np.isin(following, [_LETTER, _DIGIT])]
+
+
+@cache
+def _is_stop() -> np.ndarray:
+    is_stop = np.zeros(characters.CODE_POINTS, bool)
+    is_stop[list(map(ord, _STOPS))] = True
+    return is_stop
 
 
 @cache
