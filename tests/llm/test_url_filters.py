@@ -11,7 +11,7 @@ from wardmill.llm import queries
 from wardmill.llm.url_filters import ALLOW, BLOCK, Propagation, Rule, host_reputation, judge_urls, with_rules
 
 PAGES = "page_id long, url string, html string"
-THREE_HOPS = Propagation(tolerance=0.2)
+COARSE = Propagation(tolerance=0.2)
 
 
 def plain_rule(url):
@@ -58,6 +58,26 @@ def test_reputation_is_personalised_pagerank_both_ways(spark, as_if_large):
         assert [scores.get(host, 0) for host in range(30)] == pytest.approx(exact, abs=propagation.tolerance)
 
 
+def distrust_of(spark, links, blocked, propagation):
+    edges = spark.createDataFrame([(*link, 1.0) for link in links], "source string, target string, weight double")
+    seeds = spark.createDataFrame([(host, BLOCK) for host in blocked], "host string, verdict string")
+    return {row.host: row.distrust for row in host_reputation(edges, seeds, propagation).collect()}
+
+
+def test_small_masses_from_many_distant_seeds_add_up(spark):
+    chains = [["far", *(f"{chain}-{place}" for place in range(12))] for chain in range(50)]
+    links = [link for chain in chains for link in zip(chain, chain[1:])]
+    distrust = distrust_of(spark, links, [chain[-1] for chain in chains], Propagation())
+    assert distrust.get("far") == pytest.approx(50 * Propagation.damping**12)
+
+
+def test_a_host_just_over_the_threshold_is_followed_until_it_is_decided(spark):
+    # The host's distrust tends to 0.1 / 0.99 = 0.10101...
+    propagation = Propagation(damping=0.1, min_distrust=0.101005)
+    distrust = distrust_of(spark, [("near", "spam"), ("spam", "near")], ["spam"], propagation)
+    assert distrust["near"] >= propagation.min_distrust
+
+
 def test_hosts_that_link_to_blocked_ones_are_blocked_unless_trusted(spark):
     to_spam = "<p><A class='x' HREF = 'HTTPS://Spam.test/offer'>x</a>"
     pages = [
@@ -76,7 +96,7 @@ def test_hosts_that_link_to_blocked_ones_are_blocked_unless_trusted(spark):
     table = spark.createDataFrame(pages, f"{PAGES}, expected string").withColumns(clashing)
     rules = [Rule(BLOCK, "spam.test"), Rule(ALLOW, "good.test"), Rule(ALLOW, "farm.test", "/about/")]
     seeds = spark.createDataFrame([("Listed.test", BLOCK)], "host string, verdict string")
-    found = judge_urls(table, rules, seeds, THREE_HOPS).collect()
+    found = judge_urls(table, rules, seeds, COARSE).collect()
     assert len(found) == len(pages)
     assert [(row.page_id, row.verdict) for row in found] == [(row.page_id, row.expected) for row in found]
 
@@ -103,4 +123,4 @@ def test_query_follows_the_rules_without_python(spark, medium_dir):
 
 
 def test_empty_table(spark):
-    assert judge_urls(spark.createDataFrame([], PAGES), [], propagation=THREE_HOPS).collect() == []
+    assert judge_urls(spark.createDataFrame([], PAGES), [], propagation=COARSE).collect() == []

@@ -5,7 +5,6 @@ TrustRank", 2004). Distrust flows from blocked hosts against the links, to those
 Raj, "Web Spam Detection with Anti-Trust Rank", 2006). Everything here is DataFrame operations.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -20,6 +19,11 @@ from wardmill.sources.workspace import materialize, materialize_result
 
 ALLOW, BLOCK = "allow", "block"
 
+_DECIMALS = 9
+
+# Earlier waves are added up once there are so many, which keeps the plans short.
+_WAVES_PER_SUM = 8
+
 _URL_PARTS = r"://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)??href\s*+=\s*+["']?\s*+(?:https?:)?//([^/?#"'\s<>]+)"""
 
@@ -42,9 +46,9 @@ class Propagation:
     """How reputation spreads and what it decides.
 
     A seed holds one unit, and each hop passes on ``damping`` of what arrived. Hops go on until less than
-    ``tolerance`` of a unit can still be under way. A host and its parent domain count as linked both ways, with
-    ``domain_weight`` of the weight of a real link. A host is blocked if its distrust reaches ``min_distrust``
-    and exceeds its trust.
+    ``tolerance`` of a unit is still to come, from all seeds together, and that rest can change no verdict. A host
+    and its parent domain count as linked both ways, with ``domain_weight`` of the weight of a real link. A host is
+    blocked if its distrust reaches ``min_distrust`` and exceeds its trust.
     """
 
     damping: float = 0.65
@@ -52,9 +56,12 @@ class Propagation:
     domain_weight: float = 0.25
     min_distrust: float = 0.2
 
-    @property
-    def hops(self) -> int:
-        return math.floor(math.log(self.tolerance) / math.log(self.damping))
+    def __post_init__(self):
+        if not 0 <= self.damping < 1:
+            raise ValueError(f"damping={self.damping} must be at least 0 and below 1, or the scores never settle.")
+
+    def blocks(self, trust: Column, distrust: Column) -> Column:
+        return (distrust >= self.min_distrust) & (distrust > trust)
 
 
 def with_rules(pages: DataFrame, rules: Sequence[Rule], url: str = "url") -> DataFrame:
@@ -98,7 +105,7 @@ def judge_urls(
 
     scored = lookup_join(ruled, materialize_result(pages.sparkSession, reputations), ["host"], "left", ["path"])
     trust, distrust = (F.coalesce(name, F.lit(0.0)) for name in ("trust", "distrust"))
-    by_host = F.when((distrust >= propagation.min_distrust) & (distrust > trust), BLOCK).otherwise(ALLOW)
+    by_host = F.when(propagation.blocks(trust, distrust), BLOCK).otherwise(ALLOW)
     parts = {name: F.col(name) for name in ("host", "path", "rule")}
     return unpacked(scored, pages, **parts, verdict=F.coalesce("verdict", by_host), trust=trust, distrust=distrust)
 
@@ -126,6 +133,9 @@ def host_reputation(edges: DataFrame, seeds: DataFrame, propagation: Propagation
 
     Each is personalised PageRank times a constant: a sum of waves, of which the first is one unit on each seed.
     Scores therefore keep their meaning as the graph grows. Both spread in the same jobs, and every wave is stored.
+
+    What a host can still get is bounded by the whole of the latest wave, as many small masses may meet in one host.
+    A tie is followed until that bound vanishes in the rounding.
     """
     forward = F.struct(F.lit(ALLOW).alias("verdict"), F.col("source").alias("host"), F.col("target").alias("next"))
     backward = F.struct(F.lit(BLOCK).alias("verdict"), F.col("target").alias("host"), F.col("source").alias("next"))
@@ -136,15 +146,35 @@ def host_reputation(edges: DataFrame, seeds: DataFrame, propagation: Propagation
     shares = materialize(totalled.select(*key, "next", share.alias("share")))
 
     waves = [materialize(seeds.select(*key).distinct().withColumn("mass", F.lit(1.0)))]
-    for _ in range(propagation.hops):
+    later_share = propagation.damping / (1 - propagation.damping)
+    while True:
         passed = lookup_join(shares, waves[-1], key).groupBy("verdict", F.col("next").alias("host"))
-        waves.append(materialize(passed.agg(F.sum(F.col("mass") * F.col("share")).alias("mass"))))
+        latest = materialize(passed.agg(F.sum(F.col("mass") * F.col("share")).alias("mass")))
+        to_come = [(mass or 0.0) * later_share for mass in latest.agg(_mass(ALLOW), _mass(BLOCK)).first()]
+        scores = _scores([*waves, latest])
+        if round(max(to_come), _DECIMALS) == 0:
+            return scores
+        if max(to_come) < propagation.tolerance and _is_decided(scores, *to_come, propagation):
+            return scores
+        if len(waves) == _WAVES_PER_SUM:
+            waves = [materialize(reduce(DataFrame.union, waves).groupBy(*key).agg(F.sum("mass").alias("mass")))]
+        waves.append(latest)
+
+
+def _mass(verdict: str) -> Column:
+    return F.sum(F.when(F.col("verdict") == verdict, F.col("mass")).otherwise(0.0))
+
+
+def _scores(waves: Sequence[DataFrame]) -> DataFrame:
+    trust, distrust = (F.round(_mass(verdict), _DECIMALS) for verdict in (ALLOW, BLOCK))
+    return reduce(DataFrame.union, waves).groupBy("host").agg(trust.alias("trust"), distrust.alias("distrust"))
 
-    def total(verdict: str) -> Column:
-        return F.round(F.sum(F.when(F.col("verdict") == verdict, F.col("mass")).otherwise(0.0)), 9)
 
-    by_host = reduce(DataFrame.union, waves).groupBy("host")
-    return by_host.agg(total(ALLOW).alias("trust"), total(BLOCK).alias("distrust"))
+def _is_decided(scores: DataFrame, more_trust: float, more_distrust: float, propagation: Propagation) -> bool:
+    """Whether every host, reached or not, keeps its verdict even if it gets all that is still to come."""
+    trust, distrust = F.col("trust"), F.col("distrust")
+    is_open = propagation.blocks(trust, distrust + more_distrust) != propagation.blocks(trust + more_trust, distrust)
+    return more_distrust < propagation.min_distrust and scores.where(is_open).isEmpty()
 
 
 def _lower(text: Column) -> Column:
