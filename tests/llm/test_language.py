@@ -107,6 +107,27 @@ def test_the_chosen_share_of_new_texts_is_rejected_even_if_few_rows_are_fitted(s
     assert rejected.mean() == pytest.approx(0.25, abs=0.06)
 
 
+def test_every_row_and_rare_language_enters_the_limits(spark):
+    rng = random.Random(6)
+    rows = [(make(rng, 60), name) for name, make in (("aa", prose), ("bb", other_prose)) for _ in range(40)]
+    folded = spark.createDataFrame(rows, LABELLED).withColumn("fold", F.pmod(F.hash("text"), F.lit(8))).collect()
+    rare = [row for row in folded if row.lang == "bb" and row.fold != 0][:6]
+    kept = [row for row in folded if row.lang == "aa"] + rare
+    labelled = spark.createDataFrame([*(row[:2] for row in kept), ("один текст", "cc")], LABELLED).coalesce(1)
+    with pytest.warns(UserWarning, match=r"\['cc'\]"):
+        limits = language.train_identifier(labelled, false_rejections=0, min_margin=-9).limits
+
+        alphabet_size = len(set("".join(row.text for row in kept) + "один текст")) + 1
+        expected = {"aa": 0, "bb": 0, "cc": math.log2(alphabet_size)}
+        for row in kept:
+            others = [other.text for other in kept if other.lang == row.lang and other.fold != row.fold]
+            grams, symbols = grams_of(Texts.of(others).code_points(), 4)
+            model = CharacterModel(grams.rows, np.bincount(symbols.units), alphabet_size)
+            alone = language.LanguageIdentifier(4, {row.lang: model}, {row.lang: 0})
+            expected[row.lang] = max(expected[row.lang], alone.predict(Texts.of([row.text]))[3][0].as_py())
+        assert limits == pytest.approx(expected, abs=0.002)
+
+
 def test_a_corpus_without_odd_texts_loses_none(identifier):
     rng = random.Random(5)
     *_, rejected = identifier.predict(Texts.of([prose(rng, rng.randint(1, 200)) for _ in range(3000)]))

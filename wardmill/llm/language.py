@@ -1,8 +1,10 @@
 """Language identification: the language whose character model is least surprised, unless all of them are."""
 
 import math
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -85,28 +87,36 @@ def train_identifier(
     n-gram is pruned. The models are broadcast, though, so while they would hold more than ``max_ngrams`` (some
     30 bytes each), a quarter as many rows are taken.
 
-    Rejection is calibrated on an eighth of all rows, whatever those bounds are, under models of the others: a
-    language's limit lets all but ``false_rejections`` of its texts pass. It lies at least ``min_margin`` bits above
-    the language's median cross-entropy, so that a corpus without odd texts loses none.
+    Rejection is calibrated on all rows, whatever those bounds are. They are dealt into folds, equal texts together,
+    and each fold is scored under models of the others: a language's limit lets all but ``false_rejections`` of its
+    texts pass. It lies at least ``min_margin`` bits above the language's median cross-entropy, so that a corpus
+    without odd texts loses none. If no text of a language is recognised in that way, as when it has only one, its
+    limit is the surprise of guessing and a warning names it.
     """
     named = labelled.where(F.isnotnull(lang))
     rows = named.select(F.col(lang).cast("string").alias("lang"), clean_text(text).alias("text"))
-    calibrates = F.pmod(F.hash("text"), F.lit(_CALIBRATION_FOLDS)) == 0
+    fold = F.pmod(F.hash("text"), F.lit(_CALIBRATION_FOLDS))
     with work_scope(labelled.sparkSession):
         sizes = materialize(rows.groupBy("lang").agg(F.count("*").alias("n_rows")))
         while True:
             drawn = F.pmod(F.xxhash64("text"), F.col("n_rows")) < max_rows
-            sample = lookup_join(use_all_cores(rows), sizes, ["lang"]).where(drawn).withColumn("calibrates", calibrates)
-            counts = materialize(_count_ngrams(sample.select("lang", "calibrates", "text"), order))
+            sample = lookup_join(use_all_cores(rows), sizes, ["lang"]).where(drawn).withColumn("fold", fold)
+            counts = materialize(_count_ngrams(sample.select("lang", "fold", "text"), order))
             if counts.count() <= max_ngrams:
                 break
             max_rows = min(max_rows, sizes.agg(F.max("n_rows")).first()[0]) // 4
             if max_rows == 0:
                 raise ValueError(f"Even one text per language has more than max_ngrams={max_ngrams} n-grams.")
         table = counts.toArrow()
-        provisional, final = _estimate(table, "n_fit", order), _estimate(table, "n_all", order)
-        held_out = with_language(use_all_cores(rows).where(calibrates), provisional)
-        return replace(final, limits=final.limits | _limits(held_out, false_rejections, min_margin))
+        held_out = [
+            with_language(use_all_cores(rows).where(fold == number), _estimate(table, order, without_fold=number))
+            for number in range(_CALIBRATION_FOLDS)
+        ]
+        limits = _limits(reduce(DataFrame.union, held_out), false_rejections, min_margin)
+    final = _estimate(table, order)
+    if uncalibrated := sorted(final.models.keys() - limits.keys()):
+        warnings.warn(f"No held-out text of {uncalibrated} was recognised; rejection is uncalibrated.", stacklevel=2)
+    return replace(final, limits=final.limits | limits)
 
 
 def with_language(docs: DataFrame, identifier: LanguageIdentifier, text: str = "text") -> DataFrame:
@@ -128,32 +138,34 @@ def drop_rejected(docs: DataFrame, identifier: LanguageIdentifier, text: str = "
 
 
 def _count_ngrams(sample: DataFrame, order: int) -> DataFrame:
-    """For each language and n-gram, its count in all texts and in those that do not calibrate."""
+    """For each language and n-gram, its count in each fold, as ``n_0``, ``n_1`` and so on."""
 
-    def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bool, Texts]]:
+    def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, Texts]]:
         for batch in batches:
-            groups = batch.select(["lang", "calibrates"]).to_pandas().groupby(["lang", "calibrates"]).indices
+            groups = batch.select(["lang", "fold"]).to_pandas().groupby(["lang", "fold"]).indices
             sizes = pc.binary_length(batch["text"]).to_numpy()
-            for (language, calibrates), members in groups.items():
+            for (language, fold), members in groups.items():
                 for rows in slices_by_size(sizes[members]):
-                    yield language, calibrates, Texts.of(batch["text"].take(members[rows]))
+                    yield language, fold, Texts.of(batch["text"].take(members[rows]))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for language, calibrates, texts in slices(batches):
+        for language, fold, texts in slices(batches):
             for grams, symbols in grams_by_part(texts, order):
                 counts = np.bincount(symbols.units)
                 keys = Texts(grams.rows.view(np.uint8).ravel(), np.arange(len(counts) + 1) * 4 * order).to_arrow()
-                yield pa.repeat(language, len(counts)), keys, counts, counts * (not calibrates)
+                yield pa.repeat(language, len(counts)), keys, np.full(len(counts), fold), counts
 
-    partial_counts = map_batches(sample, "lang string, gram binary, n_all long, n_fit long", count)
-    return partial_counts.groupBy("lang", "gram").agg(*(F.sum(name).alias(name) for name in ("n_all", "n_fit")))
+    partial_counts = map_batches(sample, "lang string, gram binary, fold int, n long", count)
+    in_folds = (F.when(F.col("fold") == fold, F.col("n")).otherwise(0) for fold in range(_CALIBRATION_FOLDS))
+    return partial_counts.groupBy("lang", "gram").agg(*(F.sum(n).alias(f"n_{fold}") for fold, n in enumerate(in_folds)))
 
 
-def _estimate(table: pa.Table, counted: str, order: int) -> LanguageIdentifier:
+def _estimate(table: pa.Table, order: int, without_fold: int | None = None) -> LanguageIdentifier:
     """Models whose limits are all the surprise of guessing."""
     grams = Texts.of(table["gram"].combine_chunks()).units.view("<u4").reshape(-1, order)
     alphabet_size = len(np.unique(grams[:, -1])) + 1
-    counts, languages = table[counted].to_numpy(), table["lang"].combine_chunks().dictionary_encode()
+    counts = sum(table[f"n_{fold}"].to_numpy() for fold in range(_CALIBRATION_FOLDS) if fold != without_fold)
+    languages = table["lang"].combine_chunks().dictionary_encode()
     models = {}
     for number, language in sorted(enumerate(languages.dictionary.to_pylist()), key=lambda entry: entry[1]):
         own = (languages.indices.to_numpy() == number) & (counts > 0)
