@@ -1,4 +1,4 @@
-"""What Spark really read and shuffled during a block of code, from an event log of just that block."""
+"""What Spark really read, shuffled and wrote during a block of code, from an event log of just that block."""
 
 import json
 from collections.abc import Iterator
@@ -11,6 +11,7 @@ from pathlib import Path
 class Stage:
     operators: list[str]
     records_read: int
+    bytes_written: int
 
 
 @dataclass
@@ -21,6 +22,9 @@ class Work:
         """By the stages that have such an operator."""
         return sum(stage.records_read for stage in self.stages if operator in " ".join(stage.operators))
 
+    def bytes_written(self) -> int:
+        return sum(stage.bytes_written for stage in self.stages)
+
     def runs_of(self, operator: str) -> int:
         return sum(operator in stage.operators for stage in self.stages)
 
@@ -48,4 +52,5 @@ def logged_work(spark, folder: Path) -> Iterator[Work]:
             info = event["Stage Info"]
             totals = {total["Name"]: total["Value"] for total in info["Accumulables"]}
             operators = [json.loads(rdd["Scope"])["name"] for rdd in info["RDD Info"] if "Scope" in rdd]
-            work.stages.append(Stage(operators, totals.get("internal.metrics.input.recordsRead", 0)))
+            sums = (totals.get(f"internal.metrics.{name}", 0) for name in ("input.recordsRead", "output.bytesWritten"))
+            work.stages.append(Stage(operators, *sums))

@@ -1,6 +1,7 @@
 """What the file jobs and the command line promise beyond the rows that they return."""
 
 import csv
+import gzip
 import os
 import re
 import shutil
@@ -58,6 +59,21 @@ def test_the_three_stages_run_from_the_command_line(spark, storage, capsys):
     assert first_slot == {"P12": "1", "P13": "0"}
 
 
+def test_compressed_stages_hold_the_same_csv_and_can_be_resumed_from(spark, storage):
+    command = ["sensor-stages", str(storage), "--single-machine"]
+    assert cli.main(command) == 0
+    plain = {stage: records(storage / stage) for stage in sensors.STAGES}
+
+    assert cli.main([*command, "--compress"]) == 0
+    for stage in sensors.STAGES:
+        texts = [gzip.decompress(file.read_bytes()).decode() for file in sorted((storage / stage).glob("part-*"))]
+        assert [row for text in texts for row in csv.DictReader(text.splitlines())] == plain[stage] != []
+
+    shutil.rmtree(storage / "feature")
+    assert cli.main([*command, "--resume"]) == 0
+    assert records(storage / "feature") == plain["feature"] and list((storage / "clean").glob("*.csv.gz"))
+
+
 def test_a_run_resumes_after_its_last_finished_stage(spark, storage):
     def run() -> dict:
         summary = sensors.run_stages(spark, str(storage), resume=True, single_machine=True)

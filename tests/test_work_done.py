@@ -7,12 +7,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from tests.awkward import write_tables
+from tests.compare import assert_matches_sql, statement_for
 from tests.event_log import logged_work
 from tests.test_streams import deliver
 from wardmill.jobs import sensors as sensor_jobs
 from wardmill.operators.ordered import with_position
-from wardmill.plans.sensors import split_feeds
+from wardmill.plans.sensors import consolidate_landed, split_feeds
 from wardmill.queries import articles, sentiment, vibration
+from wardmill.queries import sensors as sensor_queries
+from wardmill.sources.csv import write_csv
 from wardmill.sources.tables import read_table, stream_table
 from wardmill.streaming import claims, epidemic, sensors
 
@@ -36,6 +40,38 @@ def test_each_sensor_stage_parses_its_csv_once(spark, awkward_dir, as_if_large,
         sources, n_rows = [target], result.count()
 
 
+@pytest.fixture(scope="module")
+def long_feeds(spark, tmp_path_factory) -> tuple[str, int]:
+    """The folder of two machines' tables, and the bytes that their consolidated rows take as plain CSV."""
+    rng, start, rows, changes = np.random.default_rng(0), datetime(2021, 1, 1), [], []
+    for machine, tick in np.ndindex(2, 4000):
+        time = start + timedelta(seconds=tick / 4)
+        x, y = rng.normal(size=2).round(3).tolist()
+        feeds = {"AB": (1, x, y, None, None), "C": (40, None, None, x, None), "D": (4, None, None, None, y)}
+        for feed, (period, *values) in feeds.items():
+            if tick % period == 0:
+                rows.append((len(rows), machine, feed, time, *values))
+        if tick % 200 == 0:
+            changes.append((len(changes), machine, time, f"P{tick // 200}", "1"))
+    tables = {"vibration_readings": rows, "milling_modes": changes}
+    data_dir, plain = write_tables(tmp_path_factory.mktemp("long_feeds"), tables), tmp_path_factory.mktemp("plain")
+    write_csv(consolidate_landed(*(read_table(spark, data_dir, name) for name in tables)), str(plain))
+    return data_dir, sum(file.stat().st_size for file in plain.glob("*.csv"))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        sensor_queries.sensor_three_stage_run,
+    ],
+)
+def test_a_sensor_query_writes_less_than_one_plain_consolidated_table(spark, long_feeds, tmp_path, query):
+    data_dir, plain_bytes = long_feeds
+    with logged_work(spark, tmp_path / "events") as work:
+        assert_matches_sql(query(spark, data_dir), data_dir, statement_for(query))
+    assert 0 < work.bytes_written() < plain_bytes
+
+
 def test_outliers_number_their_rows_once(spark, small_dir, settings, tmp_path):
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     with logged_work(spark, tmp_path / "events") as work:

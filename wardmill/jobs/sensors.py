@@ -1,4 +1,8 @@
-"""The three sensor stages, each from CSV to CSV, and the other jobs on feed files."""
+"""The three sensor stages, each from CSV to CSV, and the other jobs on feed files.
+
+A stage's rows repeat the last known readings or spell out a one-hot vector, so as plain text they take many times
+the room of the readings. Use ``compress`` for long feeds. Every stage reads plain and gzipped files alike.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,9 +42,9 @@ def feed_sources(folder: str) -> list[str]:
     return [f"{folder}/{name}" for name in FEED_FILES]
 
 
-def write_feeds(feeds: sensors.Feeds, folder: str) -> list[str]:
-    """Land the feeds in a storage folder and return their ``feed_sources``."""
-    write_csv_together(dict(zip(feed_sources(folder), feeds)))
+def write_feeds(feeds: sensors.Feeds, folder: str, compress: bool = False) -> list[str]:
+    """Land the feeds in a storage folder, gzipped with ``compress``, and return their ``feed_sources``."""
+    write_csv_together(dict(zip(feed_sources(folder), feeds)), Dialect(compress=compress))
     return feed_sources(folder)
 
 
@@ -68,29 +72,39 @@ def consolidate(
     exact: bool = False,
     single_machine: bool = False,
     splittable: bool = False,
+    compress: bool = False,
 ) -> DataFrame:
     """Align the three vibration feeds and the mode log into one table.
 
     ``exact`` aligns on equal times instead of last known values. ``single_machine`` reads files that hold
     only a time and values; their row order then stands in for the ids. ``splittable`` promises that no field of
-    the mode log holds a line break, which lets many tasks share one large file.
+    the mode log holds a line break, which lets many tasks share one large file. ``compress`` gzips the output.
     """
     parsed = _read_feeds(spark, [ab, c, d, modes], single_machine, Dialect(line_breaks=not splittable))
     # Aligning counts and samples its input. Stored as Parquet, that costs little and the CSV is parsed once.
     feeds = sensors.Feeds(*materialize_together(parsed))
-    return write_csv((sensors.consolidate_exact if exact else sensors.consolidate)(feeds), target)
+    aligned = (sensors.consolidate_exact if exact else sensors.consolidate)(feeds)
+    return write_csv(aligned, target, Dialect(compress=compress))
 
 
 @job
-def clean(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Keep the consolidated rows in which nothing is missing."""
-    return write_csv(sensors.clean(read_csv_typed(spark, source, CONSOLIDATED_SCHEMA)), target)
+def clean(spark: SparkSession, source: str, target: str, compress: bool = False) -> DataFrame:
+    """Keep the consolidated rows in which nothing is missing.
+
+    ``compress`` gzips the output.
+    """
+    consolidated = read_csv_typed(spark, source, CONSOLIDATED_SCHEMA)
+    return write_csv(sensors.clean(consolidated), target, Dialect(compress=compress))
 
 
 @job
-def features(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Turn clean rows into standardized channels and one column per programme-and-mode slot."""
-    return write_csv(sensors.features(materialize(read_csv_typed(spark, source, CONSOLIDATED_SCHEMA))), target)
+def features(spark: SparkSession, source: str, target: str, compress: bool = False) -> DataFrame:
+    """Turn clean rows into standardized channels and one column per programme-and-mode slot.
+
+    ``compress`` gzips the output.
+    """
+    clean_rows = materialize(read_csv_typed(spark, source, CONSOLIDATED_SCHEMA))
+    return write_csv(sensors.features(clean_rows), target, Dialect(compress=compress))
 
 
 def _finished_stages(spark: SparkSession, folder: str) -> int:
@@ -110,18 +124,24 @@ def _finished_stages(spark: SparkSession, folder: str) -> int:
 
 
 def run_stages(
-    spark: SparkSession, folder: str, resume: bool = False, single_machine: bool = False, splittable: bool = False
+    spark: SparkSession,
+    folder: str,
+    resume: bool = False,
+    single_machine: bool = False,
+    splittable: bool = False,
+    compress: bool = False,
 ) -> DataFrame:
     """Run consolidation, cleaning and features in one storage folder, and account for what each wrote.
 
-    With ``resume``, the run starts again from the folder of the last stage that finished.
+    With ``resume``, the run starts again from the folder of the last stage that finished. ``compress`` gzips
+    the files of every stage.
     """
     consolidated, cleaned, featured = (f"{folder}/{stage}" for stage in STAGES)
     layout = {"single_machine": single_machine, "splittable": splittable}
     steps = [
-        lambda: consolidate(spark, *feed_sources(folder), consolidated, **layout),
-        lambda: clean(spark, consolidated, cleaned),
-        lambda: features(spark, cleaned, featured),
+        lambda: consolidate(spark, *feed_sources(folder), consolidated, **layout, compress=compress),
+        lambda: clean(spark, consolidated, cleaned, compress),
+        lambda: features(spark, cleaned, featured, compress),
     ]
     for step in steps[_finished_stages(spark, folder) if resume else 0 :]:
         step()

@@ -59,8 +59,8 @@ def sensor_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_three_stage_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and time span per stage and machine, after running all three stages in one storage folder."""
     folder = work_path(spark, "sensors")
-    jobs.write_feeds(_feeds(spark, data_dir), folder)
-    return jobs.run_stages(spark, folder)
+    jobs.write_feeds(_feeds(spark, data_dir), folder, compress=True)
+    return jobs.run_stages(spark, folder, compress=True)
 
 
 def sensor_outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:

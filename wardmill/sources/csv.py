@@ -24,6 +24,9 @@ ROWS_PER_FILE = 2_000_000
 
 _PARALLEL_WRITES = 8
 
+# On numeric tables, higher levels take longer and save next to nothing.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "FIVE"}
+
 
 @dataclass(frozen=True)
 class Dialect:
@@ -31,11 +34,14 @@ class Dialect:
 
     ``line_breaks`` says that text fields may span lines. Turn it off for sources known to have none:
     Spark can then split one large file over many tasks, as it always does for files without text.
+
+    ``compress`` writes ``.csv.gz`` files, each of which one task reads. Readers know them by their name.
     """
 
     sep: str = ","
     encoding: str = "UTF-8"
     line_breaks: bool = True
+    compress: bool = False
 
     def read_options(self, has_text: bool = True) -> dict:
         return {**self._options(), "multiLine": self.line_breaks and has_text, "nullValue": _NO_NULL_TEXT}
@@ -47,6 +53,7 @@ class Dialect:
             "ignoreTrailingWhiteSpace": False,
             "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
             "maxRecordsPerFile": ROWS_PER_FILE,
+            **(_GZIP if self.compress else {}),
         }
 
     def _options(self) -> dict:
