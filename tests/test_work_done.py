@@ -63,6 +63,7 @@ def long_feeds(spark, tmp_path_factory) -> tuple[str, int]:
     "query",
     [
         sensor_queries.sensor_three_stage_run,
+        sensor_queries.sensor_features,
     ],
 )
 def test_a_sensor_query_writes_less_than_one_plain_consolidated_table(spark, long_feeds, tmp_path, query):

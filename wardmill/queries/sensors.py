@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardmill.jobs import sensors as jobs
 from wardmill.plans import sensors
-from wardmill.sources.csv import write_csv, write_csv_together
+from wardmill.sources.csv import GZIPPED, write_csv, write_csv_together
 from wardmill.sources.tables import read_table, stream_table
 from wardmill.sources.workspace import materialize, work_path, work_scope
 from wardmill.streaming import sensors as streams
@@ -47,8 +47,8 @@ def sensor_features(spark: SparkSession, data_dir: str) -> DataFrame:
     target = work_path(spark, "feature")
     with work_scope(spark):
         source = work_path(spark, "clean")
-        write_csv(sensors.clean(sensors.consolidate_landed(*_tables(spark, data_dir))), source)
-        return sensors.gather_slots(jobs.features(spark, source, target))
+        write_csv(sensors.clean(sensors.consolidate_landed(*_tables(spark, data_dir))), source, GZIPPED)
+        return sensors.gather_slots(jobs.features(spark, source, target, compress=True))
 
 
 def sensor_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,6 +62,7 @@ class Dialect:
 
 COMMAS = Dialect()
 SEMICOLONS = Dialect(sep=";")
+GZIPPED = Dialect(compress=True)
 
 
 def read_csv_typed(
