@@ -64,6 +64,7 @@ def long_feeds(spark, tmp_path_factory) -> tuple[str, int]:
     [
         sensor_queries.sensor_three_stage_run,
         sensor_queries.sensor_features,
+        sensor_queries.sensor_clean,
     ],
 )
 def test_a_sensor_query_writes_less_than_one_plain_consolidated_table(spark, long_feeds, tmp_path, query):

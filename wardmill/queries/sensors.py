@@ -38,8 +38,8 @@ def sensor_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     target = work_path(spark, "clean")
     with work_scope(spark):
         source = work_path(spark, "consolidate")
-        write_csv(sensors.consolidate_landed(*_tables(spark, data_dir)), source)
-        return jobs.clean(spark, source, target)
+        write_csv(sensors.consolidate_landed(*_tables(spark, data_dir)), source, GZIPPED)
+        return jobs.clean(spark, source, target, compress=True)
 
 
 def sensor_features(spark: SparkSession, data_dir: str) -> DataFrame:
