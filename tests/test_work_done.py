@@ -65,6 +65,8 @@ def long_feeds(spark, tmp_path_factory) -> tuple[str, int]:
         sensor_queries.sensor_three_stage_run,
         sensor_queries.sensor_features,
         sensor_queries.sensor_clean,
+        sensor_queries.sensor_consolidate,
+        sensor_queries.sensor_consolidate_exact,
     ],
 )
 def test_a_sensor_query_writes_less_than_one_plain_consolidated_table(spark, long_feeds, tmp_path, query):
@@ -74,6 +76,14 @@ def test_a_sensor_query_writes_less_than_one_plain_consolidated_table(spark, lon
     assert 0 < work.bytes_written() < plain_bytes
 
 
+@pytest.mark.parametrize("query", [sensor_queries.sensor_consolidate_exact, sensor_queries.sensor_outlier_report])
+def test_storing_only_the_feeds_or_only_their_alignment_takes_a_fraction_of_that(spark, long_feeds, tmp_path, query):
+    data_dir, plain_bytes = long_feeds
+    with logged_work(spark, tmp_path / "events") as work:
+        assert_matches_sql(query(spark, data_dir), data_dir, statement_for(query))
+    assert 0 < work.bytes_written() < plain_bytes / 4
+
+
 def test_outliers_number_their_rows_once(spark, small_dir, settings, tmp_path):
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     with logged_work(spark, tmp_path / "events") as work:

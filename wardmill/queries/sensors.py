@@ -22,15 +22,15 @@ def sensor_consolidate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each A/B reading with the last known C, D and mode, made by the first stage from four CSV feeds."""
     target = work_path(spark, "consolidate")
     with work_scope(spark):
-        sources = jobs.write_feeds(_feeds(spark, data_dir), work_path(spark, "feeds"))
-        return jobs.consolidate(spark, *sources, target)
+        sources = jobs.write_feeds(_feeds(spark, data_dir), work_path(spark, "feeds"), compress=True)
+        return jobs.consolidate(spark, *sources, target, compress=True)
 
 
 def sensor_consolidate_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feeds aligned on equal times, with the unmatched rows of every source, saved as CSV."""
     target = work_path(spark, "consolidate")
     with work_scope(spark):
-        return write_csv(sensors.consolidate_exact(_feeds(spark, data_dir)), target)
+        return write_csv(sensors.consolidate_exact(_feeds(spark, data_dir)), target, GZIPPED)
 
 
 def sensor_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,8 @@ def sensor_outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return readings.select("reading_id", "machine_id", "ts", *values).dropna("all", subset=values)
 
     ab, c, d, _ = jobs.feed_sources(work_path(spark, "feeds"))
-    write_csv_together({ab: rows_with("value_a", "value_b"), c: rows_with("value_c"), d: rows_with("value_d")})
+    feeds = {ab: rows_with("value_a", "value_b"), c: rows_with("value_c"), d: rows_with("value_d")}
+    write_csv_together(feeds, GZIPPED)
     return jobs.outlier_report(spark, ab, c, d)
 
 
