@@ -31,6 +31,21 @@ def plain_spans(rows, width):
     return results
 
 
+def plain_shared(rows, width):
+    """The shared word ranges of each row, from a count of the rows that hold each window."""
+    texts = [tuple((text or "").encode().split()) for _, text in rows]
+    firsts = [{text[at : at + width]: at for at in reversed(range(len(text) - width + 1))} for text in texts]
+    counts = Counter(window for first in firsts for window in first)
+    results = []
+    for text, first in zip(texts, firsts):
+        covered = bytearray(len(text))
+        for window, start in first.items():
+            if counts[window] > 1:
+                covered[start : start + width] = b"\1" * width
+        results.append(tuple(match.span() for match in re.finditer(b"\1+", covered)))
+    return results
+
+
 def found_spans(df):
     return Counter((row.doc_id, tuple(map(tuple, row.removed)), bytes(row.kept)) for row in df.collect())
 
@@ -96,13 +111,46 @@ def test_cutting_keeps_other_columns_and_valid_text(spark, as_if_large):
     assert sorted(cut) == [(1, "one\ufffd", 7), (2, "two\ufffd", 7), (3, None, 7)]
 
 
+@pytest.mark.parametrize("width", [1, 9])
+def test_shared_words_do_not_depend_on_sharding(spark, width):
+    rng = random.Random(width)
+    phrases = [prose(rng, rng.randint(2, 12)) for _ in range(6)] + ["a " * 20, "a b " * 12, "a\x00 " * 9]
+    rows = [(n % 110, " ".join([*rng.choices(phrases, k=rng.randint(0, 6)), prose(rng, n % 7)])) for n in range(120)]
+    rows += [(500, "only here " * 40), *[(501, prose(rng, 30))] * 9, *[(None, prose(rng, 30))] * 2, *ODD_ROWS]
+    tiny = Sharding(region_windows=20, rare_runs=3, shard_runs=6, array_bytes=2000)
+    found = repeated_spans(frame(spark, rows), sharding=tiny, shared_words=width).collect()
+    expected = [(doc_id, spans) for (doc_id, _), spans in zip(rows, plain_shared(rows, width))]
+    assert Counter((row.doc_id, tuple(map(tuple, row.shared))) for row in found) == Counter(expected)
+
+
+def test_query_reports_shared_passages_too_short_to_remove(spark, tmp_path):
+    rng = random.Random(5)
+    words = [f"w{n}" for n in range(51)]
+    passage, refrain = " ".join(words), " ".join(words).upper()
+    rows = [
+        (1, f"one {passage} first"),
+        (2, f"{prose(rng, 90_000)} {passage} second"),
+        (3, "\n\t".join(words)),
+        (4, " ".join(words[:50])),
+        (5, f"{refrain} and {refrain}"),
+        (6, None),
+    ]
+    frame(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = sorted(queries.repeated_passages(spark, str(tmp_path)).collect())
+    assert [row.n_removed for row in found] == [0] * 6
+    assert [row.n_shared_words for row in found] == [51, 51, 51, 0, 0, 0]
+
+
 def test_query(spark, small_dir):
     rows = [(row["doc_id"], row["text"]) for row in table_rows(small_dir, "documents")]
     expected = [
         (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for (doc_id, spans, kept), (_, text) in zip(plain_spans(rows, 400), rows)
     ]
+    n_shared = [sum(end - start for start, end in spans) for spans in plain_shared(rows, 51)]
+    expected = [(*row, n_words) for row, n_words in zip(expected, n_shared)]
     assert any(row[2] for row in expected)
+    assert any(n_shared)
     assert sorted(map(tuple, queries.repeated_passages(spark, small_dir).collect())) == sorted(expected)
 
 

@@ -47,14 +47,21 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeated passages of 400 bytes or more, and a digest of the rest."""
+    """How much of each document lies in repeated passages of 400 bytes or more, and a digest of the rest.
+
+    ``n_shared_words`` counts the words in passages of over 50 words that another document holds too, even those
+    too short to be removed. A passage that the document itself repeats counts once.
+    """
+    docs = _documents(spark, data_dir).select("doc_id", "text")
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    return repeats.repeated_spans(_documents(spark, data_dir).select("doc_id", "text")).select(
+    n_shared_words = F.aggregate("shared", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    return repeats.repeated_spans(docs, shared_words=repeats.SHARED_WORDS).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        n_shared_words.alias("n_shared_words"),
     )
 
 

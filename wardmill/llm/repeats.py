@@ -13,10 +13,13 @@ dealt to shards in such a way that equal ones always meet:
    more of them apart. The last anchors are whole windows, so this ends, and no shard grows with the corpus.
 
 In each shard, a window repeats if it shares ``min_bytes`` with a neighbour in the suffix array.
+
+The same steps find the passages of so many words that rows share. A 64-bit hash of each word then takes the place
+of a byte, and a text sends each of its windows only once, so that whatever repeats is in another row.
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import groupby
@@ -29,9 +32,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from wardmill.llm.arrays import RollingHash, is_new, ranges
+from wardmill.llm.arrays import RollingHash, is_new, mix, offsets_of, owners, ranges
 from wardmill.llm.suffix_array import permuted_lcp, suffix_array
 from wardmill.llm.texts import (
+    BLANKS,
     DOCUMENT_KEY,
     Texts,
     document_key,
@@ -47,9 +51,11 @@ from wardmill.operators.sizing import shuffle_partitions, use_all_cores
 from wardmill.sources.workspace import materialize, materialize_result
 
 MIN_BYTES = 400
+SHARED_WORDS = 51
 
 _REGION = [*DOCUMENT_KEY, "offset"]
 _SPANS = "array<struct<start: int, end: int>>"
+_IN_WORD = ~np.isin(np.arange(256), list(BLANKS))
 
 
 @dataclass(frozen=True)
@@ -72,28 +78,40 @@ def repeated_spans(
     text: str = "text",
     min_bytes: int = MIN_BYTES,
     sharding: Sharding = Sharding(),
+    shared_words: int | None = None,
 ) -> DataFrame:
     """Add ``removed``, the longest byte ranges that repeated windows cover, and ``kept``, the bytes outside them.
 
     A window is repeated if it also starts at any other place of any row, so every copy goes, and repeated rows
     lose all their text unless it is shorter than a window. Windows never cross texts. A null text is empty,
     and ids may be null or repeated. ``kept`` is binary since a range may end inside a character.
+
+    ``shared_words`` also adds ``shared``: the longest ranges of words, counted from 0, that are covered by passages
+    of that many words which another row holds too, however few bytes they have. Any ASCII white space parts
+    words. A passage that a text repeats is listed at its first place. Nothing more is removed.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive.")
+    if shared_words is not None and shared_words < 1:
+        raise ValueError("shared_words must be positive.")
     rows = packed(docs, **document_key(doc_id, text))
     data = F.coalesce(own_column(docs, text).cast("binary"), F.lit(b""))
 
-    def find() -> DataFrame:
+    def find(name: str, regions_of: Callable[..., DataFrame], width: int, unit: type) -> DataFrame:
         texts = use_all_cores(rows.select(*DOCUMENT_KEY, data.alias("data")))
-        regions = _regions(texts, min_bytes, sharding)
-        spans = reduce(DataFrame.union, _spans_by_anchor_length(regions, min_bytes, sharding))
+        regions = regions_of(texts, width, sharding)
+        spans = reduce(DataFrame.union, _spans_by_anchor_length(regions, width, unit, sharding))
         listed = spans.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-        return map_batches(listed, f"id_hash long, text_hash long, removed {_SPANS}", _merge_overlaps)
+        return map_batches(listed, f"id_hash long, text_hash long, {name} {_SPANS}", _merge_overlaps)
 
-    joined = rows.join(materialize_result(docs.sparkSession, find), DOCUMENT_KEY, "left")
-    removed = F.coalesce("removed", F.array().cast(_SPANS))
-    return unpacked(joined, docs, removed=removed, kept=_outside(data, removed))
+    searches = {"removed": (_regions, min_bytes, np.uint8)}
+    if shared_words is not None:
+        searches["shared"] = (_word_regions, shared_words, np.uint64)
+    joined = rows
+    for name, search in searches.items():
+        joined = joined.join(materialize_result(docs.sparkSession, partial(find, name, *search)), DOCUMENT_KEY, "left")
+    found = {name: F.coalesce(name, F.array().cast(_SPANS)) for name in searches}
+    return unpacked(joined, docs, **found, kept=_outside(data, found["removed"]))
 
 
 def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
@@ -122,12 +140,47 @@ def _regions(texts: DataFrame, width: int, sharding: Sharding) -> DataFrame:
     return regions.select(*_REGION, F.substring("data", F.col("offset") + 1, F.lit(step + width - 1)).alias("data"))
 
 
-def _spans_by_anchor_length(regions: DataFrame, width: int, sharding: Sharding) -> Iterator[DataFrame]:
-    """Tables of repeated byte ranges. ``choices`` is the number of substrings that compete to anchor a window."""
+def _word_regions(texts: DataFrame, width: int, sharding: Sharding) -> DataFrame:
+    """Such stretches of word hashes, which leave out the windows that their text also has at an earlier place."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in small_batches(batches, "data"):
+            words = Texts.joined(map(_word_hashes, Texts.of(batch["data"]).parts()))
+            n_windows = np.maximum(np.diff(words.offsets) - width + 1, 0)
+            starts, row = ranges(words.offsets[:-1], n_windows), owners(offsets_of(n_windows))
+            hashes = RollingHash(words.units).windows(width)[starts] ^ mix(row.astype(np.uint64))
+            order = hashes.argsort()
+            first = np.minimum.reduceat(order, np.flatnonzero(is_new(hashes[order])))
+
+            region = np.zeros(len(words.units), np.int32)
+            region[starts[first]] = (starts - words.offsets[row])[first] // sharding.region_windows + 1
+            stretches = words.runs(region)
+            owner = owners(stretches.offsets)
+            data = [words.units[at : end + width - 1].tobytes() for at, end in zip(stretches.starts, stretches.ends)]
+            key = (batch[name].to_numpy()[owner] for name in DOCUMENT_KEY)
+            yield *key, stretches.starts - words.offsets[owner], data
+
+    return map_batches(texts, "id_hash long, text_hash long, offset int, data binary", cut)
+
+
+def _word_hashes(texts: Texts) -> Texts:
+    words = texts.runs(_IN_WORD.take(texts.units))
+    hashes = mix(RollingHash(texts.units).slices(words.starts, words.ends))
+    # The polynomial alone does not see zero bytes at the end of a word.
+    return Texts(mix(hashes + (words.ends - words.starts).astype(np.uint64)), words.offsets)
+
+
+def _in_units(data: pa.Array, unit: type) -> Texts:
+    texts = Texts.of(data)
+    return Texts(texts.units.view(unit), texts.offsets // np.dtype(unit).itemsize)
+
+
+def _spans_by_anchor_length(regions: DataFrame, width: int, unit: type, sharding: Sharding) -> Iterator[DataFrame]:
+    """Tables of repeated ranges. ``choices`` is the number of substrings that compete to anchor a window."""
     tasks = shuffle_partitions(regions.sparkSession)
     choices = max(width * 3 // 4, 1)
     while True:
-        runs = _shared_runs(regions, width, choices)
+        runs = _shared_runs(regions, width, unit, choices)
         frequent = runs.where(F.col("n_runs") > sharding.rare_runs)
         variants = materialize(
             frequent.groupBy("anchor", "n_runs", "digest").agg(
@@ -140,9 +193,9 @@ def _spans_by_anchor_length(regions: DataFrame, width: int, sharding: Sharding)
         fits = (F.col("n_runs") <= sharding.shard_runs) | F.lit(choices == 1)
         rare = runs.where(F.col("n_runs") <= sharding.rare_runs).select(*_REGION, "start", "end", "shard")
         routed = rare.union(variants.select("run.*", F.when(fits, F.col("anchor"))))
-        pieces = materialize_result(regions.sparkSession, partial(_cut_pieces, regions, routed, width))
+        pieces = materialize_result(regions.sparkSession, partial(_cut_pieces, regions, routed, width, unit))
         shards = pieces.where(F.col("shard").isNotNull()).repartition(tasks, "shard").sortWithinPartitions("shard")
-        search = partial(_search_shards, width=width, array_bytes=sharding.array_bytes)
+        search = partial(_search_shards, width=width, unit=unit, array_bytes=sharding.array_bytes)
         yield map_batches(shards, "id_hash long, text_hash long, start int, end int", search)
 
         if variants.where(~fits).count() == 0:
@@ -151,12 +204,12 @@ def _spans_by_anchor_length(regions: DataFrame, width: int, sharding: Sharding)
         choices = max(choices // 16, 1)
 
 
-def _shared_runs(regions: DataFrame, width: int, choices: int) -> DataFrame:
+def _shared_runs(regions: DataFrame, width: int, unit: type, choices: int) -> DataFrame:
     """The runs whose anchor has others too, with their number and the shard of the first one."""
 
     def build() -> DataFrame:
         schema = "id_hash long, text_hash long, offset int, start int, end int, anchor long, digest binary"
-        runs = materialize(map_batches(regions, schema, partial(_find_runs, width=width, choices=choices)))
+        runs = materialize(map_batches(regions, schema, partial(_find_runs, width=width, unit=unit, choices=choices)))
         neighbourhood = F.xxhash64(*DOCUMENT_KEY).bitwiseXOR(F.expr(f"start div {32 * width}"))
         anchors = runs.groupBy("anchor").agg(F.count("*").alias("n_runs"), F.min(neighbourhood).alias("shard"))
         return lookup_join(runs, anchors.where(F.col("n_runs") > 1), ["anchor"])
@@ -164,9 +217,9 @@ def _shared_runs(regions: DataFrame, width: int, choices: int) -> DataFrame:
     return materialize_result(regions.sparkSession, build)
 
 
-def _find_runs(batches: Iterator[pa.RecordBatch], width: int, choices: int) -> Iterator[tuple]:
+def _find_runs(batches: Iterator[pa.RecordBatch], width: int, unit: type, choices: int) -> Iterator[tuple]:
     for batch in small_batches(batches, "data"):
-        regions = Texts.of(batch["data"])
+        regions = _in_units(batch["data"], unit)
         region, starts, ends, anchors = _anchor_runs(regions, width, choices)
         data = regions.units.data
         digests = [xxh3_128_digest(data[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
@@ -176,7 +229,7 @@ def _find_runs(batches: Iterator[pa.RecordBatch], width: int, choices: int) -> I
 
 
 def _anchor_runs(regions: Texts, width: int, choices: int) -> tuple[np.ndarray, ...]:
-    """The region, byte range and anchor of each run."""
+    """The region, range and anchor of each run."""
     hashes = anchors = RollingHash(regions.units).windows(width - choices + 1)
     covered = 1
     while covered < choices:
@@ -197,7 +250,7 @@ def _anchor_runs(regions: Texts, width: int, choices: int) -> tuple[np.ndarray,
     return region[inside], starts[inside], ends[inside], anchors[starts[inside]]
 
 
-def _cut_pieces(regions: DataFrame, routed: DataFrame, width: int) -> DataFrame:
+def _cut_pieces(regions: DataFrame, routed: DataFrame, width: int, unit: type) -> DataFrame:
     """The bytes of the routed runs. Adjoining runs that go to the same shard become one piece."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -209,9 +262,9 @@ def _cut_pieces(regions: DataFrame, routed: DataFrame, width: int) -> DataFrame:
             opens[1:] |= starts[1:] != ends[:-1] - width + 1
             region, starts, ends = region[opens], starts[opens], ends[np.roll(opens, -1)]
             *key, offset = (batch[name].to_numpy()[region] for name in _REGION)
-            texts = Texts.of(batch["data"])
-            shift, data = texts.offsets[region] - offset, texts.units.tobytes()
-            pieces = [data[start:end] for start, end in zip((starts + shift).tolist(), (ends + shift).tolist())]
+            texts = _in_units(batch["data"], unit)
+            shift, data = texts.offsets[region] - offset, texts.units.data
+            pieces = [bytes(data[start:end]) for start, end in zip((starts + shift).tolist(), (ends + shift).tolist())]
             yield shards.filter(opens), *key, starts, pieces
 
     runs = F.sort_array(F.collect_set(F.struct("start", "end", "shard"))).alias("runs")
@@ -220,7 +273,7 @@ def _cut_pieces(regions: DataFrame, routed: DataFrame, width: int) -> DataFrame:
     return map_batches(planned, "shard long, id_hash long, text_hash long, offset int, data binary", cut)
 
 
-def _search_shards(batches: Iterator[pa.RecordBatch], width: int, array_bytes: int) -> Iterator[tuple]:
+def _search_shards(batches: Iterator[pa.RecordBatch], width: int, unit: type, array_bytes: int) -> Iterator[tuple]:
     pieces, size = [], 0
     for _, shard in groupby(rows_of(batches), key=itemgetter(0)):
         # Equal pieces come from repeated rows. Two of them show all that any number would.
@@ -228,28 +281,36 @@ def _search_shards(batches: Iterator[pa.RecordBatch], width: int, array_bytes: i
             pieces += [piece] * min(copies, 2)
             size += len(piece[-1]) * min(copies, 2)
         if size >= array_bytes:
-            yield _repeats_among(pieces, width)
+            yield _repeats_among(pieces, width, unit)
             pieces, size = [], 0
     if pieces:
-        yield _repeats_among(pieces, width)
+        yield _repeats_among(pieces, width, unit)
 
 
-def _repeats_among(pieces: list[tuple], width: int) -> tuple[np.ndarray, ...]:
+def _repeats_among(pieces: list[tuple], width: int, unit: type) -> tuple[np.ndarray, ...]:
     _, id_hash, text_hash, offset, data = zip(*pieces)
-    texts = Texts.of(data)
-    # A symbol that is no byte ends each piece, so whatever equals a whole window is a whole window too.
-    symbols = np.insert(texts.units.astype(np.uint16), texts.offsets[1:], 256)
+    # Pieces with equal content repeat each other whole, so only one of them has to meet the rest.
+    contents = pa.array(data, pa.large_binary()).dictionary_encode()
+    texts, content = _in_units(contents.dictionary, unit), contents.indices.to_numpy()
+    ranks = texts.units if unit is np.uint8 else np.unique(texts.units, return_inverse=True)[1]
+    # A symbol that is in no piece ends each one, so whatever equals a whole window is a whole window too.
+    stop = int(ranks.max()) + 1
+    symbols = np.insert(ranks.astype(np.min_scalar_type(stop)), texts.offsets[1:], stop)
     piece_starts = texts.offsets + np.arange(len(texts) + 1)
     previous, common = permuted_lcp(symbols, suffix_array(symbols))
 
-    windows = ranges(piece_starts[:-1], np.diff(texts.offsets) - width + 1)
+    n_windows = np.diff(texts.offsets) - width + 1
+    windows = ranges(piece_starts[:-1], n_windows)
     matched = windows[common[windows] >= width]
     repeated = np.zeros(len(symbols), bool)
+    repeated[windows] = np.repeat(np.bincount(content) > 1, n_windows)
     repeated[matched] = repeated[previous[matched]] = True
     runs = Texts(symbols, piece_starts).runs(repeated)
-    n_runs = np.diff(runs.offsets)
-    shift = np.repeat(offset - piece_starts[:-1], n_runs)
-    return np.repeat(id_hash, n_runs), np.repeat(text_hash, n_runs), runs.starts + shift, runs.ends + shift + width - 1
+    n_runs = np.diff(runs.offsets)[content]
+    found = ranges(runs.offsets[content], n_runs)
+    shift = np.repeat(offset - piece_starts[content], n_runs)
+    starts, ends = runs.starts[found] + shift, runs.ends[found] + shift + width - 1
+    return np.repeat(id_hash, n_runs), np.repeat(text_hash, n_runs), starts, ends
 
 
 def _merge_overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
